@@ -1,0 +1,225 @@
+"""Count co-occurrences, train word vectors and evaluate them, on Spark."""
+
+from __future__ import annotations
+
+import logging
+import sys
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wordloom.errors import DivergedError, StorageError
+from wordloom.jobs.counting import count_files
+from wordloom.jobs.end_to_end import text_to_answers
+from wordloom.jobs.evaluation import evaluate
+from wordloom.jobs.refresh import merge_delivery, update_model
+from wordloom.jobs.training import SAVE_EVERY, Run, saved_start, train
+from wordloom.operators.model import sound_records
+from wordloom.operators.tokens import as_corpus
+from wordloom.operators.windows import Windowing
+from wordloom.queries.catalog import all_queries
+from wordloom.session import build_session
+from wordloom.settings import (
+    TOP_K,
+    VECTOR_SIZE,
+    WINDOW_SIZE,
+    TrainingSettings,
+    VocabularyRule,
+    Weighting,
+)
+from wordloom.sources.matrices import DICTIONARY, load_matrix
+from wordloom.sources.models import load_run
+from wordloom.sources.tables import read_parquet, read_table
+from wordloom.sources.text_files import READING_ORDER, scan_text_files, write_vectors_text
+
+# The paths and names that commands require, with their help texts.
+_LOCATIONS = {
+    "input": "glob or folder of UTF-8 text files",
+    "matrix": "folder of a dictionary and its matrix",
+    "dictionary": "folder of a dictionary",
+    "models": "folder of saved runs",
+    "run": "name of a run in that folder",
+    "from-models": "folder of the run to reload",
+    "from-run": "name of the run to reload",
+    "questions": "Parquet dataset of analogy questions",
+    "delivery": "name under which this text is recorded, so that it is added only once",
+    "tables": "folder of the input tables",
+    "output": "folder to write to",
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command. Faults of the input are reported in one line, with exit status 1."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("wordloom").setLevel(logging.INFO)
+    try:
+        options.command(SparkSession.getActiveSession() or build_session(), options)
+    except (DivergedError, StorageError, ValueError) as error:
+        print(f"wordloom: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def _count(spark: SparkSession, options: Namespace) -> None:
+    """Count text files into a dictionary and a co-occurrence matrix."""
+    count_files(spark, options.input, options.output, _rule(options), options.window_size)
+
+
+def _train(spark: SparkSession, options: Namespace) -> None:
+    """Fit word vectors to a matrix from a random start. Run it again to continue after a stop."""
+    matrix = load_matrix(spark, options.matrix)
+    _report(train(matrix, options.models, options.run, _settings(options), **_pacing(options)))
+
+
+def _resume(spark: SparkSession, options: Namespace) -> None:
+    """Reload a saved run, train it further, and save the result as a new run."""
+    matrix, settings = load_matrix(spark, options.matrix), _settings(options)
+    start = saved_start(matrix.dictionary, options.from_models, options.from_run, settings.vector_size)
+    _report(train(matrix, options.models, options.run, settings, start, **_pacing(options)))
+
+
+def _evaluate(spark: SparkSession, options: Namespace) -> None:
+    """Answer analogy questions with a saved run."""
+    questions = read_parquet(spark, options.questions, "analogy_questions")
+    answers = evaluate(
+        options.dictionary, options.models, options.run, questions, options.vector_size, options.top
+    )
+    _deliver(answers, options.output)
+
+
+def _text_to_answers(spark: SparkSession, options: Namespace) -> None:
+    """Count, train and evaluate in a row. Run it again to continue after a stop."""
+    questions = read_parquet(spark, options.questions, "analogy_questions")
+    settings = _rule(options), options.window_size, _settings(options)
+    _deliver(text_to_answers(options.input, questions, options.output, *settings), None)
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Add the counts of new text files to a saved matrix, exactly once."""
+    windowing = Windowing(options.window_size)
+    merge_delivery(options.matrix, options.delivery, _tokens(spark, options), windowing)
+
+
+def _update(spark: SparkSession, options: Namespace) -> None:
+    """Refresh a saved run with new text files: new words, merged counts and further training."""
+    matrix = load_matrix(spark, options.matrix)
+    start = saved_start(matrix.dictionary, options.from_models, options.from_run, options.vector_size)
+    settings = _rule(options), Windowing(options.window_size), _settings(options)
+    _, run = update_model(matrix, start, _tokens(spark, options), options.output, *settings)
+    _report(run)
+
+
+def _export(spark: SparkSession, options: Namespace) -> None:
+    """Write a saved run's vectors as plain text, one word per line."""
+    dictionary = read_table(spark, options.dictionary, DICTIONARY)
+    vectors = load_run(dictionary, options.models, options.run, biases=False)
+    write_vectors_text(sound_records(vectors, options.vector_size), options.output)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run one of the ready-made queries on a folder of tables."""
+    _deliver(all_queries()[options.name](spark, options.tables), options.output)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("wordloom", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command: Callable, locations: str, *groups: Callable) -> ArgumentParser:
+        texts = {"help": command.__doc__, "description": command.__doc__}
+        added = commands.add_parser(name, formatter_class=ArgumentDefaultsHelpFormatter, **texts)
+        added.set_defaults(command=command)
+        for location in locations.split():
+            added.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        for add_group in groups:
+            add_group(added)
+        return added
+
+    counting = _add_rule, _add_window
+    training = _add_size, _add_training
+    add("count", _count, "input output", *counting)
+    add("train", _train, "matrix models run", *training, _add_pacing)
+    add("resume", _resume, "matrix from-models from-run models run", *training, _add_pacing)
+    evaluation = add("evaluate", _evaluate, "dictionary models run questions", _add_size, _add_output)
+    evaluation.add_argument("--top", type=int, default=TOP_K, help="answers per question")
+    add("text-to-answers", _text_to_answers, "input questions output", *counting, *training)
+    add("merge", _merge, "input matrix delivery", _add_window)
+    add("update", _update, "input matrix from-models from-run output", *counting, *training)
+    add("export", _export, "dictionary models run output", _add_size)
+    query = add("query", _query, "tables", _add_output)
+    query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
+    return parser
+
+
+def _add_rule(parser: ArgumentParser) -> None:
+    rule, add = VocabularyRule(), parser.add_argument
+    add("--min-count", type=int, default=rule.min_count, help="occurrences that a word needs")
+    add("--min-length", type=int, default=rule.min_length, help="characters that a word needs")
+    add("--word-pattern", default=rule.pattern, help="regular expression for a whole word")
+
+
+def _add_window(parser: ArgumentParser) -> None:
+    parser.add_argument("--window-size", type=int, default=WINDOW_SIZE, help="tokens per window")
+
+
+def _add_size(parser: ArgumentParser) -> None:
+    parser.add_argument("--vector-size", type=int, default=VECTOR_SIZE, help="numbers per vector")
+
+
+def _add_training(parser: ArgumentParser) -> None:
+    usual, add = TrainingSettings(), parser.add_argument
+    add("--iterations", type=int, default=usual.iterations, help="updates to make")
+    add("--step-size", type=float, default=usual.step_size, help="step of the first iteration")
+    add("--batch-fraction", type=float, default=usual.batch_fraction, help="share of cells drawn")
+    add("--seed", type=int, default=usual.seed, help="seed of the start and of the batches")
+    add("--x-max", type=float, default=usual.weighting.x_max, help="count that gets full weight")
+    add("--alpha", type=float, default=usual.weighting.alpha, help="exponent of the weight")
+
+
+def _add_pacing(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--save-every", type=int, default=SAVE_EVERY, help="iterations between saves")
+    add("--stop-after", type=int, help="pause after this iteration")
+    add("--min-gain", type=float, help="finish when the cost falls by no more than this share")
+
+
+def _add_output(parser: ArgumentParser) -> None:
+    parser.add_argument("--output", help="new Parquet folder for the result, instead of showing it")
+
+
+def _rule(options: Namespace) -> VocabularyRule:
+    return VocabularyRule(options.min_count, options.min_length, options.word_pattern)
+
+
+def _settings(options: Namespace) -> TrainingSettings:
+    return TrainingSettings(
+        options.vector_size,
+        options.iterations,
+        options.step_size,
+        options.batch_fraction,
+        options.seed,
+        Weighting(options.x_max, options.alpha),
+    )
+
+
+def _pacing(options: Namespace) -> dict:
+    return {name: getattr(options, name) for name in ("save_every", "stop_after", "min_gain")}
+
+
+def _tokens(spark: SparkSession, options: Namespace) -> DataFrame:
+    return as_corpus(scan_text_files(spark, options.input), READING_ORDER).tokens
+
+
+def _report(run: Run) -> None:
+    state = "finished" if run.finished else "paused"
+    cost = "" if run.cost is None else f": cost {run.cost_before:.6g} -> {run.cost:.6g}"
+    print(f"{state} after iteration {run.iteration} on {run.n_cells} cells{cost}")
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(truncate=80)
