@@ -1,10 +1,11 @@
 """Word co-occurrence counts, word vectors and their evaluation, on PySpark DataFrames."""
 
 from wordloom.errors import DivergedError, SchemaError, StorageError
-from wordloom.settings import TrainingSettings, VocabularyRule, Weighting
+from wordloom.settings import Pacing, TrainingSettings, VocabularyRule, Weighting
 
 __all__ = [
     "DivergedError",
+    "Pacing",
     "SchemaError",
     "StorageError",
     "TrainingSettings",

@@ -14,7 +14,7 @@ from wordloom.jobs.counting import count_files
 from wordloom.jobs.end_to_end import text_to_answers
 from wordloom.jobs.evaluation import evaluate
 from wordloom.jobs.refresh import merge_delivery, update_model
-from wordloom.jobs.training import SAVE_EVERY, Run, saved_start, train
+from wordloom.jobs.training import Run, saved_start, train
 from wordloom.operators.model import sound_records
 from wordloom.operators.tokens import as_corpus
 from wordloom.operators.windows import Windowing
@@ -24,6 +24,7 @@ from wordloom.settings import (
     TOP_K,
     VECTOR_SIZE,
     WINDOW_SIZE,
+    Pacing,
     TrainingSettings,
     VocabularyRule,
     Weighting,
@@ -179,8 +180,9 @@ def _add_training(parser: ArgumentParser) -> None:
 
 
 def _add_pacing(parser: ArgumentParser) -> None:
-    add = parser.add_argument
-    add("--save-every", type=int, default=SAVE_EVERY, help="iterations between saves")
+    usual, add = Pacing(), parser.add_argument
+    add("--report-every", type=int, default=usual.report_every, help="iterations between reports")
+    add("--save-every", type=int, default=usual.save_every, help="iterations between saves")
     add("--stop-after", type=int, help="pause after this iteration")
     add("--min-gain", type=float, help="finish when the cost falls by no more than this share")
 
@@ -205,7 +207,8 @@ def _settings(options: Namespace) -> TrainingSettings:
 
 
 def _pacing(options: Namespace) -> dict:
-    return {name: getattr(options, name) for name in ("save_every", "stop_after", "min_gain")}
+    pacing = Pacing(options.report_every, options.save_every, options.stop_after)
+    return {"pacing": pacing, "min_gain": options.min_gain}
 
 
 def _tokens(spark: SparkSession, options: Namespace) -> DataFrame:

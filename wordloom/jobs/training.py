@@ -4,26 +4,23 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.errors import StorageError
-from wordloom.operators.descent import Progress, descend
+from wordloom.operators.descent import Descent, Progress, training_cells
 from wordloom.operators.matrix import matrix_stats
 from wordloom.operators.model import init_model, sound_records
 from wordloom.operators.tiled_matrix import TiledMatrix
-from wordloom.plans.scratch import materialize
 from wordloom.schemas import Matrix
-from wordloom.settings import TrainingSettings, require
+from wordloom.settings import Pacing, TrainingSettings
 from wordloom.sources.models import MODEL, append_history, load_run, open_run
 from wordloom.sources.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
 
-SAVE_EVERY = 8
-
 
 @dataclass(frozen=True)
 class Start:
@@ -38,8 +35,7 @@ class Run:
     """A run as saved.
 
     ``model`` has, besides ``word_id``, ``word``, ``vector`` and ``bias``, each word's ``n_cells``
-    and their summed loss under the starting model (``loss_before``) and this one (``loss``). Until
-    the run is finished, the latter two and ``cost`` may be missing.
+    and their summed loss under the starting model (``loss_before``) and this one (``loss``).
     """
 
     model: DataFrame
@@ -47,7 +43,7 @@ class Run:
     finished: bool
     n_cells: int
     cost_before: float
-    cost: float | None
+    cost: float
 
 
 def saved_start(dictionary: DataFrame, models: str, run_name: str, vector_size: int) -> Start:
@@ -64,27 +60,27 @@ def train(
     start: Start | None = None,
     *,
     min_gain: float | None = None,
-    save_every: int = SAVE_EVERY,
-    stop_after: int | None = None,
+    pacing: Pacing = Pacing(),
 ) -> Run:
     """Fit a model to a matrix and save it as a named run in the folder ``models``.
 
-    Without ``start`` every dictionary word starts at random. Each iteration is added to the
-    folder's history, and every ``save_every`` iterations the model is saved with its settings.
-    Calling this again continues from the last complete save and ends with the model of an unbroken
-    run; a finished run is returned as it is. ``stop_after`` pauses the run at that iteration. With
-    ``min_gain`` it is finished as soon as an iteration lowers the cost by no more than that share.
+    Without ``start`` every dictionary word starts at random. With ``min_gain`` the run is finished
+    as soon as an iteration lowers the cost by no more than that share.
+
+    The matrix's size and the settings are noted with the run, every iteration is added to the
+    folder's history, and the model is saved as training goes. Calling this again continues from
+    the last complete save and ends with the model of an unbroken run; a finished run is returned
+    as it is.
 
     Raises ``DivergedError`` if the model overflows, and ``StorageError`` if the name is taken by a
     run with other settings or inputs.
     """
-    require(save_every >= 1, "save_every must be at least 1")
-    require(min_gain is None or settings.batch_fraction == 1, "min_gain needs a batch_fraction of 1")
     spark = matrix.cells.sparkSession
     saved = open_run(spark, models, run_name)
     start = start or Start(init_model(matrix.dictionary, settings), "random")
+    stats = matrix_stats(matrix).first()
     setup = {
-        "matrix": matrix_stats(matrix).first().asDict(),
+        "matrix": stats.asDict(),
         "settings": asdict(settings),
         "start": start.origin,
         "min_gain": min_gain,
@@ -95,28 +91,19 @@ def train(
         return _as_run(saved)
 
     done = saved.notes["iteration"]
-    model, first_losses, outset = start.model, None, {}
-    if MODEL in saved.tables:
-        model = saved.read(MODEL).drop("n_cells", "loss_before", "loss")
-        first_losses = saved.read(MODEL).select("word_id", "loss_before")
-
-    began, previous_cost = time.monotonic(), None
-    with TiledMatrix(matrix.cells, settings.weighting).cached() as tiles:
-        for progress in descend(tiles, model, settings, done):
-            progress.require_finite()
-            append_history(spark, models, _record(run_name, progress, settings, began))
-            if first_losses is None:
-                first_losses = materialize(progress.fit.selectExpr("word_id", "loss AS loss_before"))
-                outset = {"n_cells": progress.n_cells, "cost_before": progress.cost}
-            finished = progress.iteration == settings.iterations or _has_settled(
-                previous_cost, progress.cost, min_gain
-            )
-            leaving = finished or (stop_after is not None and progress.iteration >= stop_after)
-            if leaving or (progress.iteration > done and progress.iteration % save_every == 0):
-                saved = _save(saved, progress, first_losses, finished=finished, **outset)
-            if leaving:
+    model = saved.read(MODEL) if MODEL in saved.tables else start.model.drop("loss_before")
+    if min_gain is not None:
+        pacing = replace(pacing, report_every=1)
+    layout = TiledMatrix(matrix.cells, settings.weighting, (stats.n_rows, stats.vocab_size))
+    with training_cells(layout) as cells:
+        descent, history = Descent(cells, model, settings, done), []
+        for iteration in pacing.stops(done, settings.iterations):
+            history += _advance_and_record(descent, iteration, spark, models, run_name)
+            finished = iteration == settings.iterations or _has_settled(history, min_gain)
+            if finished or pacing.saves_after(iteration):
+                saved = _save(saved, descent.model, history, finished)
+            if finished:
                 break
-            began, previous_cost = time.monotonic(), progress.cost
     return _as_run(saved)
 
 
@@ -133,31 +120,41 @@ def _claim(saved: Snapshot, setup: dict[str, Any]) -> Snapshot:
     return saved
 
 
-def _has_settled(previous_cost: float | None, cost: float | None, min_gain: float | None) -> bool:
-    return None not in (previous_cost, min_gain) and cost >= (1 - min_gain) * previous_cost
-
-
-def _record(
-    run_name: str, progress: Progress, settings: TrainingSettings, began: float
-) -> dict[str, Any]:
-    record = {
-        "run_name": run_name,
-        "iteration": progress.iteration,
-        "step": settings.step(progress.iteration) if progress.iteration else None,
-        "batch_cells": progress.batch_cells,
-        "empty_batch": progress.iteration > 0 and progress.batch_cells == 0,
-        "cost": progress.cost,
-        "seconds": time.monotonic() - began,
-    }
-    log.info("%s", record)
-    return record
-
-
-def _save(saved: Snapshot, progress: Progress, first_losses: DataFrame, **notes: Any) -> Snapshot:
-    model = progress.model.join(first_losses, "word_id")
-    if progress.fit is not None:
-        model = model.join(progress.fit, "word_id")
-    with saved.revise(iteration=progress.iteration, cost=progress.cost, **notes) as draft:
+def _advance_and_record(
+    descent: Descent, until: int, spark: SparkSession, models: str, run_name: str
+) -> list[Progress]:
+    began = time.monotonic()
+    history = descent.advance(until)
+    seconds = (time.monotonic() - began) / len(history)
+    for progress in history:
+        progress.require_finite()
+        record = {
+            "run_name": run_name,
+            "iteration": progress.iteration,
+            "step": progress.step,
+            "batch_cells": progress.batch_cells,
+            "empty_batch": progress.step is not None and progress.batch_cells == 0,
+            "cost": progress.cost,
+            "seconds": seconds,
+        }
+        append_history(spark, models, record)
+        log.info("%s", record)
+    return history
+
+
+def _has_settled(history: list[Progress], min_gain: float | None) -> bool:
+    return min_gain is not None and history[-1].cost >= (1 - min_gain) * history[-2].cost
+
+
+def _save(saved: Snapshot, model: DataFrame, history: list[Progress], finished: bool) -> Snapshot:
+    last = history[-1]
+    with saved.revise(
+        iteration=last.iteration,
+        finished=finished,
+        n_cells=last.n_cells,
+        cost_before=saved.notes.get("cost_before", history[0].cost),
+        cost=last.cost,
+    ) as draft:
         draft.replace(MODEL, model)
     return draft
 

@@ -1,6 +1,6 @@
 """The NumPy that runs inside tasks, on one bounded tile or batch at a time.
 
-These modules import only NumPy, Arrow and each other, and travel with the tasks, so the package
+These modules import nothing else from the package and travel with the tasks, so the package
 need not be installed on the executors.
 """
 

@@ -1,96 +1,182 @@
-"""Residuals and gradients of one tile of the matrix, and the update of one shard of the model."""
+"""The two halves of a training pass: a tile's sums, and a shard's update.
+
+Cells, vectors and sums move in bulk, as rows of ``tile``, ``shard`` and a ``payload`` of arrays.
+A shard's own state travels as such a row too, under a negative tile number, so a pass depends on
+nothing but the pass before it and the cells.
+"""
 
 from __future__ import annotations
 
+import gc
+import pickle
+from typing import Any, NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordloom.kernels.arrays import add_rows, as_matrix, as_vectors, columns_of, row_slices
-
-# Few enough numbers to stay in a core's cache.
-_CHUNK = 2**16
-
-
-def score_tile(cells: pa.Table, words: pa.Table) -> dict | None:
-    """The cells whose two words are both present, with their ``residual``."""
-    cells, left, right = _locate(cells, words)
-    if not len(cells):
-        return None
-    residual = _residuals(cells, left, right, as_matrix(words["vector"]), words["bias"].to_numpy())
-    return columns_of(cells) | {"residual": residual}
+from wordloom.kernels.arrays import as_matrix, as_vectors, columns_of
+from wordloom.kernels.draws import Draw, is_drawn
+from wordloom.kernels.gradients import Cells, residuals, sums_per_word, vector_gradients
+
+
+class Pass(NamedTuple):
+    """Make the update of ``iteration``, then sum the gradients of the next batch, if any."""
+
+    iteration: int
+    step: float | None
+    next_batch: Draw | None
+    measure_cost: bool
+
+
+def pack_tile(rows: pa.Table) -> dict:
+    """A tile's cells as one row, with the ``word_ids`` that they refer to by place."""
+    ids, places = np.unique([rows["i"].to_numpy(), rows["j"].to_numpy()], return_inverse=True)
+    places = places.reshape(2, -1)
+    # A fixed order makes every sum the same to the last bit, however the rows arrived.
+    order = np.argsort(places[0] * len(ids) + places[1])
+    rows, (left, right) = rows.take(order), places[:, order].astype(np.int32, order="C")
+    # There are few distinct counts, so a cell only names the level of its own.
+    _, examples, levels = np.unique(rows["x"].to_numpy(), return_index=True, return_inverse=True)
+    cells = {
+        "n_words": len(ids),
+        "left": left,
+        "right": right,
+        "draw_key": rows["draw_key"].to_numpy().astype(np.int32),
+        "level": levels.astype(np.min_scalar_type(len(examples))),
+        "weight": rows["weight"].to_numpy()[examples],
+        "log_x": rows["log_x"].to_numpy()[examples],
+    }
+    return {"tile": rows["tile"][:1], "word_ids": as_vectors(ids[None]), "payload": [_pack(cells)]}
 
 
-def sum_tile(cells: pa.Table, words: pa.Table) -> dict | None:
-    """Per word: number and loss of its cells, and number and gradient of the ``drawn`` ones."""
-    cells, left, right = _locate(cells, words)
-    if not len(cells):
+def pack_shard(words: pa.Table, needs: pa.Table, first: Pass) -> dict | None:
+    """Gather a shard of the model, note which tile needs which word where, and start a pass."""
+    if not len(words):
         return None
-    vectors = as_matrix(words["vector"])
-    residual = _residuals(cells, left, right, vectors, words["bias"].to_numpy())
-    slope = cells["weight"].to_numpy() * residual
-
-    owners, others = np.concatenate([left, right]), np.concatenate([right, left])
-    n_cells = np.bincount(owners, minlength=len(words))
-    loss = np.bincount(owners, np.tile(slope * residual, 2), len(words))
-
-    drawn = np.flatnonzero(np.tile(cells["drawn"].to_numpy(), 2))
-    # Sorted by word, and within a word by cell, so the order of additions is always the same.
-    drawn = np.sort(owners[drawn] << 32 | drawn) & 0xFFFFFFFF
-    owners, others, slope = owners[drawn], others[drawn], np.tile(slope, 2)[drawn]
-    gradient = np.zeros_like(vectors)
-    for part in row_slices(len(drawn), vectors.shape[1], _CHUNK):
-        contributions = vectors.take(others[part], axis=0)
-        contributions *= slope[part, None]
-        add_rows(gradient, owners[part], contributions)
-
-    used = np.flatnonzero(n_cells)
-    return columns_of(words.select(["tile", "shard", "word_id"]).take(used)) | {
-        "n_cells": n_cells[used],
-        "loss": loss[used],
-        "n": np.bincount(owners, minlength=len(words))[used],
-        "grad": as_vectors(gradient[used]),
-        "grad_bias": np.bincount(owners, slope, len(words))[used],
+    words = words.sort_by("word_id")
+    rows = pc.index_in(needs["word_id"], words["word_id"].combine_chunks())
+    needs = needs.append_column("row", rows).drop_null().sort_by("tile")
+    tiles, starts = np.unique(needs["tile"].to_numpy(), return_index=True)
+    rows, places = (np.split(needs[name].to_numpy(), starts[1:]) for name in ("row", "place"))
+    shard = {
+        "number": words["shard"][0].as_py(),
+        "columns": words.drop_columns(["vector", "bias"]),
+        "vectors": as_matrix(words["vector"]),
+        "biases": words["bias"].to_numpy(),
+        "routes": list(zip(tiles.tolist(), rows, places)),
+    }
+    return _start_pass(shard | {"reports": []}, first)
+
+
+def resume_shard(stored: pa.RecordBatch, first: Pass) -> dict:
+    """Start a pass from the stored states of some shards."""
+    states = map(_unpack, stored["payload"])
+    sent = [_start_pass(shard | {"reports": []}, first) for shard in states]
+    return {name: [value for rows in sent for value in rows[name]] for name in sent[0]}
+
+
+def work_tile(packed: pa.Table, received: pa.Table, current: Pass) -> dict | None:
+    """Answer each shard's vectors with the sums for the same words. Pass a shard's state on."""
+    if not len(packed) or not len(received):
+        return columns_of(received)
+    tile = _unpack(packed["payload"][0])
+    parcels = [_unpack(payload) for payload in received["payload"]]
+    n_words, size = tile["n_words"], parcels[0][1].shape[1]
+    vectors, biases, present = np.zeros((n_words, size)), np.zeros(n_words), np.zeros(n_words, bool)
+    for places, their_vectors, their_biases in parcels:
+        vectors[places], biases[places], present[places] = their_vectors, their_biases, True
+
+    usable = present[tile["left"]] & present[tile["right"]]
+    drawn = np.zeros_like(usable)
+    if current.next_batch:
+        drawn = usable & is_drawn(tile["draw_key"].astype(np.int64), current.next_batch)
+    scored = np.flatnonzero(usable if current.measure_cost else drawn)
+    level = tile["level"][scored]
+    cells = Cells(
+        tile["left"][scored], tile["right"][scored], tile["weight"][level], tile["log_x"][level]
+    )
+    residual = residuals(cells, vectors, biases)
+    slopes = cells.weight * residual
+    batch, batch_slopes = Cells(*(column[drawn[scored]] for column in cells)), slopes[drawn[scored]]
+    sums = {
+        "n_cells": sums_per_word(cells, None, n_words),
+        "loss": sums_per_word(cells, slopes * residual, n_words),
+    }
+    if current.next_batch:
+        sums["n"] = sums_per_word(batch, None, n_words)
+        sums["grad"] = vector_gradients(batch, batch_slopes, vectors)
+        sums["grad_bias"] = sums_per_word(batch, batch_slopes, n_words)
+    _spare_modules_from_collection()
+    answers = [{name: total[places] for name, total in sums.items()} for places, _, _ in parcels]
+    return columns_of(received) | {"payload": [_pack(answer) for answer in answers]}
+
+
+def gather_shard(received: pa.Table, current: Pass, following: Pass | None) -> dict:
+    """Add up the tiles' sums. Then start the following pass, or hand in state and reports."""
+    by_tile = dict(zip(received["tile"].to_pylist(), received["payload"]))
+    shard = _unpack(by_tile[min(by_tile)])
+    sums = {name: np.zeros_like(shard["biases"]) for name in ("n_cells", "loss", "n", "grad_bias")}
+    sums["grad"] = np.zeros_like(shard["vectors"])
+    for tile, rows, _ in shard["routes"]:
+        for name, part in _unpack(by_tile[tile]).items():
+            sums[name][rows] += part
+
+    report = {
+        "iteration": current.iteration,
+        "batch_sides": int(shard["sums"]["n"].sum()) if current.step else 0,
+        "sides": int(sums["n_cells"].sum()),
+        "loss": float(sums["loss"].sum()),
+        "finite": bool(np.isfinite(shard["vectors"]).all() and np.isfinite(shard["biases"]).all()),
+    }
+    shard = {"first_loss": sums["loss"]} | shard | {"sums": sums}
+    shard["reports"].append(report)
+    if following:
+        return _start_pass(shard, following)
+    return {"payload": [_pack(shard)], "reports": [shard["reports"]]}
+
+
+def unpack_shards(stored: pa.RecordBatch) -> dict:
+    """The words of some stored shards as rows again, with their cells and losses."""
+    tables = []
+    for shard in map(_unpack, stored["payload"]):
+        fit = {
+            "vector": as_vectors(shard["vectors"]),
+            "bias": shard["biases"],
+            "n_cells": shard["sums"]["n_cells"].astype(np.int64),
+            "loss_before": shard["first_loss"],
+            "loss": shard["sums"]["loss"],
+        }
+        tables.append(pa.table(fit | columns_of(shard["columns"])))
+    return {name: part.combine_chunks() for name, part in columns_of(pa.concat_tables(tables)).items()}
+
+
+def _start_pass(shard: dict[str, Any], current: Pass) -> dict:
+    """Move each word against its mean gradient, unless frozen, and send it to its tiles."""
+    if current.step:
+        sums, frozen = shard["sums"], shard["columns"]["frozen"].to_numpy()
+        rate = np.where(frozen, 0.0, current.step / np.maximum(sums["n"], 1))
+        shard["vectors"] = shard["vectors"] - rate[:, None] * sums.pop("grad")
+        shard["biases"] = shard["biases"] - rate * sums["grad_bias"]
+    payloads = {-1 - shard["number"]: shard}
+    for tile, rows, places in shard["routes"]:
+        payloads[tile] = places, shard["vectors"][rows], shard["biases"][rows]
+    return {
+        "tile": list(payloads),
+        "shard": [shard["number"]] * len(payloads),
+        "payload": [_pack(payload) for payload in payloads.values()],
     }
 
 
-def update_shard(words: pa.Table, sums: pa.Table, step: float) -> dict:
-    """Add up what the tiles report, and move each word against its mean gradient unless frozen."""
-    rows = pc.index_in(sums["word_id"], words["word_id"].combine_chunks()).to_numpy()
-    order = np.lexsort([sums["tile"].to_numpy(), rows])
-    rows = rows[order]
-
-    def total(name: str) -> np.ndarray:
-        values = sums[name].to_numpy()
-        return np.bincount(rows, values[order], len(words)).astype(values.dtype)
-
-    vectors = as_matrix(words["vector"])
-    gradient = np.zeros_like(vectors)
-    if len(sums):
-        add_rows(gradient, rows, as_matrix(sums["grad"])[order])
-    n = total("n")
-    rate = np.where(words["frozen"].to_numpy(), 0.0, step / np.maximum(n, 1))
-    return columns_of(words) | {
-        "vector": as_vectors(vectors - rate[:, None] * gradient),
-        "bias": words["bias"].to_numpy() - rate * total("grad_bias"),
-        "n": n,
-        "n_cells": total("n_cells"),
-        "loss": total("loss"),
-    }
+def _pack(arrays: Any) -> bytes:
+    return pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
 
 
-def _locate(cells: pa.Table, words: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    ids = words["word_id"].combine_chunks()
-    left, right = (pc.index_in(cells[side], ids).cast(pa.int64()) for side in "ij")
-    usable = pc.and_(left.is_valid(), right.is_valid())
-    return cells.filter(usable), left.filter(usable).to_numpy(), right.filter(usable).to_numpy()
+def _unpack(payload: pa.BinaryScalar) -> Any:
+    return pickle.loads(payload.as_buffer())
 
 
-def _residuals(
-    cells: pa.Table, left: np.ndarray, right: np.ndarray, vectors: np.ndarray, biases: np.ndarray
-) -> np.ndarray:
-    dots = np.empty(len(cells))
-    for part in row_slices(len(cells), vectors.shape[1], _CHUNK):
-        pair = vectors.take(left[part], axis=0), vectors.take(right[part], axis=0)
-        dots[part] = np.einsum("ck,ck->c", *pair)
-    return dots + biases[left] + biases[right] - cells["log_x"].to_numpy()
+def _spare_modules_from_collection() -> None:
+    """A worker collects garbage after every task, which takes longer than a small tile's work."""
+    if gc.get_freeze_count() < 10_000:
+        gc.freeze()

@@ -1,46 +1,53 @@
 """The training loop.
 
-A pass is one Spark job: vectors go to the tiles that need them, each tile sums its gradients per
-word, the sums come back to the words, and the updated model is written to the shared folder. The
-cells stay where they are, and only a few totals are collected.
+The cells stay on the executors in their tiles, and the model is divided into shards. In a pass,
+every shard sends its vectors to the tiles that need them, every tile sends back its gradient sums
+per word, and the shards make the update. That is two shuffles, neither of which moves a cell, and
+only one row of totals per iteration is collected.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from itertools import zip_longest
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.errors import DivergedError
-from wordloom.functions.numbers import is_finite, repeatable_sum
-from wordloom.functions.vectors import is_finite_vector
-from wordloom.kernels.descent import update_shard
-from wordloom.operators.gradients import is_drawn, tile_sums
-from wordloom.operators.tiled_matrix import TiledMatrix
-from wordloom.plans.scratch import RollingTable
-from wordloom.plans.tiles import apply_to_tiles, column_types
+from wordloom.functions.numbers import repeatable_sum
+from wordloom.kernels import descent as kernels
+from wordloom.kernels.draws import DRAW_KEY
+from wordloom.operators.gradients import batch_draw
+from wordloom.operators.tiled_matrix import MAX_TILE_WORDS, TiledMatrix
+from wordloom.plans.parallel import core_count
+from wordloom.plans.scratch import materialize, materialize_counted
+from wordloom.plans.tiles import apply_to_batches, apply_to_groups, apply_to_tiles, column_types
 from wordloom.settings import TrainingSettings
 
+PASSES_PER_CHECKPOINT = 9
+
+_PARCELS = "tile int, shard int, payload binary"
+_STATES = (
+    "payload binary, reports array<struct<"
+    "iteration int, batch_sides bigint, sides bigint, loss double, finite boolean>>"
+)
+_FIT = {"n_cells": "bigint", "loss_before": "double", "loss": "double"}
+
 
 @dataclass(frozen=True)
 class Progress:
-    """Where a run stands after an iteration.
-
-    ``fit`` (``word_id``, ``n_cells``, ``loss``), ``n_cells`` and ``cost`` cover all usable cells,
-    and are None where they were not measured. The two tables can be read until the run goes on.
-    """
+    """The outcome of an iteration. ``n_cells`` and ``cost`` are None if they were not measured."""
 
     iteration: int
+    step: float | None
     batch_cells: int
-    model: DataFrame
     finite: bool
-    fit: DataFrame | None = None
-    n_cells: int | None = None
-    cost: float | None = None
+    n_cells: int | None
+    cost: float | None
 
     def require_finite(self) -> None:
         """Stop the job if the model or its cost has overflowed."""
@@ -51,59 +58,126 @@ class Progress:
             )
 
 
-def descend(
-    matrix: TiledMatrix, model: DataFrame, settings: TrainingSettings, done: int = 0
-) -> Iterator[Progress]:
-    """Yield the state at the start, when ``done`` iterations are over, and after each further one.
+@dataclass(frozen=True)
+class TrainingCells:
+    """A matrix with each tile packed into one cached row. Several runs can share it."""
+
+    layout: TiledMatrix
+    tiles: DataFrame
+
+
+@contextmanager
+def training_cells(layout: TiledMatrix) -> Iterator[TrainingCells]:
+    """Keep a matrix on the executors for many passes. Lost tiles are rebuilt from its input."""
+    keyed = layout.cells.selectExpr("*", f"{DRAW_KEY} AS draw_key")
+    ddl = "tile int, word_ids array<bigint>, payload binary"
+    packed = apply_to_groups(keyed, "tile", kernels.pack_tile, ddl)
+    tiles = layout.partition(packed, "tile").sortWithinPartitions("tile").persist()
+    try:
+        tiles.write.format("noop").mode("append").save()
+        yield TrainingCells(layout, tiles)
+    finally:
+        tiles.unpersist()
 
-    The cost is measured at both ends, and in between if every batch is the whole matrix. It comes
-    from the pass that prepares the next iteration, so only the last measurement is extra work.
-    Words for which the model has a true ``frozen`` column do not move; other columns are kept.
+
+class Descent:
+    """One run of gradient descent, from a model that has ``done`` iterations behind it.
+
+    Words for which the model has a true ``frozen`` column do not move. Other columns are kept.
     """
-    columns = model.columns
-    if "frozen" not in columns:
-        model = model.withColumn("frozen", F.lit(False))
-    sound = is_finite_vector("vector", settings.vector_size) & is_finite("bias")
-    measures = {
-        "broken": F.count_if(~sound),
-        "batch_cells": F.expr("coalesce(sum(n), 0) div 2"),
-        "n_cells": F.expr("coalesce(sum(n_cells), 0) div 2"),
-        "cost": repeatable_sum("loss"),
-    }
-    states = RollingTable(model.sparkSession)
-    state, totals = states.write(matrix.route(model), broken=measures["broken"])
-    carried = state.columns
-
-    for iteration in range(done, settings.iterations + 1):
-        is_last = iteration == settings.iterations
-        measured = iteration == done or is_last or settings.batch_fraction == 1
-        drawn = F.lit(False) if is_last else is_drawn(iteration + 1, settings)
-        updated = _one_pass(matrix, state, carried, drawn, measured, settings.step(iteration + 1))
-        following, following_totals = states.write(updated, **measures)
-        yield Progress(
+
+    def __init__(
+        self, cells: TrainingCells, model: DataFrame, settings: TrainingSettings, done: int = 0
+    ):
+        self._layout, self._tiles, self._settings = cells.layout, cells.tiles, settings
+        self._start, self._done, self._next = model, done, done
+        self._states: DataFrame | None = None
+
+    @property
+    def model(self) -> DataFrame:
+        """The model so far, with each word's ``n_cells`` and their summed ``loss``.
+
+        ``loss_before`` is that loss at the start, unless the starting model had such a column.
+        """
+        kept = [column for column in self._start.columns if column not in _FIT]
+        fit = ", ".join(f"{name} {kind}" for name, kind in _FIT.items())
+        ddl = f"{column_types(self._start, kept)}, {fit}"
+        return apply_to_batches(self._states, kernels.unpack_shards, ddl)
+
+    def finish(self) -> list[Progress]:
+        """Make all remaining iterations. Raises ``DivergedError`` if the model overflows."""
+        history = self.advance(self._settings.iterations)
+        for progress in history:
+            progress.require_finite()
+        return history
+
+    def advance(self, until: int) -> list[Progress]:
+        """Go on to the end of iteration ``until``. The first call also reports on the start.
+
+        The cost is measured at the start and at ``until``, and in between if every batch is the
+        whole matrix anyway.
+        """
+        passes = [self._plan(iteration, until) for iteration in range(self._next, until + 1)]
+        # Short passes share a checkpoint. Long ones do not, so their shuffle files can be freed.
+        is_short = self._layout.n_tiles <= 4 * core_count(self._tiles.sparkSession)
+        stride = PASSES_PER_CHECKPOINT if is_short else 1
+        history = []
+        for first in range(0, len(passes), stride):
+            history += self._run(passes[first : first + stride])
+        self._next = until + 1
+        return history
+
+    def _plan(self, iteration: int, until: int) -> kernels.Pass:
+        settings = self._settings
+        return kernels.Pass(
             iteration,
-            totals.get("batch_cells", 0),
-            state.selectExpr(*columns),
-            totals["broken"] == 0,
-            **(_measurement(following, following_totals) if measured else {}),
+            settings.step(iteration) if iteration > self._done else None,
+            batch_draw(iteration + 1, settings) if iteration < settings.iterations else None,
+            iteration in (self._done, until) or settings.batch_fraction == 1,
+        )
+
+    def _run(self, passes: list[kernels.Pass]) -> list[Progress]:
+        if self._states is None:
+            rows = self._distribute(passes[0])
+        else:
+            rows = apply_to_batches(self._states, kernels.resume_shard, _PARCELS, first=passes[0])
+        for current, following in zip(passes, [*passes[1:], None]):
+            rows = self._layout.partition(rows, "tile")
+            rows = apply_to_tiles(
+                self._tiles, rows, ["tile"], kernels.work_tile, _PARCELS, current=current
+            )
+            rows, ddl = self._layout.partition(rows, "shard"), _PARCELS if following else _STATES
+            rows = apply_to_groups(
+                rows, "shard", kernels.gather_shard, ddl, current=current, following=following
+            )
+        self._states = materialize(rows)
+        return self._totals(passes)
+
+    def _distribute(self, first: kernels.Pass) -> DataFrame:
+        model, n_words = materialize_counted(self._start.drop("n_cells", "loss"))
+        if "frozen" not in model.columns:
+            model = model.selectExpr("*", "false AS frozen")
+        # With a multiple of the number of tiles, every shard lies within one band.
+        n_tiles = self._layout.n_tiles
+        n_shards = n_tiles * (n_words // (n_tiles * MAX_TILE_WORDS) + 1)
+        shard = f"int(pmod(xxhash64(word_id), {n_shards})) AS shard"
+        needs = self._tiles.selectExpr("tile", "posexplode(word_ids) AS (place, word_id)")
+        sides = [self._layout.partition(s.selectExpr("*", shard), "shard") for s in (model, needs)]
+        return apply_to_tiles(*sides, ["shard"], kernels.pack_shard, _PARCELS, first=first)
+
+    def _totals(self, passes: list[kernels.Pass]) -> list[Progress]:
+        # Both of a cell's words report it, hence the halves.
+        reports = self._states.selectExpr("inline(reports)").groupBy("iteration")
+        totals = reports.agg(
+            F.expr("sum(batch_sides) div 2"),
+            F.expr("every(finite)"),
+            F.expr("sum(sides) div 2"),
+            repeatable_sum("loss") / 2,
         )
-        state, totals = following, following_totals
-
-
-def _one_pass(
-    matrix: TiledMatrix,
-    state: DataFrame,
-    carried: list[str],
-    drawn: Column,
-    score_all: bool,
-    step: float,
-) -> DataFrame:
-    sums = matrix.partition(tile_sums(matrix, state, drawn, score_all), "shard")
-    ddl = f"{column_types(state, carried)}, n bigint, n_cells bigint, loss double"
-    words = matrix.partition(state, "shard")
-    return apply_to_tiles(words, sums, ["shard"], update_shard, ddl, step=step)
-
-
-def _measurement(state: DataFrame, totals: dict[str, Any]) -> dict[str, Any]:
-    fit = state.selectExpr("word_id", "n_cells", "loss")
-    return {"fit": fit, "n_cells": totals["n_cells"], "cost": totals["cost"]}
+        history = []
+        for plan, (_, batch_cells, finite, *fit) in zip_longest(
+            passes, sorted(totals.collect()), fillvalue=(None, 0, True, 0, 0.0)
+        ):
+            n_cells, cost = fit if plan.measure_cost else (None, None)
+            history.append(Progress(plan.iteration, plan.step, batch_cells, finite, n_cells, cost))
+        return history

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from wordloom.kernels.frequent import summarize
 from wordloom.operators.cooccurrence import encode_pairs, unordered, word_ids
-from wordloom.operators.gradients import is_drawn
+from wordloom.operators.gradients import sample_minibatch
 from wordloom.operators.matrix import as_word_pairs, valid_cells
 from wordloom.operators.objective import score_cells
 from wordloom.operators.tiled_matrix import TiledMatrix
@@ -82,7 +82,7 @@ def estimate_cost(
     share = settings.batch_fraction
     require(share > 0, "the cost cannot be estimated from an empty batch")
     # Training starts at iteration 1, so this batch is independent of those it has seen.
-    batch = TiledMatrix(cells.where(is_drawn(0, settings)), settings.weighting)
+    batch = TiledMatrix(sample_minibatch(cells, 0, settings), settings.weighting)
     drawn = score_cells(batch, model).selectExpr("bigint(NULL) AS i", "loss")
     usable = valid_cells(Matrix(model, cells)).selectExpr("i", "NULL")
     return drawn.union(usable).selectExpr(

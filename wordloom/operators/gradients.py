@@ -5,31 +5,38 @@ The gradient is that of half the cost, and each word follows the mean over its o
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.functions.numbers import keyed_uniform
 from wordloom.functions.vectors import vector_sum
-from wordloom.kernels.descent import sum_tile
+from wordloom.kernels.draws import DRAW_KEY, Draw, is_drawn, new_draw
+from wordloom.kernels.gradients import sum_tile
 from wordloom.operators.matrix import both_sides
 from wordloom.operators.tiled_matrix import TiledMatrix
 from wordloom.plans.lookup import Lookup
-from wordloom.settings import VECTOR_SIZE, TrainingSettings
+from wordloom.settings import VECTOR_SIZE, TrainingSettings, require
 
 
-def is_drawn(iteration: int | str, settings: TrainingSettings) -> Column:
-    """Whether a cell is in an iteration's mini-batch. Its count plays no part."""
-    if settings.batch_fraction == 1:
-        return F.lit(True)
-    seed = F.expr(f"{settings.seed}L + {iteration}")
-    return keyed_uniform(seed, "i", "j") < settings.batch_fraction
+def batch_draw(iteration: int, settings: TrainingSettings) -> Draw:
+    """The draw of an iteration's mini-batch. A cell's count plays no part in it."""
+    return new_draw(settings.seed + iteration, settings.batch_fraction)
+
+
+def sample_minibatch(cells: DataFrame, iteration: int, settings: TrainingSettings) -> DataFrame:
+    """The cells that training draws in one iteration."""
+    return cells.where(is_drawn(F.expr(DRAW_KEY), batch_draw(iteration, settings)))
 
 
 def sample_minibatches(cells: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
-    """The cells that each ``iteration`` of a training run draws."""
-    iterations = f"explode(slice(sequence(0, {settings.iterations}), 2, {settings.iterations}))"
-    offered = cells.selectExpr(f"{iterations} AS iteration", "*")
-    return offered.where(is_drawn("iteration", settings))
+    """The cells that training draws in each ``iteration``, from one pass over them."""
+    require(settings.iterations >= 1, "a run without iterations has no batches")
+    draws = ", ".join(
+        "({}, {}L, {}L, {}D)".format(iteration, *batch_draw(iteration, settings))
+        for iteration in range(1, settings.iterations + 1)
+    )
+    offered = cells.selectExpr(f"inline(array({draws})) AS (iteration, {', '.join(Draw._fields)})", "*")
+    drawn = is_drawn(F.expr(DRAW_KEY), Draw(*map(F.col, Draw._fields)))
+    return offered.where(drawn).drop(*Draw._fields)
 
 
 def cell_gradients(scored: DataFrame, model: DataFrame) -> DataFrame:
@@ -41,19 +48,10 @@ def cell_gradients(scored: DataFrame, model: DataFrame) -> DataFrame:
     )
 
 
-def tile_sums(matrix: TiledMatrix, routed: DataFrame, drawn: Column, score_all: bool) -> DataFrame:
-    """Per tile and word: the gradient sums of the drawn cells, and the loss of the scored ones."""
-    cells = matrix.cells.withColumn("drawn", drawn).drop("x")
-    ddl = (
-        "tile int, shard int, word_id bigint, n_cells bigint, loss double, "
-        "n bigint, grad array<double>, grad_bias double"
-    )
-    return matrix.apply(cells if score_all else cells.where("drawn"), routed, sum_tile, ddl)
-
-
 def aggregate_gradients(batch: TiledMatrix, model: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """Per word that the batch touches: its ``n`` cells and the sums ``grad`` and ``grad_bias``."""
-    sums = tile_sums(batch, batch.route(model), F.lit(True), score_all=True)
+    ddl = "word_id bigint, n bigint, grad array<double>, grad_bias double"
+    sums = batch.apply(batch.route(model), sum_tile, ddl)
     return sums.groupBy("word_id").agg(
         F.expr("sum(n) AS n"),
         vector_sum("grad", size).alias("grad"),

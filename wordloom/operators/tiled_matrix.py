@@ -10,8 +10,6 @@ The model is never collected or broadcast.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +40,21 @@ def grid_side(n_cells: int, n_words: int, cores: int) -> int:
 class TiledMatrix:
     """The well-formed cells of a matrix, weighted and laid out in tiles.
 
-    ``cells`` is read more than once, so it should be a stored table. Cells with a word that a
-    model lacks are ignored when that model is applied.
+    ``cells`` is read more than once, so it should be a stored table. ``size``, the rough numbers
+    of cells and words, saves one pass. Cells with a word that a model lacks are ignored when that
+    model is applied.
     """
 
-    def __init__(self, cells: DataFrame, weighting: Weighting = Weighting()):
+    def __init__(
+        self,
+        cells: DataFrame,
+        weighting: Weighting = Weighting(),
+        size: tuple[int, int] | None = None,
+    ):
         spark = cells.sparkSession
         cells = well_formed(cells)
-        n_cells, n_words = cells.selectExpr(
-            "count(*)", "approx_count_distinct(i, 0.15) + approx_count_distinct(j, 0.15)"
-        ).first()
+        words = "approx_count_distinct(i, 0.2) + approx_count_distinct(j, 0.2)"
+        n_cells, n_words = size or cells.selectExpr("count(*)", words).first()
         side = grid_side(n_cells, n_words, core_count(spark))
         self.n_tiles = side * side // 2
         self._n_tasks = min(self.n_tiles, task_count(spark))
@@ -62,28 +65,18 @@ class TiledMatrix:
             {side * (side - 1) // 2} + {low} div 2,
             {high} * ({high} - 1) div 2 + {low})) AS tile"""
         tiled = self.partition(cells.selectExpr(tile, "i", "j", "x"), "tile")
-        self.cells = weight_cells(tiled.sortWithinPartitions("tile", "i", "j"), weighting)
-
-    @contextmanager
-    def cached(self) -> Iterator[TiledMatrix]:
-        """Keep the tiles on the executors for many passes. Lost ones are rebuilt from the input."""
-        self.cells.persist()
-        try:
-            yield self
-        finally:
-            self.cells.unpersist()
+        self.cells = weight_cells(tiled, weighting)
 
     def route(self, model: DataFrame) -> DataFrame:
-        """Add the ``tiles`` that need each word, and the ``shard`` where their results meet."""
+        """Add the list of ``tiles`` that need each word; null for a word without cells."""
         needs = self.cells.selectExpr("tile", "explode(array(i, j)) AS word_id").distinct()
         routes = needs.groupBy("word_id").agg(F.expr("collect_list(tile) AS tiles"))
-        shard = f"pmod(hash(word_id), {self.n_tiles}) AS shard"
-        return model.join(routes.hint("merge"), "word_id", "left").selectExpr("*", shard)
+        return model.join(routes.hint("merge"), "word_id", "left")
 
-    def apply(self, cells: DataFrame, routed: DataFrame, kernel: Kernel, ddl: str) -> DataFrame:
-        """Run a kernel on each tile's share of ``cells`` together with the words it needs."""
-        words = routed.selectExpr("explode(tiles) AS tile", "shard", "word_id", "vector", "bias")
-        return apply_to_tiles(cells, self.partition(words, "tile"), ["tile"], kernel, ddl)
+    def apply(self, routed: DataFrame, kernel: Kernel, ddl: str) -> DataFrame:
+        """Run a kernel on each tile's cells together with the words that they need."""
+        words = routed.selectExpr("explode(tiles) AS tile", "word_id", "vector", "bias")
+        return apply_to_tiles(self.cells, self.partition(words, "tile"), ["tile"], kernel, ddl)
 
     def partition(self, rows: DataFrame, number: str) -> DataFrame:
         """Deal tiles or shards out evenly; hashing so few keys would leave some tasks idle."""

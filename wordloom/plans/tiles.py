@@ -1,23 +1,25 @@
 """Running a NumPy kernel on groups or batches that Spark has formed.
 
 A kernel takes Arrow tables and returns its columns by name, or None for no rows. Columns that the
-output schema does not name are dropped.
+output schema does not name are dropped. A group is held in memory, so its keys must bound its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cache
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 Kernel = Callable[..., dict | None]
 
+_parse = cache(StructType.fromDDL)
+
 
 def column_types(rows: DataFrame, columns: Sequence[str]) -> str:
     """Some of a table's columns as a DDL list."""
@@ -28,31 +30,36 @@ def column_types(rows: DataFrame, columns: Sequence[str]) -> str:
 def apply_to_tiles(
     left: DataFrame, right: DataFrame, keys: Sequence[str], kernel: Kernel, ddl: str, **options: Any
 ) -> DataFrame:
-    """Call ``kernel(left rows, right rows, **options)`` for every key that has left rows.
-
-    Both groups are held in memory, so the keys have to keep them bounded.
-    """
-    schema = StructType.fromDDL(ddl)
-    arrow_schema = to_arrow_schema(schema)
+    """Call ``kernel(left rows, right rows, **options)`` for every key. One side may be empty."""
+    call = _bind(kernel, ddl, options)
+    groups = left.groupBy(*keys).cogroup(right.groupBy(*keys))
+    return groups.applyInArrow(lambda ours, theirs: call(ours, theirs), _parse(ddl))
 
-    def run(left_rows, right_rows):
-        # As in SQL, overflow gives infinities and NaN, and it is for the caller to look for them.
-        with np.errstate(all="ignore"):
-            columns = kernel(left_rows, right_rows, **options) if len(left_rows) else None
-        return pa.table(columns, schema=arrow_schema) if columns else arrow_schema.empty_table()
 
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(run, schema)
+def apply_to_groups(rows: DataFrame, key: str, kernel: Kernel, ddl: str, **options: Any) -> DataFrame:
+    """Call ``kernel(rows, **options)`` for every key."""
+    call = _bind(kernel, ddl, options)
+    return rows.groupBy(key).applyInArrow(lambda group: call(group), _parse(ddl))
 
 
-def apply_to_batches(
-    rows: DataFrame, shared: Broadcast, kernel: Kernel, ddl: str, **options: Any
-) -> DataFrame:
-    """Call ``kernel(batch, shared value, **options)`` for every batch of rows, with no shuffle."""
-    schema = StructType.fromDDL(ddl)
-    arrow_schema = to_arrow_schema(schema)
+def apply_to_batches(rows: DataFrame, kernel: Kernel, ddl: str, **options: Any) -> DataFrame:
+    """Call ``kernel(batch, **options)`` for every batch of rows, with no shuffle."""
+    call = _bind(kernel, ddl, options)
 
     def run(batches):
         for batch in filter(len, batches):
-            yield pa.record_batch(kernel(batch, shared.value, **options), schema=arrow_schema)
+            yield from call(batch).to_batches()
+
+    return rows.mapInArrow(run, _parse(ddl))
+
+
+def _bind(kernel: Kernel, ddl: str, options: dict[str, Any]) -> Callable[..., pa.Table]:
+    schema = to_arrow_schema(_parse(ddl))
+
+    def call(*tables):
+        # As in SQL, overflow gives infinities and NaN, and it is for the caller to look for them.
+        with np.errstate(all="ignore"):
+            columns = kernel(*tables, **options)
+        return pa.table(columns, schema=schema) if columns else schema.empty_table()
 
-    return rows.mapInArrow(run, schema)
+    return call

@@ -15,7 +15,7 @@ from wordloom.operators.matrix import word_marginals
 from wordloom.operators.tokens import corpus_of_lines
 from wordloom.plans.scratch import fresh_folder, materialize
 from wordloom.queries.inputs import FIRST_RUN, LAST_RUN, Inputs
-from wordloom.settings import VECTOR_SIZE, TrainingSettings
+from wordloom.settings import VECTOR_SIZE, Pacing, TrainingSettings
 from wordloom.sources.matrices import save_matrix
 from wordloom.sources.models import read_history
 
@@ -45,16 +45,16 @@ def restart_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stop a run after iteration 7, and finish it from what it had saved."""
     inputs = Inputs(spark, sf_dir)
     models, start = fresh_folder(spark, "models"), _start(inputs, FIRST_RUN)
-    train(inputs.matrix, models, "long", WARM_FULL_BATCH, start, save_every=7, stop_after=7)
-    run = train(inputs.matrix, models, "long", WARM_FULL_BATCH, start, save_every=7)
+    train(inputs.matrix, models, "long", WARM_FULL_BATCH, start, pacing=Pacing(5, 5, stop_after=7))
+    run = train(inputs.matrix, models, "long", WARM_FULL_BATCH, start, pacing=Pacing(5, 5))
     return run.model.select("word_id", "word", "vector", "bias")
 
 
 def training_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Step, batch size and cost after every iteration of a run, from its stored history."""
     inputs = Inputs(spark, sf_dir)
-    models = fresh_folder(spark, "models")
-    train(inputs.matrix, models, "followed", WARM_FULL_BATCH, _start(inputs, FIRST_RUN))
+    models, start = fresh_folder(spark, "models"), _start(inputs, FIRST_RUN)
+    train(inputs.matrix, models, "followed", WARM_FULL_BATCH, start, pacing=Pacing(report_every=1))
     return read_history(spark, models).select("iteration", "step", "batch_cells", "cost")
 
 

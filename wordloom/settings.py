@@ -65,3 +65,31 @@ class TrainingSettings:
     def step(self, iteration: int) -> float:
         """The step of an iteration, counted from 1."""
         return self.step_size / math.sqrt(iteration)
+
+
+@dataclass(frozen=True)
+class Pacing:
+    """When a run reports, saves and pauses. None of this bears on the model that it ends with.
+
+    Every iteration gets a record in the history; ``report_every`` says how many are written at a
+    time, which spares a small matrix the overhead of one Spark job per iteration.
+    """
+
+    report_every: int = 8
+    save_every: int = 8
+    stop_after: int | None = None
+
+    def __post_init__(self) -> None:
+        require(min(self.report_every, self.save_every) >= 1, "intervals must be at least 1")
+        require(self.stop_after is None or self.stop_after >= 1, "stop_after must be at least 1")
+
+    def saves_after(self, iteration: int) -> bool:
+        """Whether the model is saved after an iteration that does not finish the run."""
+        return iteration % self.save_every == 0 or iteration == self.stop_after
+
+    def stops(self, done: int, iterations: int) -> list[int]:
+        """The iterations, past those done, after which there is something to report or save."""
+        pausing = self.stop_after is not None and done < self.stop_after < iterations
+        last = self.stop_after if pausing else iterations
+        earlier = range(done + 1, last)
+        return [*(n for n in earlier if n % self.report_every == 0 or self.saves_after(n)), last]

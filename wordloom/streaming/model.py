@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.operators.cooccurrence import count_pairs, encode_pairs, separate_texts, word_ids
-from wordloom.operators.descent import descend
+from wordloom.operators.descent import Descent, training_cells
 from wordloom.operators.matrix import merge_counts, sum_cells, well_formed
 from wordloom.operators.search import Directions
 from wordloom.operators.similarity import cosine_distances, units_by_word
@@ -22,7 +22,7 @@ from wordloom.streaming.job import StreamJob
 
 PER_BATCH = TrainingSettings(iterations=2, step_size=0.5, batch_fraction=1)
 
-_FIT = ("n_cells", "loss_before", "loss_after")
+_FIT = ("n_cells", "loss_before", "loss")
 
 
 class PairDistanceStream(StreamJob):
@@ -67,7 +67,7 @@ class OnlineTraining(StreamJob):
             "bias",
             "0L AS n_cells",
             "0D AS loss_before",
-            "0D AS loss_after",
+            "0D AS loss",
         )
         self._ids = word_ids(model)
         self._settings = settings
@@ -82,22 +82,18 @@ class OnlineTraining(StreamJob):
         touched = materialize(merge_counts(stored, added).where("x_added > 0").select("i", "j", "x"))
 
         settings = replace(self._settings, seed=self._settings.seed + tables.version)
-        with TiledMatrix(touched, settings.weighting).cached() as tiles:
-            history = descend(tiles, model.drop(*_FIT), settings)
-            first = last = next(history)
-            before = materialize(first.fit.selectExpr("word_id", "loss AS loss_before"))
-            for last in history:
-                last.require_finite()
-
-        fits = model.select("word_id", *_FIT).unionByName(
-            before.join(last.fit.withColumnRenamed("loss", "loss_after"), "word_id")
-        )
-        totals = fits.groupBy("word_id").agg(*(F.sum(name).alias(name) for name in _FIT))
+        with training_cells(TiledMatrix(touched, settings.weighting)) as cells:
+            descent = Descent(cells, model.drop(*_FIT), settings)
+            history = descent.finish()
+        first, last = history[0], history[-1]
+        earlier = model.selectExpr("word_id", *(f"{name} AS earlier_{name}" for name in _FIT))
+        totals = {name: F.expr(f"earlier_{name} + {name}") for name in _FIT}
+        trained = descent.model.join(earlier, "word_id").withColumns(totals).select(model.columns)
         record = self.spark.sql(
             "SELECT :batch AS batch, bigint(:n) AS n_cells, :old AS cost_before, :new AS cost_after",
             {"batch": tables.version, "n": last.n_cells, "old": first.cost, "new": last.cost},
         )
-        tables.replace(MODEL, last.model.join(totals, "word_id"))
+        tables.replace(MODEL, trained)
         tables.add(CELL_COUNTS, added, sum_cells)
         tables.add("batches", record)
 
