@@ -1,15 +1,38 @@
 """Comparing results: rows in any order, and floating-point numbers to 9 decimals."""
 
+from dataclasses import dataclass
+from itertools import product
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
+from pyspark.sql import Row
 
 from wordloom.schemas import COLUMNS
 
 INPUT_TABLES = [name for name in COLUMNS if name != "model"]
 
 
+@dataclass(frozen=True)
+class Result:
+    name: str
+    folder: str
+    table: pa.Table
+    plan: str
+
+    @property
+    def rows(self):
+        return sorted((Row(**row) for row in self.table.to_pylist()), key=lambda row: row[0])
+
+
+def on(tables, *names):
+    """Give a test the ``result`` of each named query on the tables of one or several fixtures."""
+    cases = list(product(names, [tables] if isinstance(tables, str) else tables))
+    return pytest.mark.parametrize("result", cases, indirect=True, ids="-".join)
+
+
 def run_sql(sql, folder):
     with duckdb.connect(config={"memory_limit": "2GB", "temp_directory": ""}) as database:
         for name in INPUT_TABLES:

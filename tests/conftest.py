@@ -1,11 +1,14 @@
-"""One Spark session, and the folders of tables that the tests share."""
+"""One Spark session, the folders of tables that the tests share, and the results of queries."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests import made_up
+from tests.comparing import Result, plan_of
 from wordloom.plans.lookup import BROADCAST_LIMIT
+from wordloom.queries.catalog import all_queries
 from wordloom.session import build_session
 
 
@@ -13,10 +16,11 @@ from wordloom.session import build_session
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[4]",
-            "spark.driver.memory": "3g",
+            "spark.master": "local[8]",
+            "spark.driver.memory": "4g",
             "spark.log.level": "ERROR",
             "spark.ui.showConsoleProgress": "false",
+            "spark.default.parallelism": "3",
             "spark.sql.shuffle.partitions": "3",
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
             "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -27,6 +31,14 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def cramped_spark(spark):
+    """A session in which no table is small enough to broadcast whole."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "0")
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -52,8 +64,28 @@ def empty_tables(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def themed_tables(tmp_path_factory):
+    lines = {"corpus_lines": made_up.themed_lines()}
+    return made_up.write_tables(tmp_path_factory.mktemp("themed"), lines)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def started_queries(request, spark):
+    """All queries that the selected tests ask for, run side by side: each leaves most cores idle."""
+
+    def run(name, folder):
+        frame = all_queries()[name](spark, folder)
+        return Result(name, folder, frame.toArrow(), plan_of(frame))
+
+    cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
+    wanted = dict.fromkeys(case["result"] for case in cases if "result" in case)
+    pool = ThreadPoolExecutor(4)
+    yield {key: pool.submit(run, key[0], request.getfixturevalue(key[1])) for key in wanted}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
-def nothing_fits_a_broadcast(spark):
-    spark.conf.set(BROADCAST_LIMIT, "0")
-    yield
-    spark.conf.unset(BROADCAST_LIMIT)
+def result(request, started_queries):
+    """The result of the query that the test names with ``on``."""
+    return started_queries[request.param].result()

@@ -34,10 +34,10 @@ ODD_TEXTS = [
     "ba\tbe bi,",
     "ba\n\nbe\n",
     "ba \r\nbe\rbi\r",
-    "BA Ba be bi​",
+    "BA Ba\u00a0be bi\u200b",
     "don't don't café b2b a ЖУК",
-    "﻿ba be",
-    "ba be\u0085",
+    "\ufeffba be",
+    "ba\u2028be\u0085",
     "z" * 190,
 ]
 START = datetime(2024, 3, 1, tzinfo=timezone.utc)
@@ -79,7 +79,7 @@ def odd_lines(dice):
         for line_id, text in zip(ids, texts)
     ]
     lines += [
-        (-900, "b.txt", None, START, "﻿ba opens a file"),
+        (-900, "b.txt", None, START, "\ufeffba opens a file"),
         (2**50, "only null.txt", None, START + timedelta(days=30), None),
         (2**50 + 1, "only spaces.txt", None, None, "  "),
     ]
@@ -88,6 +88,19 @@ def odd_lines(dice):
     return lines
 
 
+def themed_lines():
+    """Lines on one of four themes each. "bank" is of theme a in magazines, and of b elsewhere."""
+    dice = random.Random(3)
+    lines = []
+    for line_id in range(4000):
+        genre, theme = "fiction" if line_id % 10 else "magazine", dice.choice("abcd")
+        words = [theme + word for word in WORDS[:11]]
+        if (genre, theme) in (("magazine", "a"), ("fiction", "b")):
+            words.append("bank")
+        lines.append((line_id, f"{theme}.txt", genre, None, " ".join(dice.choices(words, k=12))))
+    return lines
+
+
 def _texts(dice, count, longest):
     weights = [1 / rank**0.8 for rank in range(1, len(WORDS) + 1)]
     lengths = [dice.randint(1, longest) for _ in range(count)] + [300]

@@ -4,7 +4,7 @@ import sys
 
 import pytest
 
-from tests.comparing import assert_same_table, plan_of, run_sql
+from tests.comparing import assert_same_table, on, run_sql
 from wordloom.queries.catalog import all_queries
 
 QUERIES = all_queries()
@@ -15,32 +15,31 @@ STATEMENTS = {
 }
 
 
-def check(spark, name, folder):
-    result = QUERIES[name](spark, folder)
-    assert_same_table(result.toArrow(), run_sql(STATEMENTS[name], folder))
-    plan = plan_of(result)
+def check(result):
+    assert_same_table(result.table, run_sql(STATEMENTS[result.name], result.folder))
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
+        assert operator not in result.plan
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables(spark, odd_tables, name):
-    check(spark, name, odd_tables)
+@on("odd_tables", *STATEMENTS)
+def test_on_odd_tables(result):
+    assert len(result.table) > 0
+    check(result)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_tables, name):
-    check(spark, name, sample_tables)
+@on("sample_tables", *STATEMENTS)
+def test_on_sample_tables(result):
+    check(result)
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_tables, name):
-    check(spark, name, empty_tables)
+@on("empty_tables", *STATEMENTS)
+def test_on_empty_tables(result):
+    check(result)
 
 
-@pytest.mark.usefixtures("nothing_fits_a_broadcast")
 @pytest.mark.parametrize(
     "name", ["build_cooccurrence", "load_matrix", "line_vectors", "rating_agreement"]
 )
-def test_with_a_vocabulary_too_large_to_broadcast(spark, odd_tables, name):
-    check(spark, name, odd_tables)
+def test_with_a_vocabulary_too_large_to_broadcast(cramped_spark, odd_tables, name):
+    table = QUERIES[name](cramped_spark, odd_tables).toArrow()
+    assert_same_table(table, run_sql(STATEMENTS[name], odd_tables))

@@ -7,10 +7,10 @@ import pytest
 from pytest import approx
 
 from tests import by_hand
+from tests.comparing import on
 from wordloom import TrainingSettings
 from wordloom.operators.gradients import sample_minibatches
 from wordloom.operators.model import init_model
-from wordloom.queries import training
 
 DEFAULTS = TrainingSettings()
 
@@ -77,15 +77,17 @@ def sequence(odd_rows):
     return by_hand.corpus(odd_rows["corpus_lines"])
 
 
-def test_train_vectors(spark, odd_tables, counts, ids):
+@on("odd_tables", "train_vectors")
+def test_train_vectors(result, spark, counts, ids):
     _, expected = train_from_random(spark, counts, ids)
-    assert_model(training.train_vectors(spark, odd_tables).collect(), expected, counts)
+    assert_model(result.rows, expected, counts)
 
 
-def test_resume_training(spark, odd_tables, odd_rows, counts, ids):
+@on("odd_tables", "resume_training")
+def test_resume_training(result, spark, odd_rows, counts, ids):
     start = by_hand.stored_model(odd_rows, "run3")
     expected = by_hand.descend(start, drawn_batches(spark, counts, ids), 1)[-1]
-    rows = training.resume_training(spark, odd_tables).collect()
+    rows = result.rows
     assert_model(rows, expected, counts, loss="loss_after")
     before = by_hand.losses(start, counts)
     assert [row.loss_before for row in rows] == approx([sum(before[row.word]) for row in rows])
@@ -93,32 +95,36 @@ def test_resume_training(spark, odd_tables, odd_rows, counts, ids):
     assert idle and all((numbers == start[word]).all() for word, numbers in idle.items())
 
 
-def test_restart_training(spark, odd_tables, odd_rows, counts):
+@on("odd_tables", "restart_training")
+def test_restart_training(result, odd_rows, counts):
     expected = by_hand.descend(by_hand.stored_model(odd_rows, "run1"), [counts] * 15, 1)[-1]
-    assert_model(training.restart_training(spark, odd_tables).collect(), expected)
+    assert_model(result.rows, expected)
 
 
-def test_training_history(spark, odd_tables, odd_rows, counts):
+@on("odd_tables", "training_history")
+def test_training_history(result, odd_rows, counts):
     models = by_hand.descend(by_hand.stored_model(odd_rows, "run1"), [counts] * 15, 1)
     usable = sum(a in models[0] and b in models[0] for a, b in counts)
-    rows = training.training_history(spark, odd_tables).orderBy("iteration").collect()
+    rows = result.rows
     assert [row.iteration for row in rows] == list(range(16))
     assert [row.step for row in rows] == [None, *(approx(t**-0.5) for t in range(1, 16))]
     assert [row.batch_cells for row in rows] == [0] + [usable] * 15
     assert [row.cost for row in rows] == approx([by_hand.cost(model, counts) for model in models])
 
 
-def test_train_until_converged(spark, odd_tables, odd_rows, counts):
+@on("odd_tables", "train_until_converged")
+def test_train_until_converged(result, odd_rows, counts):
     models = by_hand.descend(by_hand.stored_model(odd_rows, "run3"), [counts] * 45, 1)
     costs = [by_hand.cost(model, counts) for model in models]
     last = next(t for t in range(1, 46) if costs[t] >= 0.99 * costs[t - 1])
-    rows = training.train_until_converged(spark, odd_tables).collect()
+    rows = result.rows
     assert_model(rows, models[last])
     assert all((row.iterations, row.cost) == (last, approx(costs[last])) for row in rows)
 
 
-def test_step_size_sweep(spark, odd_tables, odd_rows, counts):
-    rows = training.step_size_sweep(spark, odd_tables).collect()
+@on("odd_tables", "step_size_sweep")
+def test_step_size_sweep(result, odd_rows, counts):
+    rows = result.rows
     assert [row.step_size for row in rows] == [0.1, 1, 3, 10]
     assert rows[0].diverged_at is None and rows[-1].diverged_at is not None
     for row in rows:
@@ -130,20 +136,22 @@ def test_step_size_sweep(spark, odd_tables, odd_rows, counts):
         assert row[1:] == (approx(costs[0]), diverged_at, None if diverged_at else approx(costs[15]))
 
 
-def test_vector_size_holdout(spark, odd_tables, counts, ids):
+@on("odd_tables", "vector_size_holdout")
+def test_vector_size_holdout(result, spark, counts, ids):
     held = {pair: x for pair, x in counts.items() if (ids[pair[0]] + ids[pair[1]]) % 10 == 0}
     seen = {pair: x for pair, x in counts.items() if pair not in held}
-    rows = training.vector_size_holdout(spark, odd_tables).collect()
+    rows = result.rows
     assert [row[:3] for row in rows] == [(size, len(seen), len(held)) for size in (10, 25, 50)]
     for row in rows:
         _, model = train_from_random(spark, seen, ids, TrainingSettings(row.vector_size))
         assert row[3:] == approx([by_hand.cost(model, cells) / len(cells) for cells in (seen, held)])
 
 
-def test_successive_runs(spark, odd_tables, odd_rows, counts, ids):
+@on("odd_tables", "successive_runs")
+def test_successive_runs(result, spark, odd_rows, counts, ids):
     model, batches = random_start(spark, ids), drawn_batches(spark, counts, ids)
     questions = [q[2:] for q in odd_rows["analogy_questions"] if set(q[2:]) <= ids.keys()]
-    rows = training.successive_runs(spark, odd_tables).orderBy("run_no").collect()
+    rows = result.rows
     assert [row.cost_before for row in rows[1:]] == [row.cost_after for row in rows[:2]]
     for number in (1, 2, 3):
         before, model = by_hand.cost(model, counts), by_hand.descend(model, batches, 0.1)[-1]
@@ -153,17 +161,19 @@ def test_successive_runs(spark, odd_tables, odd_rows, counts, ids):
         assert tuple(rows[number - 1]) == approx((number, *figures))
 
 
-def test_train_on_documents(spark, odd_tables, odd_rows):
+@on("odd_tables", "train_on_documents")
+def test_train_on_documents(result, spark, odd_rows):
     documents = [by_hand.tokens(text) for _, text in odd_rows["documents"]]
     vocabulary = by_hand.vocabulary(sum(documents, []))
     counts = sum((by_hand.pair_counts(d, vocabulary, keep_tail=True) for d in documents), Counter())
     _, expected = train_from_random(spark, counts, ids_by_frequency(vocabulary))
-    rows = training.train_on_documents(spark, odd_tables).collect()
+    rows = result.rows
     assert_model(rows, expected, counts)
     assert {row.word: row.freq for row in rows} == vocabulary
 
 
-def test_text_to_answers(spark, odd_tables, odd_rows, sequence):
+@on("odd_tables", "text_to_answers")
+def test_text_to_answers(result, spark, odd_rows, sequence):
     ids = ids_by_frequency(by_hand.vocabulary(sequence))
     counts = by_hand.pair_counts(sequence, ids)
     _, model = train_from_random(spark, counts, ids)
@@ -173,14 +183,15 @@ def test_text_to_answers(spark, odd_tables, odd_rows, sequence):
         order = ranking(model, ids, a, b, c) if {a, b, c} <= ids.keys() else []
         place = order.index(answer) if answer in order else None
         expected.append((question_id, bool(order), *sizes, place, order[:10] or None))
-    assert training.text_to_answers(spark, odd_tables).orderBy("question_id").collect() == expected
+    assert result.rows == expected
 
 
-def test_compare_corpora(spark, odd_tables, odd_rows):
+@on("odd_tables", "compare_corpora")
+def test_compare_corpora(result, spark, odd_rows):
     lines = odd_rows["corpus_lines"]
     sections = {"magazine": [line for line in lines if line[2] == "magazine"], "full": lines}
-    rows = training.compare_corpora(spark, odd_tables).collect()
-    assert [row.corpus for row in rows] == list(sections)
+    rows = result.rows
+    assert [row.corpus for row in rows] == sorted(sections)
     for row in rows:
         sequence = by_hand.corpus(sections[row.corpus])
         ids = ids_by_frequency(by_hand.vocabulary(sequence))
@@ -190,45 +201,56 @@ def test_compare_corpora(spark, odd_tables, odd_rows):
         assert row[1:] == approx((*sizes, before, after, after / len(ids)))
 
 
-def test_update_model(spark, odd_tables, odd_rows, counts, ids, sequence):
+@on("odd_tables", "update_model")
+def test_update_model(result, spark, odd_rows, counts, ids, sequence):
     new_words = {w: n for w, n in by_hand.vocabulary(sequence).items() if w not in ids}
     ids = ids | ids_by_frequency(new_words, max(ids.values()) + 1)
     merged = counts + by_hand.pair_counts(sequence, ids)
     warm = by_hand.stored_model(odd_rows, "run3")
     start = random_start(spark, ids) | warm
-    rows = training.update_model(spark, odd_tables).collect()
+    rows = result.rows
     assert_model(rows, by_hand.descend(start, drawn_batches(spark, merged, ids), 0.1)[-1], merged)
     assert new_words and {row.word for row in rows if row.warm} == warm.keys()
     for row in rows:
         assert row.total_x == sum(x for pair, x in merged.items() if row.word in pair)
 
 
-def test_fold_in_new_words(spark, odd_tables, odd_rows, ids, sequence):
+@on("odd_tables", "fold_in_new_words")
+def test_fold_in_new_words(result, odd_rows, ids, sequence):
     frozen, vocabulary = by_hand.stored_model(odd_rows, "run3"), by_hand.vocabulary(sequence)
     new = {word: np.zeros(51) for word in vocabulary if word not in ids}
     counts = by_hand.pair_counts(sequence, vocabulary)
     mixed = {pair: x for pair, x in counts.items() if new.keys() & pair and frozen.keys() & pair}
     fitted = by_hand.descend(frozen | new, [mixed] * 15, 1, frozen)[-1]
-    rows = training.fold_in_new_words(spark, odd_tables).collect()
+    rows = result.rows
     assert_model(rows, {word: fitted[word] for word in new})
     assert all(row.n_cells == sum(row.word in pair for pair in mixed) > 0 for row in rows)
 
 
-@pytest.mark.parametrize(
-    ("query", "expected"),
-    [
-        (training.train_vectors, []),
-        (training.text_to_answers, []),
-        (training.update_model, []),
-        (training.fold_in_new_words, []),
-        (training.train_until_converged, []),
-        (training.genre_meaning_shift, []),
-        (training.step_size_sweep, [(size, 0, None, 0) for size in (0.1, 1, 3, 10)]),
-        (training.vector_size_holdout, [(size, 0, 0, None, None) for size in (10, 25, 50)]),
-        (training.successive_runs, [(number, 0, 0, 0, None, 0, None) for number in (1, 2, 3)]),
-        (training.compare_corpora, [(name, *[0] * 6, None) for name in ("full", "magazine")]),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_on_empty_tables(spark, empty_tables, query, expected):
-    assert sorted(query(spark, empty_tables).collect()) == expected
+@on("themed_tables", "genre_meaning_shift")
+def test_the_word_that_changes_its_theme_shifts_most(result):
+    first, *others = result.rows
+    assert [row.place for row in result.rows] == list(range(len(result.rows)))
+    assert first.word == "bank" and first.shift > 0.8
+    assert {word[0] for word in first.section_neighbors} == {"a"}
+    assert np.mean([row.shift for row in others]) < 0.3
+
+
+ON_EMPTY_TABLES = {
+    "train_vectors": [],
+    "text_to_answers": [],
+    "update_model": [],
+    "fold_in_new_words": [],
+    "train_until_converged": [],
+    "genre_meaning_shift": [],
+    "training_history": [(t, approx(t**-0.5) if t else None, 0, 0) for t in range(16)],
+    "step_size_sweep": [(size, 0, None, 0) for size in (0.1, 1, 3, 10)],
+    "vector_size_holdout": [(size, 0, 0, None, None) for size in (10, 25, 50)],
+    "successive_runs": [(number, 0, 0, 0, None, 0, None) for number in (1, 2, 3)],
+    "compare_corpora": [(name, 0, 0, 0, 0, 0, 0, None) for name in ("full", "magazine")],
+}
+
+
+@on("empty_tables", *ON_EMPTY_TABLES)
+def test_on_empty_tables(result):
+    assert result.rows == ON_EMPTY_TABLES[result.name]
