@@ -39,7 +39,8 @@ def pair_counts(sequence, words, window=15, keep_tail=False):
     for at, anchor in enumerate(sequence):
         following = sequence[at + 1 : at + window]
         if anchor in words and (keep_tail or len(following) == window - 1):
-            counts.update(tuple(sorted((anchor, w))) for w in following if w in words and w != anchor)
+            contexts = [word for word in following if word in words and word != anchor]
+            counts.update(tuple(sorted((anchor, word))) for word in contexts)
     return counts
 
 

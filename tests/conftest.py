@@ -72,7 +72,7 @@ def themed_tables(tmp_path_factory):
 
 @pytest.fixture(scope="session", autouse=True)
 def started_queries(request, spark):
-    """All queries that the selected tests ask for, run side by side: each leaves most cores idle."""
+    """The queries that the selected tests ask for, side by side: each leaves most cores idle."""
 
     def run(name, folder):
         frame = all_queries()[name](spark, folder)

@@ -20,7 +20,7 @@ ARROW_TYPES = {
 
 WORDS = ["".join(letters) for letters in product("bdgkmptz", "aeiou", ["", "n"])]
 STORED_WORDS = [*WORDS[:50], "don't", "two words", "z" * 190]
-FILE_NAMES = ["b.txt", "B.txt", "a b+c%20~.txt", "_hidden", "é/ü*@.txt", "", "10", "9", "\U0001f600"]
+FILE_NAMES = ["b.txt", "B.txt", "a b+c%20~.txt", "_hidden", "é/ü*@.txt", "", "10", "9", "𝒜"]
 GENRES = ["magazine", "magazine", "Magazine", "a/b=é", "", None]
 ODD_TEXTS = [
     None,

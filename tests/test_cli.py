@@ -48,7 +48,8 @@ def test_count_train_resume_evaluate_update_and_export(spark, text, odd_tables,
 
 def test_text_to_answers_skips_finished_stages(text, odd_tables):
     questions = f"{odd_tables}/analogy_questions.parquet"
-    command = f"text-to-answers --input {text}/*.txt --questions {questions} --output {text}/w {SMALL}"
+    paths = f"--input {text}/*.txt --questions {questions} --output {text}/w"
+    command = f"text-to-answers {paths} {SMALL}"
     run(f"count --input {text}/*.txt --output {text}/w/matrix")
     counted = sorted(text.glob("w/matrix/**/*"))
     run(command)

@@ -48,7 +48,8 @@ def test_only_a_large_file_is_written_in_parts(spark, tmp_path):
     assert small.read_text() == "".join(f"{n}\n" for n in range(0, 6000, 3))
     assert len(list(tmp_path.glob("text/file=@large/*.txt"))) > 1
     large = text_files.read_corpus(spark, pattern).where("file_name = 'large'")
-    assert rows_of(large, "line_no", "line") == list(enumerate(str(n) for n in range(6000) if n % 3))
+    expected = [str(n) for n in range(6000) if n % 3]
+    assert rows_of(large, "line_no", "line") == list(enumerate(expected))
 
 
 def test_vectors_survive_the_text_format_exactly(spark, tmp_path):
@@ -105,7 +106,8 @@ def test_added_parts_are_folded_together(spark, tmp_path):
 def test_a_delivery_is_merged_once(spark, tmp_path):
     save_matrix(small_matrix(spark, x=10), str(tmp_path))
     tokens = spark.sql("SELECT posexplode(array('aa', 'bb', 'aa')) AS (position, token)")
-    for delivery, expected in (("monday", (10, 2, 12)), ("monday", (10, 2, 12)), ("next", (12, 2, 14))):
+    outcomes = [("monday", (10, 2, 12)), ("monday", (10, 2, 12)), ("tuesday", (12, 2, 14))]
+    for delivery, expected in outcomes:
         merged = merge_delivery(str(tmp_path), delivery, tokens, Windowing(2))
         assert rows_of(merged) == [(5, 0, *expected)]
 
@@ -139,7 +141,8 @@ def test_any_mix_of_genres_is_read_on_its_own(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("audit", "table", "n_faults"), [(audit_matrix, REJECTED_CELLS, 3), (audit_models, REJECTED_RECORDS, 4)]
+    ("audit", "table", "n_faults"),
+    [(audit_matrix, REJECTED_CELLS, 3), (audit_models, REJECTED_RECORDS, 4)],
 )
 def test_faulty_rows_go_to_quarantine(spark, odd_tables, tmp_path, audit, table, n_faults):
     faults = rows_of(audit(spark, odd_tables, str(tmp_path)).where("status != 'ok'"), "status")

@@ -51,7 +51,7 @@ def assert_model(rows, expected, counts=None, loss="loss"):
     if counts is not None:
         losses = by_hand.losses(expected, counts)
         assert {row.word: row.n_cells for row in rows} == {w: len(c) for w, c in losses.items()}
-        assert {row.word: row[loss] for row in rows} == approx({w: sum(c) for w, c in losses.items()})
+        assert [row[loss] for row in rows] == approx([sum(losses[row.word]) for row in rows])
 
 
 def ranking(model, ids, a, b, c):
@@ -133,7 +133,8 @@ def test_step_size_sweep(result, odd_rows, counts):
             models = by_hand.descend(start, [counts] * 15, row.step_size)
             costs = [by_hand.cost(model, counts) for model in models]
         diverged_at = next((t for t in range(1, 16) if not costs[t] <= costs[0]), None)
-        assert row[1:] == (approx(costs[0]), diverged_at, None if diverged_at else approx(costs[15]))
+        cost_after = None if diverged_at else approx(costs[15])
+        assert row[1:] == (approx(costs[0]), diverged_at, cost_after)
 
 
 @on("odd_tables", "vector_size_holdout")
@@ -144,7 +145,7 @@ def test_vector_size_holdout(result, spark, counts, ids):
     assert [row[:3] for row in rows] == [(size, len(seen), len(held)) for size in (10, 25, 50)]
     for row in rows:
         _, model = train_from_random(spark, seen, ids, TrainingSettings(row.vector_size))
-        assert row[3:] == approx([by_hand.cost(model, cells) / len(cells) for cells in (seen, held)])
+        assert row[3:] == approx([by_hand.cost(model, some) / len(some) for some in (seen, held)])
 
 
 @on("odd_tables", "successive_runs")

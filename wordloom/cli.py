@@ -77,7 +77,7 @@ def _train(spark: SparkSession, options: Namespace) -> None:
 def _resume(spark: SparkSession, options: Namespace) -> None:
     """Reload a saved run, train it further, and save the result as a new run."""
     matrix, settings = load_matrix(spark, options.matrix), _settings(options)
-    start = saved_start(matrix.dictionary, options.from_models, options.from_run, settings.vector_size)
+    start = _start(matrix, options)
     _report(train(matrix, options.models, options.run, settings, start, **_pacing(options)))
 
 
@@ -106,7 +106,7 @@ def _merge(spark: SparkSession, options: Namespace) -> None:
 def _update(spark: SparkSession, options: Namespace) -> None:
     """Refresh a saved run with new text files: new words, merged counts and further training."""
     matrix = load_matrix(spark, options.matrix)
-    start = saved_start(matrix.dictionary, options.from_models, options.from_run, options.vector_size)
+    start = _start(matrix, options)
     settings = _rule(options), Windowing(options.window_size), _settings(options)
     _, run = update_model(matrix, start, _tokens(spark, options), options.output, *settings)
     _report(run)
@@ -143,7 +143,8 @@ def _parser() -> ArgumentParser:
     add("count", _count, "input output", *counting)
     add("train", _train, "matrix models run", *training, _add_pacing)
     add("resume", _resume, "matrix from-models from-run models run", *training, _add_pacing)
-    evaluation = add("evaluate", _evaluate, "dictionary models run questions", _add_size, _add_output)
+    evaluation = add("evaluate", _evaluate, "dictionary models run questions", _add_size)
+    _add_output(evaluation)
     evaluation.add_argument("--top", type=int, default=TOP_K, help="answers per question")
     add("text-to-answers", _text_to_answers, "input questions output", *counting, *training)
     add("merge", _merge, "input matrix delivery", _add_window)

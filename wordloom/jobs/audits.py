@@ -31,7 +31,8 @@ def audit_models(
 
     Those that are not ok are saved in ``quarantine`` as they are, and returned without values.
     """
-    tables = [read_table(spark, folder, name) for name in (DICTIONARY, "word_vectors", "word_biases")]
+    names = DICTIONARY, "word_vectors", "word_biases"
+    tables = [read_table(spark, folder, name) for name in names]
     records = materialize(audit_records(*tables, vector_size))
     _set_aside(records, quarantine, REJECTED_RECORDS)
     values = {part: F.expr(f"if(status = 'ok', {part}, NULL)") for part in ("vector", "bias")}

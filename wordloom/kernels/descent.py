@@ -148,7 +148,7 @@ def unpack_shards(stored: pa.RecordBatch) -> dict:
             "loss": shard["sums"]["loss"],
         }
         tables.append(pa.table(fit | columns_of(shard["columns"])))
-    return {name: part.combine_chunks() for name, part in columns_of(pa.concat_tables(tables)).items()}
+    return columns_of(pa.concat_tables(tables))
 
 
 def _start_pass(shard: dict[str, Any], current: Pass) -> dict:

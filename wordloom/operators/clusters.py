@@ -20,7 +20,9 @@ POINTS_PER_TASK = 100_000
 MIN_TASKS = 8
 
 
-def word_clusters(known: Directions, k: int = 20, size: int = VECTOR_SIZE, seed: int = 0) -> DataFrame:
+def word_clusters(
+    known: Directions, k: int = 20, size: int = VECTOR_SIZE, seed: int = 0
+) -> DataFrame:
     """Every word with its ``cluster`` and its ``sq_distance`` from that cluster's mean.
 
     There are ``k`` non-empty clusters, or one per direction if there are fewer directions. Words
@@ -68,6 +70,7 @@ def _with_distances(members: DataFrame, size: int) -> DataFrame:
     sums = members.groupBy("cluster").agg(
         vector_sum("unit", size).alias("total"), F.expr("count(*) AS n")
     )
-    centres = Lookup(sums.selectExpr("cluster", "transform(total, c -> c / n) AS centre"), "cluster")
+    means = sums.selectExpr("cluster", "transform(total, c -> c / n) AS centre")
+    centres = Lookup(means, "cluster")
     centred = centres.inner_join(members, "cluster", centre="centre")
     return centred.withColumn("sq_distance", squared_distance("unit", "centre"))

@@ -21,7 +21,9 @@ def word_components(matrix: Matrix) -> DataFrame:
     roots = _roots(_contract(valid_cells(matrix).select("i", "j")))
     words = matrix.dictionary.selectExpr("word_id", "word", "word_id AS parent")
     words = _follow(words, roots)
-    summaries = words.groupBy("parent").agg(F.expr("min(word_id) AS first"), F.expr("count(*) AS n"))
+    summaries = words.groupBy("parent").agg(
+        F.expr("min(word_id) AS first"), F.expr("count(*) AS n")
+    )
     components = Lookup(summaries, "parent")
     labelled = components.inner_join(words, "parent", component="first", component_size="n")
     return labelled.drop("parent")

@@ -27,7 +27,7 @@ def word_ids(dictionary: DataFrame) -> Lookup:
 def encode_pairs(
     tokens: DataFrame, ids: Lookup, windowing: Windowing = Windowing(), keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Every pair of two different dictionary words in a window, as ids ``anchor`` and ``context``."""
+    """Every pair of different dictionary words in a window, as ids ``anchor`` and ``context``."""
     encoded = ids.left_join(tokens, "token", token_id="word_id")
     return context_pairs(sliding_windows(encoded, windowing, "token_id", keep))
 

@@ -27,14 +27,17 @@ def sample_minibatch(cells: DataFrame, iteration: int, settings: TrainingSetting
     return cells.where(is_drawn(F.expr(DRAW_KEY), batch_draw(iteration, settings)))
 
 
-def sample_minibatches(cells: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
+def sample_minibatches(
+    cells: DataFrame, settings: TrainingSettings = TrainingSettings()
+) -> DataFrame:
     """The cells that training draws in each ``iteration``, from one pass over them."""
     require(settings.iterations >= 1, "a run without iterations has no batches")
     draws = ", ".join(
         "({}, {}L, {}L, {}D)".format(iteration, *batch_draw(iteration, settings))
         for iteration in range(1, settings.iterations + 1)
     )
-    offered = cells.selectExpr(f"inline(array({draws})) AS (iteration, {', '.join(Draw._fields)})", "*")
+    fields = ", ".join(["iteration", *Draw._fields])
+    offered = cells.selectExpr(f"inline(array({draws})) AS ({fields})", "*")
     drawn = is_drawn(F.expr(DRAW_KEY), Draw(*map(F.col, Draw._fields)))
     return offered.where(drawn).drop(*Draw._fields)
 

@@ -22,7 +22,7 @@ MAX_RUNS = 10_000
 
 
 def init_model(dictionary: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
-    """Add a ``vector`` and a ``bias``, uniform on [0, 1), that depend on the seed and word alone."""
+    """Add a ``vector`` and ``bias``, uniform on [0, 1), that depend on the seed and word alone."""
     seed = F.lit(settings.seed)
     components = F.expr(f"sequence(1, {settings.vector_size})")
     vector = F.transform(components, lambda component: keyed_uniform(seed, "word", component))
@@ -79,7 +79,7 @@ def vector_drift(dictionary: DataFrame, vectors: DataFrame, size: int = VECTOR_S
     steps = list(chain.from_iterable(pairwise(run_names(vectors))))
     next_run = F.create_map(*map(F.lit, steps)).cast("map<string,string>")
     words = sound_records(vectors, size).withColumn("unit", unit_vector("vector"))
-    before = words.selectExpr("word_id", "run_name AS from_run", "vector AS old", "unit AS old_unit")
+    before = words.withColumnsRenamed({"run_name": "from_run", "vector": "old", "unit": "old_unit"})
     before = before.withColumn("to_run", F.try_element_at(next_run, F.col("from_run")))
     after = words.withColumnRenamed("run_name", "to_run").join(dictionary, "word_id")
     return before.join(after, ["word_id", "to_run"]).select(

@@ -44,7 +44,9 @@ def nearest_words(words: DataFrame, known: Directions, k: int = TOP_K) -> DataFr
     return nearest.selectExpr("word", "place", "label AS neighbor", "score AS distance")
 
 
-def text_vectors(texts: DataFrame, key: str, model: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
+def text_vectors(
+    texts: DataFrame, key: str, model: DataFrame, size: int = VECTOR_SIZE
+) -> DataFrame:
     """Per text: its tokens, those that the model knows, and the direction of their vectors' sum."""
     known = sound_records(model.select("word", "vector"), size).where(has_direction("vector"))
     tokens = tokenize(texts.select(key, "text"), keep_empty=True)
@@ -95,4 +97,5 @@ def _mean_ranks(rows: DataFrame, value: str) -> Lookup:
     """
     counts = rows.groupBy("run_name", value).count()
     ranks = running_totals(counts, ["run_name", value], last="count")
-    return Lookup(ranks.selectExpr("run_name", value, "last - count / 2 AS rank"), "run_name", value)
+    middles = ranks.selectExpr("run_name", value, "last - count / 2 AS rank")
+    return Lookup(middles, "run_name", value)

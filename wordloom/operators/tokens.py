@@ -54,7 +54,7 @@ def as_corpus(texts: DataFrame, order: Sequence[str], keep: Sequence[str] = ())
 
 
 def corpus_of_lines(lines: DataFrame, keep: Sequence[str] = ()) -> Corpus:
-    """The token sequence of a table of lines: by ``file_name``, then ``line_id``, each line once."""
+    """The token sequence of a table of lines, each once: by ``file_name``, then ``line_id``."""
     order = ["file_name", "line_id"]
     extra = [column for column in keep if column not in order]
     return as_corpus(distinct_lines(lines, "file_name", *extra), order, keep)

@@ -31,7 +31,7 @@ def build_dictionary(tokens: DataFrame, rule: VocabularyRule = VocabularyRule())
 
 
 def extend_dictionary(dictionary: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """The dictionary, followed by the vocabulary words that it lacks under ids above all its own."""
+    """The dictionary, and the vocabulary words that it lacks under ids above all its own."""
     first_free = dictionary.selectExpr("coalesce(max(word_id) + 1, 0)").first()[0]
     new_words = assign_word_ids(vocabulary.join(dictionary, "word", "left_anti"))
     added = new_words.selectExpr(f"word_id + {first_free} AS word_id", "word")

@@ -29,7 +29,11 @@ def rejected_tokens_report(counts: DataFrame, rule: VocabularyRule = VocabularyR
     )
     # The window spans four rows at most.
     return outcomes.selectExpr(
-        "outcome", "n_distinct", "n_tokens", "n_tokens / sum(n_tokens) OVER () AS share", "top_token"
+        "outcome",
+        "n_distinct",
+        "n_tokens",
+        "n_tokens / sum(n_tokens) OVER () AS share",
+        "top_token",
     )
 
 

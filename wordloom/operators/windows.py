@@ -48,7 +48,8 @@ def sliding_windows(
     reach = windowing.size - 1
     block_size = max(BLOCK_TOKENS, reach)
     own = f"position div {block_size}"
-    blocks = f"if(position % {block_size} < {reach} AND {own} > 0, array({own} - 1, {own}), array({own}))"
+    is_lent = f"position % {block_size} < {reach} AND {own} > 0"
+    blocks = f"if({is_lent}, array({own} - 1, {own}), array({own}))"
     entry = ", ".join(["position", f"{value} AS anchor", *keep])
     within = windowing.within
     grouped = (

@@ -36,7 +36,9 @@ def apply_to_tiles(
     return groups.applyInArrow(lambda ours, theirs: call(ours, theirs), _parse(ddl))
 
 
-def apply_to_groups(rows: DataFrame, key: str, kernel: Kernel, ddl: str, **options: Any) -> DataFrame:
+def apply_to_groups(
+    rows: DataFrame, key: str, kernel: Kernel, ddl: str, **options: Any
+) -> DataFrame:
     """Call ``kernel(rows, **options)`` for every key."""
     call = _bind(kernel, ddl, options)
     return rows.groupBy(key).applyInArrow(lambda group: call(group), _parse(ddl))

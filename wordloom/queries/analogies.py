@@ -43,7 +43,8 @@ def evaluate_analogies(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 EVALUATE_ANALOGIES_SQL = f"""
 WITH {_RANKINGS}
-SELECT question_id, answerable, round(ab - ce, 9) AS gap, min(r.place) FILTER (is_expected) AS place,
+SELECT question_id, answerable, round(ab - ce, 9) AS gap,
+       min(r.place) FILTER (is_expected) AS place,
        list(word ORDER BY r.place) FILTER (r.place < 10) AS top_words,
        list(score ORDER BY r.place) FILTER (r.place < 10) AS top_scores
 FROM resolved LEFT JOIN ranking r USING (question_id) GROUP BY 1, 2, 3"""
@@ -154,7 +155,8 @@ targets AS MATERIALIZED (
                + vc[k] / sqrt(list_dot_product(vc, vc)) FOR k IN range(1, 51)] AS target
     FROM resolved WHERE answerable),
 scores AS (
-    SELECT question_id, word_id, word, round(list_cosine_similarity(target, vector), 9) AS similarity,
+    SELECT question_id, word_id, word,
+           round(list_cosine_similarity(target, vector), 9) AS similarity,
            coalesce(word = expected, false) AS is_expected
     FROM targets JOIN known ON word NOT IN (word_a, word_b, word_c)
     WHERE list_dot_product(target, target) > 0)

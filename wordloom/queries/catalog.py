@@ -19,7 +19,17 @@ from wordloom.queries import (
     vocabulary,
 )
 
-_MODULES = (vocabulary, counting, matrix, models, gradients, training, analogies, similarity, streams)
+_MODULES = (
+    vocabulary,
+    counting,
+    matrix,
+    models,
+    gradients,
+    training,
+    analogies,
+    similarity,
+    streams,
+)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -21,7 +21,7 @@ tokens AS MATERIALIZED (
 
 
 def pairs_within(sequence: str, keep_tail: bool, size: int = 15) -> str:
-    """``pairs``: every token with each ``context`` that follows it at a ``distance`` in a window."""
+    """``pairs``: every token with each ``context`` that follows at a ``distance`` in a window."""
     return f"""
 pairs AS (
     SELECT a.*, b.token AS context
@@ -48,7 +48,8 @@ CORPUS_PAIRS = pairs_within("0", keep_tail=False)
 
 VOCABULARY = f"""
 vocabulary AS (
-    SELECT token AS word, count(*) AS freq FROM tokens WHERE {IS_WORD} GROUP BY 1 HAVING freq >= 5)"""
+    SELECT token AS word, count(*) AS freq FROM tokens WHERE {IS_WORD}
+    GROUP BY 1 HAVING freq >= 5)"""
 
 VOCABULARY_PAIRS = f"""{VOCABULARY},
 vocabulary_pairs AS (

@@ -24,13 +24,15 @@ def load_model(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 LOAD_MODEL_SQL = """
 WITH stored AS (FROM word_vectors FULL JOIN word_biases USING (run_name, word_id)),
-expected AS (SELECT *, unnest((SELECT list(DISTINCT run_name) FROM stored)) AS run_name FROM word_keys)
+expected AS (
+    SELECT *, unnest((SELECT list(DISTINCT run_name) FROM stored)) AS run_name FROM word_keys)
 SELECT run_name, word_id, word,
        CASE WHEN word IS NULL THEN 'unused_id' WHEN stored.vector IS NULL THEN 'no_vector'
             WHEN len(stored.vector) != 50 OR len([c FOR c IN stored.vector IF isfinite(c)]) != 50
                 THEN 'bad_vector'
             WHEN isfinite(stored.bias) IS NOT TRUE THEN 'bad_bias' ELSE 'ok' END AS status,
-       if(status = 'ok', stored.vector, NULL) AS vector, if(status = 'ok', stored.bias, NULL) AS bias
+       if(status = 'ok', stored.vector, NULL) AS vector,
+       if(status = 'ok', stored.bias, NULL) AS bias
 FROM stored FULL JOIN expected USING (run_name, word_id)"""
 
 
@@ -85,7 +87,8 @@ def score_cells(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _scored(Inputs(spark, sf_dir)).drop("weight")
 
 
-SCORE_CELLS_SQL = f"WITH {SCORED_CELLS} SELECT i, j, x, residual, loss FROM scored WHERE word_id = i"
+SCORE_CELLS_SQL = f"""
+WITH {SCORED_CELLS} SELECT i, j, x, residual, loss FROM scored WHERE word_id = i"""
 
 
 def total_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,7 +123,8 @@ def word_fit_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that the last run fits badly, and the pair most to blame for each."""
     inputs = Inputs(spark, sf_dir)
     fitted = inputs.model()
-    return objective.word_fit_report(objective.score_cells(TiledMatrix(inputs.cells), fitted), fitted)
+    scored = objective.score_cells(TiledMatrix(inputs.cells), fitted)
+    return objective.word_fit_report(scored, fitted)
 
 
 WORD_FIT_REPORT_SQL = f"""

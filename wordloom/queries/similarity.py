@@ -22,7 +22,8 @@ LOOKUP_VECTORS_SQL = f"""
 WITH {SOUND_VECTORS}
 SELECT word, word_id, vector
 FROM (SELECT word_a AS word FROM word_pairs UNION SELECT word_b FROM word_pairs)
-LEFT JOIN word_keys USING (word) LEFT JOIN (FROM sound WHERE run_name = 'run3') USING (word, word_id)
+LEFT JOIN word_keys USING (word)
+LEFT JOIN (FROM sound WHERE run_name = 'run3') USING (word, word_id)
 WHERE word IS NOT NULL"""
 
 
@@ -84,7 +85,8 @@ QUALIFY place < 10"""
 def line_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One vector for every line of the corpus: the direction of its words' mean."""
     inputs = Inputs(spark, sf_dir)
-    return similarity.text_vectors(distinct_lines(inputs.lines), "line_id", inputs.model(biases=False))
+    lines = distinct_lines(inputs.lines)
+    return similarity.text_vectors(lines, "line_id", inputs.model(biases=False))
 
 
 LINE_VECTORS_SQL = f"""

@@ -35,7 +35,8 @@ def train_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def resume_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reload the last saved run, train it for another run, and save that under a new name."""
     inputs = Inputs(spark, sf_dir)
-    run = train(inputs.matrix, fresh_folder(spark, "models"), "run4", WARM, _start(inputs, LAST_RUN))
+    models, start = fresh_folder(spark, "models"), _start(inputs, LAST_RUN)
+    run = train(inputs.matrix, models, "run4", WARM, start)
     return run.model.selectExpr(
         "word_id", "word", "n_cells", "vector", "bias", "loss_before", "loss AS loss_after"
     )
@@ -105,7 +106,8 @@ def fold_in_new_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 def successive_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How cost and analogy places change over three runs, each reloading the one before."""
     inputs = Inputs(spark, sf_dir)
-    return experiments.successive_runs(inputs.matrix, inputs.questions, fresh_folder(spark, "models"))
+    models = fresh_folder(spark, "models")
+    return experiments.successive_runs(inputs.matrix, inputs.questions, models)
 
 
 def compare_corpora(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,7 +120,8 @@ def compare_corpora(spark: SparkSession, sf_dir: str) -> DataFrame:
 def step_size_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which step sizes diverge from the first saved run, and how far the others lower the cost."""
     inputs = Inputs(spark, sf_dir)
-    return experiments.step_size_sweep(inputs.cells, materialize(inputs.model(FIRST_RUN)), STEP_SIZES)
+    start = materialize(inputs.model(FIRST_RUN))
+    return experiments.step_size_sweep(inputs.cells, start, STEP_SIZES)
 
 
 def vector_size_holdout(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ def word_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return vocabulary.word_counts(Inputs(spark, sf_dir).tokens())
 
 
-WORD_COUNTS_SQL = f"WITH {LINE_TOKENS} SELECT token AS word, count(*) AS freq FROM tokens GROUP BY 1"
+WORD_COUNTS_SQL = f"""
+WITH {LINE_TOKENS} SELECT token AS word, count(*) AS freq FROM tokens GROUP BY 1"""
 
 
 def filter_vocabulary(spark: SparkSession, sf_dir: str) -> DataFrame:

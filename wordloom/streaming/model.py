@@ -79,7 +79,8 @@ class OnlineTraining(StreamJob):
         model, stored = self._first_model, self._cells
         if MODEL in tables.tables:
             model, stored = tables.read(MODEL), stored.union(tables.read(CELL_COUNTS))
-        touched = materialize(merge_counts(stored, added).where("x_added > 0").select("i", "j", "x"))
+        merged = merge_counts(stored, added)
+        touched = materialize(merged.where("x_added > 0").select("i", "j", "x"))
 
         settings = replace(self._settings, seed=self._settings.seed + tables.version)
         with training_cells(TiledMatrix(touched, settings.weighting)) as cells:
@@ -90,7 +91,7 @@ class OnlineTraining(StreamJob):
         totals = {name: F.expr(f"earlier_{name} + {name}") for name in _FIT}
         trained = descent.model.join(earlier, "word_id").withColumns(totals).select(model.columns)
         record = self.spark.sql(
-            "SELECT :batch AS batch, bigint(:n) AS n_cells, :old AS cost_before, :new AS cost_after",
+            "VALUES (:batch, bigint(:n), :old, :new) AS t(batch, n_cells, cost_before, cost)",
             {"batch": tables.version, "n": last.n_cells, "old": first.cost, "new": last.cost},
         )
         tables.replace(MODEL, trained)
