@@ -14,11 +14,12 @@ from wordloom.jobs.counting import count_files
 from wordloom.jobs.end_to_end import text_to_answers
 from wordloom.jobs.evaluation import evaluate
 from wordloom.jobs.refresh import merge_delivery, update_model
-from wordloom.jobs.training import Run, saved_start, train
+from wordloom.jobs.training import Run, Start, saved_start, train
 from wordloom.operators.model import sound_records
 from wordloom.operators.tokens import as_corpus
 from wordloom.operators.windows import Windowing
 from wordloom.queries.catalog import all_queries
+from wordloom.schemas import Matrix
 from wordloom.session import build_session
 from wordloom.settings import (
     TOP_K,
@@ -212,6 +213,11 @@ def _pacing(options: Namespace) -> dict:
     return {"pacing": pacing, "min_gain": options.min_gain}
 
 
+def _start(matrix: Matrix, options: Namespace) -> Start:
+    saved = options.from_models, options.from_run
+    return saved_start(matrix.dictionary, *saved, options.vector_size)
+
+
 def _tokens(spark: SparkSession, options: Namespace) -> DataFrame:
     return as_corpus(scan_text_files(spark, options.input), READING_ORDER).tokens
 
