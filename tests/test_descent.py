@@ -11,7 +11,6 @@ from tests import by_hand
 from tests.comparing import on, rows_of, run_sql
 from wordloom import DivergedError, Pacing, StorageError, TrainingSettings
 from wordloom.jobs.training import Start, saved_start, train
-from wordloom.operators import descent as descent_module
 from wordloom.operators.descent import Descent, training_cells
 from wordloom.operators.model import init_model
 from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, TiledMatrix
@@ -89,10 +88,10 @@ def test_batches_are_independent_draws(result):
             assert abs(len(set.intersection(*some)) - 0.3**size * n_cells) < 1.6 * n_cells**0.5
 
 
-def test_the_model_does_not_depend_on_tiles_shards_or_row_order(matrix, unbroken, monkeypatch):
-    monkeypatch.setattr(descent_module, "MAX_TILE_WORDS", 2)
+def test_the_model_does_not_depend_on_tiles_shards_or_row_order(matrix, unbroken):
     layout = TiledMatrix(matrix.cells.repartition(5), size=(18 * MAX_TILE_CELLS, 0))
     assert layout.n_tiles == 18
+    layout.max_tile_words = 2
     with training_cells(layout) as cells:
         descent = Descent(cells, init_model(matrix.dictionary.repartition(4), SHORT), SHORT)
         assert descent.finish()[-1].cost == approx(unbroken.cost, rel=1e-12)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import plan_of, rows_of
 from wordloom import StorageError
-from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, MAX_TILE_WORDS, TiledMatrix, grid_side
+from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, TiledMatrix, grid_side
 from wordloom.plans.lookup import Lookup
 from wordloom.plans.ordering import number_rows, running_totals, top_k
 from wordloom.plans.scratch import shared_folder
@@ -67,10 +67,10 @@ def test_top_k_trims_groups_before_the_shuffle(spark):
     ("n_cells", "n_words"), [(0, 0), (2 * 10**8, 3 * 10**5), (10**12, 10**8), (10**10, 10**9)]
 )
 def test_tiles_stay_bounded_at_any_scale(n_cells, n_words):
-    side = grid_side(n_cells, n_words, cores=4000)
+    side = grid_side(n_cells, n_words, max_tile_words=400_000, cores=4000)
     per_tile = n_cells / (side * side / 2)
     assert per_tile <= MAX_TILE_CELLS
-    assert min(2 * n_words / side, 2 * per_tile) <= MAX_TILE_WORDS
+    assert min(2 * n_words / side, 2 * per_tile) <= 400_000
 
 
 def test_the_cells_of_a_hub_spread_over_a_whole_band_of_tiles(spark):

@@ -15,7 +15,8 @@ _TRAILING_SPACES = r"(?<! ) ++(?=\n)"
 
 def lf_joined_lines(text: str) -> Column:
     """A text's lines with one LF between each two. A final terminator adds no line."""
-    return F.regexp_replace(F.regexp_replace(text, _FINAL_LINE_END, ""), r"\r\n?", "\n")
+    joined = rf"regexp_replace(regexp_replace({text}, r'{_FINAL_LINE_END}', ''), r'\r\n?', '\n')"
+    return F.expr(f"if({_has_line_end(text)}, {joined}, {text})")
 
 
 def spaced_tokens(text: str) -> Column:
@@ -29,7 +30,7 @@ def spaced_tokens(text: str) -> Column:
     trimmed = f"regexp_replace({terminated}, r'{_LINE_OF_SPACES}|{_TRAILING_SPACES}', '')"
     return F.expr(rf"""
         lower(CASE
-            WHEN contains({text}, chr(10)) OR contains({text}, chr(13))
+            WHEN {_has_line_end(text)}
                 THEN replace(regexp_replace(nullif({trimmed}, ''), r'\n\z', ''), chr(10), ' ')
             WHEN {text} = '' OR rtrim({text}) != ''
                 THEN rtrim({text})
@@ -50,3 +51,7 @@ def matches_pattern(token: str, rule: VocabularyRule) -> Column:
 def is_word(token: str, rule: VocabularyRule) -> Column:
     """Whether a token is spelled like a vocabulary word, however often it occurs."""
     return is_long_enough(token, rule) & matches_pattern(token, rule)
+
+
+def _has_line_end(text: str) -> str:
+    return f"contains({text}, chr(10)) OR contains({text}, chr(13))"

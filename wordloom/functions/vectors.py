@@ -21,22 +21,16 @@ def is_finite_vector(vector: str, size: int) -> Column:
 
 def has_direction(vector: str) -> Column:
     """Whether a finite vector is not all zero."""
-    return F.expr(f"{_largest_magnitude(vector)} > 0")
+    return F.expr(f"array_max({vector}) > 0 OR array_min({vector}) < 0")
 
 
 def unit_vector(vector: str) -> Column:
     """A finite vector scaled to length 1, or null if it is all zero.
 
-    The squares are taken relative to the largest component, so they neither overflow nor vanish.
-    Passing it through a one-element array computes it once per vector, not once per component.
+    ``hypot`` finds the length without squares, which could overflow or vanish.
     """
-    return F.expr(f"""
-        transform(array({_largest_magnitude(vector)}), _top -> if(_top > 0, aggregate(
-            {vector}, 0D,
-            (_squares, _c) -> _squares + pow(_c / _top, 2),
-            _squares -> transform({vector}, _c -> _c / _top / sqrt(_squares))
-        ), NULL))[0]
-    """)
+    scaled = f"_length -> if(_length > 0, transform({vector}, _c -> _c / _length), NULL)"
+    return F.expr(f"aggregate({vector}, 0D, (_length, _c) -> hypot(_length, _c), {scaled})")
 
 
 def dot(left: str, right: str) -> Column:
@@ -59,9 +53,5 @@ def vector_sum(vector: str, size: int) -> Column:
     return F.expr(f"array({', '.join(f'sum({vector}[{k}])' for k in range(size))})")
 
 
-def _largest_magnitude(vector: str) -> str:
-    return f"greatest(array_max({vector}), -array_min({vector}))"
-
-
 def _sum_over_components(left: str, right: str, term: str) -> Column:
     return F.expr(f"aggregate(zip_with({left}, {right}, (l, r) -> {term}), 0D, (s, t) -> s + t)")

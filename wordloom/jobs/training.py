@@ -94,7 +94,7 @@ def train(
     model = saved.read(MODEL) if MODEL in saved.tables else start.model.drop("loss_before")
     if min_gain is not None:
         pacing = replace(pacing, report_every=1)
-    layout = TiledMatrix(matrix.cells, settings.weighting, (stats.n_rows, stats.vocab_size))
+    layout = TiledMatrix(matrix.cells, settings, (stats.n_rows, stats.vocab_size))
     with training_cells(layout) as cells:
         descent, history = Descent(cells, model, settings, done), []
         for iteration in pacing.stops(done, settings.iterations):

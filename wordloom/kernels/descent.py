@@ -70,10 +70,8 @@ def pack_shard(words: pa.Table, needs: pa.Table, first: Pass) -> dict | None:
 
 
 def resume_shard(stored: pa.RecordBatch, first: Pass) -> dict:
-    """Start a pass from the stored states of some shards."""
-    states = map(_unpack, stored["payload"])
-    sent = [_start_pass(shard | {"reports": []}, first) for shard in states]
-    return {name: [value for rows in sent for value in rows[name]] for name in sent[0]}
+    """Start a pass from a shard's stored state."""
+    return _start_pass(_unpack(stored["payload"][0]) | {"reports": []}, first)
 
 
 def work_tile(packed: pa.Table, received: pa.Table, current: Pass) -> dict | None:
@@ -86,27 +84,8 @@ def work_tile(packed: pa.Table, received: pa.Table, current: Pass) -> dict | Non
     vectors, biases, present = np.zeros((n_words, size)), np.zeros(n_words), np.zeros(n_words, bool)
     for places, their_vectors, their_biases in parcels:
         vectors[places], biases[places], present[places] = their_vectors, their_biases, True
-
     usable = present[tile["left"]] & present[tile["right"]]
-    drawn = np.zeros_like(usable)
-    if current.next_batch:
-        drawn = usable & is_drawn(tile["draw_key"].astype(np.int64), current.next_batch)
-    scored = np.flatnonzero(usable if current.measure_cost else drawn)
-    level = tile["level"][scored]
-    cells = Cells(
-        tile["left"][scored], tile["right"][scored], tile["weight"][level], tile["log_x"][level]
-    )
-    residual = residuals(cells, vectors, biases)
-    slopes = cells.weight * residual
-    batch, batch_slopes = Cells(*(column[drawn[scored]] for column in cells)), slopes[drawn[scored]]
-    sums = {
-        "n_cells": sums_per_word(cells, None, n_words),
-        "loss": sums_per_word(cells, slopes * residual, n_words),
-    }
-    if current.next_batch:
-        sums["n"] = sums_per_word(batch, None, n_words)
-        sums["grad"] = vector_gradients(batch, batch_slopes, vectors)
-        sums["grad_bias"] = sums_per_word(batch, batch_slopes, n_words)
+    sums = _tile_sums(tile, usable, vectors, biases, current)
     _spare_modules_from_collection()
     answers = [{name: total[places] for name, total in sums.items()} for places, _, _ in parcels]
     return columns_of(received) | {"payload": [_pack(answer) for answer in answers]}
@@ -129,26 +108,52 @@ def gather_shard(received: pa.Table, current: Pass, following: Pass | None) -> d
         "loss": float(sums["loss"].sum()),
         "finite": bool(np.isfinite(shard["vectors"]).all() and np.isfinite(shard["biases"]).all()),
     }
-    shard = {"first_loss": sums["loss"]} | shard | {"sums": sums}
+    shard["sums"] = sums
+    shard.setdefault("first_loss", sums["loss"])
     shard["reports"].append(report)
     if following:
         return _start_pass(shard, following)
     return {"payload": [_pack(shard)], "reports": [shard["reports"]]}
 
 
-def unpack_shards(stored: pa.RecordBatch) -> dict:
-    """The words of some stored shards as rows again, with their cells and losses."""
-    tables = []
-    for shard in map(_unpack, stored["payload"]):
-        fit = {
-            "vector": as_vectors(shard["vectors"]),
-            "bias": shard["biases"],
-            "n_cells": shard["sums"]["n_cells"].astype(np.int64),
-            "loss_before": shard["first_loss"],
-            "loss": shard["sums"]["loss"],
-        }
-        tables.append(pa.table(fit | columns_of(shard["columns"])))
-    return columns_of(pa.concat_tables(tables))
+def unpack_shard(stored: pa.RecordBatch) -> dict:
+    """A stored shard's words as rows again, with their cells and losses."""
+    shard = _unpack(stored["payload"][0])
+    fit = {
+        "vector": as_vectors(shard["vectors"]),
+        "bias": shard["biases"],
+        "n_cells": shard["sums"]["n_cells"].astype(np.int64),
+        "loss_before": shard["first_loss"],
+        "loss": shard["sums"]["loss"],
+    }
+    return fit | columns_of(shard["columns"])
+
+
+def _tile_sums(
+    tile: dict[str, Any], usable: np.ndarray, vectors: np.ndarray, biases: np.ndarray, current: Pass
+) -> dict[str, np.ndarray]:
+    """Per word: number and loss of its scored cells, and number and gradient of its drawn ones."""
+    drawn = np.zeros_like(usable)
+    if current.next_batch:
+        drawn = usable & is_drawn(tile["draw_key"].astype(np.int64), current.next_batch)
+    scored = np.flatnonzero(usable if current.measure_cost else drawn)
+    level = tile["level"][scored]
+    cells = Cells(
+        tile["left"][scored], tile["right"][scored], tile["weight"][level], tile["log_x"][level]
+    )
+    residual = residuals(cells, vectors, biases)
+    slopes = cells.weight * residual
+    sums = {
+        "n_cells": sums_per_word(cells, None, len(biases)),
+        "loss": sums_per_word(cells, slopes * residual, len(biases)),
+    }
+    if current.next_batch:
+        in_batch = drawn[scored]
+        batch, slopes = Cells(*(column[in_batch] for column in cells)), slopes[in_batch]
+        sums["n"] = sums_per_word(batch, None, len(biases))
+        sums["grad"] = vector_gradients(batch, slopes, vectors)
+        sums["grad_bias"] = sums_per_word(batch, slopes, len(biases))
+    return sums
 
 
 def _start_pass(shard: dict[str, Any], current: Pass) -> dict:

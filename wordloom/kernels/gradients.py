@@ -61,6 +61,18 @@ def score_tile(rows: pa.Table, words: pa.Table) -> dict | None:
     return columns_of(rows) | {"residual": residual}
 
 
+def cost_of_tile(rows: pa.Table, records: pa.Table) -> dict:
+    """Per ``run_name`` of the records: the tile's usable ``cells``, and their summed ``loss``."""
+    totals = {"run_name": pc.unique(records["run_name"]), "cells": [], "loss": []}
+    for run_name in totals["run_name"]:
+        words = records.filter(pc.equal(records["run_name"], run_name))
+        _, cells = _locate(rows, words)
+        residual = residuals(cells, as_matrix(words["vector"]), words["bias"].to_numpy())
+        totals["cells"].append(len(residual))
+        totals["loss"].append(np.sum(cells.weight * residual**2))
+    return totals
+
+
 def sum_tile(rows: pa.Table, words: pa.Table) -> dict | None:
     """Per word with cells in the tile: their number ``n``, ``grad`` and ``grad_bias``."""
     rows, cells = _locate(rows, words)

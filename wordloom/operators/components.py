@@ -41,7 +41,7 @@ def _contract(edges: DataFrame) -> list[Lookup]:
         passes.append(merges)
         moved = merges.inner_join(merges.inner_join(edges, "i", a="parent"), "j", b="parent")
         remaining = moved.where("a != b").selectExpr("greatest(a, b) AS i", "least(a, b) AS j")
-        edges, left = graphs.write(remaining.distinct(), count=F.expr("count(*)"))
+        edges, left = graphs.write(remaining.distinct())
         if left["count"] == 0:
             return passes
 
@@ -51,7 +51,7 @@ def _roots(passes: list[Lookup]) -> Lookup:
     *earlier, roots = passes
     composed = RollingTable(roots.table.sparkSession)
     for merges in reversed(earlier):
-        table, _ = composed.write(_follow(merges.table, roots), count=F.expr("count(*)"))
+        table, _ = composed.write(_follow(merges.table, roots))
         roots = Lookup(table, "word_id")
     return roots
 

@@ -12,7 +12,6 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import zip_longest
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +21,13 @@ from wordloom.functions.numbers import repeatable_sum
 from wordloom.kernels import descent as kernels
 from wordloom.kernels.draws import DRAW_KEY
 from wordloom.operators.gradients import batch_draw
-from wordloom.operators.tiled_matrix import MAX_TILE_WORDS, TiledMatrix
+from wordloom.operators.tiled_matrix import TiledMatrix
 from wordloom.plans.parallel import core_count
 from wordloom.plans.scratch import materialize, materialize_counted
-from wordloom.plans.tiles import apply_to_batches, apply_to_groups, apply_to_tiles, column_types
+from wordloom.plans.tiles import apply_to_groups, apply_to_packed_rows, apply_to_tiles, column_types
 from wordloom.settings import TrainingSettings
 
+# The pass that measures the start, and eight iterations.
 PASSES_PER_CHECKPOINT = 9
 
 _PARCELS = "tile int, shard int, payload binary"
@@ -102,7 +102,7 @@ class Descent:
         kept = [column for column in self._start.columns if column not in _FIT]
         fit = ", ".join(f"{name} {kind}" for name, kind in _FIT.items())
         ddl = f"{column_types(self._start, kept)}, {fit}"
-        return apply_to_batches(self._states, kernels.unpack_shards, ddl)
+        return apply_to_packed_rows(self._states, kernels.unpack_shard, ddl)
 
     def finish(self) -> list[Progress]:
         """Make all remaining iterations. Raises ``DivergedError`` if the model overflows."""
@@ -137,10 +137,11 @@ class Descent:
         )
 
     def _run(self, passes: list[kernels.Pass]) -> list[Progress]:
+        first = passes[0]
         if self._states is None:
-            rows = self._distribute(passes[0])
+            rows = self._distribute(first)
         else:
-            rows = apply_to_batches(self._states, kernels.resume_shard, _PARCELS, first=passes[0])
+            rows = apply_to_packed_rows(self._states, kernels.resume_shard, _PARCELS, first=first)
         for current, following in zip(passes, [*passes[1:], None]):
             rows = self._layout.partition(rows, "tile")
             rows = apply_to_tiles(
@@ -159,7 +160,7 @@ class Descent:
             model = model.selectExpr("*", "false AS frozen")
         # With a multiple of the number of tiles, every shard lies within one band.
         n_tiles = self._layout.n_tiles
-        n_shards = n_tiles * (n_words // (n_tiles * MAX_TILE_WORDS) + 1)
+        n_shards = n_tiles * (n_words // (n_tiles * self._layout.max_tile_words) + 1)
         shard = f"int(pmod(xxhash64(word_id), {n_shards})) AS shard"
         needs = self._tiles.selectExpr("tile", "posexplode(word_ids) AS (place, word_id)")
         sides = [self._layout.partition(s.selectExpr("*", shard), "shard") for s in (model, needs)]
@@ -174,10 +175,11 @@ class Descent:
             F.expr("sum(sides) div 2"),
             repeatable_sum("loss") / 2,
         )
+        by_iteration = {iteration: figures for iteration, *figures in totals.collect()}
         history = []
-        for plan, (_, batch_cells, finite, *fit) in zip_longest(
-            passes, sorted(totals.collect()), fillvalue=(None, 0, True, 0, 0.0)
-        ):
+        for plan in passes:
+            # A model without words has no shard to report.
+            batch_cells, finite, *fit = by_iteration.get(plan.iteration, (0, True, 0, 0.0))
             n_cells, cost = fit if plan.measure_cost else (None, None)
             history.append(Progress(plan.iteration, plan.step, batch_cells, finite, n_cells, cost))
         return history

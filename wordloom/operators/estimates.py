@@ -82,7 +82,7 @@ def estimate_cost(
     share = settings.batch_fraction
     require(share > 0, "the cost cannot be estimated from an empty batch")
     # Training starts at iteration 1, so this batch is independent of those it has seen.
-    batch = TiledMatrix(sample_minibatch(cells, 0, settings), settings.weighting)
+    batch = TiledMatrix(sample_minibatch(cells, 0, settings), settings)
     drawn = score_cells(batch, model).selectExpr("bigint(NULL) AS i", "loss")
     usable = valid_cells(Matrix(model, cells)).selectExpr("i", "NULL")
     return drawn.union(usable).selectExpr(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.numbers import nine_decimals
 from wordloom.plans.lookup import Lookup
 from wordloom.plans.ordering import number_rows, top_k
+from wordloom.plans.scratch import materialize
 from wordloom.schemas import Matrix
 from wordloom.settings import TOP_K, Weighting
 
@@ -127,9 +128,9 @@ def top_contexts(matrix: Matrix, k: int = TOP_K) -> DataFrame:
 
 def top_word_pairs(matrix: Matrix, k: int) -> DataFrame:
     """The ``k`` cells with the largest counts; ties go to the alphabetically first pair."""
-    best = as_word_pairs(matrix).orderBy(F.desc("x"), "word_a", "word_b").limit(k)
-    place = "row_number() OVER (ORDER BY x DESC, word_a, word_b) - 1 AS place"
-    return best.selectExpr(place, "word_a", "word_b", "x")
+    order = [F.desc("x"), "word_a", "word_b"]
+    best = number_rows(materialize(as_word_pairs(matrix).orderBy(*order).limit(k)), order, "place")
+    return best.selectExpr("int(place) AS place", "word_a", "word_b", "x")
 
 
 def word_association(matrix: Matrix) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.functions.numbers import is_finite, keyed_uniform, nine_decimals
@@ -56,6 +56,11 @@ def for_each_run(rows: DataFrame, runs: Sequence[str]) -> DataFrame:
     return rows.withColumn("run_name", F.explode(F.lit(list(runs)).cast("array<string>")))
 
 
+def list_runs(spark: SparkSession, runs: Sequence[str]) -> DataFrame:
+    """One row per run, so that a report also shows the runs that have nothing usable."""
+    return for_each_run(spark.range(1, numPartitions=1), runs).drop("id")
+
+
 def audit_records(
     dictionary: DataFrame, vectors: DataFrame, biases: DataFrame, size: int = VECTOR_SIZE
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.numbers import is_finite, nine_decimals
 from wordloom.functions.vectors import cosine_distance, dot, has_direction, unit_vector, vector_sum
-from wordloom.operators.model import for_each_run, sound_records
+from wordloom.operators.model import for_each_run, list_runs, sound_records
 from wordloom.operators.search import Directions, Search
 from wordloom.operators.tokens import tokenize
 from wordloom.plans.lookup import Lookup
@@ -80,7 +80,7 @@ def rating_agreement(pairs: DataFrame, known: Directions, runs: Sequence[str]) -
         F.expr("count(similarity) AS n_used"),
         F.expr(f"{correlation} AS correlation"),
     )
-    every_run = for_each_run(pairs.sparkSession.range(1).drop("id"), runs)
+    every_run = list_runs(pairs.sparkSession, runs)
     return every_run.join(per_run, "run_name", "left").fillna(0, ["n_rated", "n_used"])
 
 

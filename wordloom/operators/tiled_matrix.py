@@ -10,21 +10,21 @@ The model is never collected or broadcast.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wordloom.operators.matrix import weight_cells, well_formed
 from wordloom.plans.parallel import core_count, task_count
 from wordloom.plans.tiles import Kernel, apply_to_tiles
-from wordloom.settings import Weighting
+from wordloom.settings import TrainingSettings
 
 MAX_TILE_CELLS = 4_000_000
-MAX_TILE_WORDS = 400_000
+MAX_TILE_COMPONENTS = 20_000_000
 MIN_TILE_CELLS = 5_000
 
 
-def grid_side(n_cells: int, n_words: int, cores: int) -> int:
+def grid_side(n_cells: int, n_words: int, max_tile_words: int, cores: int) -> int:
     """The fewest bands, an even number, for which a tile fits in memory and all cores have work."""
 
     def side_for(tiles: float) -> float:
@@ -32,7 +32,7 @@ def grid_side(n_cells: int, n_words: int, cores: int) -> int:
 
     for_cells = side_for(n_cells / MAX_TILE_CELLS)
     # A tile needs no more words than its two bands hold, and no more than two per cell.
-    for_words = min(2 * n_words / MAX_TILE_WORDS, side_for(2 * n_cells / MAX_TILE_WORDS))
+    for_words = min(2 * n_words / max_tile_words, side_for(2 * n_cells / max_tile_words))
     for_cores = side_for(min(cores, n_cells / MIN_TILE_CELLS))
     return 2 * max(math.ceil(max(for_cells, for_words, for_cores) / 2), 1)
 
@@ -48,14 +48,15 @@ class TiledMatrix:
     def __init__(
         self,
         cells: DataFrame,
-        weighting: Weighting = Weighting(),
+        settings: TrainingSettings = TrainingSettings(),
         size: tuple[int, int] | None = None,
     ):
         spark = cells.sparkSession
         cells = well_formed(cells)
         words = "approx_count_distinct(i, 0.2) + approx_count_distinct(j, 0.2)"
         n_cells, n_words = size or cells.selectExpr("count(*)", words).first()
-        side = grid_side(n_cells, n_words, core_count(spark))
+        self.max_tile_words = MAX_TILE_COMPONENTS // settings.vector_size
+        side = grid_side(n_cells, n_words, self.max_tile_words, core_count(spark))
         self.n_tiles = side * side // 2
         self._n_tasks = min(self.n_tiles, task_count(spark))
         bands = f"pmod(xxhash64(i), {side}), pmod(xxhash64(j), {side})"
@@ -65,17 +66,16 @@ class TiledMatrix:
             {side * (side - 1) // 2} + {low} div 2,
             {high} * ({high} - 1) div 2 + {low})) AS tile"""
         tiled = self.partition(cells.selectExpr(tile, "i", "j", "x"), "tile")
-        self.cells = weight_cells(tiled, weighting)
+        self.cells = weight_cells(tiled, settings.weighting)
 
-    def route(self, model: DataFrame) -> DataFrame:
-        """Add the list of ``tiles`` that need each word; null for a word without cells."""
+    def apply(
+        self, model: DataFrame, kernel: Kernel, ddl: str, keep: Sequence[str] = ()
+    ) -> DataFrame:
+        """Run a kernel on each tile's cells together with the model's rows for their words."""
         needs = self.cells.selectExpr("tile", "explode(array(i, j)) AS word_id").distinct()
-        routes = needs.groupBy("word_id").agg(F.expr("collect_list(tile) AS tiles"))
-        return model.join(routes.hint("merge"), "word_id", "left")
-
-    def apply(self, routed: DataFrame, kernel: Kernel, ddl: str) -> DataFrame:
-        """Run a kernel on each tile's cells together with the words that they need."""
-        words = routed.selectExpr("explode(tiles) AS tile", "word_id", "vector", "bias")
+        # Renaming gives the columns an identity apart from those of the cells that they stem from.
+        words = needs.toDF("tile", "word_id").hint("merge").join(model, "word_id")
+        words = words.select("tile", "word_id", "vector", "bias", *keep)
         return apply_to_tiles(self.cells, self.partition(words, "tile"), ["tile"], kernel, ddl)
 
     def partition(self, rows: DataFrame, number: str) -> DataFrame:

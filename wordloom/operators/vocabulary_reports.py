@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordloom.functions.text import is_long_enough, is_word, matches_pattern
 from wordloom.plans.lookup import Lookup
-from wordloom.plans.ordering import running_totals, top_k
+from wordloom.plans.ordering import running_totals, top_k, with_share
 from wordloom.plans.scratch import materialize
 from wordloom.settings import VocabularyRule
 
@@ -27,14 +27,8 @@ def rejected_tokens_report(counts: DataFrame, rule: VocabularyRule = VocabularyR
         F.expr("sum(freq) AS n_tokens"),
         F.expr("min(struct(-freq, word)).word AS top_token"),
     )
-    # The window spans four rows at most.
-    return outcomes.selectExpr(
-        "outcome",
-        "n_distinct",
-        "n_tokens",
-        "n_tokens / sum(n_tokens) OVER () AS share",
-        "top_token",
-    )
+    report = with_share(outcomes, "n_tokens", "share")
+    return report.select("outcome", "n_distinct", "n_tokens", "share", "top_token")
 
 
 def min_count_sweep(

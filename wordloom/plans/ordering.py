@@ -1,4 +1,4 @@
-"""Row numbers, running totals and top-k, none of which gathers a table in one task.
+"""Row numbers, running totals, shares and top-k, none of which gathers a table in one task.
 
 A table is sorted into ranges, every range is totalled, and only those totals, one row per
 partition, are collected. A row's global figure is its range's offset plus its figure in the range.
@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordloom.plans.scratch import materialize
+from wordloom.plans.scratch import materialize, materialize_measured
 
 RANGE = "_range"
 
@@ -64,7 +64,9 @@ def running_totals(rows: DataFrame, order: Sequence[str], **weights: str) -> Dat
     return ranges.selectExpr(*rows.columns, *totals)
 
 
-def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
+def top_k(
+    rows: DataFrame, by: Sequence[Column | str], order: Sequence[Column | str], k: int
+) -> DataFrame:
     """The first ``k`` rows of each group, with their zero-based ``place``.
 
     Spark applies a filter of this exact form before the shuffle as well as after it, so even the
@@ -73,3 +75,9 @@ def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k:
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     first = rows.withColumn("place", rank).where(f"place <= {k}")
     return first.withColumn("place", F.expr("place - 1"))
+
+
+def with_share(rows: DataFrame, part: str, name: str) -> DataFrame:
+    """Add each row's ``part`` divided by the sum over all rows; null if that is 0."""
+    rows, measured = materialize_measured(rows, whole=F.sum(part).cast("double"))
+    return rows.withColumn(name, F.try_divide(part, F.lit(measured["whole"] or 0.0)))

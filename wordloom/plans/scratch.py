@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.errors import StorageError
-from wordloom.sources.filesystem import resolve
+from wordloom.filesystem import resolve
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -70,10 +70,10 @@ class RollingTable:
         self._own_folders: deque[str] = deque()
 
     def write(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Store the next state. Returns it as read back, with the given aggregates of it."""
+        """Store the next state. Returns it as read back, with its ``count`` and other measures."""
         folder = fresh_folder(self._spark, "state")
-        observed, observation = _observe(rows, measures)
-        observed.write.option("parquet.enable.dictionary", "false").parquet(folder)
+        observed, observation = _observe(rows, {"count": F.expr("count(*)"), **measures})
+        observed.write.parquet(folder)
         self._own_folders.append(folder)
         if len(self._own_folders) > 2:
             filesystem, superseded = resolve(self._spark, self._own_folders.popleft())

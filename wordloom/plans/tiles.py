@@ -55,6 +55,18 @@ def apply_to_batches(rows: DataFrame, kernel: Kernel, ddl: str, **options: Any)
     return rows.mapInArrow(run, _parse(ddl))
 
 
+def apply_to_packed_rows(rows: DataFrame, kernel: Kernel, ddl: str, **options: Any) -> DataFrame:
+    """Call ``kernel(batch of one, **options)`` for rows that each pack a whole group."""
+    call = _bind(kernel, ddl, options)
+
+    def run(batches):
+        for batch in batches:
+            for row in range(len(batch)):
+                yield from call(batch.slice(row, 1)).to_batches()
+
+    return rows.mapInArrow(run, _parse(ddl))
+
+
 def _bind(kernel: Kernel, ddl: str, options: dict[str, Any]) -> Callable[..., pa.Table]:
     schema = to_arrow_schema(_parse(ddl))
 

@@ -95,7 +95,7 @@ def total_cost(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training objective of every saved run, in total and per word."""
     inputs = Inputs(spark, sf_dir)
     runs = model.run_names(inputs.vectors, inputs.biases)
-    return objective.total_cost(TiledMatrix(inputs.cells), inputs.records(), runs)
+    return objective.total_cost(inputs.cells, inputs.records(), runs)
 
 
 TOTAL_COST_SQL = f"""

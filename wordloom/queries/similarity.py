@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from wordloom.operators import clusters, neighbors, similarity
 from wordloom.operators.analogies import question_words
 from wordloom.operators.model import run_names
-from wordloom.operators.tokens import distinct_lines
 from wordloom.queries.common_sql import KNOWN_WORDS, LINE_TOKENS, REQUEST_DISTANCES, SOUND_VECTORS
 from wordloom.queries.inputs import Inputs
 
@@ -85,7 +84,8 @@ QUALIFY place < 10"""
 def line_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One vector for every line of the corpus: the direction of its words' mean."""
     inputs = Inputs(spark, sf_dir)
-    lines = distinct_lines(inputs.lines)
+    # Dropping repeats by id partitions the lines by it, which spares the sums a shuffle.
+    lines = inputs.lines.select("line_id", "text").dropDuplicates(["line_id"])
     return similarity.text_vectors(lines, "line_id", inputs.model(biases=False))
 
 

@@ -16,4 +16,4 @@ def to_folder_name(value: str) -> str:
 
 def from_folder_name(name: str) -> str:
     """SQL for the value that ``to_folder_name`` was given."""
-    return f"url_decode(replace(substring_index({name}, '{MARK}', -1), '~', '%'))"
+    return f"url_decode(replace(substring({name}, 2), '~', '%'))"

@@ -8,8 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.filesystem import publish_record
 from wordloom.settings import require
-from wordloom.sources.filesystem import publish_record
 from wordloom.sources.snapshots import Snapshot, latest_snapshot
 from wordloom.sources.tables import read_table
 

@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.errors import StorageError
-from wordloom.sources.filesystem import exists, publish_record, read_record
+from wordloom.filesystem import exists, publish_record, read_record
 
 PARTS_PER_MERGE = 8
 

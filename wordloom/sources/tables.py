@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.errors import StorageError
+from wordloom.filesystem import exists
 from wordloom.schemas import checked
-from wordloom.sources.filesystem import exists
 from wordloom.sources.snapshots import latest_snapshot
 
 

@@ -14,6 +14,8 @@ from wordloom.sources.folder_names import MARK, from_folder_name, to_folder_name
 READING_ORDER = ("file_name", "part", "split_start", "row_in_task")
 MAX_UNSPLIT_BYTES = 2**30
 
+_EXPORTED = f"/file=({MARK}[^/]*)/part-([0-9]+)-"
+
 
 def scan_text_files(spark: SparkSession, pattern: str) -> DataFrame:
     """One row per line of the files that match a glob: ``text`` and the ``READING_ORDER`` columns.
@@ -22,13 +24,12 @@ def scan_text_files(spark: SparkSession, pattern: str) -> DataFrame:
     by these columns restores it. Files are ordered by name, whichever folder they lie in. A
     folder made by ``write_text_files`` counts as the file that it stands for.
     """
-    path, name = "_metadata.file_path", "_metadata.file_name"
-    folder = f"substring_index(substring_index({path}, '/', -2), '/', 1)"
-    is_part = f"startswith({folder}, 'file={MARK}')"
-    plain_name = f"url_decode(replace({name}, '+', '%2B'))"
+    path = "_metadata.file_path"
+    folder, number = (f"nullif(regexp_extract({path}, '{_EXPORTED}', {n}), '')" for n in (1, 2))
+    plain_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
     return spark.read.text(pattern, recursiveFileLookup=True).selectExpr(
-        f"if({is_part}, {from_folder_name(folder)}, {plain_name}) AS file_name",
-        f"if({is_part}, bigint(split_part({name}, '-', 2)), xxhash64({path})) AS part",
+        f"coalesce({from_folder_name(folder)}, {plain_name}) AS file_name",
+        f"coalesce(bigint({number}), xxhash64({path})) AS part",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_in_task",
         "value AS text",

@@ -13,6 +13,7 @@ from wordloom.operators.matrix import merge_counts, sum_cells, well_formed
 from wordloom.operators.search import Directions
 from wordloom.operators.similarity import cosine_distances, units_by_word
 from wordloom.operators.tiled_matrix import TiledMatrix
+from wordloom.plans.lookup import Lookup
 from wordloom.plans.scratch import materialize
 from wordloom.settings import WINDOW_SIZE, TrainingSettings
 from wordloom.sources.models import MODEL
@@ -79,11 +80,13 @@ class OnlineTraining(StreamJob):
         model, stored = self._first_model, self._cells
         if MODEL in tables.tables:
             model, stored = tables.read(MODEL), stored.union(tables.read(CELL_COUNTS))
+        # Most stored cells have a rare word that this batch lacks, and need not be shuffled.
+        stored = Lookup(added.select("i").distinct(), "i").inner_join(stored, "i")
         merged = merge_counts(stored, added)
         touched = materialize(merged.where("x_added > 0").select("i", "j", "x"))
 
         settings = replace(self._settings, seed=self._settings.seed + tables.version)
-        with training_cells(TiledMatrix(touched, settings.weighting)) as cells:
+        with training_cells(TiledMatrix(touched, settings)) as cells:
             descent = Descent(cells, model.drop(*_FIT), settings)
             history = descent.finish()
         first, last = history[0], history[-1]
