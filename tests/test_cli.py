@@ -1,10 +1,13 @@
 """The command line, from text files to answers."""
 
+import shutil
+
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.made_up import WORDS
 from wordloom.cli import main
+from wordloom.queries import streams
 from wordloom.sources.matrices import load_matrix
 from wordloom.sources.text_files import read_vectors_text
 
@@ -48,7 +51,7 @@ def test_count_train_resume_evaluate_update_and_export(spark, text, odd_tables,
 
 def test_text_to_answers_skips_finished_stages(text, odd_tables):
     questions = f"{odd_tables}/analogy_questions.parquet"
-    paths = f"--input {text}/*.txt --questions {questions} --output {text}/w"
+    paths = f"--input {text}/*.txt --questions {questions} --workspace {text}/w"
     command = f"text-to-answers {paths} {SMALL}"
     run(f"count --input {text}/*.txt --output {text}/w/matrix")
     counted = sorted(text.glob("w/matrix/**/*"))
@@ -60,6 +63,39 @@ def test_text_to_answers_skips_finished_stages(text, odd_tables):
     assert main([*command.split(), "--window-size", "3"]) == 1
 
 
+@pytest.mark.parametrize(
+    ("command", "sql"),
+    [
+        ("stream-vocabulary", streams.STREAM_VOCABULARY_SQL),
+        ("stream-matrix --within file", streams.STREAM_FILE_COOCCURRENCE_SQL),
+        ("stream-coverage", streams.STREAM_DAILY_COVERAGE_SQL),
+        ("stream-new-words", streams.STREAM_NEW_WORDS_SQL),
+        ("stream-distances --models {tables} --run run3", streams.STREAM_PAIR_DISTANCES_SQL),
+    ],
+    ids=["vocabulary", "matrix", "coverage", "new-words", "distances"],
+)
+def test_a_stream_catches_up_with_its_inbox(spark, odd_tables, tmp_path, command, sql):
+    (tmp_path / "inbox").mkdir()
+    table = "word_pairs" if "distances" in command else "corpus_lines"
+    shutil.copy(f"{odd_tables}/{table}.parquet", tmp_path / "inbox")
+    dictionary = "" if "vocabulary" in command else f"--dictionary {odd_tables}"
+    folders = f"--inbox {tmp_path}/inbox --state {tmp_path}/state --output {tmp_path}/result"
+    run(f"{command.format(tables=odd_tables)} {dictionary} {folders}")
+    assert_same_table(spark.read.parquet(f"{tmp_path}/result").toArrow(), run_sql(sql, odd_tables))
+
+
+def test_an_audit_counts_the_faults(odd_tables, tmp_path, capsys):
+    run(f"audit --tables {odd_tables} --output {tmp_path}")
+    shown = capsys.readouterr().out
+    assert "bad_order" in shown and "bad_bias" in shown
+
+
+def test_a_run_that_does_not_exist_is_refused(odd_tables, tmp_path, capsys):
+    saved = f"--dictionary {odd_tables} --models {odd_tables} --run run7"
+    assert main(f"export {saved} --output {tmp_path}/vectors".split()) == 1
+    assert "run run7 has no sound vector" in capsys.readouterr().err
+
+
 def test_a_ready_made_query_is_shown(odd_tables, capsys):
     run(f"query matrix_stats --tables {odd_tables}")
     assert "vocab_size" in capsys.readouterr().out

@@ -6,11 +6,12 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests import by_hand
-from tests.comparing import on
+from tests import by_hand, made_up
+from tests.comparing import on, run_sql
 from wordloom import TrainingSettings
 from wordloom.operators.gradients import sample_minibatches
 from wordloom.operators.model import init_model
+from wordloom.queries.counting import GENRE_MATRICES_SQL
 
 DEFAULTS = TrainingSettings()
 
@@ -202,6 +203,28 @@ def test_compare_corpora(result, spark, odd_rows):
         assert row[1:] == approx((*sizes, before, after, after / len(ids)))
 
 
+@on("odd_tables", "analogy_places_by_corpus")
+def test_analogy_places_by_corpus(result, spark, odd_rows):
+    lines = odd_rows["corpus_lines"]
+    sections = {"magazine": [line for line in lines if line[2] == "magazine"], "full": lines}
+    for name, section in sections.items():
+        sequence = by_hand.corpus(section)
+        ids = ids_by_frequency(by_hand.vocabulary(sequence))
+        _, model = train_from_random(spark, by_hand.pair_counts(sequence, ids), ids)
+        assert [row[f"place_{name}"] for row in result.rows] == [
+            ranking(model, ids, *given).index(answer) if {*given, answer} <= ids.keys() else None
+            for _, _, *given, answer in odd_rows["analogy_questions"]
+        ]
+
+
+@on("themed_tables", "train_genre_mix")
+def test_train_genre_mix(result, spark):
+    cells = run_sql(GENRE_MATRICES_SQL, result.folder).to_pylist()
+    counts = {(c["word_a"], c["word_b"]): c["x"] for c in cells if c["genre"] == "fiction"}
+    ids = ids_by_frequency(by_hand.vocabulary(by_hand.corpus(made_up.themed_lines())))
+    assert_model(result.rows, train_from_random(spark, counts, ids)[1], counts)
+
+
 @on("odd_tables", "update_model")
 def test_update_model(result, spark, odd_rows, counts, ids, sequence):
     new_words = {w: n for w, n in by_hand.vocabulary(sequence).items() if w not in ids}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import chain, pairwise
 
@@ -56,6 +56,15 @@ def for_each_run(rows: DataFrame, runs: Sequence[str]) -> DataFrame:
     return rows.withColumn("run_name", F.explode(F.lit(list(runs)).cast("array<string>")))
 
 
+def stack_runs(models: Mapping[str, DataFrame]) -> DataFrame:
+    """Several models as one table, told apart by ``run_name``."""
+    named = [
+        model.select(F.lit(name).alias("run_name"), "word_id", "word", "vector", "bias")
+        for name, model in models.items()
+    ]
+    return reduce(DataFrame.union, named)
+
+
 def list_runs(spark: SparkSession, runs: Sequence[str]) -> DataFrame:
     """One row per run, so that a report also shows the runs that have nothing usable."""
     return for_each_run(spark.range(1, numPartitions=1), runs).drop("id")

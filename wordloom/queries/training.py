@@ -7,22 +7,23 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.jobs import end_to_end, experiments, refresh
+from wordloom.jobs import end_to_end, experiments, refresh, sections
 from wordloom.jobs.meaning_shift import meaning_shift
 from wordloom.jobs.training import Start, saved_start, train
-from wordloom.operators.cooccurrence import build_document_matrix
+from wordloom.operators.cooccurrence import build_document_matrix, build_matrix
 from wordloom.operators.matrix import word_marginals
 from wordloom.operators.tokens import corpus_of_lines
 from wordloom.plans.scratch import fresh_folder, materialize
 from wordloom.queries.inputs import FIRST_RUN, LAST_RUN, Inputs
 from wordloom.settings import VECTOR_SIZE, Pacing, TrainingSettings
-from wordloom.sources.matrices import save_matrix
+from wordloom.sources.matrices import load_genres, save_genre_matrices, save_matrix
 from wordloom.sources.models import read_history
 
 WARM = TrainingSettings(step_size=1.0)
 WARM_FULL_BATCH = replace(WARM, batch_fraction=1.0)
 STEP_SIZES = [0.1, 1.0, 3.0, 10.0]
 VECTOR_SIZES = [10, 25, 50]
+GENRE_MIX = ["fiction", "speech"]
 MAGAZINE = "genre = 'magazine'"
 
 
@@ -112,9 +113,22 @@ def successive_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_corpora(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sizes and costs of the magazine section and of the full corpus, each counted and trained."""
-    sections = {"magazine": F.expr(MAGAZINE), "full": F.lit(True)}
-    lines = Inputs(spark, sf_dir).lines
-    return experiments.compare_corpora(lines, sections, fresh_folder(spark, "corpora"))
+    return sections.compare_sizes_and_costs(_magazine_and_full(Inputs(spark, sf_dir)))
+
+
+def analogy_places_by_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each expected answer's place under a model of the magazines and under one of all text."""
+    inputs = Inputs(spark, sf_dir)
+    return sections.compare_analogy_places(_magazine_and_full(inputs), inputs.questions)
+
+
+def train_genre_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count once by genre, then train on fiction and speech from their saved counts alone."""
+    tokens = corpus_of_lines(Inputs(spark, sf_dir).lines, keep=["genre"]).tokens
+    genres = fresh_folder(spark, "genres")
+    save_genre_matrices(build_matrix(tokens, by=["genre"]), genres)
+    run = train(load_genres(spark, genres, GENRE_MIX), fresh_folder(spark, "models"), "mix")
+    return run.model.select("word", "n_cells", "vector", "bias", "loss")
 
 
 def step_size_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -138,3 +152,8 @@ def genre_meaning_shift(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _start(inputs: Inputs, run_name: str) -> Start:
     return saved_start(inputs.dictionary, inputs.folder, run_name, VECTOR_SIZE)
+
+
+def _magazine_and_full(inputs: Inputs) -> dict[str, sections.Section]:
+    selections = {"magazine": F.expr(MAGAZINE), "full": F.lit(True)}
+    return sections.train_sections(inputs.lines, selections, fresh_folder(inputs.spark, "corpora"))

@@ -29,6 +29,7 @@ _FIT = ("n_cells", "loss_before", "loss")
 class PairDistanceStream(StreamJob):
     """Answers each request for the cosine distance of two words once."""
 
+    table = "word_pairs"
     key = "pair_id"
     columns = ("asked_at", "word_a", "word_b")
 
