@@ -99,6 +99,15 @@ def test_the_model_does_not_depend_on_tiles_shards_or_row_order(matrix, unbroken
     assert ours == [(word, approx(vector, rel=1e-12)) for word, vector in theirs]
 
 
+def test_a_run_survives_the_loss_of_its_cached_tiles(matrix, unbroken):
+    with training_cells(TiledMatrix(matrix.cells, SHORT)) as cells:
+        descent = Descent(cells, init_model(matrix.dictionary, SHORT), SHORT)
+        descent.advance(2)
+        cells.tiles.unpersist(blocking=True)
+        descent.finish()
+    assert rows_of(descent.model) == rows_of(unbroken.model)
+
+
 def test_a_stopped_run_ends_like_an_unbroken_one(spark, matrix, unbroken, tmp_path):
     models = str(tmp_path)
     paused = train(matrix, models, "run", SHORT, pacing=Pacing(stop_after=1))

@@ -33,4 +33,4 @@ def keyed_uniform(*keys: Column | str) -> Column:
 
     Unlike ``rand`` it survives a change of partitioning, of row order, and a retried task.
     """
-    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) * 2.0**-53

@@ -24,18 +24,16 @@ def spaced_tokens(text: str) -> Column:
 
     Only spaces and line ends separate tokens. Leading and inner empty tokens stay and trailing
     ones go, so a line of spaces has no token, while an empty line has one empty token.
-    Texts of a single line, the usual case, need no regular expression.
+    Most texts have nothing to trim, and are spared the regular expressions.
     """
-    terminated = f"regexp_replace({text}, r'{_CR_OR_OPEN_END}', chr(10))"
+    is_tidy = " AND ".join(
+        [f"NOT contains({text}, '{inside}')" for inside in (r"\r", r" \n")]
+        + [f"NOT endswith({text}, '{end}')" for end in (" ", r"\n")]
+    )
+    terminated = rf"regexp_replace({text}, r'{_CR_OR_OPEN_END}', '\n')"
     trimmed = f"regexp_replace({terminated}, r'{_LINE_OF_SPACES}|{_TRAILING_SPACES}', '')"
-    return F.expr(rf"""
-        lower(CASE
-            WHEN {_has_line_end(text)}
-                THEN replace(regexp_replace(nullif({trimmed}, ''), r'\n\z', ''), chr(10), ' ')
-            WHEN {text} = '' OR rtrim({text}) != ''
-                THEN rtrim({text})
-        END)
-    """)
+    tidy = rf"if({is_tidy}, {text}, regexp_replace(nullif({trimmed}, ''), r'\n\z', ''))"
+    return F.expr(rf"lower(replace({tidy}, '\n', ' '))")
 
 
 def is_long_enough(token: str, rule: VocabularyRule) -> Column:

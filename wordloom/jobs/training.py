@@ -14,6 +14,7 @@ from wordloom.operators.descent import Descent, Progress, training_cells
 from wordloom.operators.matrix import matrix_stats
 from wordloom.operators.model import init_model, sound_records
 from wordloom.operators.tiled_matrix import TiledMatrix
+from wordloom.plans.parallel import spread
 from wordloom.schemas import Matrix
 from wordloom.settings import Pacing, TrainingSettings
 from wordloom.sources.models import MODEL, append_history, load_run, open_run
@@ -77,7 +78,7 @@ def train(
     """
     spark = matrix.cells.sparkSession
     saved = open_run(spark, models, run_name)
-    start = start or Start(init_model(matrix.dictionary, settings), "random")
+    start = start or Start(init_model(spread(matrix.dictionary, "word_id"), settings), "random")
     stats = matrix_stats(matrix).first()
     setup = {
         "matrix": stats.asDict(),

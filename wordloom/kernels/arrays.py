@@ -32,7 +32,8 @@ def row_slices(rows: int, width: int, budget: int = MAX_TEMPORARY) -> list[slice
     return [slice(start, min(start + step, rows)) for start in range(0, rows, step)]
 
 
-def add_rows(totals: np.ndarray, sorted_targets: np.ndarray, rows: np.ndarray) -> None:
-    """Add each of ``rows`` to the row of ``totals`` that its target names."""
-    starts = np.flatnonzero(np.diff(sorted_targets, prepend=-1))
-    totals[sorted_targets[starts]] += np.add.reduceat(rows, starts)
+def places_by_value(values: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Each distinct integer in rising order, with the places that hold it."""
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return list(zip(distinct.tolist(), np.split(order, starts[1:])))

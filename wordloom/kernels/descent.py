@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordloom.kernels.arrays import as_matrix, as_vectors, columns_of
+from wordloom.kernels.arrays import as_matrix, as_vectors, columns_of, places_by_value
 from wordloom.kernels.draws import Draw, is_drawn
 from wordloom.kernels.gradients import Cells, residuals, sums_per_word, vector_gradients
 
@@ -56,15 +56,14 @@ def pack_shard(words: pa.Table, needs: pa.Table, first: Pass) -> dict | None:
         return None
     words = words.sort_by("word_id")
     rows = pc.index_in(needs["word_id"], words["word_id"].combine_chunks())
-    needs = needs.append_column("row", rows).drop_null().sort_by("tile")
-    tiles, starts = np.unique(needs["tile"].to_numpy(), return_index=True)
-    rows, places = (np.split(needs[name].to_numpy(), starts[1:]) for name in ("row", "place"))
+    needs = needs.append_column("row", rows).drop_null()
+    tiles, rows, places = (needs[name].to_numpy() for name in ("tile", "row", "place"))
     shard = {
         "number": words["shard"][0].as_py(),
         "columns": words.drop_columns(["vector", "bias"]),
         "vectors": as_matrix(words["vector"]),
         "biases": words["bias"].to_numpy(),
-        "routes": list(zip(tiles.tolist(), rows, places)),
+        "routes": [(tile, rows[at], places[at]) for tile, at in places_by_value(tiles)],
     }
     return _start_pass(shard | {"reports": []}, first)
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from wordloom.kernels.arrays import add_rows, as_matrix, as_vectors, columns_of, row_slices
+from wordloom.kernels.arrays import as_matrix, as_vectors, columns_of, places_by_value, row_slices
 
 # Few enough numbers to stay in a core's cache.
 _CHUNK = 2**15
@@ -42,13 +42,16 @@ def vector_gradients(cells: Cells, slopes: np.ndarray, vectors: np.ndarray) -> n
     owners = np.concatenate([cells.left, cells.right], dtype=np.int64)
     # A stable sort by word, several times faster than argsort.
     order = np.sort(owners << 32 | np.arange(len(owners))) & 0xFFFFFFFF
-    owners, slopes = owners[order], np.tile(slopes, 2)[order]
-    others = np.concatenate([cells.right, cells.left])[order]
+    others, slopes = np.concatenate([cells.right, cells.left])[order], np.tile(slopes, 2)[order]
+    degrees = np.bincount(owners, minlength=len(vectors))
+    starts = np.cumsum(degrees) - degrees
     gradients = np.zeros_like(vectors)
-    for part in row_slices(len(owners), vectors.shape[1], _CHUNK):
-        contributions = vectors.take(others[part], axis=0)
-        contributions *= slopes[part, None]
-        add_rows(gradients, owners[part], contributions)
+    # The words with one number of cells form a rectangular block, which is one product.
+    for degree, words in places_by_value(degrees):
+        for part in row_slices(len(words), max(degree, 1) * vectors.shape[1], _CHUNK):
+            at = starts[words[part], None] + np.arange(degree)
+            theirs = vectors.take(others[at], axis=0)
+            gradients[words[part]] = np.einsum("wc,wck->wk", slopes[at], theirs)
     return gradients
 
 

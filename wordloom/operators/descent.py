@@ -23,12 +23,13 @@ from wordloom.kernels.draws import DRAW_KEY
 from wordloom.operators.gradients import batch_draw
 from wordloom.operators.tiled_matrix import TiledMatrix
 from wordloom.plans.parallel import core_count
-from wordloom.plans.scratch import materialize, materialize_counted
+from wordloom.plans.scratch import materialize_and_release, materialize_counted
 from wordloom.plans.tiles import apply_to_groups, apply_to_packed_rows, apply_to_tiles, column_types
 from wordloom.settings import TrainingSettings
 
-# The pass that measures the start, and eight iterations.
-PASSES_PER_CHECKPOINT = 9
+# Passes are chained into one job, with one checkpoint, while their shuffle output stays small.
+MAX_CHAINED_PASSES = 10
+CHAIN_BYTES_PER_CORE = 2**29
 
 _PARCELS = "tile int, shard int, payload binary"
 _STATES = (
@@ -118,9 +119,8 @@ class Descent:
         whole matrix anyway.
         """
         passes = [self._plan(iteration, until) for iteration in range(self._next, until + 1)]
-        # Short passes share a checkpoint. Long ones do not, so their shuffle files can be freed.
-        is_short = self._layout.n_tiles <= 4 * core_count(self._tiles.sparkSession)
-        stride = PASSES_PER_CHECKPOINT if is_short else 1
+        budget = CHAIN_BYTES_PER_CORE * core_count(self._tiles.sparkSession)
+        stride = min(budget // (2 * self._layout.vector_bytes + 1), MAX_CHAINED_PASSES) or 1
         history = []
         for first in range(0, len(passes), stride):
             history += self._run(passes[first : first + stride])
@@ -151,7 +151,7 @@ class Descent:
             rows = apply_to_groups(
                 rows, "shard", kernels.gather_shard, ddl, current=current, following=following
             )
-        self._states = materialize(rows)
+        self._states = materialize_and_release(rows)
         return self._totals(passes)
 
     def _distribute(self, first: kernels.Pass) -> DataFrame:

@@ -42,7 +42,7 @@ class TiledMatrix:
 
     ``cells`` is read more than once, so it should be a stored table. ``size``, the rough numbers
     of cells and words, saves one pass. Cells with a word that a model lacks are ignored when that
-    model is applied.
+    model is applied. ``vector_bytes`` bounds what one application sends to all tiles together.
     """
 
     def __init__(
@@ -58,6 +58,7 @@ class TiledMatrix:
         self.max_tile_words = MAX_TILE_COMPONENTS // settings.vector_size
         side = grid_side(n_cells, n_words, self.max_tile_words, core_count(spark))
         self.n_tiles = side * side // 2
+        self.vector_bytes = min(n_words * side, 2 * n_cells) * settings.vector_size * 8
         self._n_tasks = min(self.n_tiles, task_count(spark))
         bands = f"pmod(xxhash64(i), {side}), pmod(xxhash64(j), {side})"
         high, low = f"greatest({bands})", f"least({bands})"

@@ -46,6 +46,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, and have Spark drop the shuffle output that led to them.
+
+    Otherwise it stays on the executors' disks until some later garbage collection, by which time
+    a loop may have filled them.
+    """
+    stored = materialize(rows)
+    rows.rdd.cleanShuffleDependencies()
+    return stored
+
+
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Compute ``rows`` once, and take the given aggregates of them in the same pass."""
     observed, observation = _observe(rows, measures)

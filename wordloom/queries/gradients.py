@@ -8,6 +8,7 @@ from wordloom.operators import gradients, model
 from wordloom.operators.matrix import valid_cells
 from wordloom.operators.objective import score_cells
 from wordloom.operators.tiled_matrix import TiledMatrix
+from wordloom.plans.parallel import spread
 from wordloom.queries.common_sql import SCORED_CELLS
 from wordloom.queries.inputs import Inputs
 
@@ -22,7 +23,7 @@ gradients AS (
 
 def init_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A random starting vector and bias for every dictionary word."""
-    return model.init_model(Inputs(spark, sf_dir).dictionary)
+    return model.init_model(spread(Inputs(spark, sf_dir).dictionary, "word_id"))
 
 
 def sample_minibatch(spark: SparkSession, sf_dir: str) -> DataFrame:

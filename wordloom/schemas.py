@@ -52,7 +52,7 @@ class Matrix(NamedTuple):
 
 
 def checked(rows: DataFrame, table: str, origin: str) -> DataFrame:
-    """The columns that ``table`` should have, or a ``SchemaError`` that names every fault."""
+    """The rows, if they have the columns of ``table``; else a ``SchemaError`` with the faults."""
     found = dict(rows.dtypes)
     faults = [
         f"column {name} is {found[name]}, not {wanted}" if name in found else f"no column {name}"
@@ -61,4 +61,4 @@ def checked(rows: DataFrame, table: str, origin: str) -> DataFrame:
     ]
     if faults:
         raise SchemaError(f"{table} at {origin}: {'; '.join(faults)}")
-    return rows if list(found) == list(COLUMNS[table]) else rows.select(*COLUMNS[table])
+    return rows

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.schemas import Matrix
+from wordloom.schemas import Matrix, checked
 from wordloom.sources.folder_names import from_folder_name, to_folder_name
 from wordloom.sources.snapshots import latest_snapshot
 from wordloom.sources.tables import read_table
@@ -31,7 +31,7 @@ def load_matrix(spark: SparkSession, path: str) -> Matrix:
     """The matrix saved at ``path``, or the plain datasets of the same names there."""
     snapshot = latest_snapshot(spark, path)
     if CELLS in snapshot.tables:
-        return Matrix(snapshot.read(DICTIONARY), snapshot.read(CELLS))
+        return Matrix(*(checked(snapshot.read(name), name, path) for name in (DICTIONARY, CELLS)))
     return Matrix(read_table(spark, path, DICTIONARY), read_table(spark, path, CELLS))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.errors import StorageError
 from wordloom.filesystem import exists
-from wordloom.schemas import checked
+from wordloom.schemas import COLUMNS, checked
 from wordloom.sources.snapshots import latest_snapshot
 
 
@@ -14,7 +14,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table that a job has saved in ``folder``, or else the dataset ``<name>.parquet`` there."""
     snapshot = latest_snapshot(spark, folder)
     if name in snapshot.tables:
-        return checked(snapshot.read(name), name, folder)
+        return _own_columns(snapshot.read(name), name, folder)
     path = f"{folder}/{name}.parquet"
     if not exists(spark, path):
         raise StorageError(f"{folder} holds neither a saved table {name} nor {name}.parquet")
@@ -23,4 +23,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
     """A Parquet dataset that has to have the columns of the table ``name``."""
-    return checked(spark.read.parquet(path), name, path)
+    return _own_columns(spark.read.parquet(path), name, path)
+
+
+def _own_columns(rows: DataFrame, name: str, origin: str) -> DataFrame:
+    return checked(rows, name, origin).selectExpr(*COLUMNS[name])

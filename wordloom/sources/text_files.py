@@ -59,14 +59,12 @@ def write_text_files(
         F.expr(f"sum(octet_length(text)) > {max_unsplit_bytes} AS is_large"),
         F.expr("min(line_id) AS first_id"),
     )
-    keyed = Lookup(files, "file_name").inner_join(
-        texts.distinct(), "file_name", is_large="is_large", first_id="first_id"
-    )
-    in_order = (
-        keyed.withColumn("file", F.expr(to_folder_name("file_name")))
-        .repartitionByRange("file", F.expr("if(is_large, line_id, NULL)"))
-        .sortWithinPartitions("file", "line_id")
+    files = Lookup(files.withColumn("file", F.expr(to_folder_name("file_name"))), "file_name")
+    keyed = files.inner_join(
+        texts.distinct(), "file_name", file="file", is_large="is_large", first_id="first_id"
     )
+    parts = keyed.repartitionByRange("file", F.expr("if(is_large, line_id, NULL)"))
+    in_order = parts.sortWithinPartitions("file", "line_id")
     opens_file = f"{ROW_IN_RANGE} = 0 OR line_id = first_id"
     content = in_order.select("file", _guard_first_line(lf_joined_lines("text"), opens_file))
     content.write.option("maxRecordsPerFile", 0).partitionBy("file").text(folder)
