@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.comparing import plan_of, rows_of
 from wordloom import StorageError
 from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, TiledMatrix, grid_side
-from wordloom.plans.lookup import Lookup
+from wordloom.plans.lookup import BROADCAST_LIMIT, Lookup
 from wordloom.plans.ordering import number_rows, running_totals, top_k
 from wordloom.plans.scratch import shared_folder
 
@@ -47,6 +47,18 @@ def test_a_large_lookup_keeps_hot_keys_out_of_the_shuffle(cramped_spark):
     assert max(Counter(tasks).values()) < 100
 
 
+def test_a_large_lookup_broadcasts_no_more_than_the_limit(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "20000")
+    # The rows asked for most are by far the widest, so the average width is no guide.
+    table = session.range(2000).selectExpr("id", "repeat('x', if(id < 50, 1000, 1)) AS text")
+    rows = session.range(5000).selectExpr("int(if(id < 2000, id, id % 50)) AS key")
+    joined = Lookup(table, "id").inner_join(rows, "key", text="text")
+    assert joined.selectExpr("count(*)", "sum(length(text))").first() == (5000, 3050 * 1000 + 1950)
+    hot = joined.where(F.spark_partition_id() < rows.rdd.getNumPartitions())
+    assert 0 < len({row.key for row in hot.collect()}) <= 20
+
+
 def test_row_numbers_and_running_totals_span_partitions(spark):
     rows = spark.range(5000).selectExpr("id", "id % 7 AS weight").repartition(4)
     numbered = number_rows(rows, [F.desc("id")], "number")

@@ -11,10 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.operators.matrix import as_word_pairs
 from wordloom.operators.tokens import Corpus, tokenize
-from wordloom.operators.vocabulary import build_dictionary
+from wordloom.operators.vocabulary import build_dictionary, filter_vocabulary, word_counts
 from wordloom.operators.windows import Windowing, context_pairs, sliding_windows
 from wordloom.plans.lookup import Lookup
+from wordloom.plans.ordering import number_rows
+from wordloom.plans.scratch import materialize
 from wordloom.schemas import Matrix
 from wordloom.settings import WINDOW_SIZE, VocabularyRule, Weighting
 
@@ -75,6 +78,21 @@ def build_document_matrix(
     return build_matrix(tokens, rule, windowing)
 
 
+def top_word_pairs(
+    tokens: DataFrame,
+    k: int,
+    rule: VocabularyRule = VocabularyRule(),
+    windowing: Windowing = Windowing(),
+) -> DataFrame:
+    """The ``k`` cells with the largest counts; ties go to the alphabetically first pair."""
+    # With ids in alphabetical order, only the winning cells need their words.
+    ids = word_ids(number_rows(filter_vocabulary(word_counts(tokens), rule), ["word"], "word_id"))
+    order = [F.desc("x"), "j", "i"]
+    best = materialize(count_pairs(encode_pairs(tokens, ids, windowing)).orderBy(*order).limit(k))
+    placed = number_rows(best, order, "place").withColumn("place", F.expr("int(place)"))
+    return as_word_pairs(Matrix(ids.table, placed))
+
+
 def account_for_pairs(
     tokens: DataFrame, ids: Lookup, by: str, windowing: Windowing = Windowing()
 ) -> DataFrame:

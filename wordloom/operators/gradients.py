@@ -44,8 +44,8 @@ def sample_minibatches(
 
 def cell_gradients(scored: DataFrame, model: DataFrame) -> DataFrame:
     """What each scored cell contributes to the gradient of each of its two words."""
-    sides = both_sides(scored.selectExpr("i", "j", "weight * residual AS grad_bias"))
     vectors = Lookup(model.select("word_id", "vector"), "word_id")
+    sides = both_sides(vectors.hold(scored.selectExpr("i", "j", "weight * residual AS grad_bias")))
     return vectors.inner_join(sides, "context_id", other="vector").selectExpr(
         "i", "j", "word_id", "transform(other, c -> grad_bias * c) AS grad", "grad_bias"
     )

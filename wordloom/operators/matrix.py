@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from wordloom.functions.numbers import nine_decimals
 from wordloom.plans.lookup import Lookup
 from wordloom.plans.ordering import number_rows, top_k
-from wordloom.plans.scratch import materialize
 from wordloom.schemas import Matrix
 from wordloom.settings import TOP_K, Weighting
 
@@ -44,7 +43,8 @@ def audit_cells(matrix: Matrix) -> DataFrame:
 def with_words(matrix: Matrix) -> DataFrame:
     """The cells of known ids, with ``word_i`` and ``word_j``."""
     words = words_by_id(matrix.dictionary)
-    return words.inner_join(words.inner_join(matrix.cells, "i", word_i="word"), "j", word_j="word")
+    named = words.inner_join(words.hold(matrix.cells), "i", word_i="word")
+    return words.inner_join(named, "j", word_j="word")
 
 
 def as_word_pairs(matrix: Matrix) -> DataFrame:
@@ -93,12 +93,15 @@ def weight_cells(cells: DataFrame, weighting: Weighting = Weighting()) -> DataFr
 
 def matrix_stats(matrix: Matrix) -> DataFrame:
     """One row: stored and valid cells, their mass, the dictionary's size and the density."""
-    cells = audit_cells(matrix).selectExpr("i", "if(status = 'ok', x, NULL) AS valid_x")
-    both = cells.unionByName(matrix.dictionary.select("word_id"), allowMissingColumns=True)
-    totals = both.selectExpr(
+    rows = (
+        matrix.cells.selectExpr("i", "bigint(NULL) AS x", "bigint(NULL) AS word_id")
+        .union(valid_cells(matrix).selectExpr("NULL", "x", "NULL"))
+        .union(matrix.dictionary.selectExpr("NULL", "NULL", "word_id"))
+    )
+    totals = rows.selectExpr(
         "count(i) AS n_rows",
-        "count(valid_x) AS n_cells",
-        "coalesce(sum(valid_x), 0) AS total_x",
+        "count(x) AS n_cells",
+        "coalesce(sum(x), 0) AS total_x",
         "count(word_id) AS vocab_size",
         "max(word_id) AS max_id",
     )
@@ -121,18 +124,11 @@ def top_contexts(matrix: Matrix, k: int = TOP_K) -> DataFrame:
     """Each word's ``k`` most frequent companions; ties go to the smaller id."""
     best = top_k(both_sides(valid_cells(matrix)), ["word_id"], [F.desc("x"), "context_id"], k)
     words = words_by_id(matrix.dictionary)
-    named = words.inner_join(best, "word_id", word="word")
+    named = words.inner_join(words.hold(best), "word_id", word="word")
     named = words.inner_join(named, "context_id", context="word")
     return named.select("word_id", "place", "word", "context", "x")
 
 
-def top_word_pairs(matrix: Matrix, k: int) -> DataFrame:
-    """The ``k`` cells with the largest counts; ties go to the alphabetically first pair."""
-    order = [F.desc("x"), "word_a", "word_b"]
-    best = number_rows(materialize(as_word_pairs(matrix).orderBy(*order).limit(k)), order, "place")
-    return best.selectExpr("int(place) AS place", "word_a", "word_b", "x")
-
-
 def word_association(matrix: Matrix) -> DataFrame:
     """The pointwise mutual information of every valid cell, unsmoothed."""
     cells = valid_cells(matrix)

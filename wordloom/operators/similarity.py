@@ -49,8 +49,9 @@ def text_vectors(
 ) -> DataFrame:
     """Per text: its tokens, those that the model knows, and the direction of their vectors' sum."""
     known = sound_records(model.select("word", "vector"), size).where(has_direction("vector"))
-    tokens = tokenize(texts.select(key, "text"), keep_empty=True)
-    vectors = Lookup(known, "word").left_join(tokens, "token", vector="vector")
+    words = Lookup(known, "word")
+    tokens = tokenize(words.hold(texts.select(key, "text")), keep_empty=True)
+    vectors = words.left_join(tokens, "token", vector="vector")
     sums = vectors.groupBy(key).agg(
         F.expr("count(token) AS n_tokens"),
         F.expr("count(vector) AS n_known"),
@@ -85,7 +86,7 @@ def rating_agreement(pairs: DataFrame, known: Directions, runs: Sequence[str]) -
 
 
 def _with_units(pairs: DataFrame, units: Lookup, by: Sequence[str] = ()) -> DataFrame:
-    with_first = units.left_join(pairs, *by, "word_a", unit_a="unit")
+    with_first = units.left_join(units.hold(pairs), *by, "word_a", unit_a="unit")
     return units.left_join(with_first, *by, "word_b", unit_b="unit")
 
 

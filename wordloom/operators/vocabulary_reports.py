@@ -89,7 +89,8 @@ def dictionary_coverage(
     tokens: DataFrame, dictionary: DataFrame, rule: VocabularyRule = VocabularyRule()
 ) -> DataFrame:
     """Per file, the share of its words that the dictionary lacks, and the one it misses most."""
-    counts = mark_unknown_words(_counts_by_file(tokens), Lookup(dictionary, "word"), rule)
+    words = Lookup(dictionary, "word")
+    counts = mark_unknown_words(words.hold(_counts_by_file(tokens)), words, rule)
     files = counts.groupBy("file_name").agg(
         F.expr("sum(if(is_word, n, 0)) AS n_words"),
         F.expr("sum(if(is_unknown, n, 0)) AS n_unknown"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from wordloom.plans.ordering import number_rows
 from wordloom.plans.parallel import task_count
 from wordloom.plans.scratch import materialize, materialize_measured
 
@@ -26,21 +27,19 @@ class Lookup:
     """A table with one row per key, computed and measured once and then joined any number of times.
 
     A table within the broadcast limit is broadcast. Of a larger one, only the rows of the keys
-    asked for most often are, as many as fit in the limit. The remaining keys go through a shuffle
-    join, where none of them is frequent enough to overload a task. In natural text the frequent
-    words are nearly all the tokens, so little is shuffled.
+    asked for most often are: as many as fit in the limit, and at least one per task. The remaining
+    keys go through a shuffle join, where none of them has more than one task's share of the rows.
+    In natural text the frequent words are nearly all the tokens, so little is shuffled.
     """
 
     def __init__(self, table: DataFrame, *keys: str):
-        row_bytes = _row_bytes(table)
-        self.table, size = materialize_measured(
-            table, count=F.expr("count(*)"), total=F.sum(row_bytes), widest=F.max(row_bytes)
-        )
-        self.count: int = size["count"]
-        self._keys = {key: f"_key{place}" for place, key in enumerate(keys)}
-        limit = broadcast_limit(table.sparkSession)
-        self._fits = (size["total"] or 0) <= limit
-        self._max_hot_keys = max(limit // (size["widest"] or 1), task_count(table.sparkSession))
+        self.table, self.count, self._bytes = _measure(table)
+        self._keys = keys
+        self._limit = broadcast_limit(table.sparkSession)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute costly rows once if joining them is going to read them several times."""
+        return rows if self._bytes <= self._limit else materialize(rows)
 
     def left_join(self, rows: DataFrame, *on: str, **columns: str) -> DataFrame:
         """Add the table's columns, given as ``new_name="column"``; null where no key matches."""
@@ -53,36 +52,47 @@ class Lookup:
     def _join(
         self, rows: DataFrame, on: Sequence[str], columns: dict[str, str], how: str
     ) -> DataFrame:
-        keys = list(self._keys.values())
-        table = self.table.selectExpr(
-            *(f"{key} AS {alias}" for key, alias in self._keys.items()),
-            *(f"{column} AS {name}" for name, column in columns.items()),
-        )
-        equal = _compare(on, "=", keys)
-        if self._fits:
+        keys = {f"_key_{key}": key for key in self._keys}
+        table = self.table.selectExpr(*(f"{old} AS {new}" for new, old in (keys | columns).items()))
+        equal = F.expr(" AND ".join(f"{a} = {b}" for a, b in zip(on, keys, strict=True)))
+        if self._bytes <= self._limit:
             return rows.join(F.broadcast(table), equal, how).drop(*keys)
 
-        demand = rows.groupBy(*on).count().toDF(*keys, "demand")
-        hot_keys = materialize(demand.orderBy(F.desc("demand")).limit(self._max_hot_keys))
-        hot_keys = F.broadcast(hot_keys.drop("demand"))
-        hot_table = F.broadcast(table.join(hot_keys, keys, "left_semi"))
-        # Null is a key like any other here: it can be the most frequent one.
-        is_hot = _compare(on, "<=>", keys)
-        hot = rows.join(hot_keys, is_hot, "left_semi").join(hot_table, equal, how)
-        cold = rows.join(hot_keys, is_hot, "left_anti").join(table.hint("merge"), equal, how)
-        return hot.unionByName(cold).drop(*keys)
-
-
-def _compare(left: Sequence[str], operator: str, right: Sequence[str]) -> Column:
-    return F.expr(" AND ".join(f"{a} {operator} {b}" for a, b in zip(left, right, strict=True)))
-
-
-def _row_bytes(table: DataFrame) -> Column:
-    """An upper bound on the size in memory of a row of numbers, strings and arrays of numbers."""
-    terms = [str(32 + 8 * len(table.columns))]
+        # Equal values hash alike only if their types are equal too.
+        row_hash = F.xxhash64(*(F.col(a).cast(table.schema[b].dataType) for a, b in zip(on, keys)))
+        hashes, hot_table = self._most_wanted(rows, row_hash, table, F.xxhash64(*keys))
+        hot, cold = (
+            rows.join(F.broadcast(hashes), row_hash == F.col("_hash"), side)
+            for side in ("left_semi", "left_anti")
+        )
+        hot = hot.join(F.broadcast(hot_table), equal, how)
+        return hot.unionByName(cold.join(table.hint("merge"), equal, how)).drop(*keys)
+
+    def _most_wanted(
+        self, rows: DataFrame, row_hash: Column, table: DataFrame, key_hash: Column
+    ) -> tuple[DataFrame, DataFrame]:
+        """The hashes of the most frequent keys, null and unmatched ones too, and their rows."""
+        demand = rows.groupBy(row_hash.alias("_hash")).count()
+        ranked = number_rows(demand, [F.desc("count"), "_hash"], "rank")
+        fewest = task_count(rows.sparkSession)
+        wanted = self._limit * self.count // self._bytes // 2
+        while True:
+            hashes = materialize(ranked.where(f"rank < {max(wanted, fewest)}").select("_hash"))
+            matching = table.join(F.broadcast(hashes), key_hash == F.col("_hash"), "left_semi")
+            hot_table, _, size = _measure(matching)
+            if size <= self._limit or wanted <= fewest:
+                return hashes, hot_table
+            wanted //= 4
+
+
+def _measure(table: DataFrame) -> tuple[DataFrame, int, int]:
+    """A table of numbers, strings and arrays of numbers, computed, with its rows and bytes."""
+    terms = [f"{32 + 8 * len(table.columns)}L"]
     for field in table.schema:
         if isinstance(field.dataType, StringType):
             terms.append(f"coalesce(8L + octet_length({field.name}), 0)")
         elif isinstance(field.dataType, ArrayType):
             terms.append(f"coalesce(16 + 9L * array_size({field.name}), 0)")
-    return F.expr(" + ".join(terms))
+    size = F.expr(f"coalesce(sum({' + '.join(terms)}), 0)")
+    stored, measured = materialize_measured(table, count=F.expr("count(*)"), size=size)
+    return stored, measured["count"], measured["size"]

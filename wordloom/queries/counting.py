@@ -159,7 +159,7 @@ FROM sizes LEFT JOIN cells USING (window_size) GROUP BY 1"""
 def top_word_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 word pairs that occur together most often in the documents, read as one corpus."""
     corpus = as_corpus(Inputs(spark, sf_dir).table("documents"), ["doc_id"])
-    return matrix.top_word_pairs(cooccurrence.build_matrix(corpus.tokens), TOP_PAIRS)
+    return cooccurrence.top_word_pairs(corpus.tokens, TOP_PAIRS)
 
 
 TOP_WORD_PAIRS_SQL = f"""

@@ -60,9 +60,8 @@ def write_text_files(
         F.expr("min(line_id) AS first_id"),
     )
     files = Lookup(files.withColumn("file", F.expr(to_folder_name("file_name"))), "file_name")
-    keyed = files.inner_join(
-        texts.distinct(), "file_name", file="file", is_large="is_large", first_id="first_id"
-    )
+    added = {column: column for column in ("file", "is_large", "first_id")}
+    keyed = files.inner_join(files.hold(texts.distinct()), "file_name", **added)
     parts = keyed.repartitionByRange("file", F.expr("if(is_large, line_id, NULL)"))
     in_order = parts.sortWithinPartitions("file", "line_id")
     opens_file = f"{ROW_IN_RANGE} = 0 OR line_id = first_id"
