@@ -94,8 +94,7 @@ def test_the_neighbor_graph_of_an_odd_model(result):
     assert_good_graph(result.rows, stored_vectors(result.folder))
 
 
-def test_the_neighbor_graph_of_noise_in_which_a_third_are_copies(spark, monkeypatch):
-    monkeypatch.setattr(neighbors, "SHARD_WORDS", 500)
+def test_the_neighbor_graph_of_noise_in_which_a_third_are_copies(spark):
     vectors = np.random.default_rng(0).normal(size=(3000, 50))
     vectors[::3] = vectors[0]
     known = known_words(spark, {f"w{n}": vector for n, vector in enumerate(vectors)})

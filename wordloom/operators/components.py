@@ -34,10 +34,7 @@ def _contract(edges: DataFrame) -> list[Lookup]:
     graphs = RollingTable(edges.sparkSession)
     passes: list[Lookup] = []
     while True:
-        priority = f"xxhash64({len(passes)}, {{}})".format
-        choice = f"if({priority('i')} < {priority('j')}, i, j)"
-        parent = F.expr(f"min_by({choice}, {priority(choice)}) AS parent")
-        merges = Lookup(both_sides(edges).groupBy("word_id").agg(parent), "word_id")
+        merges = Lookup(_choose_parents(edges, len(passes)), "word_id")
         passes.append(merges)
         moved = merges.inner_join(merges.inner_join(edges, "i", a="parent"), "j", b="parent")
         remaining = moved.where("a != b").selectExpr("greatest(a, b) AS i", "least(a, b) AS j")
@@ -46,13 +43,19 @@ def _contract(edges: DataFrame) -> list[Lookup]:
             return passes
 
 
+def _choose_parents(edges: DataFrame, number: int) -> DataFrame:
+    # In every third pass a node has to choose a neighbor, which folds a hub's leaves at once.
+    choices = "array(context_id)" if number % 3 == 0 else "array(context_id, word_id)"
+    offers = both_sides(edges).selectExpr("word_id", f"explode({choices}) AS choice")
+    parent = F.expr(f"min_by(choice, xxhash64({number}, choice)) AS parent")
+    return offers.groupBy("word_id").agg(parent)
+
+
 def _roots(passes: list[Lookup]) -> Lookup:
     """Compose the merges, starting from the last and smallest."""
     *earlier, roots = passes
-    composed = RollingTable(roots.table.sparkSession)
     for merges in reversed(earlier):
-        table, _ = composed.write(_follow(merges.table, roots))
-        roots = Lookup(table, "word_id")
+        roots = Lookup(_follow(merges.table, roots), "word_id")
     return roots
 
 
