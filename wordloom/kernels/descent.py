@@ -1,6 +1,9 @@
 """The two halves of a training pass: a tile's sums, and a shard's update.
 
-Cells, vectors and sums move in bulk, as rows of ``tile``, ``shard`` and a ``payload`` of arrays.
+Cells, vectors and sums move in bulk, as rows of ``tile``, ``shard`` and a ``payload`` of arrays::
+
+    shard --(places, vectors, biases)--> work_tile --(sums per word)--> gather_shard
+
 A shard's own state travels as such a row too, under a negative tile number, so a pass depends on
 nothing but the pass before it and the cells.
 """
@@ -9,6 +12,7 @@ from __future__ import annotations
 
 import gc
 import pickle
+from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -21,7 +25,7 @@ from wordloom.kernels.gradients import Cells, residuals, sums_per_word, vector_g
 
 
 class Pass(NamedTuple):
-    """Make the update of ``iteration``, then sum the gradients of the next batch, if any."""
+    """Make the update of ``iteration``, if it has a step, then sum the next batch's gradients."""
 
     iteration: int
     step: float | None
@@ -29,25 +33,67 @@ class Pass(NamedTuple):
     measure_cost: bool
 
 
+@dataclass
+class Tile:
+    """A tile's cells. ``left`` and ``right`` are places among its ``n_words`` words.
+
+    There are few distinct counts, so ``weight`` and ``log_x`` are kept once per ``level``.
+    """
+
+    n_words: int
+    left: np.ndarray
+    right: np.ndarray
+    draw_key: np.ndarray
+    level: np.ndarray
+    weight: np.ndarray
+    log_x: np.ndarray
+
+    def cells(self, chosen: np.ndarray) -> Cells:
+        """The cells at the given places."""
+        level = self.level[chosen]
+        return Cells(self.left[chosen], self.right[chosen], self.weight[level], self.log_x[level])
+
+
+@dataclass
+class Shard:
+    """A part of the model.
+
+    A route names a tile, the rows that it needs, and their places there. ``sums`` are those of the
+    last pass, and ``columns`` whatever else the model has per word.
+    """
+
+    number: int
+    columns: pa.Table
+    vectors: np.ndarray
+    biases: np.ndarray
+    routes: list[tuple[int, np.ndarray, np.ndarray]]
+    sums: dict[str, np.ndarray] = field(default_factory=dict)
+    first_loss: np.ndarray | None = None
+    reports: list[dict[str, Any]] = field(default_factory=list)
+
+
 def pack_tile(rows: pa.Table) -> dict:
     """A tile's cells as one row, with the ``word_ids`` that they refer to by place."""
     ids, places = np.unique([rows["i"].to_numpy(), rows["j"].to_numpy()], return_inverse=True)
     places = places.reshape(2, -1)
     # A fixed order makes every sum the same to the last bit, however the rows arrived.
     order = np.argsort(places[0] * len(ids) + places[1])
-    rows, (left, right) = rows.take(order), places[:, order].astype(np.int32, order="C")
-    # There are few distinct counts, so a cell only names the level of its own.
+    rows = rows.take(order)
     _, examples, levels = np.unique(rows["x"].to_numpy(), return_index=True, return_inverse=True)
-    cells = {
-        "n_words": len(ids),
-        "left": left,
-        "right": right,
-        "draw_key": rows["draw_key"].to_numpy().astype(np.int32),
-        "level": levels.astype(np.min_scalar_type(len(examples))),
-        "weight": rows["weight"].to_numpy()[examples],
-        "log_x": rows["log_x"].to_numpy()[examples],
+    tile = Tile(
+        n_words=len(ids),
+        left=places[0, order].astype(np.int32),
+        right=places[1, order].astype(np.int32),
+        draw_key=rows["draw_key"].to_numpy().astype(np.int32),
+        level=levels.astype(np.min_scalar_type(len(examples))),
+        weight=rows["weight"].to_numpy()[examples],
+        log_x=rows["log_x"].to_numpy()[examples],
+    )
+    return {
+        "tile": rows["tile"][:1],
+        "word_ids": as_vectors(ids[None]),
+        "payload": [_pack(vars(tile))],
     }
-    return {"tile": rows["tile"][:1], "word_ids": as_vectors(ids[None]), "payload": [_pack(cells)]}
 
 
 def pack_shard(words: pa.Table, needs: pa.Table, first: Pass) -> dict | None:
@@ -55,123 +101,122 @@ def pack_shard(words: pa.Table, needs: pa.Table, first: Pass) -> dict | None:
     if not len(words):
         return None
     words = words.sort_by("word_id")
-    rows = pc.index_in(needs["word_id"], words["word_id"].combine_chunks())
-    needs = needs.append_column("row", rows).drop_null()
+    found = pc.index_in(needs["word_id"], words["word_id"].combine_chunks())
+    needs = needs.append_column("row", found).drop_null()
     tiles, rows, places = (needs[name].to_numpy() for name in ("tile", "row", "place"))
-    shard = {
-        "number": words["shard"][0].as_py(),
-        "columns": words.drop_columns(["vector", "bias"]),
-        "vectors": as_matrix(words["vector"]),
-        "biases": words["bias"].to_numpy(),
-        "routes": [(tile, rows[at], places[at]) for tile, at in places_by_value(tiles)],
-    }
-    return _start_pass(shard | {"reports": []}, first)
+    shard = Shard(
+        number=words["shard"][0].as_py(),
+        columns=words.drop_columns(["vector", "bias"]),
+        vectors=as_matrix(words["vector"]),
+        biases=words["bias"].to_numpy(),
+        routes=[(tile, rows[at], places[at]) for tile, at in places_by_value(tiles)],
+    )
+    return _start_pass(shard, first)
 
 
 def resume_shard(stored: pa.RecordBatch, first: Pass) -> dict:
     """Start a pass from a shard's stored state."""
-    return _start_pass(_unpack(stored["payload"][0]) | {"reports": []}, first)
+    return _start_pass(Shard(**_unpack(stored["payload"][0])), first)
 
 
-def work_tile(packed: pa.Table, received: pa.Table, current: Pass) -> dict | None:
+def work_tile(packed: pa.Table, received: pa.Table, current: Pass) -> dict:
     """Answer each shard's vectors with the sums for the same words. Pass a shard's state on."""
     if not len(packed) or not len(received):
         return columns_of(received)
-    tile = _unpack(packed["payload"][0])
-    parcels = [_unpack(payload) for payload in received["payload"]]
-    n_words, size = tile["n_words"], parcels[0][1].shape[1]
-    vectors, biases, present = np.zeros((n_words, size)), np.zeros(n_words), np.zeros(n_words, bool)
-    for places, their_vectors, their_biases in parcels:
-        vectors[places], biases[places], present[places] = their_vectors, their_biases, True
-    usable = present[tile["left"]] & present[tile["right"]]
-    sums = _tile_sums(tile, usable, vectors, biases, current)
+    tile = Tile(**_unpack(packed["payload"][0]))
+    places, sent_vectors, sent_biases = zip(*map(_unpack, received["payload"]))
+    vectors = np.zeros((tile.n_words, sent_vectors[0].shape[1]))
+    biases, present = np.zeros(tile.n_words), np.zeros(tile.n_words, bool)
+    for at, their_vectors, their_biases in zip(places, sent_vectors, sent_biases):
+        vectors[at], biases[at], present[at] = their_vectors, their_biases, True
+
+    sums = _tile_sums(tile, present[tile.left] & present[tile.right], vectors, biases, current)
+    answers = [_pack({name: total[at] for name, total in sums.items()}) for at in places]
     _spare_modules_from_collection()
-    answers = [{name: total[places] for name, total in sums.items()} for places, _, _ in parcels]
-    return columns_of(received) | {"payload": [_pack(answer) for answer in answers]}
+    return columns_of(received) | {"payload": answers}
 
 
 def gather_shard(received: pa.Table, current: Pass, following: Pass | None) -> dict:
     """Add up the tiles' sums. Then start the following pass, or hand in state and reports."""
     by_tile = dict(zip(received["tile"].to_pylist(), received["payload"]))
-    shard = _unpack(by_tile[min(by_tile)])
-    sums = {name: np.zeros_like(shard["biases"]) for name in ("n_cells", "loss", "n", "grad_bias")}
-    sums["grad"] = np.zeros_like(shard["vectors"])
-    for tile, rows, _ in shard["routes"]:
+    shard = Shard(**_unpack(by_tile[min(by_tile)]))
+    sums = {name: np.zeros_like(shard.biases) for name in ("n_cells", "loss", "n", "grad_bias")}
+    sums["grad"] = np.zeros_like(shard.vectors)
+    for tile, rows, _ in shard.routes:
         for name, part in _unpack(by_tile[tile]).items():
             sums[name][rows] += part
 
-    report = {
-        "iteration": current.iteration,
-        "batch_sides": int(shard["sums"]["n"].sum()) if current.step else 0,
-        "sides": int(sums["n_cells"].sum()),
-        "loss": float(sums["loss"].sum()),
-        "finite": bool(np.isfinite(shard["vectors"]).all() and np.isfinite(shard["biases"]).all()),
-    }
-    shard["sums"] = sums
-    shard.setdefault("first_loss", sums["loss"])
-    shard["reports"].append(report)
+    shard.reports.append(
+        {
+            "iteration": current.iteration,
+            "batch_sides": int(shard.sums["n"].sum()) if current.step else 0,
+            "sides": int(sums["n_cells"].sum()),
+            "loss": float(sums["loss"].sum()),
+            "finite": bool(np.isfinite(shard.vectors).all() and np.isfinite(shard.biases).all()),
+        }
+    )
+    shard.sums = sums
+    if shard.first_loss is None:
+        shard.first_loss = sums["loss"]
     if following:
         return _start_pass(shard, following)
-    return {"payload": [_pack(shard)], "reports": [shard["reports"]]}
+    reports, shard.reports = shard.reports, []
+    return {"payload": [_pack(vars(shard))], "reports": [reports]}
 
 
 def unpack_shard(stored: pa.RecordBatch) -> dict:
     """A stored shard's words as rows again, with their cells and losses."""
-    shard = _unpack(stored["payload"][0])
+    shard = Shard(**_unpack(stored["payload"][0]))
     fit = {
-        "vector": as_vectors(shard["vectors"]),
-        "bias": shard["biases"],
-        "n_cells": shard["sums"]["n_cells"].astype(np.int64),
-        "loss_before": shard["first_loss"],
-        "loss": shard["sums"]["loss"],
+        "vector": as_vectors(shard.vectors),
+        "bias": shard.biases,
+        "n_cells": shard.sums["n_cells"].astype(np.int64),
+        "loss_before": shard.first_loss,
+        "loss": shard.sums["loss"],
+    }
+    return fit | columns_of(shard.columns)
+
+
+def _start_pass(shard: Shard, current: Pass) -> dict:
+    """Move each word against its mean gradient, unless frozen, and send it to its tiles."""
+    if current.step:
+        rate = current.step / np.maximum(shard.sums["n"], 1)
+        rate[shard.columns["frozen"].to_numpy()] = 0
+        shard.vectors = shard.vectors - rate[:, None] * shard.sums.pop("grad")
+        shard.biases = shard.biases - rate * shard.sums.pop("grad_bias")
+    payloads = {-1 - shard.number: _pack(vars(shard))}
+    for tile, rows, places in shard.routes:
+        payloads[tile] = _pack((places, shard.vectors[rows], shard.biases[rows]))
+    return {
+        "tile": list(payloads),
+        "shard": [shard.number] * len(payloads),
+        "payload": list(payloads.values()),
     }
-    return fit | columns_of(shard["columns"])
 
 
 def _tile_sums(
-    tile: dict[str, Any], usable: np.ndarray, vectors: np.ndarray, biases: np.ndarray, current: Pass
+    tile: Tile, usable: np.ndarray, vectors: np.ndarray, biases: np.ndarray, current: Pass
 ) -> dict[str, np.ndarray]:
     """Per word: number and loss of its scored cells, and number and gradient of its drawn ones."""
     drawn = np.zeros_like(usable)
     if current.next_batch:
-        drawn = usable & is_drawn(tile["draw_key"].astype(np.int64), current.next_batch)
+        drawn = usable & is_drawn(tile.draw_key.astype(np.int64), current.next_batch)
     scored = np.flatnonzero(usable if current.measure_cost else drawn)
-    level = tile["level"][scored]
-    cells = Cells(
-        tile["left"][scored], tile["right"][scored], tile["weight"][level], tile["log_x"][level]
-    )
+    cells = tile.cells(scored)
     residual = residuals(cells, vectors, biases)
     slopes = cells.weight * residual
     sums = {
-        "n_cells": sums_per_word(cells, None, len(biases)),
-        "loss": sums_per_word(cells, slopes * residual, len(biases)),
+        "n_cells": sums_per_word(cells, None, tile.n_words),
+        "loss": sums_per_word(cells, slopes * residual, tile.n_words),
     }
     if current.next_batch:
-        in_batch = drawn[scored]
-        batch, slopes = Cells(*(column[in_batch] for column in cells)), slopes[in_batch]
-        sums["n"] = sums_per_word(batch, None, len(biases))
+        batch, slopes = tile.cells(np.flatnonzero(drawn)), slopes[drawn[scored]]
+        sums["n"] = sums_per_word(batch, None, tile.n_words)
         sums["grad"] = vector_gradients(batch, slopes, vectors)
-        sums["grad_bias"] = sums_per_word(batch, slopes, len(biases))
+        sums["grad_bias"] = sums_per_word(batch, slopes, tile.n_words)
     return sums
 
 
-def _start_pass(shard: dict[str, Any], current: Pass) -> dict:
-    """Move each word against its mean gradient, unless frozen, and send it to its tiles."""
-    if current.step:
-        sums, frozen = shard["sums"], shard["columns"]["frozen"].to_numpy()
-        rate = np.where(frozen, 0.0, current.step / np.maximum(sums["n"], 1))
-        shard["vectors"] = shard["vectors"] - rate[:, None] * sums.pop("grad")
-        shard["biases"] = shard["biases"] - rate * sums["grad_bias"]
-    payloads = {-1 - shard["number"]: shard}
-    for tile, rows, places in shard["routes"]:
-        payloads[tile] = places, shard["vectors"][rows], shard["biases"][rows]
-    return {
-        "tile": list(payloads),
-        "shard": [shard["number"]] * len(payloads),
-        "payload": [_pack(payload) for payload in payloads.values()],
-    }
-
-
 def _pack(arrays: Any) -> bytes:
     return pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
 
@@ -181,6 +226,9 @@ def _unpack(payload: pa.BinaryScalar) -> Any:
 
 
 def _spare_modules_from_collection() -> None:
-    """A worker collects garbage after every task, which takes longer than a small tile's work."""
+    """Once per worker, take the imported libraries out of garbage collection.
+
+    A worker collects after every task, and walking through them takes longer than a small tile.
+    """
     if gc.get_freeze_count() < 10_000:
         gc.freeze()
