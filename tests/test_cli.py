@@ -9,6 +9,7 @@ from tests.made_up import WORDS
 from wordloom.cli import main
 from wordloom.queries import streams
 from wordloom.sources.matrices import load_matrix
+from wordloom.sources.snapshots import latest_snapshot
 from wordloom.sources.text_files import read_vectors_text
 
 SMALL = "--vector-size 3 --iterations 2"
@@ -40,6 +41,8 @@ def test_count_train_resume_evaluate_update_and_export(spark, text, odd_tables,
     saved = f"--dictionary {matrix} --models {models} --run b --vector-size 3"
     run(f"evaluate {saved} --questions {odd_tables}/analogy_questions.parquet --output {text}/out")
     assert spark.read.parquet(f"{text}/out").where("size(top_words) = 10").count() > 30
+    assert main(f"export {saved} --run c --output {text}/none".split()) == 1
+    assert "no saved run named c" in capsys.readouterr().err
     run(f"export {saved} --output {text}/vectors")
     assert len(rows_of(read_vectors_text(spark, f"{text}/vectors", 3))) == 30
 
@@ -84,6 +87,17 @@ def test_a_stream_catches_up_with_its_inbox(spark, odd_tables, tmp_path, command
     assert_same_table(spark.read.parquet(f"{tmp_path}/result").toArrow(), run_sql(sql, odd_tables))
 
 
+def test_online_training_goes_on_from_its_saved_model(spark, odd_tables, tmp_path):
+    lines = spark.read.parquet(f"{odd_tables}/corpus_lines.parquet")
+    saved = f"--matrix {odd_tables} --from-models {odd_tables} --from-run run3"
+    for number, delivery in enumerate([lines.where("line_id % 2 = 0"), lines]):
+        delivery.write.parquet(f"{tmp_path}/inbox/{number}")
+        run(f"stream-training {saved} --inbox {tmp_path}/inbox --state {tmp_path}/state")
+    batches = rows_of(latest_snapshot(spark, f"{tmp_path}/state").read("batches"))
+    assert [batch for batch, *_ in batches] == [1, 2]
+    assert all(n_cells > 0 and after < before for _, n_cells, before, after in batches)
+
+
 def test_an_audit_counts_the_faults(odd_tables, tmp_path, capsys):
     run(f"audit --tables {odd_tables} --output {tmp_path}")
     shown = capsys.readouterr().out

@@ -25,8 +25,10 @@ from wordloom.plans.scratch import materialize_counted
 from wordloom.plans.tiles import Kernel, apply_to_tiles, column_types
 from wordloom.settings import VECTOR_SIZE
 
-PROBES_PER_TILE = 512
 WORDS_PER_TILE = 8192
+PROBES_PER_TILE = 8192
+# A tile that lists all its scores has to hold them too.
+PROBES_PER_LISTING = 512
 
 _PROBE_DEFAULTS = {
     "target": "0D",
@@ -73,11 +75,17 @@ class Search:
 
     @classmethod
     def exhaustive(
-        cls, probes: DataFrame, keys: Sequence[str], known: Directions, label: str = "word"
+        cls,
+        probes: DataFrame,
+        keys: Sequence[str],
+        known: Directions,
+        label: str = "word",
+        listing: bool = False,
     ) -> Search:
         """Search a whole vocabulary. The work is the number of probes times the number of words."""
         probes, n_probes = materialize_counted(probes)
-        probe_shards = max(math.ceil(n_probes / PROBES_PER_TILE), 1)
+        per_tile = PROBES_PER_LISTING if listing else PROBES_PER_TILE
+        probe_shards = max(math.ceil(n_probes / per_tile), 1)
         for_cores = core_count(probes.sparkSession) / probe_shards
         word_shards = math.ceil(max(known.count / WORDS_PER_TILE, for_cores))
         words = known.words.selectExpr(*known.by, "word_id", "unit", f"{label} AS label")

@@ -8,7 +8,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.filesystem import publish_record
+from wordloom.errors import StorageError
+from wordloom.filesystem import exists, publish_record
 from wordloom.settings import require
 from wordloom.sources.snapshots import Snapshot, latest_snapshot
 from wordloom.sources.tables import read_table
@@ -42,6 +43,8 @@ def load_run(dictionary: DataFrame, models: str, run_name: str, biases: bool = T
     if MODEL in saved.tables:
         model = words.join(read_table(spark, saved.root, MODEL).drop("word_id"), "word")
         return model if biases else model.drop("bias")
+    if exists(spark, f"{models}/runs") and not exists(spark, f"{models}/word_vectors.parquet"):
+        raise StorageError(f"{models} has no saved run named {run_name}")
     for table in ("word_vectors", "word_biases") if biases else ("word_vectors",):
         records = read_table(spark, models, table).where(F.col("run_name") == run_name)
         words = words.join(records.drop("run_name"), "word_id")

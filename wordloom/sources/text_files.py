@@ -12,7 +12,7 @@ from wordloom.plans.ordering import ROW_IN_RANGE, number_rows
 from wordloom.sources.folder_names import MARK, from_folder_name, to_folder_name
 
 READING_ORDER = ("file_name", "part", "split_start", "row_in_task")
-MAX_UNSPLIT_BYTES = 2**30
+MAX_UNSPLIT_BYTES = 128 * 2**20
 
 _EXPORTED = f"/file=({MARK}[^/]*)/part-([0-9]+)-"
 
