@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import plan_of, rows_of
+from tests.comparing import on, plan_of, rows_of
 from wordloom import StorageError
 from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, TiledMatrix, grid_side
 from wordloom.plans.lookup import BROADCAST_LIMIT, Lookup
@@ -92,6 +92,12 @@ def test_the_cells_of_a_hub_spread_over_a_whole_band_of_tiles(spark):
     assert len(sizes) == 20 and max(sizes) < 1200
 
 
+@on("odd_tables", "score_cells")
+def test_scoring_reads_one_run_and_shuffles_the_cells_once(result):
+    assert "EqualTo(run_name,run3)" in result.plan
+    assert any("ReusedExchange" in line and "x#" in line for line in result.plan.splitlines())
+
+
 def test_the_shared_folder_is_the_one_that_the_session_names(spark):
     assert shared_folder(spark) == spark.conf.get("spark.checkpoint.dir")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,3 +36,8 @@ def keyed_uniform(*keys: Column | str) -> Column:
     Unlike ``rand`` it survives a change of partitioning, of row order, and a retried task.
     """
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) * 2.0**-53
+
+
+def integer_array(values: Iterable[int]) -> str:
+    """SQL for a constant array. As one string it is quick to parse, however long it is."""
+    return f"try_cast(split('{','.join(map(str, values))}', ',') AS array<bigint>)"

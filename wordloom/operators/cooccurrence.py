@@ -99,9 +99,9 @@ def account_for_pairs(
     """Per ``by`` of the earlier token: the pairs that are kept, and why the others are lost."""
     encoded = ids.left_join(tokens, "token", token_id="word_id")
     windows = sliding_windows(encoded, windowing, "struct(token, token_id)", [by])
-    pairs = windows.selectExpr(by, "anchor", "explode(following) AS context")
+    pairs = windows.selectExpr(by, "anchor", "explode_outer(following) AS context")
     counts = pairs.groupBy(by).agg(
-        F.expr("count(*) AS n_pairs"),
+        F.expr("count(context) AS n_pairs"),
         F.expr("count_if(anchor.token = context.token) AS n_equal"),
         F.expr("count_if(anchor.token_id != context.token_id) AS n_kept"),
     )

@@ -73,7 +73,9 @@ class TiledMatrix:
         self, model: DataFrame, kernel: Kernel, ddl: str, keep: Sequence[str] = ()
     ) -> DataFrame:
         """Run a kernel on each tile's cells together with the model's rows for their words."""
-        needs = self.cells.selectExpr("tile", "explode(array(i, j)) AS word_id").distinct()
+        # Every count is positive. Mentioning it keeps the column, so both uses share one shuffle.
+        ends = "explode(if(x > 0, array(i, j), NULL)) AS word_id"
+        needs = self.cells.selectExpr("tile", ends).distinct()
         # Renaming gives the columns an identity apart from those of the cells that they stem from.
         words = needs.toDF("tile", "word_id").hint("merge").join(model, "word_id")
         words = words.select("tile", "word_id", "vector", "bias", *keep)

@@ -71,5 +71,6 @@ def context_pairs(windows: DataFrame) -> DataFrame:
     Pairs of equal values are dropped, and so are pairs with a null.
     """
     others = [column for column in windows.columns if column != "following"]
-    pairs = windows.selectExpr(*others, "posexplode(following) AS (gap, context)")
+    # The plain form makes Spark build each array twice more, to check that it is not empty.
+    pairs = windows.selectExpr(*others, "posexplode_outer(following) AS (gap, context)")
     return pairs.where("anchor != context")

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordloom.functions.numbers import integer_array
 from wordloom.plans.scratch import materialize, materialize_measured
 
 RANGE = "_range"
@@ -41,7 +42,7 @@ def range_offsets(ranges: DataFrame, weights: Sequence[str]) -> list[tuple[str,
     offsets = []
     for totals in zip(*in_order):
         *starts, total = accumulate(totals, initial=0)
-        offsets.append((f"array({', '.join(f'{start}L' for start in starts)})[{RANGE}]", total))
+        offsets.append((f"{integer_array(starts)}[{RANGE}]", total))
     return offsets
 
 
