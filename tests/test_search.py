@@ -120,6 +120,14 @@ def test_rare_close_pairs_at_the_limit_are_found_in_noise(spark):
     assert_good_pairs(neighbors.close_words(known).collect(), dict(enumerate(units)))
 
 
+@pytest.mark.parametrize("jitter", [0, 0.02])
+def test_close_pairs_are_found_when_a_third_of_the_words_are_alike(spark, jitter):
+    vectors = np.random.default_rng(0).normal(size=(900, 50))
+    vectors[::3] = vectors[1] + jitter * vectors[::3]
+    known = known_words(spark, {f"w{n}": vector for n, vector in enumerate(vectors)})
+    assert_good_pairs(neighbors.close_words(known).collect(), dict(enumerate(vectors)))
+
+
 @on("larger_tables", "word_clusters")
 def test_clusters_are_as_good_as_plain_k_means(result):
     vectors = stored_vectors(result.folder)

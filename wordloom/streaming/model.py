@@ -45,7 +45,7 @@ class PairDistanceStream(StreamJob):
 
 
 class OnlineTraining(StreamJob):
-    """Trains a model on, a few iterations for each batch of independent lines.
+    """Keeps training a model, a few iterations for each batch of independent lines.
 
     A batch trains on the cells that it adds to. Their targets are the counts so far, those of the
     matrix behind the model included, so the model is not pulled towards one batch's small counts.
@@ -78,13 +78,8 @@ class OnlineTraining(StreamJob):
     def absorb(self, rows: DataFrame, tables: Draft) -> None:
         tokens, windowing = separate_texts(rows, "line_id", self._window_size)
         added = materialize(count_pairs(encode_pairs(tokens, self._ids, windowing)))
-        model, stored = self._first_model, self._cells
-        if MODEL in tables.tables:
-            model, stored = tables.read(MODEL), stored.union(tables.read(CELL_COUNTS))
-        # Most stored cells have a rare word that this batch lacks, and need not be shuffled.
-        stored = Lookup(added.select("i").distinct(), "i").inner_join(stored, "i")
-        merged = merge_counts(stored, added)
-        touched = materialize(merged.where("x_added > 0").select("i", "j", "x"))
+        model = tables.read(MODEL) if MODEL in tables.tables else self._first_model
+        touched = self._counts_so_far(added, tables)
 
         settings = replace(self._settings, seed=self._settings.seed + tables.version)
         with training_cells(TiledMatrix(touched, settings)) as cells:
@@ -105,3 +100,11 @@ class OnlineTraining(StreamJob):
     def result(self) -> DataFrame:
         """The model, with each word's cells and their loss before and after, over all batches."""
         return self.read(MODEL)
+
+    def _counts_so_far(self, added: DataFrame, tables: Draft) -> DataFrame:
+        stored = self._cells
+        if CELL_COUNTS in tables.tables:
+            stored = stored.union(tables.read(CELL_COUNTS))
+        # Most stored cells have a rare word that this batch lacks, and need not be shuffled.
+        stored = Lookup(added.select("i").distinct(), "i").inner_join(stored, "i")
+        return materialize(merge_counts(stored, added).where("x_added > 0").select("i", "j", "x"))
