@@ -64,6 +64,9 @@ def test_text_to_answers_skips_finished_stages(text, odd_tables):
     run(command)
     assert sorted(text.rglob("*")) == everything
     assert main([*command.split(), "--window-size", "3"]) == 1
+    run(f"{command} --seed 1 --run reseeded")
+    assert sorted(text.glob("w/matrix/**/*")) == counted
+    assert len(list(text.glob("w/evaluation/answers/*"))) == 2
 
 
 @pytest.mark.parametrize(

@@ -61,7 +61,8 @@ def build_parser() -> ArgumentParser:
     add(commands.train, "matrix models run", _training, _pacing)
     add(commands.resume, f"{reloaded} models run", _training, _pacing)
     add(commands.evaluate, f"{saved} questions", _size, _top, _result)
-    add(commands.text_to_answers, "input questions workspace", _rule, _window, _training, _result)
+    stages = _rule, _window, _training, _new_run
+    add(commands.text_to_answers, "input questions workspace", *stages, _result)
     add(commands.merge, "input matrix delivery", _window)
     add(commands.update, f"input {reloaded} output", _rule, _window, _training)
     add(commands.export, f"{saved} output", _size)
@@ -112,6 +113,10 @@ def _training(parser: ArgumentParser, usual: TrainingSettings = TrainingSettings
     add("--alpha", type=float, default=usual.weighting.alpha, help="exponent of the weight")
 
 
+def _new_run(parser: ArgumentParser) -> None:
+    parser.add_argument("--run", default="run1", help="name under which the model is saved")
+
+
 def _pacing(parser: ArgumentParser) -> None:
     usual, add = Pacing(), parser.add_argument
     add("--report-every", type=int, default=usual.report_every, help="iterations between reports")

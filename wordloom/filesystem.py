@@ -10,21 +10,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system of a path, and the path as that file system takes it."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
-    filesystem, hadoop_path = resolve(spark, path)
+    filesystem, hadoop_path = _resolve(spark, path)
     return filesystem.exists(hadoop_path)
 
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read what ``publish_record`` wrote."""
-    filesystem, hadoop_path = resolve(spark, path)
+    filesystem, hadoop_path = _resolve(spark, path)
     stream = filesystem.open(hadoop_path)
     try:
         return json.loads(bytes(stream.readAllBytes()))
@@ -34,13 +28,19 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
 
 def publish_record(spark: SparkSession, path: str, record: dict[str, Any]) -> bool:
     """Write one line of JSON that appears whole or not at all. False if the path is taken."""
-    filesystem, target = resolve(spark, path)
+    filesystem, target = _resolve(spark, path)
     if filesystem.exists(target):
         return False
-    _, hidden = resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    _, hidden = _resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
     stream = filesystem.create(hidden, False)
     try:
         stream.write(f"{json.dumps(record)}\n".encode())
     finally:
         stream.close()
     return filesystem.rename(hidden, target)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, and the path as that file system takes it."""
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -6,14 +6,12 @@ import functools
 import tempfile
 import threading
 import uuid
-from collections import deque
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.errors import StorageError
-from wordloom.filesystem import resolve
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -59,8 +57,9 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Compute ``rows`` once, and take the given aggregates of them in the same pass."""
-    observed, observation = _observe(rows, measures)
-    return materialize(observed), observation.get
+    observation = Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -69,33 +68,15 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["count"]
 
 
-class RollingTable:
-    """The successive states of a loop, of which only the last two stay on disk.
+def write_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like ``materialize_counted``, but through Parquet, for loops that join a table to itself.
 
-    Loops write Parquet instead of calling ``checkpoint()``: a checkpoint inherits its plan's size
-    estimate, which joins square on every pass until planning takes longer than the work.
+    A checkpoint inherits its plan's size estimate, which such a loop would square on every pass
+    until planning takes longer than the work.
     """
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._own_folders: deque[str] = deque()
-
-    def write(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Store the next state. Returns it as read back, with its ``count`` and other measures."""
-        folder = fresh_folder(self._spark, "state")
-        observed, observation = _observe(rows, {"count": F.expr("count(*)"), **measures})
-        observed.write.parquet(folder)
-        self._own_folders.append(folder)
-        if len(self._own_folders) > 2:
-            filesystem, superseded = resolve(self._spark, self._own_folders.popleft())
-            filesystem.delete(superseded, True)
-        return self._spark.read.schema(rows.schema).parquet(folder), observation.get
-
-
-def _observe(rows: DataFrame, measures: dict[str, Column]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return rows.observe(observation, *named), observation
+    folder, observation = fresh_folder(rows.sparkSession, "rows"), Observation()
+    rows.observe(observation, F.expr("count(*) AS count")).write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get["count"]
 
 
 @functools.cache
