@@ -1,6 +1,7 @@
 """The command line, from text files to answers."""
 
 import shutil
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.comparing import assert_same_table, rows_of, run_sql
 from tests.made_up import WORDS
 from wordloom.cli import main
 from wordloom.queries import streams
+from wordloom.queries.catalog import all_queries
 from wordloom.sources.matrices import load_matrix
 from wordloom.sources.snapshots import latest_snapshot
 from wordloom.sources.text_files import read_vectors_text
@@ -118,6 +120,11 @@ def test_a_ready_made_query_is_shown(odd_tables, capsys):
     assert "vocab_size" in capsys.readouterr().out
 
 
+def test_every_ready_made_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in listing] == []
+
+
 def test_a_missing_input_is_one_line(tmp_path, capsys):
     assert main(f"train --matrix {tmp_path} --models {tmp_path} --run a".split()) == 1
     assert capsys.readouterr().err.startswith(f"wordloom: {tmp_path} holds neither")

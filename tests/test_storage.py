@@ -60,6 +60,7 @@ def test_vectors_survive_the_text_format_exactly(spark, tmp_path):
     assert rows_of(text_files.read_vectors_text(spark, f"{tmp_path}/vectors", 2)) == sorted(rows)
 
 
+# These broken lines are made up for the test.
 @pytest.mark.parametrize("line", ["word 1", "word 1 2 3", "word 1 two", "word 1 NaN", " 1 2", ""])
 def test_a_malformed_vector_line_fails_the_job(spark, tmp_path, line):
     (tmp_path / "vectors.txt").write_text(f"fine 1 2\n{line}\n")

@@ -52,6 +52,22 @@ def test_a_restart_neither_loses_nor_repeats_rows(spark, tmp_path, stopping):
     assert run(VocabularyStream) == [("aa", 2), ("bb", 1)]
 
 
+def test_a_job_that_keeps_running_stays_right_when_its_parts_are_folded(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = VocabularyStream(spark, f"{tmp_path}/job")
+    stream = watch_folder(spark, f"{tmp_path}/inbox", job.table)
+    running = job.start(stream, processingTime="100 milliseconds")
+    try:
+        for number in range(9):
+            lines_of(spark, (number, "aa"), (0, "aa")).write.parquet(f"{tmp_path}/next")
+            (tmp_path / "next").rename(tmp_path / f"inbox/{number}")
+            running.processAllAvailable()
+    finally:
+        running.stop()
+    assert rows_of(job.result()) == [("aa", 9)]
+    assert job.read("word_counts").count() < 9
+
+
 @pytest.mark.parametrize("id_range", [300, 10**6])
 def test_the_matrix_of_growing_files_is_right_after_every_batch(spark, tmp_path, id_range):
     dice, words = random.Random(id_range), [f"w{n:02d}" for n in range(30)]

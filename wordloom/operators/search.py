@@ -82,7 +82,10 @@ class Search:
         label: str = "word",
         listing: bool = False,
     ) -> Search:
-        """Search a whole vocabulary. The work is the number of probes times the number of words."""
+        """Search a whole vocabulary. The work is the number of probes times the number of words.
+
+        ``listing`` makes the tiles small enough to return every score.
+        """
         probes, n_probes = materialize_counted(probes)
         per_tile = PROBES_PER_LISTING if listing else PROBES_PER_TILE
         probe_shards = max(math.ceil(n_probes / per_tile), 1)
