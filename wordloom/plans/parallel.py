@@ -2,18 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
-
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
-MAX_CONCURRENT_JOBS = 4
-
 
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
@@ -33,12 +23,3 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """
     cores = core_count(rows.sparkSession)
     return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
-
-
-def concurrently(
-    spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Run independent Spark jobs side by side, so that one fills the cores another leaves idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [job.result() for job in running]

@@ -8,7 +8,7 @@ import threading
 import uuid
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.errors import StorageError
@@ -56,14 +56,14 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Compute ``rows`` once, and take the given aggregates of them in the same pass."""
-    observation = Observation()
+    """Compute ``rows`` once, and take the given aggregates of them."""
+    stored = materialize(rows)
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return stored, stored.select(*named).first().asDict()
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Compute ``rows`` once, and count them in the same pass."""
+    """Compute ``rows`` once, and count them."""
     stored, measured = materialize_measured(rows, count=F.expr("count(*)"))
     return stored, measured["count"]
 
@@ -74,9 +74,10 @@ def write_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     A checkpoint inherits its plan's size estimate, which such a loop would square on every pass
     until planning takes longer than the work.
     """
-    folder, observation = fresh_folder(rows.sparkSession, "rows"), Observation()
-    rows.observe(observation, F.expr("count(*) AS count")).write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder), observation.get["count"]
+    folder = fresh_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return stored, stored.count()
 
 
 @functools.cache
