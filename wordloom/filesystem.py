@@ -1,4 +1,4 @@
-"""Small records on whatever file system Spark is configured for."""
+"""Small records and folders of our own, on whatever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -10,6 +10,26 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+class OwnFolder:
+    """A folder under a newly drawn name. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        filesystem, hadoop_path = _resolve(self._spark, self.path)
+        filesystem.delete(hadoop_path, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as the full URI by which Spark would open it."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, hadoop_path = _resolve(spark, path)

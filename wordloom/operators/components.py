@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.matrix import both_sides, valid_cells
 from wordloom.plans.lookup import Lookup
-from wordloom.plans.scratch import write_counted
+from wordloom.plans.scratch import Scratch
 from wordloom.schemas import Matrix
 
 
@@ -32,14 +32,14 @@ def word_components(matrix: Matrix) -> DataFrame:
 def _contract(edges: DataFrame) -> list[Lookup]:
     """The merges of each pass, as the ``parent`` of every ``word_id``, until no edge is left."""
     passes: list[Lookup] = []
-    while True:
-        merges = Lookup(_choose_parents(edges, len(passes)), "word_id")
-        passes.append(merges)
-        moved = merges.inner_join(merges.inner_join(edges, "i", a="parent"), "j", b="parent")
-        remaining = moved.where("a != b").selectExpr("greatest(a, b) AS i", "least(a, b) AS j")
-        edges, n_edges = write_counted(remaining.distinct())
-        if n_edges == 0:
-            return passes
+    with Scratch() as scratch:
+        while not (passes and edges.isEmpty()):
+            merges = Lookup(_choose_parents(edges, len(passes)), "word_id")
+            passes.append(merges)
+            moved = merges.inner_join(merges.inner_join(edges, "i", a="parent"), "j", b="parent")
+            remaining = moved.where("a != b").selectExpr("greatest(a, b) AS i", "least(a, b) AS j")
+            edges = scratch.store(remaining.distinct())
+    return passes
 
 
 def _choose_parents(edges: DataFrame, number: int) -> DataFrame:

@@ -6,16 +6,23 @@ import functools
 import tempfile
 import threading
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.errors import StorageError
+from wordloom.filesystem import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _setup_lock = threading.Lock()
+_writes_under_way: Counter[SparkSession] = Counter()
+_cleanup_before: dict[SparkSession, str] = {}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,16 +75,60 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["count"]
 
 
-def write_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize_counted``, but through Parquet, for loops that join a table to itself.
+class Scratch:
+    """Tables that a job writes for itself, as compressed Parquet in the shared folder.
 
-    A checkpoint inherits its plan's size estimate, which such a loop would square on every pass
-    until planning takes longer than the work.
+    Unlike a checkpoint, such a table is compact, is read by column, and has a true size; a
+    checkpoint inherits its plan's estimate, which a loop of self-joins squares on every pass.
+    In a ``with`` block, the tables last until the block ends.
     """
-    folder = fresh_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    return stored, stored.count()
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.discard(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once, and free the shuffle files that led to them."""
+        spark = rows.sparkSession
+        folder = OwnFolder(spark, shared_folder(spark), "rows")
+        with _shuffle_cleanup(spark):
+            rows.write.parquet(folder.path, compression="zstd")
+        stored = spark.read.schema(rows.schema).parquet(folder.path)
+        self._folders[stored] = folder
+        return stored
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that ``store`` has returned and that nothing is going to read again."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """A scratch table that stays, because the result of a job reads it."""
+    return Scratch().store(rows)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark remove a query's shuffle files when it ends, not at some garbage collection."""
+    with _setup_lock:
+        if not _writes_under_way[spark]:
+            _cleanup_before[spark] = spark.conf.get(SHUFFLE_CLEANUP)
+            spark.conf.set(SHUFFLE_CLEANUP, "true")
+        _writes_under_way[spark] += 1
+    try:
+        yield
+    finally:
+        with _setup_lock:
+            _writes_under_way[spark] -= 1
+            if not _writes_under_way[spark]:
+                del _writes_under_way[spark]
+                spark.conf.set(SHUFFLE_CLEANUP, _cleanup_before.pop(spark))
 
 
 @functools.cache
