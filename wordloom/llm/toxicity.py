@@ -95,7 +95,7 @@ def fit_severity(
         if len(grades) < 2:
             return SeverityModel({}, (), tuple(grades.tolist()) or (0.0,))
         sample = sample.withColumn("words", words("text"))
-        names = _screen_features(sample, labelled.mean(), max_features)
+        names = _screen_features(sample, labelled, max_features)
         owners, features, values = _columns(_feature_values(sample, names))
     matrix = np.searchsorted(doc_ids, owners), features, values
     weights, thresholds = _maximise_likelihood(*matrix, ranks, len(names), penalty, iterations)
@@ -134,12 +134,18 @@ def _value(count: Column, n_words: Column) -> Column:
     return F.sqrt(count / (n_words + _EXTRA_WORDS) * _RATE_WORDS)
 
 
-def _screen_features(sample: DataFrame, mean_grade: float, limit: int) -> list[str]:
-    """The features whose documents lie the most standard errors above the mean grade."""
+def _screen_features(sample: DataFrame, labelled: np.ndarray, limit: int) -> list[str]:
+    """The features whose documents exceed some grade most often, in standard errors."""
+
+    def excess_over(grade: float) -> Column:
+        share = float(np.mean(labelled > grade))
+        surplus = F.count_if(F.col("grade") > grade) - share * F.count("*")
+        return surplus / F.sqrt(share * (1 - share) * F.count("*"))
+
+    excess = F.greatest(F.lit(0.0), *map(excess_over, np.unique(labelled)[:-1].tolist()))
     present = F.explode(F.array_distinct(_features(F.col("words")))).alias("name")
-    excess = F.sum(F.col("grade") - float(mean_grade)) / F.sqrt(F.count("*"))
     features = sample.select("grade", present).groupBy("name")
-    features = features.agg(F.round(excess, 9).alias("excess"), F.count("*").alias("n"))
+    features = features.agg(excess.alias("excess"), F.count("*").alias("n"))
     best = features.where("n > 1 AND excess > 0").orderBy(F.desc("excess"), "name").limit(limit)
     return [row.name for row in best.collect()]
 
