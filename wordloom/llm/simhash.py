@@ -8,17 +8,18 @@ brought together on every such choice, and the Hamming distance is verified wher
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations, count
+from itertools import combinations, count, islice, repeat
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.numbers import integer_array
 from wordloom.llm.components import smallest_reachable
-from wordloom.llm.documents import identified, let, texts_of
+from wordloom.llm.documents import identified, texts_of
 from wordloom.llm.ragged import ranges, slices_by_weight
 from wordloom.plans.scratch import Scratch, store
 
@@ -26,7 +27,8 @@ STRIPE_ROWS = 512
 MAX_TABLES = 256
 
 _PAIRS_AT_ONCE = 2**20
-_UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_SHINGLES_AT_ONCE = 2**15
+_SEED = 42
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_distance: int = 4) -> DataFrame:
@@ -54,26 +56,13 @@ def remove_near_duplicates(docs: DataFrame, shingle: int = 4, max_distance: int
 
 
 def fingerprints(texts: DataFrame, shingle: int) -> DataFrame:
-    """The ``fingerprint`` of each ``doc_id``, for distinct ids and texts that are not null."""
+    """``doc_id`` and ``fingerprint`` of each text, none of which is null, without a shuffle."""
 
-    def hashes(words: Column) -> Column:
-        def hash_at(start: Column) -> Column:
-            return F.xxhash64(F.concat_ws(" ", F.slice(words, start, shingle)))
+    def apply(batch: pa.Array) -> pa.Array:
+        prints = [_fingerprint(text.as_py(), shingle) for text in batch.cast(pa.binary())]
+        return pa.array(prints, pa.int64())
 
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - shingle + 1, F.lit(1)))
-        return F.when(F.size(words) > 0, F.transform(starts, hash_at))
-
-    plain = F.translate("text", f"{_UPPER_CASE}\t\n\v\f\r", f"{_UPPER_CASE.lower()}     ")
-    words = F.array_remove(F.split(plain, " "), "")
-    shingles = texts.select("doc_id", F.explode_outer(let(words, hashes)).alias("h"))
-    # One sum counts two bits, in its lower and its upper half.
-    sums = [F.expr(f"sum(h >> {bit} & {2**32 + 1}L) AS votes_{bit}") for bit in range(32)]
-    votes = shingles.groupBy("doc_id").agg(F.count("h").alias("n"), *sums)
-    tallies = [f"votes_{bit} & {2**32 - 1}L" for bit in range(32)]
-    tallies += [f"shiftright(votes_{bit}, 32)" for bit in range(32)]
-    majority = "(tally, bit) -> if(2 * tally > n, shiftleft(1L, bit), 0L)"
-    bits = f"transform(array({', '.join(tallies)}), {majority})"
-    return votes.selectExpr("doc_id", f"aggregate({bits}, 0L, (a, b) -> a | b) AS fingerprint")
+    return texts.select("doc_id", F.arrow_udf(apply, "bigint")("text").alias("fingerprint"))
 
 
 def link_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
@@ -115,6 +104,18 @@ def _groups(texts: DataFrame, shingle: int, max_distance: int) -> DataFrame:
     return link_fingerprints(store(fingerprints(texts, shingle)), max_distance)
 
 
+def _fingerprint(text: bytes, shingle: int) -> int:
+    """On bytes, ``lower`` and ``split`` know only ASCII letters and ASCII white space."""
+    words = text.lower().split()
+    runs = zip(*(islice(words, skipped, None) for skipped in range(min(shingle, len(words)))))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, map(b" ".join, runs), repeat(_SEED)), "<u8")
+    votes = np.zeros(64, np.int64)
+    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
+    return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
+
+
 def _tiles(nodes: DataFrame, masks: list[int]) -> DataFrame:
     """The fingerprints that agree on some blocks, in rows of bounded size.
 
