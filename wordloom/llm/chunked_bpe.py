@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.compression import compressed, decompress
-from wordloom.llm.documents import identified, texts_of
+from wordloom.llm.documents import beside, identified, texts_of
 from wordloom.llm.ragged import (
     BATCH_BYTES,
     Ragged,
@@ -74,7 +74,7 @@ def encode_documents(
             yield pa.record_batch(columns | ({"decoded": spelling.decode(ids)} if with_decoded else {}))
 
     ddl = "doc_id bigint, ids array<int>, n_reused bigint" + ", decoded string" * with_decoded
-    return frames.join(shared, "doc_id", "left").mapInArrow(encode, ddl)
+    return beside(frames, shared).mapInArrow(encode, ddl)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -175,7 +175,7 @@ def _encode_shared_chunks(
         firsts = places.groupBy("digest").agg(F.expr("min(struct(doc_id, start, length)) AS first"))
         owned = firsts.select("digest", "first.*").groupBy("doc_id")
         owned = owned.agg(F.expr("collect_list(struct(digest, start, length)) AS owned"))
-        encoded = frames.join(owned, "doc_id").mapInArrow(encode, "digest binary, ids binary")
+        encoded = beside(frames, owned, "inner").mapInArrow(encode, "digest binary, ids binary")
         by_document = places.join(scratch.store(encoded), "digest").groupBy("doc_id")
         return store(by_document.agg(F.expr("collect_list(struct(start, ids)) AS shared")))
 

@@ -31,6 +31,15 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("bigint(doc_id) AS doc_id", "coalesce(text, '') AS text")
 
 
+def beside(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join one row of findings to each document.
+
+    Findings grow with the corpus, and their compressed size says little about their size in
+    memory, so they are never broadcast.
+    """
+    return docs.join(findings.hint("merge"), "doc_id", how)
+
+
 def edit_texts(
     docs: DataFrame, edits: DataFrame, edited: Callable[[Column, Column], Column]
 ) -> DataFrame:
@@ -39,7 +48,7 @@ def edit_texts(
     ``edit`` is the document's row of ``edits`` as a struct, or null. A null text stays null.
     """
     edit = _unused_name()
-    joined = docs.join(edits.select("doc_id", F.struct("*").alias(edit)), "doc_id", "left")
+    joined = beside(docs, edits.select("doc_id", F.struct("*").alias(edit)))
     text = F.col("text")
     changed = joined.withColumn("text", F.when(text.isNotNull(), edited(text, F.col(edit))))
     if "n_chars" in docs.columns:

@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.llm.documents import edit_texts, identified, let, texts_of
+from wordloom.llm.documents import beside, edit_texts, identified, let, texts_of
 from wordloom.llm.ragged import Ragged, offsets_of, ranges, rolling_hashes, run_starts
 from wordloom.plans.parallel import task_count
 from wordloom.plans.scratch import Scratch, store
@@ -54,7 +54,7 @@ def find_repeats(docs: DataFrame, window: int = 50, waves: int = 2) -> DataFrame
     one. Rows with a null or repeated ``doc_id`` are settled by ``documents.identified``.
     """
     texts = texts_of(identified(docs))
-    marked = texts.join(_repeated_spans(texts, window, waves), "doc_id", "left")
+    marked = beside(texts, _repeated_spans(texts, window, waves))
     return marked.select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
