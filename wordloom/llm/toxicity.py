@@ -62,7 +62,10 @@ class SeverityModel:
 
             return F.aggregate(F.array_distinct(hits), F.lit(0.0), add)
 
-        return let(F.filter(_features(all_words), lambda name: name.isin(*self.weights)), total)
+        # Only a word that begins like a weighted feature can have one.
+        heads = sorted({name.rstrip()[: STEM_LENGTHS[0]] for name in self.weights})
+        likely = F.filter(all_words, lambda word: F.substring(word, 1, STEM_LENGTHS[0]).isin(heads))
+        return let(F.filter(let(likely, _features), lambda name: name.isin(*self.weights)), total)
 
 
 def fit_severity(
