@@ -30,6 +30,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def depth_of(spark: SparkSession, path: str) -> int:
+    """How many levels a path lies below the root of its file system."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.makeQualified(hadoop_path).depth()
+
+
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """The sorted names of the folders in a folder; none if that is not there."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    entries = filesystem.listStatus(hadoop_path) if filesystem.exists(hadoop_path) else []
+    return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordloom.filesystem import depth_of
 from wordloom.functions.text import lf_joined_lines
 from wordloom.functions.vectors import is_finite_vector
 from wordloom.plans.lookup import Lookup
@@ -12,7 +15,6 @@ from wordloom.plans.ordering import ROW_IN_RANGE, number_rows
 from wordloom.sources.folder_names import MARK, from_folder_name, to_folder_name
 
 READING_ORDER = ("file_name", "part", "split_start", "row_in_task")
-MAX_UNSPLIT_BYTES = 128 * 2**20
 
 _EXPORTED = f"/file=({MARK}[^/]*)/part-([0-9]+)-"
 
@@ -21,15 +23,17 @@ def scan_text_files(spark: SparkSession, pattern: str) -> DataFrame:
     """One row per line of the files that match a glob: ``text`` and the ``READING_ORDER`` columns.
 
     Spark packs file splits into tasks by size, so row order says nothing across splits; sorting
-    by these columns restores it. Files are ordered by name, whichever folder they lie in. A
-    folder made by ``write_text_files`` counts as the file that it stands for.
+    by these columns restores it. A file is named, and ordered, by its path below the glob's last
+    fixed folder. A folder made by ``write_text_files`` counts as the file that it stands for.
     """
     path = "_metadata.file_path"
     folder, number = (f"nullif(regexp_extract({path}, '{_EXPORTED}', {n}), '')" for n in (1, 2))
-    plain_name = "url_decode(replace(_metadata.file_name, '+', '%2B'))"
+    depth = depth_of(spark, re.sub(r"[^/]*[*?\[{].*", "", pattern) or ".")
+    below = f"regexp_replace({path}, '^[^/]*(//[^/]*)?+(/[^/]+){{0,{depth}}}/', '')"
+    plain_name = f"url_decode(replace({below}, '+', '%2B'))"
     return spark.read.text(pattern, recursiveFileLookup=True).selectExpr(
         f"coalesce({from_folder_name(folder)}, {plain_name}) AS file_name",
-        f"coalesce(bigint({number}), xxhash64({path})) AS part",
+        f"coalesce(bigint({number}), 0) AS part",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_in_task",
         "value AS text",
@@ -45,25 +49,25 @@ def read_corpus(spark: SparkSession, pattern: str) -> DataFrame:
     )
 
 
-def write_text_files(
-    lines: DataFrame, folder: str, max_unsplit_bytes: int = MAX_UNSPLIT_BYTES
-) -> str:
+def describe_files(spark: SparkSession, pattern: str) -> dict[str, int]:
+    """The number of matching files, and a checksum of their paths, sizes and times of change."""
+    files = spark.read.load(pattern, "binaryFile", recursiveFileLookup=True)
+    checksum = "coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0) AS checksum"
+    return files.selectExpr("count(*) AS count", checksum).first().asDict()
+
+
+def write_text_files(lines: DataFrame, folder: str) -> str:
     """Export a table of lines to a new folder as UTF-8 text, and return the glob that reads it.
 
-    Each ``file_name`` becomes one text file, ``file=@<name>/part-*.txt``, with every line once and
-    in ``line_id`` order. Only a file above ``max_unsplit_bytes`` is written by several tasks, as
-    consecutive numbered parts.
+    Each ``file_name`` becomes a folder, ``file=@<name>``, whose numbered parts hold every line once
+    and in ``line_id`` order. Tasks take equal ranges of lines, so a large file spans many.
     """
     texts = lines.select("file_name", "line_id", "text").where("text IS NOT NULL")
-    files = texts.groupBy("file_name").agg(
-        F.expr(f"sum(octet_length(text)) > {max_unsplit_bytes} AS is_large"),
-        F.expr("min(line_id) AS first_id"),
-    )
+    files = texts.groupBy("file_name").agg(F.expr("min(line_id) AS first_id"))
     files = Lookup(files.withColumn("file", F.expr(to_folder_name("file_name"))), "file_name")
-    added = {column: column for column in ("file", "is_large", "first_id")}
+    added = {column: column for column in ("file", "first_id")}
     keyed = files.inner_join(files.hold(texts.distinct()), "file_name", **added)
-    parts = keyed.repartitionByRange("file", F.expr("if(is_large, line_id, NULL)"))
-    in_order = parts.sortWithinPartitions("file", "line_id")
+    in_order = keyed.repartitionByRange("file", "line_id").sortWithinPartitions("file", "line_id")
     opens_file = f"{ROW_IN_RANGE} = 0 OR line_id = first_id"
     content = in_order.select("file", _guard_first_line(lf_joined_lines("text"), opens_file))
     content.write.option("maxRecordsPerFile", 0).partitionBy("file").text(folder)
