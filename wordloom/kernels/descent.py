@@ -10,7 +10,6 @@ nothing but the pass before it and the cells.
 
 from __future__ import annotations
 
-import gc
 import pickle
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -121,8 +120,10 @@ def resume_shard(stored: pa.RecordBatch, first: Pass) -> dict:
 
 def work_tile(packed: pa.Table, received: pa.Table, current: Pass) -> dict:
     """Answer each shard's vectors with the sums for the same words. Pass a shard's state on."""
-    if not len(packed) or not len(received):
+    if not len(received) or received["tile"][0].as_py() < 0:
         return columns_of(received)
+    if not len(packed):
+        raise RuntimeError(f"tile {received['tile'][0]} was sent vectors, but its cells are missing")
     tile = Tile(**_unpack(packed["payload"][0]))
     places, sent_vectors, sent_biases = zip(*map(_unpack, received["payload"]))
     vectors = np.zeros((tile.n_words, sent_vectors[0].shape[1]))
@@ -132,7 +133,6 @@ def work_tile(packed: pa.Table, received: pa.Table, current: Pass) -> dict:
 
     sums = _tile_sums(tile, present[tile.left] & present[tile.right], vectors, biases, current)
     answers = [_pack({name: total[at] for name, total in sums.items()}) for at in places]
-    _spare_modules_from_collection()
     return columns_of(received) | {"payload": answers}
 
 
@@ -223,12 +223,3 @@ def _pack(arrays: Any) -> bytes:
 
 def _unpack(payload: pa.BinaryScalar) -> Any:
     return pickle.loads(payload.as_buffer())
-
-
-def _spare_modules_from_collection() -> None:
-    """Once per worker, take the imported libraries out of garbage collection.
-
-    A worker collects after every task, and walking through them takes longer than a small tile.
-    """
-    if gc.get_freeze_count() < 10_000:
-        gc.freeze()

@@ -23,7 +23,7 @@ from wordloom.kernels.draws import DRAW_KEY
 from wordloom.operators.gradients import batch_draw
 from wordloom.operators.tiled_matrix import TiledMatrix
 from wordloom.plans.parallel import core_count
-from wordloom.plans.scratch import materialize_and_release, materialize_counted
+from wordloom.plans.scratch import materialize, materialize_and_release, materialize_counted
 from wordloom.plans.tiles import apply_to_groups, apply_to_packed_rows, apply_to_tiles, column_types
 from wordloom.settings import TrainingSettings
 
@@ -69,10 +69,15 @@ class TrainingCells:
 
 @contextmanager
 def training_cells(layout: TiledMatrix) -> Iterator[TrainingCells]:
-    """Keep a matrix on the executors for many passes. Lost tiles are rebuilt from its input."""
+    """Keep a matrix on the executors for many passes. Lost tiles are read again from a checkpoint.
+
+    Spark shares one cache entry between equal plans. The checkpoint makes this plan unlike any
+    other, so a job that ends cannot take the tiles of another job on the same matrix. It also ends
+    the lineage, so that freeing the shuffles of a pass cannot reach those that made the matrix.
+    """
     keyed = layout.cells.selectExpr("*", f"{DRAW_KEY} AS draw_key")
     ddl = "tile int, word_ids array<bigint>, payload binary"
-    packed = apply_to_groups(keyed, "tile", kernels.pack_tile, ddl)
+    packed = materialize(apply_to_groups(keyed, "tile", kernels.pack_tile, ddl))
     tiles = layout.partition(packed, "tile").sortWithinPartitions("tile").persist()
     try:
         tiles.write.format("noop").mode("append").save()
@@ -158,9 +163,8 @@ class Descent:
         model, n_words = materialize_counted(self._start.drop("n_cells", "loss"))
         if "frozen" not in model.columns:
             model = model.selectExpr("*", "false AS frozen")
-        # With a multiple of the number of tiles, every shard lies within one band.
-        n_tiles = self._layout.n_tiles
-        n_shards = n_tiles * (n_words // (n_tiles * self._layout.max_tile_words) + 1)
+        # A shard lies within one band, and gets no more sums from its tiles than a tile has words.
+        n_shards = self._layout.side * (n_words // self._layout.max_tile_words + 1)
         shard = f"int(pmod(xxhash64(word_id), {n_shards})) AS shard"
         needs = self._tiles.selectExpr("tile", "posexplode(word_ids) AS (place, word_id)")
         sides = [self._layout.partition(s.selectExpr("*", shard), "shard") for s in (model, needs)]

@@ -56,7 +56,7 @@ class TiledMatrix:
         words = "approx_count_distinct(i, 0.2) + approx_count_distinct(j, 0.2)"
         n_cells, n_words = size or cells.selectExpr("count(*)", words).first()
         self.max_tile_words = MAX_TILE_COMPONENTS // settings.vector_size
-        side = grid_side(n_cells, n_words, self.max_tile_words, core_count(spark))
+        self.side = side = grid_side(n_cells, n_words, self.max_tile_words, core_count(spark))
         self.n_tiles = side * side // 2
         self.vector_bytes = min(n_words * side, 2 * n_cells) * settings.vector_size * 8
         self._n_tasks = min(self.n_tiles, task_count(spark))

@@ -55,7 +55,8 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and have Spark drop the shuffle output that led to them.
 
     Otherwise it stays on the executors' disks until some later garbage collection, by which time
-    a loop may have filled them.
+    a loop may have filled them. Every input of ``rows`` must be a checkpoint or the caller's own
+    cached table, where the search for shuffles stops; else it would drop those of other plans too.
     """
     stored = materialize(rows)
     rows.rdd.cleanShuffleDependencies()
