@@ -1,15 +1,19 @@
 """Parquet tables that change together, and all at once.
 
-Data goes to new folders, ``<root>/<table>/<version>-<random>``. A version exists from the moment
-its record ``<root>/_commits/<version>.json`` names those folders. A job that stops earlier leaves
-folders that nothing points to, and the previous version stays readable. Nothing is overwritten
-or deleted. One job writes to a root at a time.
+Data goes to new folders, ``<root>/<table>/save=<version>-<random>``. A version exists from the
+moment its record ``<root>/_commits/<version>.json`` names those folders, so a job that stops
+earlier leaves the previous version readable. One job writes to a root at a time.
+
+After a save, whether it worked or failed, the folders that this process wrote and that the current
+version does not name are removed, so a table's folder holds each row once and can be read as plain
+Parquet. What another process wrote is never removed; ``Snapshot.obsolete_folders`` lists it.
 """
 
 from __future__ import annotations
 
-import uuid
+import logging
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -18,10 +22,22 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.errors import StorageError
-from wordloom.filesystem import exists, publish_record, read_record
+from wordloom.filesystem import (
+    OwnFolder,
+    exists,
+    list_folders,
+    publish_record,
+    qualified,
+    read_record,
+)
 
 PARTS_PER_MERGE = 8
 
+log = logging.getLogger(__name__)
+
+_PART = "save="
+_own_parts: defaultdict[str, list[OwnFolder]] = defaultdict(list)
+
 
 @dataclass
 class Snapshot:
@@ -43,13 +59,37 @@ class Snapshot:
     def revise(self, **notes: Any) -> Iterator[Draft]:
         """Write the next version, which appears when the block ends without an error.
 
-        Tables and notes that the block leaves alone are carried over.
+        Tables and notes that the block leaves alone are carried over. DataFrames of the tables
+        that it replaces cannot be used afterwards.
         """
         draft = Draft(self.spark, self.root, self.version + 1, {**self.tables}, self.notes | notes)
-        yield draft
-        record = {"tables": draft.tables, "notes": draft.notes}
-        if not publish_record(self.spark, _commit_path(self.root, draft.version), record):
-            raise StorageError(f"another job has written version {draft.version} of {self.root}")
+        try:
+            yield draft
+            record = {"tables": draft.tables, "notes": draft.notes}
+            if not publish_record(self.spark, _commit_path(self.root, draft.version), record):
+                raise StorageError(f"another job wrote version {draft.version} of {self.root}")
+        finally:
+            latest_snapshot(self.spark, self.root)._tidy_up_after(self)
+
+    def obsolete_folders(self) -> list[str]:
+        """The saves under ``root`` that this version does not need, for a retention policy."""
+        return [
+            f"{self.root}/{table}/{part}"
+            for table in list_folders(self.spark, self.root)
+            for part in list_folders(self.spark, f"{self.root}/{table}")
+            if part.startswith(_PART) and part not in self._parts()
+        ]
+
+    def _parts(self) -> set[str]:
+        return {part for table in self.tables.values() for part in table["parts"]}
+
+    def _tidy_up_after(self, earlier: Snapshot) -> None:
+        own, needed = _own_parts[qualified(self.spark, self.root)], self._parts()
+        if foreign := earlier._parts() - needed - {folder.name for folder in own}:
+            log.warning("%s no longer needs these saves of another job: %s", self.root, foreign)
+        for folder in [folder for folder in own if folder.name not in needed]:
+            folder.remove()
+            own.remove(folder)
 
     def _read_parts(self, name: str, parts: Sequence[str]) -> DataFrame:
         reader = self.spark.read.schema(self.tables[name]["schema"])
@@ -64,6 +104,10 @@ class Draft(Snapshot):
         self._write(name, rows, [], partition_by)
         return self.read(name)
 
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows to a table that others follow, and that is therefore never rewritten."""
+        self._write(name, rows, self.tables[name]["parts"] if name in self.tables else [])
+
     def add(
         self, name: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None
     ) -> None:
@@ -77,7 +121,7 @@ class Draft(Snapshot):
         while self.version % (span * PARTS_PER_MERGE) == 0:
             span *= PARTS_PER_MERGE
         parts = self.tables[name]["parts"] if name in self.tables else []
-        kept = [part for part in parts if int(part.partition("-")[0]) <= self.version - span]
+        kept = [part for part in parts if _version_of(part) <= self.version - span]
         if recent := parts[len(kept) :]:
             rows = self._read_parts(name, recent).unionByName(rows)
             rows = merge(rows) if merge else rows
@@ -86,10 +130,11 @@ class Draft(Snapshot):
     def _write(
         self, name: str, rows: DataFrame, kept: list[str], partition_by: str | None = None
     ) -> None:
-        part = f"{self.version:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{name}/{part}", partitionBy=partition_by)
+        part = OwnFolder(self.spark, f"{self.root}/{name}", f"{_PART}{self.version:06d}")
+        _own_parts[qualified(self.spark, self.root)].append(part)
+        rows.write.parquet(part.path, partitionBy=partition_by)
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        self.tables[name] = {"schema": schema, "parts": [*kept, part]}
+        self.tables[name] = {"schema": schema, "parts": [*kept, part.name]}
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> Snapshot:
@@ -107,5 +152,9 @@ def latest_snapshot(spark: SparkSession, root: str) -> Snapshot:
     return Snapshot(spark, root, version, **read_record(spark, _commit_path(root, version)))
 
 
+def _version_of(part: str) -> int:
+    return int(part.removeprefix(_PART).partition("-")[0])
+
+
 def _commit_path(root: str, version: int) -> str:
     return f"{root}/_commits/{version:06d}.json"
