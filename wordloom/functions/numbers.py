@@ -24,7 +24,8 @@ def nine_decimals(value: Column) -> Column:
 def repeatable_sum(value: str) -> Column:
     """The sum of non-negative doubles, 0 if there are none, whatever the order of the rows.
 
-    Decimal addition is exact. Totals too large for it fall back to floating point.
+    Decimal addition is exact. Totals from 1e19 upwards are too large for it and are added in
+    floating point, so their last digits may depend on the order; no row is left out either way.
     """
     exact = f"double(try_sum(try_cast({value} AS decimal(38, 18))))"
     return F.expr(f"coalesce(if(sum({value}) < 1e19, {exact}, sum({value})), 0D)")

@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 
 from wordloom.kernels.frequent import summarize
 from wordloom.operators.cooccurrence import encode_pairs, unordered, word_ids
-from wordloom.operators.gradients import sample_minibatch
+from wordloom.operators.gradients import in_minibatch
 from wordloom.operators.matrix import as_word_pairs, valid_cells
-from wordloom.operators.objective import score_cells
+from wordloom.operators.objective import score_cells, score_in_place
 from wordloom.operators.tiled_matrix import TiledMatrix
 from wordloom.operators.tokens import Corpus
 from wordloom.operators.vocabulary import build_dictionary
 from wordloom.operators.windows import Windowing
-from wordloom.plans.scratch import materialize_measured
+from wordloom.plans.lookup import Lookup
+from wordloom.plans.scratch import materialize, materialize_measured
 from wordloom.schemas import Matrix
 from wordloom.settings import TrainingSettings, VocabularyRule, require
 
@@ -78,15 +79,26 @@ def count_quantiles(cells: DataFrame, percents: Sequence[int], accuracy: int = 1
 def estimate_cost(
     cells: DataFrame, model: DataFrame, settings: TrainingSettings = TrainingSettings()
 ) -> DataFrame:
-    """The cost as estimated from one mini-batch, with the standard error of that estimate."""
+    """The cost as estimated from one mini-batch, with the standard error of that estimate.
+
+    One pass counts the usable cells and draws from them. A model that is small enough to
+    broadcast scores the drawn cells in that pass too; a larger one meets them in tiles.
+    """
     share = settings.batch_fraction
     require(share > 0, "the cost cannot be estimated from an empty batch")
     # Training starts at iteration 1, so this batch is independent of those it has seen.
-    batch = TiledMatrix(sample_minibatch(cells, 0, settings), settings)
-    drawn = score_cells(batch, model).selectExpr("bigint(NULL) AS i", "loss")
-    usable = valid_cells(Matrix(model, cells)).selectExpr("i", "NULL")
-    return drawn.union(usable).selectExpr(
-        "count(i) AS n_cells",
+    drawn = in_minibatch(0, settings)
+    words = Lookup(model.select("word_id", "vector", "bias"), "word_id")
+    if words.is_small:
+        scored = score_in_place(cells, words, settings.weighting)
+        terms = scored.select(F.lit(1).alias("count"), F.when(drawn, F.col("loss")).alias("loss"))
+    else:
+        cell = F.when(drawn, F.struct("i", "j", "x")).alias("cell")
+        tally = materialize(valid_cells(Matrix(words.table, cells)).groupBy(cell).count())
+        batch = TiledMatrix(tally.select("cell.*"), settings)
+        terms = tally.select("count").unionByName(score_cells(batch, words.table), True)
+    return terms.selectExpr(
+        "coalesce(sum(count), 0) AS n_cells",
         "count(loss) AS n_drawn",
         f"coalesce(sum(loss), 0D) / {share}D AS est_cost",
         f"sqrt((1 - {share}D) * coalesce(sum(loss * loss), 0D)) / {share}D AS std_error",

@@ -5,7 +5,7 @@ The gradient is that of half the cost, and each word follows the mean over its o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.vectors import vector_sum
@@ -22,9 +22,9 @@ def batch_draw(iteration: int, settings: TrainingSettings) -> Draw:
     return new_draw(settings.seed + iteration, settings.batch_fraction)
 
 
-def sample_minibatch(cells: DataFrame, iteration: int, settings: TrainingSettings) -> DataFrame:
-    """The cells that training draws in one iteration."""
-    return cells.where(is_drawn(F.expr(DRAW_KEY), batch_draw(iteration, settings)))
+def in_minibatch(iteration: int, settings: TrainingSettings) -> Column:
+    """Whether training draws a cell in one iteration."""
+    return is_drawn(F.expr(DRAW_KEY), batch_draw(iteration, settings))
 
 
 def sample_minibatches(

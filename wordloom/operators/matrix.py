@@ -24,13 +24,13 @@ def well_formed(cells: DataFrame) -> DataFrame:
 
 def valid_cells(matrix: Matrix) -> DataFrame:
     """The well-formed cells whose two ids are both in the dictionary."""
-    ids = Lookup(matrix.dictionary.select("word_id"), "word_id")
+    ids = Lookup(matrix.dictionary.select("word_id"), "word_id").for_columns(matrix.cells, "i", "j")
     return ids.inner_join(ids.inner_join(well_formed(matrix.cells), "i"), "j")
 
 
 def audit_cells(matrix: Matrix) -> DataFrame:
     """Every cell with its two words and a ``status``: ``ok``, or the first fault found."""
-    words = words_by_id(matrix.dictionary)
+    words = words_by_id(matrix.dictionary).for_columns(matrix.cells, "i", "j")
     named = words.left_join(words.left_join(matrix.cells, "i", word_i="word"), "j", word_j="word")
     status = """CASE
         WHEN i <= j THEN 'bad_order'
@@ -43,8 +43,9 @@ def audit_cells(matrix: Matrix) -> DataFrame:
 def with_words(matrix: Matrix) -> DataFrame:
     """The cells of known ids, with ``word_i`` and ``word_j``."""
     words = words_by_id(matrix.dictionary)
-    named = words.inner_join(words.hold(matrix.cells), "i", word_i="word")
-    return words.inner_join(named, "j", word_j="word")
+    cells = words.hold(matrix.cells)
+    words = words.for_columns(cells, "i", "j")
+    return words.inner_join(words.inner_join(cells, "i", word_i="word"), "j", word_j="word")
 
 
 def as_word_pairs(matrix: Matrix) -> DataFrame:
@@ -65,7 +66,7 @@ def close_id_gaps(matrix: Matrix) -> Matrix:
     """The valid cells under ids from 0 without gaps. The dictionary keeps each ``old_id``."""
     old = matrix.dictionary.selectExpr("word_id AS old_id", "word")
     dictionary = number_rows(old, ["old_id"], "word_id")
-    ids = Lookup(dictionary.select("old_id", "word_id"), "old_id")
+    ids = Lookup(dictionary.select("old_id", "word_id"), "old_id").for_columns(matrix.cells, "i", "j")
     cells = ids.inner_join(well_formed(matrix.cells), "i", new_i="word_id")
     cells = ids.inner_join(cells, "j", new_j="word_id")
     return Matrix(dictionary, cells.selectExpr("new_i AS i", "new_j AS j", "x"))
@@ -91,19 +92,24 @@ def weight_cells(cells: DataFrame, weighting: Weighting = Weighting()) -> DataFr
     return cells.selectExpr("*", f"{weight} AS weight", "ln(x) AS log_x")
 
 
-def matrix_stats(matrix: Matrix) -> DataFrame:
-    """One row: stored and valid cells, their mass, the dictionary's size and the density."""
-    rows = (
-        matrix.cells.selectExpr("i", "bigint(NULL) AS x", "bigint(NULL) AS word_id")
-        .union(valid_cells(matrix).selectExpr("NULL", "x", "NULL"))
-        .union(matrix.dictionary.selectExpr("NULL", "NULL", "word_id"))
+def matrix_stats(matrix: Matrix, with_checksum: bool = False) -> DataFrame:
+    """One row: stored and valid cells, their mass, the dictionary's size and the density.
+
+    ``with_checksum`` adds a ``checksum`` of all cells and words, which ignores their order.
+    """
+    ids = Lookup(matrix.dictionary.select("word_id"), "word_id").for_columns(matrix.cells, "i", "j")
+    cells = ids.left_join(ids.left_join(matrix.cells, "i", id_i="word_id"), "j", id_j="word_id")
+    cells = cells.selectExpr(
+        "i", "xxhash64(i, j, x) AS digest", "if(id_i > id_j AND x >= 1, x, NULL) AS valid_x"
     )
-    totals = rows.selectExpr(
+    words = matrix.dictionary.selectExpr("word_id", "xxhash64(word_id, word) AS digest")
+    totals = cells.unionByName(words, allowMissingColumns=True).selectExpr(
         "count(i) AS n_rows",
-        "count(x) AS n_cells",
-        "coalesce(sum(x), 0) AS total_x",
+        "count(valid_x) AS n_cells",
+        "coalesce(sum(valid_x), 0) AS total_x",
         "count(word_id) AS vocab_size",
         "max(word_id) AS max_id",
+        *["bit_xor(digest) AS checksum"] * with_checksum,
     )
     density = "try_divide(n_cells, vocab_size * (vocab_size - 1D) / 2)"
     return totals.withColumn("density", F.expr(density))

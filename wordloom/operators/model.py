@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import reduce
-from itertools import chain, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.numbers import is_finite, keyed_uniform, nine_decimals
@@ -16,9 +15,8 @@ from wordloom.functions.vectors import (
     squared_distance,
     unit_vector,
 )
-from wordloom.settings import VECTOR_SIZE, TrainingSettings, require
-
-MAX_RUNS = 10_000
+from wordloom.plans.lookup import Lookup
+from wordloom.settings import VECTOR_SIZE, TrainingSettings
 
 
 def init_model(dictionary: DataFrame, settings: TrainingSettings = TrainingSettings()) -> DataFrame:
@@ -43,17 +41,15 @@ def sound_records(records: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     return sound.where(is_finite("bias")) if "bias" in records.columns else sound
 
 
-def run_names(*tables: DataFrame) -> list[str]:
-    """The runs that occur in any of the tables, in code point order."""
-    names = reduce(DataFrame.union, (table.select("run_name") for table in tables))
-    found = names.distinct().limit(MAX_RUNS + 1).collect()
-    require(len(found) <= MAX_RUNS, f"more than {MAX_RUNS} runs; select the ones to work on")
-    return sorted(row.run_name for row in found)
+def run_names(*tables: DataFrame) -> DataFrame:
+    """One row per ``run_name`` that occurs in any of the tables."""
+    return reduce(DataFrame.union, (table.select("run_name") for table in tables)).distinct()
 
 
-def for_each_run(rows: DataFrame, runs: Sequence[str]) -> DataFrame:
-    """Every row once per run, with its ``run_name``."""
-    return rows.withColumn("run_name", F.explode(F.lit(list(runs)).cast("array<string>")))
+def for_each_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every row once per run, with its ``run_name``. Runs do not grow with the corpus."""
+    names = runs.select(F.collect_list("run_name")).scalar()
+    return rows.withColumn("run_name", F.explode(names))
 
 
 def stack_runs(models: Mapping[str, DataFrame]) -> DataFrame:
@@ -65,11 +61,6 @@ def stack_runs(models: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, named)
 
 
-def list_runs(spark: SparkSession, runs: Sequence[str]) -> DataFrame:
-    """One row per run, so that a report also shows the runs that have nothing usable."""
-    return for_each_run(spark.range(1, numPartitions=1), runs).drop("id")
-
-
 def audit_records(
     dictionary: DataFrame, vectors: DataFrame, biases: DataFrame, size: int = VECTOR_SIZE
 ) -> DataFrame:
@@ -90,11 +81,12 @@ def audit_records(
 
 def vector_drift(dictionary: DataFrame, vectors: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """How far each word moved from one run to the next: in space and in direction."""
-    steps = list(chain.from_iterable(pairwise(run_names(vectors))))
-    next_run = F.create_map(*map(F.lit, steps)).cast("map<string,string>")
+    in_order = run_names(vectors).selectExpr("sort_array(collect_list(run_name)) AS runs")
+    steps = "inline(transform(runs, (run, k) -> struct(run, get(runs, k + 1)))) AS (run, next)"
+    next_runs = Lookup(in_order.selectExpr(steps), "run")
     words = sound_records(vectors, size).withColumn("unit", unit_vector("vector"))
     before = words.withColumnsRenamed({"run_name": "from_run", "vector": "old", "unit": "old_unit"})
-    before = before.withColumn("to_run", F.try_element_at(next_run, F.col("from_run")))
+    before = next_runs.inner_join(before, "from_run", to_run="next")
     after = words.withColumnRenamed("run_name", "to_run").join(dictionary, "word_id")
     return before.join(after, ["word_id", "to_run"]).select(
         "word_id",

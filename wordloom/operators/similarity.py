@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.numbers import is_finite, nine_decimals
 from wordloom.functions.vectors import cosine_distance, dot, has_direction, unit_vector, vector_sum
-from wordloom.operators.model import for_each_run, list_runs, sound_records
+from wordloom.operators.model import for_each_run, sound_records
 from wordloom.operators.search import Directions, Search
 from wordloom.operators.tokens import tokenize
 from wordloom.plans.lookup import Lookup
@@ -60,7 +58,7 @@ def text_vectors(
     return sums.withColumn("vector", F.transform(unit_vector("total"), nine_decimals)).drop("total")
 
 
-def rating_agreement(pairs: DataFrame, known: Directions, runs: Sequence[str]) -> DataFrame:
+def rating_agreement(pairs: DataFrame, known: Directions, runs: DataFrame) -> DataFrame:
     """Per run, Spearman's correlation of readers' ratings with the model's similarities.
 
     ``pairs`` has every request once, and ``known`` is by ``run_name``.
@@ -81,8 +79,7 @@ def rating_agreement(pairs: DataFrame, known: Directions, runs: Sequence[str]) -
         F.expr("count(similarity) AS n_used"),
         F.expr(f"{correlation} AS correlation"),
     )
-    every_run = list_runs(pairs.sparkSession, runs)
-    return every_run.join(per_run, "run_name", "left").fillna(0, ["n_rated", "n_used"])
+    return runs.join(per_run, "run_name", "left").fillna(0, ["n_rated", "n_used"])
 
 
 def _with_units(pairs: DataFrame, units: Lookup, by: Sequence[str] = ()) -> DataFrame:

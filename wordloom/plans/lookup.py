@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,10 +37,27 @@ class Lookup:
         self.table, self.count, self._bytes = _measure(table)
         self._keys = keys
         self._limit = broadcast_limit(table.sparkSession)
+        self._hot: tuple[DataFrame, DataFrame] | None = None
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the whole table is broadcast."""
+        return self._bytes <= self._limit
+
+    def for_columns(self, rows: DataFrame, *columns: str) -> Lookup:
+        """This lookup for a chain of joins, one on each of some columns of the same rows.
+
+        The frequent keys are found once for all columns, and the chain then reads the rows once.
+        """
+        if self.is_small:
+            return self
+        prepared, asked = copy(self), rows.select(F.explode(F.array(*columns)).alias("key"))
+        prepared._hot = self._most_wanted(asked, ["key"])
+        return prepared
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute costly rows once if joining them is going to read them several times."""
-        return rows if self._bytes <= self._limit else materialize(rows)
+        return rows if self.is_small else materialize(rows)
 
     def left_join(self, rows: DataFrame, *on: str, **columns: str) -> DataFrame:
         """Add the table's columns, given as ``new_name="column"``; null where no key matches."""
@@ -53,26 +71,38 @@ class Lookup:
         self, rows: DataFrame, on: Sequence[str], columns: dict[str, str], how: str
     ) -> DataFrame:
         keys = {f"_key_{key}": key for key in self._keys}
-        table = self.table.selectExpr(*(f"{old} AS {new}" for new, old in (keys | columns).items()))
+        renamed = [f"{old} AS {new}" for new, old in (keys | columns).items()]
+        table = self.table.selectExpr(*renamed)
         equal = F.expr(" AND ".join(f"{a} = {b}" for a, b in zip(on, keys, strict=True)))
-        if self._bytes <= self._limit:
+        if self.is_small:
             return rows.join(F.broadcast(table), equal, how).drop(*keys)
 
-        # Equal values hash alike only if their types are equal too.
-        row_hash = F.xxhash64(*(F.col(a).cast(table.schema[b].dataType) for a, b in zip(on, keys)))
-        hashes, hot_table = self._most_wanted(rows, row_hash, table, F.xxhash64(*keys))
-        hot, cold = (
-            rows.join(F.broadcast(hashes), row_hash == F.col("_hash"), side)
-            for side in ("left_semi", "left_anti")
-        )
-        hot = hot.join(F.broadcast(hot_table), equal, how)
-        return hot.unionByName(cold.join(table.hint("merge"), equal, how)).drop(*keys)
-
-    def _most_wanted(
-        self, rows: DataFrame, row_hash: Column, table: DataFrame, key_hash: Column
-    ) -> tuple[DataFrame, DataFrame]:
+        hashes, hot_table = self._hot or self._most_wanted(rows, on)
+        hashes, hot_table = F.broadcast(hashes), F.broadcast(hot_table.selectExpr(*renamed))
+        is_hot = self._hash_of(on) == F.col("_hash")
+        if self._hot is None:
+            hot, cold = (rows.join(hashes, is_hot, side) for side in ("left_semi", "left_anti"))
+            hot = hot.join(hot_table, equal, how)
+            return hot.unionByName(cold.join(table.hint("merge"), equal, how)).drop(*keys)
+
+        # Rows with a frequent key have their answer already, and cross the shuffle scattered.
+        added = [*keys, *columns]
+        answered = rows.join(hashes, is_hot, "left").join(hot_table, equal, "left")
+        answered = answered.withColumnsRenamed({name: f"_hot_{name}" for name in added})
+        route = F.when(F.isnull("_hash"), self._hash_of(on)).otherwise(F.xxhash64(*rows.columns))
+        joined = answered.join(table.hint("merge"), equal & (route == F.xxhash64(*keys)), "left")
+        merged = joined.select(*rows.columns, *(F.coalesce(f"_hot_{n}", n).alias(n) for n in added))
+        return (merged if how == "left" else merged.where(F.isnotnull(added[0]))).drop(*keys)
+
+    def _hash_of(self, on: Sequence[str]) -> Column:
+        """Equal values hash alike only if their types are equal too."""
+        types = (self.table.schema[key].dataType for key in self._keys)
+        return F.xxhash64(*(F.col(name).cast(kind) for name, kind in zip(on, types)))
+
+    def _most_wanted(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The hashes of the most frequent keys, null and unmatched ones too, and their rows."""
-        demand = rows.groupBy(row_hash.alias("_hash")).count()
+        table, key_hash = self.table, F.xxhash64(*self._keys)
+        demand = rows.groupBy(self._hash_of(on).alias("_hash")).count()
         ranked = number_rows(demand, [F.desc("count"), "_hash"], "rank")
         fewest = task_count(rows.sparkSession)
         wanted = self._limit * self.count // self._bytes // 2
