@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -12,21 +14,22 @@ from wordloom.functions.vectors import squared_distance, vector_sum
 from wordloom.operators.search import Directions
 from wordloom.plans.lookup import Lookup
 from wordloom.plans.ordering import number_rows
-from wordloom.plans.scratch import materialize, materialize_counted
+from wordloom.plans.scratch import materialize, materialize_counted, materialize_measured
 from wordloom.settings import VECTOR_SIZE
 
-MAX_ITERATIONS = 30
+FIRST_ITERATIONS = 30
 POINTS_PER_TASK = 100_000
 MIN_TASKS = 8
 
 
 def word_clusters(
-    known: Directions, k: int = 20, size: int = VECTOR_SIZE, seed: int = 0
+    known: Directions, k: int = 20, size: int = VECTOR_SIZE, seed: int = 0, settled: float = 0.96
 ) -> DataFrame:
     """Every word with its ``cluster`` and its ``sq_distance`` from that cluster's mean.
 
     There are ``k`` non-empty clusters, or one per direction if there are fewer directions. Words
     with the same direction are clustered as one weighted point, so they always stay together.
+    Iteration goes on until the share ``settled`` of the words has no nearer mean than its own.
     """
     direction = F.xxhash64(F.transform("unit", nine_decimals))
     words = known.words.withColumn("direction", direction)
@@ -37,7 +40,7 @@ def word_clusters(
     if n_points <= k:
         assigned = number_rows(points, ["direction"], "cluster")
     else:
-        assigned = _fill_empty_clusters(_k_means(points, n_points, k, seed), k, size)
+        assigned = _settle(_k_means(points, n_points, k, seed), k, size, settled)
     clusters = Lookup(assigned.selectExpr("direction", "int(cluster) AS cluster"), "direction")
     members = clusters.inner_join(words, "direction", cluster="cluster")
     return _with_distances(members, size).select("word_id", "word", "cluster", "sq_distance")
@@ -49,11 +52,35 @@ def _k_means(points: DataFrame, n_points: int, k: int, seed: int) -> DataFrame:
     laid_out = points.repartition(tasks, "direction").sortWithinPartitions("direction")
     features = materialize(laid_out).withColumn("features", array_to_vector("unit"))
     k_means = KMeans(
-        k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="weight", predictionCol="cluster"
+        k=k, seed=seed, maxIter=FIRST_ITERATIONS, weightCol="weight", predictionCol="cluster"
     )
     return materialize(k_means.fit(features).transform(features).drop("features"))
 
 
+def _settle(points: DataFrame, k: int, size: int, settled: float) -> DataFrame:
+    """Move points to their nearest mean until few want to. Every move lowers the total distance."""
+    while True:
+        points = _fill_empty_clusters(points, k, size)
+        weighted = points.withColumn("total", F.expr("transform(unit, c -> c * weight)"))
+        sums = weighted.groupBy("cluster").agg(vector_sum("total", size), F.sum("weight"))
+        means = json.dumps([[c / n for c in total] for _, total, n in sorted(sums.collect())])
+        squares = "zip_with(unit, mean, (a, b) -> (a - b) * (a - b))"
+        distances = f"""transform(from_json('{means}', 'array<array<double>>'),
+            mean -> round(aggregate({squares}, 0D, (a, b) -> a + b), 12)) AS distances"""
+        judged = points.selectExpr("*", distances).selectExpr(
+            "direction",
+            "unit",
+            "weight",
+            "distances[cluster] = array_min(distances) AS stays",
+            "int(array_position(distances, array_min(distances)) - 1) AS nearest",
+        )
+        share = F.expr("sum(if(stays, weight, 0)) / sum(weight)")
+        judged, measured = materialize_measured(judged, share=share)
+        if measured["share"] >= settled:
+            return points
+        points = judged.selectExpr("direction", "unit", "weight", "nearest AS cluster")
+
+
 def _fill_empty_clusters(points: DataFrame, k: int, size: int) -> DataFrame:
     """Give each empty cluster one of the points that fit worst. Every other cluster keeps one."""
     keepers = dict(points.groupBy("cluster").min("direction").collect())
