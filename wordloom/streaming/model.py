@@ -9,19 +9,19 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.cooccurrence import count_pairs, encode_pairs, separate_texts, word_ids
 from wordloom.operators.descent import Descent, training_cells
-from wordloom.operators.matrix import merge_counts, sum_cells, well_formed
+from wordloom.operators.matrix import both_sides, sum_cells, well_formed
 from wordloom.operators.search import Directions
 from wordloom.operators.similarity import cosine_distances, units_by_word
 from wordloom.operators.tiled_matrix import TiledMatrix
 from wordloom.plans.lookup import Lookup
 from wordloom.plans.scratch import materialize
 from wordloom.settings import WINDOW_SIZE, TrainingSettings
-from wordloom.sources.models import MODEL
 from wordloom.sources.snapshots import Draft
 from wordloom.streaming.cooccurrence import CELL_COUNTS
 from wordloom.streaming.job import StreamJob
 
 PER_BATCH = TrainingSettings(iterations=2, step_size=0.5, batch_fraction=1)
+WORD_CHANGES = "word_changes"
 
 _FIT = ("n_cells", "loss_before", "loss")
 
@@ -38,7 +38,7 @@ class PairDistanceStream(StreamJob):
         self._units = units_by_word(known)
 
     def absorb(self, rows: DataFrame, tables: Draft) -> None:
-        tables.add("answers", cosine_distances(rows, self._units).drop("word_a", "word_b"))
+        tables.append("answers", cosine_distances(rows, self._units).drop("word_a", "word_b"))
 
     def result(self) -> DataFrame:
         return self.read("answers")
@@ -49,7 +49,8 @@ class OnlineTraining(StreamJob):
 
     A batch trains on the cells that it adds to. Their targets are the counts so far, those of the
     matrix behind the model included, so the model is not pulled towards one batch's small counts.
-    The counts, the model and a row in the table ``batches`` are saved in one commit.
+    The added counts, the words that moved and a row in the table ``batches`` are saved in one
+    commit. Only the first batch saves the whole model, and only what a batch touches is shuffled.
     """
 
     def __init__(
@@ -70,6 +71,7 @@ class OnlineTraining(StreamJob):
             "0L AS n_cells",
             "0D AS loss_before",
             "0D AS loss",
+            "0 AS batch",
         )
         self._ids = word_ids(model)
         self._settings = settings
@@ -78,7 +80,10 @@ class OnlineTraining(StreamJob):
     def absorb(self, rows: DataFrame, tables: Draft) -> None:
         tokens, windowing = separate_texts(rows, "line_id", self._window_size)
         added = materialize(count_pairs(encode_pairs(tokens, self._ids, windowing)))
-        model = tables.read(MODEL) if MODEL in tables.tables else self._first_model
+        is_first = WORD_CHANGES not in tables.tables
+        records = self._first_model if is_first else tables.read(WORD_CHANGES)
+        moving = Lookup(both_sides(added).select("word_id").distinct(), "word_id")
+        model = materialize(_latest(moving.inner_join(records, "word_id")))
         touched = self._counts_so_far(added, tables)
 
         settings = replace(self._settings, seed=self._settings.seed + tables.version)
@@ -93,18 +98,23 @@ class OnlineTraining(StreamJob):
             "VALUES (:batch, bigint(:n), :old, :new) AS t(batch, n_cells, cost_before, cost)",
             {"batch": tables.version, "n": last.n_cells, "old": first.cost, "new": last.cost},
         )
-        tables.replace(MODEL, trained)
+        trained = trained.withColumn("batch", F.lit(tables.version))
+        tables.add(WORD_CHANGES, records.union(trained) if is_first else trained, _latest)
         tables.add(CELL_COUNTS, added, sum_cells)
         tables.add("batches", record)
 
     def result(self) -> DataFrame:
         """The model, with each word's cells and their loss before and after, over all batches."""
-        return self.read(MODEL)
+        return _latest(self.read(WORD_CHANGES)).drop("batch")
 
     def _counts_so_far(self, added: DataFrame, tables: Draft) -> DataFrame:
         stored = self._cells
         if CELL_COUNTS in tables.tables:
             stored = stored.union(tables.read(CELL_COUNTS))
-        # Most stored cells have a rare word that this batch lacks, and need not be shuffled.
-        stored = Lookup(added.select("i").distinct(), "i").inner_join(stored, "i")
-        return materialize(merge_counts(stored, added).where("x_added > 0").select("i", "j", "x"))
+        touched = Lookup(added.select("i", "j"), "i", "j").inner_join(stored, "i", "j")
+        return materialize(sum_cells(touched.union(added)))
+
+
+def _latest(records: DataFrame) -> DataFrame:
+    latest = F.max_by(F.struct(*records.columns), "batch").alias("latest")
+    return records.groupBy("word_id").agg(latest).select("latest.*")
