@@ -15,6 +15,7 @@ from wordloom.settings import (
     Pacing,
     TrainingSettings,
     VocabularyRule,
+    Weighting,
 )
 from wordloom.streaming.model import PER_BATCH
 
@@ -26,7 +27,6 @@ _REQUIRED = {
     "run": "name of a run in that folder",
     "from-models": "folder of the run to reload",
     "from-run": "name of the run to reload",
-    "questions": "Parquet dataset of analogy questions",
     "delivery": "name under which this text is recorded, so that it is added only once",
     "tables": "folder of the input tables",
     "workspace": "folder for the matrix, the model and the answers",
@@ -60,13 +60,14 @@ def build_parser() -> ArgumentParser:
     add(commands.count, "input output", _rule, _window)
     add(commands.train, "matrix models run", _training, _pacing)
     add(commands.resume, f"{reloaded} models run", _training, _pacing)
-    add(commands.evaluate, f"{saved} questions", _size, _top, _result)
+    add(commands.evaluate, saved, _questions, _size, _top, _result)
+    add(commands.compare, "matrix models", _chosen_runs, _questions, _size, _weighting, _result)
     stages = _rule, _window, _training, _new_run
-    add(commands.text_to_answers, "input questions workspace", *stages, _result)
+    add(commands.text_to_answers, "input workspace", _questions, *stages, _result)
     add(commands.merge, "input matrix delivery", _window)
     add(commands.update, f"input {reloaded} output", _rule, _window, _training)
     add(commands.export, f"{saved} output", _size)
-    add(commands.audit, "tables output", _size)
+    add(commands.audit, "tables output", _other_models, _size)
     add(commands.query, "tables", _query_name, _result)
     add(commands.stream_vocabulary, "inbox state", _rule, _stream)
     add(commands.stream_matrix, "inbox state dictionary", _window, _within, _stream)
@@ -109,8 +110,27 @@ def _training(parser: ArgumentParser, usual: TrainingSettings = TrainingSettings
     add("--step-size", type=float, default=usual.step_size, help="step of the first iteration")
     add("--batch-fraction", type=float, default=usual.batch_fraction, help="share of cells drawn")
     add("--seed", type=int, default=usual.seed, help="seed of the start and of the batches")
-    add("--x-max", type=float, default=usual.weighting.x_max, help="count that gets full weight")
-    add("--alpha", type=float, default=usual.weighting.alpha, help="exponent of the weight")
+    _weighting(parser)
+
+
+def _weighting(parser: ArgumentParser) -> None:
+    usual, add = Weighting(), parser.add_argument
+    add("--x-max", type=float, default=usual.x_max, help="count that gets full weight")
+    add("--alpha", type=float, default=usual.alpha, help="exponent of the weight")
+
+
+def _questions(parser: ArgumentParser) -> None:
+    add = parser.add_mutually_exclusive_group(required=True).add_argument
+    add("--questions", help="Parquet dataset of analogy questions")
+    add("--question", nargs=4, metavar=("A", "B", "C", "D"), help="A is to B as C is to D")
+
+
+def _chosen_runs(parser: ArgumentParser) -> None:
+    parser.add_argument("--runs", nargs="+", help="the runs to compare, if not all")
+
+
+def _other_models(parser: ArgumentParser) -> None:
+    parser.add_argument("--models", help="folder of saved runs, if not that of the tables")
 
 
 def _new_run(parser: ArgumentParser) -> None:

@@ -10,6 +10,7 @@ from wordloom.operators.model import audit_records
 from wordloom.plans.scratch import materialize
 from wordloom.settings import VECTOR_SIZE
 from wordloom.sources.matrices import DICTIONARY, load_matrix
+from wordloom.sources.models import load_records
 from wordloom.sources.snapshots import latest_snapshot
 from wordloom.sources.tables import read_table
 
@@ -25,15 +26,19 @@ def audit_matrix(spark: SparkSession, folder: str, quarantine: str) -> DataFrame
 
 
 def audit_models(
-    spark: SparkSession, folder: str, quarantine: str, vector_size: int = VECTOR_SIZE
+    spark: SparkSession,
+    folder: str,
+    quarantine: str,
+    vector_size: int = VECTOR_SIZE,
+    models: str | None = None,
 ) -> DataFrame:
-    """Every run's records with their status.
+    """Every run's records with their status. The runs are in ``models``, or with the dictionary.
 
     Those that are not ok are saved in ``quarantine`` as they are, and returned without values.
     """
-    names = DICTIONARY, "word_vectors", "word_biases"
-    tables = [read_table(spark, folder, name) for name in names]
-    records = materialize(audit_records(*tables, vector_size))
+    dictionary = read_table(spark, folder, DICTIONARY)
+    saved = load_records(dictionary, models or folder)
+    records = materialize(audit_records(dictionary, *saved, vector_size))
     _set_aside(records, quarantine, REJECTED_RECORDS)
     values = {part: F.expr(f"if(status = 'ok', {part}, NULL)") for part in ("vector", "bias")}
     return records.withColumns(values)

@@ -74,12 +74,12 @@ def train(
     as it is.
 
     Raises ``DivergedError`` if the model overflows, and ``StorageError`` if the name is taken by a
-    run with other settings or inputs.
+    run with other settings, another start, or a matrix that differs in any cell or word.
     """
     spark = matrix.cells.sparkSession
     saved = open_run(spark, models, run_name)
     start = start or Start(init_model(spread(matrix.dictionary, "word_id"), settings), "random")
-    stats = matrix_stats(matrix).first()
+    stats = matrix_stats(matrix, with_checksum=True).first()
     setup = {
         "matrix": stats.asDict(),
         "settings": asdict(settings),

@@ -26,6 +26,12 @@ def as_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def scatter_matrix(batch: pa.RecordBatch) -> dict:
+    """The sum of the outer products of a batch's one column of vectors, ``row`` by row."""
+    vectors = as_matrix(batch.column(0))
+    return {"row": np.arange(vectors.shape[1]), "sums": as_vectors(vectors.T @ vectors)}
+
+
 def row_slices(rows: int, width: int, budget: int = MAX_TEMPORARY) -> list[slice]:
     """Consecutive slices of a matrix's rows, each with no more than about ``budget`` numbers."""
     step = max(budget // width, 1)

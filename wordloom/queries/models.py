@@ -39,11 +39,10 @@ FROM stored FULL JOIN expected USING (run_name, word_id)"""
 def save_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert the runs one by one into a table in which every word has its latest sound record."""
     records = materialize(Inputs(spark, sf_dir).records())
-    runs = [records.where(F.col("run_name") == run) for run in model.run_names(records)]
-    folder = fresh_folder(spark, "current-model")
-    for run in runs or [records]:
-        current = upsert_records(run, folder)
-    return current
+    folder, current = fresh_folder(spark, "current-model"), None
+    for [run] in model.run_names(records).sort("run_name").toLocalIterator():
+        current = upsert_records(records.where(F.col("run_name") == run), folder)
+    return upsert_records(records, folder) if current is None else current
 
 
 SAVE_MODEL_SQL = f"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordloom.operators import clusters, neighbors, similarity
+from wordloom.operators import clusters, neighbors, projection, similarity
 from wordloom.operators.analogies import question_words
 from wordloom.operators.model import run_names
 from wordloom.queries.common_sql import KNOWN_WORDS, LINE_TOKENS, REQUEST_DISTANCES, SOUND_VECTORS
@@ -115,3 +115,8 @@ def approx_close_words(spark: SparkSession, sf_dir: str) -> DataFrame:
 def word_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The vocabulary in 20 themes, by the direction of the vectors."""
     return clusters.word_clusters(Inputs(spark, sf_dir).known_words())
+
+
+def word_map(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The last run's words on the two axes along which they vary most, for plotting."""
+    return projection.word_map(Inputs(spark, sf_dir).known_words())

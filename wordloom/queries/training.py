@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordloom.jobs import end_to_end, experiments, refresh, sections
-from wordloom.jobs.meaning_shift import meaning_shift
-from wordloom.jobs.training import Start, saved_start, train
+from wordloom.jobs import comparison, end_to_end, experiments, refresh, sections
+from wordloom.jobs.meaning_shift import context_start, meaning_shift
+from wordloom.jobs.training import Run, Start, saved_start, train
 from wordloom.operators.cooccurrence import build_document_matrix, build_matrix
 from wordloom.operators.matrix import word_marginals
 from wordloom.operators.tokens import corpus_of_lines
 from wordloom.plans.scratch import fresh_folder, materialize
 from wordloom.queries.inputs import FIRST_RUN, LAST_RUN, Inputs
-from wordloom.settings import VECTOR_SIZE, Pacing, TrainingSettings
+from wordloom.schemas import Matrix
+from wordloom.settings import UNATTENDED, VECTOR_SIZE, Pacing, TrainingSettings
 from wordloom.sources.matrices import load_genres, save_genre_matrices, save_matrix
-from wordloom.sources.models import read_history
+from wordloom.sources.models import Records, read_history
 
 WARM = TrainingSettings(step_size=1.0)
 WARM_FULL_BATCH = replace(WARM, batch_fraction=1.0)
@@ -29,7 +31,7 @@ MAGAZINE = "genre = 'magazine'"
 
 def train_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole training job: fit a model to the stored matrix from a random start, and save it."""
-    run = train(Inputs(spark, sf_dir).matrix, fresh_folder(spark, "models"), "run1")
+    run = _train_from_random(Inputs(spark, sf_dir).matrix)
     return run.model.select("word_id", "word", "n_cells", "vector", "bias", "loss")
 
 
@@ -37,7 +39,7 @@ def resume_training(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reload the last saved run, train it for another run, and save that under a new name."""
     inputs = Inputs(spark, sf_dir)
     models, start = fresh_folder(spark, "models"), _start(inputs, LAST_RUN)
-    run = train(inputs.matrix, models, "run4", WARM, start)
+    run = train(inputs.matrix, models, "run4", WARM, start, pacing=UNATTENDED)
     return run.model.selectExpr(
         "word_id", "word", "n_cells", "vector", "bias", "loss_before", "loss AS loss_after"
     )
@@ -56,7 +58,7 @@ def training_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Step, batch size and cost after every iteration of a run, from its stored history."""
     inputs = Inputs(spark, sf_dir)
     models, start = fresh_folder(spark, "models"), _start(inputs, FIRST_RUN)
-    train(inputs.matrix, models, "followed", WARM_FULL_BATCH, start, pacing=Pacing(report_every=1))
+    train(inputs.matrix, models, "followed", WARM_FULL_BATCH, start)
     return read_history(spark, models).select("iteration", "step", "batch_cells", "cost")
 
 
@@ -74,15 +76,15 @@ def train_on_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Learn word vectors straight from the table of documents."""
     counted = build_document_matrix(Inputs(spark, sf_dir).documents)
     matrix = save_matrix(counted, fresh_folder(spark, "matrix"))
-    run = train(matrix, fresh_folder(spark, "models"), "run1")
+    run = _train_from_random(matrix)
     return run.model.select("word", "freq", "n_cells", "vector", "bias", "loss")
 
 
 def text_to_answers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All three jobs in a row: text files to matrix, matrix to vectors, vectors to answers."""
     inputs = Inputs(spark, sf_dir)
-    workspace = fresh_folder(spark, "workspace")
-    answers = end_to_end.text_to_answers(inputs.export_lines(), inputs.questions, workspace)
+    pattern, workspace = inputs.export_lines(), fresh_folder(spark, "workspace")
+    answers = end_to_end.text_to_answers(pattern, inputs.questions, workspace, pacing=UNATTENDED)
     return answers.select(
         "question_id", "answerable", "vocab_size", "n_cells", "cost", "place", "top_words"
     )
@@ -92,7 +94,8 @@ def update_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh the last saved run with the new text, without starting over."""
     inputs = Inputs(spark, sf_dir)
     tokens, output = corpus_of_lines(inputs.lines).tokens, fresh_folder(spark, "updated")
-    matrix, run = refresh.update_model(inputs.matrix, _start(inputs, LAST_RUN), tokens, output)
+    start = _start(inputs, LAST_RUN)
+    matrix, run = refresh.update_model(inputs.matrix, start, tokens, output, pacing=UNATTENDED)
     described = run.model.join(word_marginals(matrix).select("word_id", "total_x"), "word_id")
     return described.select("word", "warm", "n_cells", "total_x", "vector", "bias", "loss")
 
@@ -111,15 +114,29 @@ def successive_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     return experiments.successive_runs(inputs.matrix, inputs.questions, models)
 
 
+def compare_own_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Train two more runs, store them with the saved ones, and compare all of them."""
+    inputs = Inputs(spark, sf_dir)
+    saved, workspace = Records(inputs.vectors, inputs.biases), fresh_folder(spark, "own-runs")
+    records = comparison.train_further_runs(
+        inputs.matrix, saved, LAST_RUN, ["run4", "run5"], workspace, WARM_FULL_BATCH
+    )
+    return comparison.compare_runs(inputs.matrix, records, inputs.questions)
+
+
 def compare_corpora(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sizes and costs of the magazine section and of the full corpus, each counted and trained."""
     return sections.compare_sizes_and_costs(_magazine_and_full(Inputs(spark, sf_dir)))
 
 
 def analogy_places_by_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each expected answer's place under a model of the magazines and under one of all text."""
+    """Each expected answer's place under a model of the magazines and under one of all text.
+
+    Both start from their words' contexts: one run from a random start still ranks by chance.
+    """
     inputs = Inputs(spark, sf_dir)
-    return sections.compare_analogy_places(_magazine_and_full(inputs), inputs.questions)
+    trained = _magazine_and_full(inputs, context_start)
+    return sections.compare_analogy_places(trained, inputs.questions)
 
 
 def train_genre_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -127,7 +144,8 @@ def train_genre_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     tokens = corpus_of_lines(Inputs(spark, sf_dir).lines, keep=["genre"]).tokens
     genres = fresh_folder(spark, "genres")
     save_genre_matrices(build_matrix(tokens, by=["genre"]), genres)
-    run = train(load_genres(spark, genres, GENRE_MIX), fresh_folder(spark, "models"), "mix")
+    dictionary, cells = load_genres(spark, genres, GENRE_MIX)
+    run = _train_from_random(Matrix(dictionary, materialize(cells)))
     return run.model.select("word", "n_cells", "vector", "bias", "loss")
 
 
@@ -154,6 +172,14 @@ def _start(inputs: Inputs, run_name: str) -> Start:
     return saved_start(inputs.dictionary, inputs.folder, run_name, VECTOR_SIZE)
 
 
-def _magazine_and_full(inputs: Inputs) -> dict[str, sections.Section]:
+def _train_from_random(matrix: Matrix) -> Run:
+    models = fresh_folder(matrix.cells.sparkSession, "models")
+    return train(matrix, models, "run1", pacing=UNATTENDED)
+
+
+def _magazine_and_full(
+    inputs: Inputs, start: Callable[[Matrix, TrainingSettings], Start] | None = None
+) -> dict[str, sections.Section]:
     selections = {"magazine": F.expr(MAGAZINE), "full": F.lit(True)}
-    return sections.train_sections(inputs.lines, selections, fresh_folder(inputs.spark, "corpora"))
+    output = fresh_folder(inputs.spark, "corpora")
+    return sections.train_sections(inputs.lines, selections, output, start=start)

@@ -71,11 +71,11 @@ class TrainingSettings:
 class Pacing:
     """When a run reports, saves and pauses. None of this bears on the model that it ends with.
 
-    Every iteration gets a record in the history; ``report_every`` says how many are written at a
-    time, which spares a small matrix the overhead of one Spark job per iteration.
+    Every iteration gets a record in the history, by default as it ends and with its own duration.
+    A larger ``report_every`` runs that many as one Spark job, and records their mean duration.
     """
 
-    report_every: int = 8
+    report_every: int = 1
     save_every: int = 8
     stop_after: int | None = None
 
@@ -93,3 +93,7 @@ class Pacing:
         last = self.stop_after if pausing else iterations
         earlier = range(done + 1, last)
         return [*(n for n in earlier if n % self.report_every == 0 or self.saves_after(n)), last]
+
+
+# For runs whose progress nobody follows: it spares them the overhead of one job per iteration.
+UNATTENDED = Pacing(report_every=8)

@@ -3,24 +3,44 @@
 from __future__ import annotations
 
 import re
-from typing import Any
+from functools import reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordloom.errors import StorageError
-from wordloom.filesystem import exists, publish_record
+from wordloom.filesystem import list_folders, publish_record
 from wordloom.settings import require
 from wordloom.sources.snapshots import Snapshot, latest_snapshot
-from wordloom.sources.tables import read_table
+from wordloom.sources.tables import has_table, read_table
 
 MODEL = "model"
+VECTORS = "word_vectors"
+BIASES = "word_biases"
 HISTORY_COLUMNS = (
     "run_name string, iteration int, step double, batch_cells bigint, empty_batch boolean, "
     "cost double, seconds double"
 )
 
 
+class Records(NamedTuple):
+    """Any number of runs, in the shapes of the datasets ``word_vectors`` and ``word_biases``."""
+
+    vectors: DataFrame
+    biases: DataFrame
+
+    @classmethod
+    def of_run(cls, model: DataFrame, run_name: str) -> Records:
+        """The records of one model."""
+        named = model.withColumn("run_name", F.lit(run_name))
+        return cls(*(named.select("word_id", "run_name", part) for part in ("vector", "bias")))
+
+    def where(self, condition: Column) -> Records:
+        """The records that meet a condition on ``run_name`` or ``word_id``."""
+        return Records(*(table.where(condition) for table in self))
+
+
 def open_run(spark: SparkSession, models: str, run_name: str) -> Snapshot:
     """The last complete save of a run; an empty snapshot if there is none."""
     require(
@@ -43,14 +63,36 @@ def load_run(dictionary: DataFrame, models: str, run_name: str, biases: bool = T
     if MODEL in saved.tables:
         model = words.join(read_table(spark, saved.root, MODEL).drop("word_id"), "word")
         return model if biases else model.drop("bias")
-    if exists(spark, f"{models}/runs") and not exists(spark, f"{models}/word_vectors.parquet"):
+    if not has_table(spark, models, VECTORS):
         raise StorageError(f"{models} has no saved run named {run_name}")
-    for table in ("word_vectors", "word_biases") if biases else ("word_vectors",):
+    for table in (VECTORS, BIASES) if biases else (VECTORS,):
         records = read_table(spark, models, table).where(F.col("run_name") == run_name)
         words = words.join(records.drop("run_name"), "word_id")
     return words
 
 
+def load_records(dictionary: DataFrame, models: str) -> Records:
+    """All runs of a folder: those in its two datasets, and those that training has saved there."""
+    spark = dictionary.sparkSession
+    started = list_folders(spark, f"{models}/runs")
+    trained = [name for name in started if MODEL in open_run(spark, models, name).tables]
+    runs = [Records.of_run(load_run(dictionary, models, name), name) for name in trained]
+    if has_table(spark, models, VECTORS) or not trained:
+        stored = Records(*(read_table(spark, models, table) for table in (VECTORS, BIASES)))
+        runs.append(stored.where(~F.col("run_name").isin(trained)))
+    return Records(*(reduce(DataFrame.union, tables) for tables in zip(*runs)))
+
+
+def add_records(records: Records, store: str, delivery: str) -> None:
+    """Add records to both datasets of a store at once, unless it has this named delivery already."""
+    saved = latest_snapshot(records.vectors.sparkSession, store)
+    deliveries = saved.notes.get("record_deliveries", [])
+    if delivery not in deliveries:
+        with saved.revise(record_deliveries=[*deliveries, delivery]) as draft:
+            draft.append(VECTORS, records.vectors)
+            draft.append(BIASES, records.biases)
+
+
 def upsert_records(records: DataFrame, path: str) -> DataFrame:
     """Merge one run's records into the table of current records, and return it as read back.
 

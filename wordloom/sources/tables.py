@@ -10,6 +10,11 @@ from wordloom.schemas import COLUMNS, checked
 from wordloom.sources.snapshots import latest_snapshot
 
 
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether ``read_table`` would find the table."""
+    return name in latest_snapshot(spark, folder).tables or exists(spark, f"{folder}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table that a job has saved in ``folder``, or else the dataset ``<name>.parquet`` there."""
     snapshot = latest_snapshot(spark, folder)
