@@ -104,5 +104,5 @@ def count_sequences(pieces, capacity):
 def nearest(vectors, query_id, k):
     """The ids and inner products of the ``k`` best other vectors."""
     query = np.array(vectors[query_id], float)
-    scores = {other: float(query @ vector) for other, vector in vectors.items() if other != query_id}
+    scores = {other: float(query @ vectors[other]) for other in vectors.keys() - {query_id}}
     return sorted(scores.items(), key=lambda pair: (-pair[1], pair[0]))[:k]

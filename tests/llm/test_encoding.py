@@ -51,7 +51,8 @@ def test_encoding_by_word_equals_the_library(name, texts):
 def test_joins_are_repaired_wherever_the_cuts_fall(texts, data):
     text, coder = utf8(texts), encoder(BYTE_TOKENIZER)
     possible = [0, *np.flatnonzero(text.values >> 6 != 0b10)]
-    cuts = np.union1d(text.offsets, [0, *data.draw(strategies.lists(strategies.sampled_from(possible)))])
+    chosen = data.draw(strategies.lists(strategies.sampled_from(possible)))
+    cuts = np.union1d(text.offsets, [0, *chosen])
     chunk_ids = coder.encode(Ragged(text.values, cuts)).values
     ids = chunked_bpe._repair_joins(text, cuts, chunk_ids, coder, spelling())
     assert ids.to_lists().to_pylist() == [brute_force.token_ids(BYTE_TOKENIZER, t) for t in texts]
@@ -61,7 +62,8 @@ def test_remembered_words_are_bounded(monkeypatch):
     monkeypatch.setattr(tokenizer, "MAX_REMEMBERED_WORDS", 100)
     coder = Encoder(Path(tokenizer_path(WORD_TOKENIZER)).read_text())
     for text in (prose(seed, 80) for seed in range(9)):
-        assert coder.encode(utf8([text])).values.tolist() == brute_force.token_ids(WORD_TOKENIZER, text)
+        ids = coder.encode(utf8([text])).values
+        assert ids.tolist() == brute_force.token_ids(WORD_TOKENIZER, text)
         assert 20 < len(coder._known) <= 100
 
 
@@ -89,7 +91,8 @@ def test_shared_passages_are_reused_and_change_no_id(spark, chunk_bytes):
     path = tokenizer_path(BYTE_TOKENIZER)
     encoded = encode_documents(table(spark, texts), path, chunk_bytes)
     rows = sorted(encoded.collect())
-    assert [row.ids for row in rows] == [brute_force.token_ids(BYTE_TOKENIZER, t) for t in texts.values()]
+    expected = [brute_force.token_ids(BYTE_TOKENIZER, text) for text in texts.values()]
+    assert [row.ids for row in rows] == expected
     assert rows[-1].n_reused > 0.99 * len(passage.encode())
     assert dict(decode_documents(encoded, path).collect()) == {n: t or "" for n, t in texts.items()}
 

@@ -23,7 +23,8 @@ def lexicon(spark):
 
 def likenesses(spark, lexicon, pairs):
     texts = dict(enumerate(text for pair in pairs for text in pair))
-    prints = [row[1] for row in sorted(fingerprint_documents(table(spark, texts), lexicon).collect())]
+    rows = fingerprint_documents(table(spark, texts), lexicon).collect()
+    prints = [row.fingerprint for row in sorted(rows)]
     both = spark.createDataFrame(list(zip(prints[::2], prints[1::2])), "a string, b string")
     return np.array([row[0] for row in both.select(likeness("a", "b")).collect()])
 
@@ -35,7 +36,7 @@ def test_the_lexicon_is_the_band_in_sorted_order(lexicon):
 def test_only_the_set_of_lexicon_terms_matters(spark, lexicon):
     terms = sorted(set(CORPUS[0].split()) & set(in_band()), reverse=True)
     same = f"{', '.join(terms * 2).upper()} lo unheard"
-    pairs = [(CORPUS[0], same), (CORPUS[0], " ".join(terms[1:])), (CORPUS[0], "lo " * 50_000 + same)]
+    pairs = [(CORPUS[0], other) for other in (same, " ".join(terms[1:]), "lo " * 50_000 + same)]
     same_terms, one_less, long_text = likenesses(spark, lexicon, pairs)
     assert same_terms == long_text == 1 and 0.5 < one_less < 1
 

@@ -19,7 +19,8 @@ def test_the_query_finds_the_notices_of_the_sample(spark, sample_tables, sample_
         "All rights reserved.": "LicenseRef-All-Rights-Reserved",
         "Released under the MIT License.": "MIT",
     }
-    found = {row.doc_id: row.licenses for row in queries.document_licenses(spark, sample_tables).collect()}
+    rows = queries.document_licenses(spark, sample_tables).collect()
+    found = {row.doc_id: row.licenses for row in rows}
     assert any(found.values()) and found == {
         doc_id: [name for notice, name in notices.items() if notice in text.split("\n")]
         for doc_id, text in sample_texts.items()

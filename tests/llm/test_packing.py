@@ -21,7 +21,8 @@ def expected_pieces(texts, capacity):
 
 def with_lengths(spark, lengths):
     rows = [(n, 0, length, "kept", "old") for n, length in enumerate(lengths)]
-    return spark.createDataFrame(rows, "doc_id long, piece int, length long, size string, offset string")
+    schema = "doc_id long, piece int, length long, size string, offset string"
+    return spark.createDataFrame(rows, schema)
 
 
 def test_the_query_packs_as_well_as_sequential_best_fit(spark, sample_tables, sample_texts):
@@ -35,13 +36,14 @@ def test_the_query_packs_as_well_as_sequential_best_fit(spark, sample_tables, sa
 def test_a_piece_takes_the_tightest_gap_and_rivals_go_by_rank(spark):
     rows = sorted(pack_pieces(with_lengths(spark, [60, 70, 80, 25, 25, 20]), 100).collect())
     assert [row.sequence_id for row in rows] == [2, 1, 0, 1, 2, 0]
-    assert [(row.size, row.offset) for row in rows[3:]] == [("kept", 70), ("kept", 60), ("kept", 80)]
+    assert [(row.size, row.offset) for row in rows[3:]] == [("kept", n) for n in (70, 60, 80)]
 
 
 def test_many_equal_and_tiny_pieces_fill_the_gaps(spark):
     lengths = [1] * 3000 + [60] * 40 + [30] * 100 + [100] * 5
     rows = pack_pieces(with_lengths(spark, lengths), 100).collect()
-    assert len(rows) == len(lengths) and brute_force.count_sequences(rows, 100) == sum(lengths) / 100
+    assert len(rows) == len(lengths)
+    assert brute_force.count_sequences(rows, 100) == sum(lengths) / 100
 
 
 def test_awkward_texts_can_be_read_back_from_their_sequences(spark):

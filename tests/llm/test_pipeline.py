@@ -27,7 +27,8 @@ def texts():
 def folder(texts, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     labels = {"doc_id": range(90), "toxic": [int(n in TOXIC) for n in range(90)]}
-    pq.write_table(pa.table({"doc_id": list(texts), "text": texts.values()}), path / "documents.parquet")
+    documents = {"doc_id": list(texts), "text": list(texts.values())}
+    pq.write_table(pa.table(documents), path / "documents.parquet")
     pq.write_table(pa.table(labels), path / "labels.parquet")
     return str(path)
 
@@ -43,12 +44,14 @@ def test_the_stages_in_a_row_equal_brute_force(spark, folder, texts):
     assert brute_force.count_sequences(rows, 2048) > 1 and {row.doc_id for row in rows} == set(cut)
     for doc_id, (_, kept) in cut.items():
         ids = np.frombuffer(b"".join(row.ids for row in rows if row.doc_id == doc_id), "<u4")
-        assert list(ids) == [*brute_force.token_ids(WORD_TOKENIZER, kept.decode(errors="ignore")), 0]
+        text = kept.decode(errors="ignore")
+        assert list(ids) == [*brute_force.token_ids(WORD_TOKENIZER, text), 0]
 
 
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
 def test_every_stage_takes_an_empty_table(spark, folder, name):
-    assert dict(corpus_pipeline.STAGES)[name](spark, store(table(spark, {})), folder).collect() == []
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert stage(spark, store(table(spark, {})), folder).collect() == []
 
 
 def test_untidy_rows_keep_their_columns_until_they_are_packed(spark, folder):

@@ -23,7 +23,8 @@ def test_awkward_and_long_texts_equal_brute_force(spark):
     prints = {doc_id: brute_force.simhash(text) for doc_id, text in texts.items()}
     rows = near_duplicate_groups(table(spark, texts)).collect()
     assert {row.doc_id: row.fingerprint % 2**64 for row in rows} == prints
-    assert {row.doc_id: row.component_id for row in rows} == brute_force.hamming_components(prints, 4)
+    roots = brute_force.hamming_components(prints, 4)
+    assert {row.doc_id: row.component_id for row in rows} == roots
 
 
 def test_chains_and_crowds_lose_no_link(spark, monkeypatch):
@@ -41,7 +42,8 @@ def test_chains_and_crowds_lose_no_link(spark, monkeypatch):
     signed = [(doc_id, value - (value >> 63 << 64)) for doc_id, value in prints.items()]
     stored = spark.createDataFrame(signed, "doc_id bigint, fingerprint bigint")
     rows = simhash.link_fingerprints(stored, 4).collect()
-    assert {row.doc_id: row.component_id for row in rows} == brute_force.hamming_components(prints, 4)
+    roots = brute_force.hamming_components(prints, 4)
+    assert {row.doc_id: row.component_id for row in rows} == roots
 
 
 @pytest.mark.parametrize("n_fingerprints", [0, 10**5, 10**12])

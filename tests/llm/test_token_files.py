@@ -71,7 +71,8 @@ def test_shards_are_flat_arrays_with_random_access(spark, tmp_path, monkeypatch)
 
 
 def test_untidy_rows_and_wide_ids(spark, tmp_path):
-    assert round_trip(untidy_table(spark), tmp_path, 70_000) == [*expected_rows(UNTIDY_TEXTS, 70_000)]
+    expected = list(expected_rows(UNTIDY_TEXTS, 70_000))
+    assert round_trip(untidy_table(spark), tmp_path, 70_000) == expected
 
 
 def test_a_folder_holds_one_corpus_even_an_empty_one(spark, tmp_path):

@@ -43,7 +43,8 @@ def test_three_grades_share_one_set_of_weights(spark):
     model = fit_severity(docs, labels(spark, known), max_rows=300)
     assert model.grades == (0, 1, 3) and model.thresholds[0] < model.thresholds[1]
     for row in score_toxicity(docs.where("doc_id >= 390"), model).collect():
-        assert abs(row.severity - grades[row.doc_id]) < 0.5 and row.toxic == (grades[row.doc_id] > 0)
+        assert abs(row.severity - grades[row.doc_id]) < 0.5
+        assert row.toxic == (grades[row.doc_id] > 0)
 
 
 def test_the_fit_recovers_the_model_that_drew_the_grades():

@@ -12,7 +12,8 @@ from wordloom.llm.vector_search import nearest_neighbours
 
 def embeddings(spark, rows):
     filled = [(*row, "x", "y") for row in rows]
-    return spark.createDataFrame(filled, "vec_id long, embedding array<double>, leaf string, vector string")
+    schema = "vec_id long, embedding array<double>, leaf string, vector string"
+    return spark.createDataFrame(filled, schema)
 
 
 def by_query(result):
@@ -46,7 +47,8 @@ def test_calibration_holds_for_other_queries_and_spares_most_leaves(spark, monke
     monkeypatch.setattr(vector_search, "BLOCK_QUERIES", 16)
     caplog.set_level("INFO", vector_search.__name__)
     draw = np.random.default_rng(0)
-    points = draw.normal(size=(30, 16))[draw.integers(30, size=3000)] + draw.normal(size=(3000, 16)) / 3
+    centres = draw.normal(size=(30, 16))
+    points = centres[draw.integers(30, size=3000)] + draw.normal(size=(3000, 16)) / 3
     vectors = dict(enumerate(points * draw.uniform(0.5, 1.5, (3000, 1))))
     rows = embeddings(spark, [(n, vector.tolist()) for n, vector in vectors.items()])
     settings = {"leaf_rows": 32, "branching": 4, "sample_rows": 1500, "trial_queries": 100}
@@ -61,7 +63,8 @@ def test_copies_tie_in_order_of_id(spark):
     vectors = {n: draw.normal(size=7) / 9 if n % 3 else np.arange(7) / 3 for n in range(300)}
     rows = embeddings(spark, [(n, vector.tolist()) for n, vector in vectors.items()])
     lists = by_query(nearest_neighbours(rows, rows.where("vec_id IN (3, 297)"), 4))
-    assert {n: list(dict(found)) for n, found in lists.items()} == {3: [0, 6, 9, 12], 297: [0, 3, 6, 9]}
+    found = {query_id: list(dict(pairs)) for query_id, pairs in lists.items()}
+    assert found == {3: [0, 6, 9, 12], 297: [0, 3, 6, 9]}
 
 
 def test_unusable_rows_take_no_part(spark):

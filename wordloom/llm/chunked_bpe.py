@@ -71,7 +71,9 @@ def encode_documents(
                 "ids": Ragged(ids.values.astype(np.int32), ids.offsets).to_lists(),
                 "n_reused": n_reused,
             }
-            yield pa.record_batch(columns | ({"decoded": spelling.decode(ids)} if with_decoded else {}))
+            if with_decoded:
+                columns["decoded"] = spelling.decode(ids)
+            yield pa.record_batch(columns)
 
     ddl = "doc_id bigint, ids array<int>, n_reused bigint" + ", decoded string" * with_decoded
     return beside(frames, shared).mapInArrow(encode, ddl)
@@ -163,12 +165,14 @@ def _encode_shared_chunks(
         for batch, text in _with_texts(batches):
             digests, starts, lengths = batch["owned"].flatten().flatten()
             starts = np.asarray(starts) + np.repeat(text.offsets[:-1], _sizes(batch["owned"]))
-            ids = tokenizer.encoder().encode(Ragged.gather(text.values, starts, np.asarray(lengths)))
+            owned = Ragged.gather(text.values, starts, np.asarray(lengths))
+            ids = tokenizer.encoder().encode(owned)
             yield pa.record_batch({"digest": digests, "ids": ids.to_binary().cast(pa.binary())})
 
     ddl = "digest binary, doc_id bigint, start int, length int"
     with Scratch() as scratch:
-        chunks = scratch.store(texts.mapInArrow(partial(_list_chunks, chunk_bytes=chunk_bytes), ddl))
+        list_chunks = partial(_list_chunks, chunk_bytes=chunk_bytes)
+        chunks = scratch.store(texts.mapInArrow(list_chunks, ddl))
         repeated = chunks.groupBy("digest").count().where("count > 1")
         places = scratch.store(chunks.join(repeated, "digest", "left_semi"))
         scratch.discard(chunks)
@@ -199,7 +203,8 @@ def _chunk_ids(
     reused = np.searchsorted(cuts, texts.offsets[rows] + np.asarray(starts))
     lengths = np.diff(cuts)
     fresh = np.setdiff1d(np.arange(len(lengths)), reused)
-    fresh_ids = encoder.encode(Ragged.from_binary(Ragged(texts.values, cuts).to_binary().take(fresh)))
+    chunks = Ragged(texts.values, cuts).to_binary()
+    fresh_ids = encoder.encode(Ragged.from_binary(chunks.take(fresh)))
     both = pa.concat_arrays([shared_ids.cast(pa.large_binary()), fresh_ids.to_binary()])
     ids = Ragged.from_binary(both.take(np.argsort(np.concatenate([reused, fresh]))), ID_TYPE)
     return ids.values, np.bincount(rows, lengths[reused], len(shared)).astype(np.int64)

@@ -63,7 +63,7 @@ def words(text: Column | str) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` evaluated once however often a lambda in ``body`` reads it."""
+    """``body(value)``, with ``value`` evaluated once however often ``body`` reads it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -69,14 +69,18 @@ def fingerprint_documents(
         raise ValueError("n_signatures must be positive, and smallest_share must lie in (0, 1]")
     shares = np.geomspace(1, smallest_share, n_signatures)
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.struct("doc_id", *keep).alias("row"), F.xxhash64(text).alias("whole"), "text")
-    terms = rows.select("row", "whole", F.explode_outer(F.array_distinct(words("text"))).alias("term"))
-    found = lexicon.left_join(terms, "term", term_id="term_id").groupBy("row", "whole")
+    identity = F.struct("doc_id", *keep).alias("row"), F.xxhash64(text).alias("whole")
+    present = F.posexplode_outer(F.array_distinct(words("text"))).alias("place", "term")
+    terms = docs.select(*identity, "text").select("row", "whole", present)
+    found = lexicon.left_join(terms, "term", term_id="term_id")
+    # A text's first row stays in any case, so that a text without lexicon terms is not lost.
+    found = found.where("term_id IS NOT NULL OR coalesce(place, 0) = 0").groupBy("row", "whole")
     found = found.agg(F.sort_array(F.collect_set("term_id")).alias("terms"))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices_by_weight(np.asarray(batch["terms"].value_lengths()), _TERMS_AT_ONCE):
+            sizes = np.asarray(batch["terms"].value_lengths())
+            for part in slices_by_weight(sizes, _TERMS_AT_ONCE):
                 prints = _sign(batch["terms"][part], np.asarray(batch["whole"][part]), shares)
                 yield pa.record_batch({"row": batch["row"][part], "fingerprint": prints})
 

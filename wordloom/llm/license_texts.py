@@ -169,7 +169,7 @@ _OPENINGS = (
 
 
 def common_licenses() -> list[tuple[str, str]]:
-    """Pairs of an identifier and one of its wordings: a text, with or without title, or a notice."""
+    """Pairs of an identifier and a wording: a text, with or without its title, or a notice."""
     wordings = list(_TEXTS.items())
     for license_id, others in _NAMES.items():
         # Without its spaces, "a GPL" would read as "AGPL".

@@ -59,7 +59,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     ``documents.identified``.
     """
     if known is None:
-        known = docs.sparkSession.createDataFrame(common_licenses(), "license_id string, text string")
+        schema = "license_id string, text string"
+        known = docs.sparkSession.createDataFrame(common_licenses(), schema)
     forms = known.dropna(subset="license_id").select(
         "license_id", _joined(_bare_lines(F.col("text"))).alias("form")
     )
@@ -91,7 +92,8 @@ def _bare_lines(text: Column) -> Column:
     """
     lines = F.concat(F.lit("\n"), F.replace(F.lower(text), F.lit("&"), F.lit("and")))
     holder = r"[^\n]*?(?=all rights reserved|\n|\z)"
-    lines = F.regexp_replace(lines, f"{_LINE_START}(?:{_COPYRIGHT_LINE}{holder}|{_LIST_NUMBER})", "\n#")
+    ignored = f"{_LINE_START}(?:{_COPYRIGHT_LINE}{holder}|{_LIST_NUMBER})"
+    lines = F.regexp_replace(lines, ignored, "\n#")
     marked = F.regexp_replace(lines, r"\n(?=[ \t]*+[^\s\p{L}\p{N}])", "\n\0")
     return F.regexp_replace(marked, r"[^\p{L}\p{N}\n\x00]++", "")
 
@@ -108,7 +110,7 @@ def _digests(lines: Column, max_bytes: int) -> Column:
 
 
 def _digest(form: Column) -> Column:
-    """A reservation of rights belongs to the copyright line before a licence, unless it is alone."""
+    """A reservation of rights counts as part of a copyright line, unless it stands alone."""
     spelled = reduce(
         lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)),
         [(_RESERVATION, ""), *EQUIVALENT_SPELLINGS.items()],

@@ -115,7 +115,7 @@ def _place(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def _histograms(state: DataFrame) -> tuple[dict[int, int], dict[int, int], int]:
-    """How many waiting pieces and gaps have each size, and the last sequence with a gap or piece."""
+    """How many waiting pieces and gaps have each size, and the last sequence that is in use."""
     kinds = state.groupBy("is_piece", F.isnull("sequence_id").alias("waits"), "size")
     rows = kinds.agg(F.expr("count(*) AS n"), F.expr("max(sequence_id) AS last")).collect()
     return (

@@ -34,7 +34,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, folder: str) -> SeverityModel:
     """The model of a folder's labelled documents."""
-    return fit_severity(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return fit_severity(read_documents(spark, folder), labels)
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
@@ -96,8 +97,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents as token files, and report each one as it is read back."""
-    files = fresh_folder(spark, "tokens")
-    write_token_files(read_documents(spark, folder), files, tokenizer_path(WORD_TOKENIZER), end_id=2)
+    docs, files = read_documents(spark, folder), fresh_folder(spark, "tokens")
+    write_token_files(docs, files, tokenizer_path(WORD_TOKENIZER), end_id=2)
     return read_token_files(spark, files).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

@@ -201,7 +201,8 @@ def _maximise_likelihood(
         too_low = (1 + np.tanh((edges[ranks] - scores) / 2)) / 2
         push, stiffness = counts / np.expm1(widths), 2 * counts / widths**2
         weight_slopes = np.bincount(features, values * (too_high - too_low)[rows], n_features)
-        slopes = (np.bincount(ranks, too_low) + push)[1:] - (np.bincount(ranks, too_high) + push)[:-1]
+        from_above = (np.bincount(ranks, too_low) + push)[1:]
+        slopes = from_above - (np.bincount(ranks, too_high) + push)[:-1]
         weights = np.maximum(weights - weight_steps * (weight_slopes + penalty), 0)
         thresholds = thresholds - slopes / (masses.sum() + stiffness[1:] + stiffness[:-1])
         previous, point = point, np.concatenate([weights, np.sort(thresholds)])

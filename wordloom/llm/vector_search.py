@@ -28,7 +28,7 @@ from wordloom.llm.sampling import bounded_sample
 from wordloom.plans.ordering import top_k
 from wordloom.plans.scratch import Scratch, store
 
-SHARD_ROWS = 4096
+SHARD_ROWS = 8192
 BLOCK_QUERIES = 1024
 
 _SCORES_AT_ONCE = 2**21
@@ -68,7 +68,8 @@ def nearest_neighbours(
         # Of equal vectors, only those with the smallest ids can be in any result.
         vectors = top_k(_usable(vectors), ["vector"], ["vec_id"], k + 1).drop("place")
         vectors, queries = scratch.store(vectors), scratch.store(_usable(queries))
-        shapes = [side.selectExpr("count(*)", "max(size(vector))").first() for side in (vectors, queries)]
+        shape = "count(*)", "max(size(vector))"
+        shapes = [side.selectExpr(*shape).first() for side in (vectors, queries)]
         (n_vectors, n_queries), widths = zip(*shapes)
         if not (n_vectors and n_queries):
             return vectors.sparkSession.createDataFrame([], _NO_RESULT)
@@ -171,7 +172,7 @@ class _Index:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    typed = rows.selectExpr("bigint(vec_id) AS vec_id", "CAST(embedding AS array<double>) AS vector")
+    typed = rows.selectExpr("bigint(vec_id) vec_id", "CAST(embedding AS array<double>) vector")
     sound = typed.where(
         """vec_id IS NOT NULL AND exists(vector, x -> x != 0)
         AND forall(vector, x -> abs(x) < double('inf'))"""
@@ -195,7 +196,7 @@ def _search_tile(visits: pa.Table, rows: pa.Table, k: int) -> pa.Table:
     visitors = _places_by_value(np.asarray(wanted.flatten()))
     askers = np.repeat(np.arange(len(visits)), np.asarray(wanted.value_lengths()))
     members = _places_by_value(np.asarray(rows["leaf"]))
-    meetings = [(askers[visitors[leaf]], members[leaf]) for leaf in visitors.keys() & members.keys()]
+    meetings = [(askers[visitors[leaf]], members[leaf]) for leaf in visitors if leaf in members]
     return _top_scores(np.asarray(visits["query_id"]), _matrix(visits), rows, meetings, k)
 
 
@@ -234,7 +235,8 @@ def _top_scores(
     order = np.lexsort((vec_ids[member], -scores, asker))
     order = order[ranges(0, np.bincount(asker)) < k]
     asker, member = asker[order], member[order]
-    return _found(query_ids[asker], vec_ids[member], scores[order], np.asarray(rows["leaf"])[member])
+    leaves = np.asarray(rows["leaf"])
+    return _found(query_ids[asker], vec_ids[member], scores[order], leaves[member])
 
 
 def _found(*columns: np.ndarray) -> pa.Table:
