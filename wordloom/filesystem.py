@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -36,6 +37,12 @@ def depth_of(spark: SparkSession, path: str) -> int:
     return filesystem.makeQualified(hadoop_path).depth()
 
 
+def size_of(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, given as Spark lists it."""
+    filesystem, hadoop_path = _resolve(spark, unquote(uri))
+    return filesystem.getFileStatus(hadoop_path).getLen()
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders in a folder; none if that is not there."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -123,7 +123,8 @@ def work_tile(packed: pa.Table, received: pa.Table, current: Pass) -> dict:
     if not len(received) or received["tile"][0].as_py() < 0:
         return columns_of(received)
     if not len(packed):
-        raise RuntimeError(f"tile {received['tile'][0]} was sent vectors, but its cells are missing")
+        number = received["tile"][0]
+        raise RuntimeError(f"tile {number} was sent vectors, but its cells are missing")
     tile = Tile(**_unpack(packed["payload"][0]))
     places, sent_vectors, sent_biases = zip(*map(_unpack, received["payload"]))
     vectors = np.zeros((tile.n_words, sent_vectors[0].shape[1]))

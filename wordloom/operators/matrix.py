@@ -66,7 +66,8 @@ def close_id_gaps(matrix: Matrix) -> Matrix:
     """The valid cells under ids from 0 without gaps. The dictionary keeps each ``old_id``."""
     old = matrix.dictionary.selectExpr("word_id AS old_id", "word")
     dictionary = number_rows(old, ["old_id"], "word_id")
-    ids = Lookup(dictionary.select("old_id", "word_id"), "old_id").for_columns(matrix.cells, "i", "j")
+    ids = Lookup(dictionary.select("old_id", "word_id"), "old_id")
+    ids = ids.for_columns(matrix.cells, "i", "j")
     cells = ids.inner_join(well_formed(matrix.cells), "i", new_i="word_id")
     cells = ids.inner_join(cells, "j", new_j="word_id")
     return Matrix(dictionary, cells.selectExpr("new_i AS i", "new_j AS j", "x"))

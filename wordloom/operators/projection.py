@@ -26,7 +26,8 @@ def word_map(known: Directions, size: int = VECTOR_SIZE) -> DataFrame:
     require(size >= 2, "a map needs vectors of at least 2 components")
     [total] = known.words.select(vector_sum("unit", size)).first()
     mean = np.array(total) / known.count if known.count else np.zeros(size)
-    centred = known.words.withColumn("unit", F.zip_with("unit", _constant(mean), lambda a, b: a - b))
+    offset = F.zip_with("unit", _constant(mean), lambda a, b: a - b)
+    centred = known.words.withColumn("unit", offset)
     scatter = _scatter(centred, size)
     axes, explained = np.zeros((2, size)), None
     if scatter.trace() > _NO_VARIANCE * known.count:
@@ -34,7 +35,7 @@ def word_map(known: Directions, size: int = VECTOR_SIZE) -> DataFrame:
         shares, vectors = np.linalg.eigh((scatter / scatter.trace()).round(14) + 0.0)
         axes, explained = vectors.T[:-3:-1], float(shares[-2:].sum())
         axes = [axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes]
-    placed = centred.withColumns({f"{name}_axis": _constant(axis) for name, axis in zip("xy", axes)})
+    placed = centred.withColumns({"x_axis": _constant(axes[0]), "y_axis": _constant(axes[1])})
     return placed.select(
         "word_id",
         "word",

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordloom.filesystem import size_of
+
+_SPLIT_BYTES = 128 * 2**20
+
 
 def core_count(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once."""
@@ -19,7 +23,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a table of very few files out over all cores, by keys that identify a row.
 
     Such a table may be a single row group, which one task would have to work through alone.
-    A table of many files is left as it is.
+    A table of many files, or with a full split for every core, is left as it is.
     """
     cores = core_count(rows.sparkSession)
-    return rows.repartition(cores, *keys) if len(rows.inputFiles()) < cores else rows
+    if len(rows.inputFiles()) >= cores or _stored_bytes(rows) >= cores * _SPLIT_BYTES:
+        return rows
+    return rows.repartition(cores, *keys)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    return sum(size_of(rows.sparkSession, file) for file in rows.inputFiles())

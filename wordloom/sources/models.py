@@ -84,7 +84,7 @@ def load_records(dictionary: DataFrame, models: str) -> Records:
 
 
 def add_records(records: Records, store: str, delivery: str) -> None:
-    """Add records to both datasets of a store at once, unless it has this named delivery already."""
+    """Add records to both datasets of a store at once, unless it has this delivery already."""
     saved = latest_snapshot(records.vectors.sparkSession, store)
     deliveries = saved.notes.get("record_deliveries", [])
     if delivery not in deliveries:

@@ -12,7 +12,8 @@ from wordloom.sources.snapshots import latest_snapshot
 
 def has_table(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether ``read_table`` would find the table."""
-    return name in latest_snapshot(spark, folder).tables or exists(spark, f"{folder}/{name}.parquet")
+    is_saved = name in latest_snapshot(spark, folder).tables
+    return is_saved or exists(spark, f"{folder}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
