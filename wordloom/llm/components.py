@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from wordloom.plans.scratch import Scratch
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     """For links from a ``node`` to a smaller ``parent``: each node with its component's least.
 
-    The least node of a component has no row itself.
+    The least node of a component has no row itself. The result is a table of ``scratch``.
     """
-    scratch = Scratch()
     links = scratch.store(links.distinct())
     while not _are_stars(links):
         before, links = links, scratch.store(_large_stars(_small_stars(links)).distinct())

@@ -76,7 +76,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
         links = tiles.mapInArrow(
             lambda batches: _close_links(batches, max_distance), "node bigint, parent bigint"
         )
-        roots = nodes.join(smallest_reachable(links), "node", "left")
+        roots = nodes.join(smallest_reachable(links, scratch), "node", "left")
         roots = store(roots.selectExpr("fingerprint", "coalesce(parent, node) AS component_id"))
     return prints.join(roots, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
