@@ -6,15 +6,18 @@ tables. Every stage but the last returns documents with the columns that it was
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wordloom.llm.line_dedup import remove_similar_lines
-from wordloom.llm.packing import pack_pieces
+from wordloom.llm.packing import assemble_sequences, pack_pieces
 from wordloom.llm.queries import SEQUENCE_TOKENS, read_documents, toxicity_model, training_pieces
 from wordloom.llm.simhash import remove_near_duplicates
 from wordloom.llm.suffix_dedup import remove_repeats
 from wordloom.llm.toxicity import remove_toxic
 from wordloom.plans.scratch import Scratch
+from wordloom.session import build_session
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         scratch.discard(*written)
         written = [docs]
     return docs
+
+
+def main() -> None:
+    """Turn a folder's documents into training sequences, and write them as Parquet."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the sequences")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.tables)).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
