@@ -8,6 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.kernels.runs import pack_runs
+from wordloom.plans.scratch import materialize
+from wordloom.plans.tiles import apply_to_batches, column_types
 from wordloom.settings import WINDOW_SIZE, require
 
 BLOCK_TOKENS = 4096
@@ -41,28 +44,55 @@ def sliding_windows(
     ``tokens`` needs a ``position`` without gaps in each sequence. The ``within`` columns, and the
     first token's columns in ``keep``, are carried along.
 
-    Tokens are grouped into blocks of a fixed number of positions, and the first few of each block
-    are lent to the block before it. A group is therefore small whatever the length of a line, a
-    document or the corpus, and every window lies wholly within one.
+    Tokens that lie in order in their partition are packed there into runs of bounded length, and
+    a window within a run is a slice of it. Only the few tokens at the ends of the runs are
+    shuffled, for the windows that cross a border. Tokens in any other order give the same windows.
     """
-    reach = windowing.size - 1
+    reach, within, carried = windowing.size - 1, windowing.within, ("anchor", *keep)
+    tokens = tokens.selectExpr(*within, "position", f"{value} AS anchor", *keep)
+    shape = tokens.withColumns({name: F.array(name) for name in carried})
+    ddl = column_types(shape, shape.columns)
+    # Where runs end depends on the partitions, so both readers must see the same stored ones.
+    runs = materialize(apply_to_batches(tokens, pack_runs, ddl, keys=within, longest=BLOCK_TOKENS))
+
+    token_at = ["position + at AS position", *(f"{name}[at] AS {name}" for name in carried)]
+    inner = runs.selectExpr("*", f"explode({_places('0', f'size(anchor) - {reach}')}) AS at")
+    inner = inner.selectExpr(*within, *token_at, f"slice(anchor, at + 2, {reach}) AS following")
+
+    tail_start = f"greatest(size(anchor) - {reach}, 0)"
+    head = _places("0", f"if(position = 0, 0, least({tail_start}, {reach}))")
+    ends = runs.selectExpr("*", f"explode({head} || {_places(tail_start, 'size(anchor)')}) AS at")
+    entry = f"struct({', '.join(token_at)}, at >= {tail_start} AS leaves_run) AS entry"
+    return inner.unionByName(_across_borders(ends.selectExpr(*within, entry), windowing))
+
+
+def _places(start: str, stop: str) -> str:
+    return f"if({start} < {stop}, sequence({start}, {stop} - 1), array())"
+
+
+def _across_borders(ends: DataFrame, windowing: Windowing) -> DataFrame:
+    """The windows that leave their run, from the first and last tokens of all runs.
+
+    These are grouped into blocks of positions, and the first few of each block are lent to the
+    block before it. So a group is small, and every window lies wholly within one.
+    """
+    reach, within = windowing.size - 1, windowing.within
     block_size = max(BLOCK_TOKENS, reach)
-    own = f"position div {block_size}"
-    is_lent = f"position % {block_size} < {reach} AND {own} > 0"
+    own = f"entry.position div {block_size}"
+    is_lent = f"entry.position % {block_size} < {reach} AND {own} > 0"
     blocks = f"if({is_lent}, array({own} - 1, {own}), array({own}))"
-    entry = ", ".join(["position", f"{value} AS anchor", *keep])
-    within = windowing.within
     grouped = (
-        tokens.withColumn("block", F.expr(f"explode({blocks})"))
+        ends.withColumn("block", F.expr(f"explode({blocks})"))
         .groupBy(*within, "block")
-        .agg(F.expr(f"sort_array(collect_list(struct({entry}))) AS entries"))
+        .agg(F.expr("sort_array(collect_list(entry)) AS entries"))
         .withColumn("items", F.col("entries.anchor"))
     )
     starts = grouped.selectExpr(*within, "block", "items", "posexplode(entries) AS (at, entry)")
-    starts = starts.where(f"entry.{own} = block")
+    starts = starts.where(f"entry.leaves_run AND {own} = block")
     if not windowing.keep_tail:
         starts = starts.where(f"at + {reach} < size(items)")
-    return starts.selectExpr(*within, "entry.*", f"slice(items, at + 2, {reach}) AS following")
+    following = f"slice(items, at + 2, {reach}) AS following"
+    return starts.selectExpr(*within, "entry.*", following).drop("leaves_run")
 
 
 def context_pairs(windows: DataFrame) -> DataFrame:
