@@ -58,6 +58,18 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(frame):
+    """Run a frame, and return the uncompressed bytes of each of its exchanges, by its description."""
+    frame.collect()
+    written, nodes = {}, [frame._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            written[node.simpleString(9)] = node.metrics().apply("dataSize").value()
+        children = [node.children().apply(n) for n in range(node.children().size())]
+        nodes += [node.plan()] if node.nodeName().endswith("QueryStage") else children
+    return written
+
+
 def _is_exact(kind):
     return not (pa.types.is_floating(kind) or pa.types.is_list(kind))
 

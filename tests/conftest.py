@@ -1,9 +1,12 @@
 """One Spark session, the folders of tables that the tests share, and the results of queries."""
 
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests import made_up
 from tests.comparing import Result, plan_of
@@ -41,12 +44,12 @@ def cramped_spark(spark):
 
 @pytest.fixture(scope="session")
 def sample_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,22 +67,57 @@ def empty_tables(tmp_path_factory):
     return made_up.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def paper_tables(tmp_path_factory):
+    return made_up.write_tables(tmp_path_factory.mktemp("paper"), made_up.paper_tables())
+
+
 @pytest.fixture(scope="session")
 def themed_tables(tmp_path_factory):
     lines = {"corpus_lines": made_up.themed_lines()}
     return made_up.write_tables(tmp_path_factory.mktemp("themed"), lines)
 
 
+@pytest.fixture(scope="session")
+def recorder():
+    """Notes, in a thread that has set ``plans``, the plan behind each checkpoint and each write."""
+    local = threading.local()
+
+    def noting(method):
+        def call(self, *args, **options):
+            if hasattr(local, "plans"):
+                local.plans.append(plan_of(self if isinstance(self, DataFrame) else self._df))
+            return method(self, *args, **options)
+
+        return call
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", noting(DataFrame.checkpoint))
+        patch.setattr(DataFrameWriter, "parquet", noting(DataFrameWriter.parquet))
+        yield local
+
+
+@pytest.fixture
+def plans(recorder):
+    """The plans that the test has had stored so far."""
+    recorder.plans = []
+    yield recorder.plans
+    del recorder.plans
+
+
 @pytest.fixture(scope="session", autouse=True)
-def started_queries(request, spark):
+def started_queries(request, spark, recorder):
     """The queries that the selected tests ask for, side by side: each leaves most cores idle."""
 
     def run(name, folder):
+        recorder.plans = []
         frame = all_queries()[name](spark, folder)
-        return Result(name, folder, frame.toArrow(), plan_of(frame))
+        return Result(name, folder, frame.toArrow(), "\n".join([*recorder.plans, plan_of(frame)]))
 
     cases = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
     wanted = dict.fromkeys(case["result"] for case in cases if "result" in case)
+    if "TEST_DATA_DIR" not in os.environ:
+        wanted = [key for key in wanted if key[1] not in ("sample_tables", "larger_tables")]
     pool = ThreadPoolExecutor(4)
     yield {key: pool.submit(run, key[0], request.getfixturevalue(key[1])) for key in wanted}
     pool.shutdown(cancel_futures=True)
@@ -88,4 +126,11 @@ def started_queries(request, spark):
 @pytest.fixture
 def result(request, started_queries):
     """The result of the query that the test names with ``on``."""
+    request.getfixturevalue(request.param[1])
     return started_queries[request.param].result()
+
+
+def _given_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -88,16 +88,57 @@ def odd_lines(dice):
     return lines
 
 
+def paper_tables():
+    """Eighteen tokens, four words and two runs whose vectors lie in a plane."""
+    runs = {"run2": [(1, 0), (0, -1), (4, 3)], "run3": [(1, 0), (0, 2), (3, 4), (0, 0)]}
+    ids = [0, 1, 2, 5]
+    rated = [("aa", "bb", 1), ("aa", "cc", 5), ("bb", "cc", 9), ("aa", "dd", 3), ("aa", "aa", None)]
+    return {
+        "corpus_lines": [
+            (1, "a.txt", None, at_hour(23), "aa bb aa bb aa bb"),
+            (2, "b.txt", None, at_hour(25), "zz zz zz AA bb"),
+            (4, "c.txt", None, at_hour(50), None),
+            (1, "a.txt", None, at_hour(23), "aa bb aa bb aa bb"),
+            (3, "b.txt", None, at_hour(22), "zz zz aa bb  x cc,"),
+        ],
+        "word_keys": list(zip(ids, ["aa", "bb", "cc", "dd"])),
+        "cooc_cells": [(1, 0, 100), (2, 0, 100), (2, 1, 1), (5, 0, 0)],
+        "word_vectors": [
+            (i, run, flat_vector(*xy)) for run in runs for i, xy in zip(ids, runs[run])
+        ],
+        "word_biases": [(i, "run3", float(i == 1)) for i in ids],
+        "analogy_questions": [
+            (1, "kind", "aa", "cc", "cc", "aa"),
+            (2, "kind", "aa", "bb", "cc", "bb"),
+            (3, None, "aa", "bb", "cc", "dd"),
+        ],
+        "word_pairs": [(n, *pair, None) for n, pair in enumerate(rated)] * 2,
+    }
+
+
+def at_hour(hour):
+    return START + timedelta(hours=hour)
+
+
+def flat_vector(x, y):
+    return [x, y] + [0.0] * 48
+
+
 def themed_lines():
-    """Lines on one of four themes each. "bank" is of theme a in magazines, and of b elsewhere."""
+    """Lines on one of four themes each, in words of very different frequency.
+
+    "bank" is of theme a in magazines, and of b elsewhere. "alone" meets no other word.
+    """
     dice = random.Random(3)
-    lines = []
+    lines = [(-1, "0.txt", "magazine", None, "alone " * 5 + "? " * 20)]
+    weights = [1 / rank**0.5 if rank < 12 else 0.2 / rank for rank in range(1, 41)]
     for line_id in range(4000):
-        genre, theme = "fiction" if line_id % 10 else "magazine", dice.choice("abcd")
-        words = [theme + word for word in WORDS[:11]]
-        if (genre, theme) in (("magazine", "a"), ("fiction", "b")):
+        genre = dice.choice(["fiction", "speech", "science"]) if line_id % 10 else "magazine"
+        theme = dice.choice("abcd")
+        words = dice.choices([theme + word for word in WORDS[:40]], weights, k=11)
+        if theme == ("a" if genre == "magazine" else "b"):
             words.append("bank")
-        lines.append((line_id, f"{theme}.txt", genre, None, " ".join(dice.choices(words, k=12))))
+        lines.append((line_id, f"{theme}.txt", genre, None, " ".join(words)))
     return lines
 
 

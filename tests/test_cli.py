@@ -1,5 +1,6 @@
 """The command line, from text files to answers."""
 
+import re
 import shutil
 from pathlib import Path
 
@@ -43,6 +44,17 @@ def test_count_train_resume_evaluate_update_and_export(spark, text, odd_tables,
     saved = f"--dictionary {matrix} --models {models} --run b --vector-size 3"
     run(f"evaluate {saved} --questions {odd_tables}/analogy_questions.parquet --output {text}/out")
     assert spark.read.parquet(f"{text}/out").where("size(top_words) = 10").count() > 30
+    run(f"evaluate {saved} --question ba be bi bo --output {text}/one")
+    assert spark.read.parquet(f"{text}/one").first().answerable
+
+    run(f"audit --tables {matrix} --models {models} --vector-size 3 --output {text}/rejected")
+    assert re.findall(r"(\w)\| +ok\| +30", capsys.readouterr().out) == ["a", "b"]
+    own = f"--matrix {matrix} --models {models} --vector-size 3"
+    run(f"compare {own} --question ba be bi bo --output {text}/compared")
+    a, b = sorted(spark.read.parquet(f"{text}/compared").collect())
+    assert a[:3] == ("a", 30, 30) and a.mean_shift is None and a.n_ranked == b.n_ranked == 1
+    assert b.cost < a.cost and b.mean_shift > 0
+
     assert main(f"export {saved} --run c --output {text}/none".split()) == 1
     assert "no saved run named c" in capsys.readouterr().err
     run(f"export {saved} --output {text}/vectors")
@@ -68,7 +80,9 @@ def test_text_to_answers_skips_finished_stages(text, odd_tables):
     assert main([*command.split(), "--window-size", "3"]) == 1
     run(f"{command} --seed 1 --run reseeded")
     assert sorted(text.glob("w/matrix/**/*")) == counted
-    assert len(list(text.glob("w/evaluation/answers/*"))) == 2
+    assert [path.name[:11] for path in text.glob("w/evaluation/answers/*")] == ["save=000002"]
+    (text / "more.txt").write_text("further words")
+    assert main(command.split()) == 1
 
 
 @pytest.mark.parametrize(

@@ -1,16 +1,19 @@
 """The training loop and the training job: arithmetic, randomness, stops and failures."""
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
 from tests import by_hand
-from tests.comparing import on, rows_of, run_sql
+from tests.comparing import on, plan_of, rows_of, run_sql
 from wordloom import DivergedError, Pacing, StorageError, TrainingSettings
 from wordloom.jobs.training import Start, saved_start, train
+from wordloom.kernels.descent import Pass, work_tile
 from wordloom.operators.descent import Descent, training_cells
 from wordloom.operators.model import init_model
 from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, TiledMatrix
@@ -108,6 +111,37 @@ def test_a_run_survives_the_loss_of_its_cached_tiles(matrix, unbroken):
     assert rows_of(descent.model) == rows_of(unbroken.model)
 
 
+def test_a_run_keeps_its_tiles_when_another_on_the_same_matrix_ends(matrix, unbroken, tmp_path):
+    with training_cells(TiledMatrix(matrix.cells, SHORT)) as cells:
+        descent = Descent(cells, init_model(matrix.dictionary, SHORT), SHORT)
+        descent.advance(2)
+        assert train(matrix, str(tmp_path), "other", SHORT).finished
+        assert "InMemoryTableScan" in plan_of(cells.tiles.select("tile"))
+        descent.finish()
+    assert rows_of(descent.model) == rows_of(unbroken.model)
+
+
+def test_runs_side_by_side_equal_a_lone_one(matrix, unbroken, tmp_path):
+    with ThreadPoolExecutor(4) as pool:
+        runs = pool.map(lambda name: train(matrix, str(tmp_path), name, SHORT), "abcdef")
+        assert all(rows_of(run.model) == rows_of(unbroken.model) for run in runs)
+
+
+def test_a_tile_without_its_cells_is_named():
+    received = pa.table({"tile": [3], "shard": [0], "payload": [b""]})
+    with pytest.raises(RuntimeError, match="tile 3 was sent vectors, but its cells are missing"):
+        work_tile(received[:0], received, Pass(0, None, None, True))
+
+
+def test_another_matrix_with_the_same_totals_is_refused(spark, tmp_path):
+    words = spark.sql("SELECT id AS word_id, string(id) AS word FROM range(3)")
+    first, second = (spark.sql(f"SELECT 2L AS i, {j}L AS j, 4L AS x") for j in (0, 1))
+    settings = replace(SHORT, iterations=0)
+    train(Matrix(words, first), str(tmp_path), "run", settings)
+    with pytest.raises(StorageError, match="choose another run name"):
+        train(Matrix(words, second), str(tmp_path), "run", settings)
+
+
 def test_a_stopped_run_ends_like_an_unbroken_one(spark, matrix, unbroken, tmp_path):
     models = str(tmp_path)
     paused = train(matrix, models, "run", SHORT, pacing=Pacing(stop_after=1))
@@ -121,6 +155,7 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, matrix, unbroken, tmp_pa
     assert rows_of(finished.model) == rows_of(unbroken.model)
     assert replace(finished, model=None) == replace(unbroken, model=None)
     assert rows_of(read_history(spark, models), "iteration") == [(n,) for n in range(5)]
+    assert len(set(rows_of(read_history(spark, models).where("iteration > 0"), "seconds"))) == 4
 
     files = sorted(tmp_path.rglob("*"))
     assert train(matrix, models, "run", SHORT).finished
@@ -153,7 +188,8 @@ def test_a_diverging_run_stops_and_saves_no_model(spark, matrix, tmp_path):
 @pytest.mark.parametrize(
     ("pacing", "done", "iterations", "stops"),
     [
-        (Pacing(), 0, 15, [8, 15]),
+        (Pacing(), 0, 3, [1, 2, 3]),
+        (Pacing(report_every=8), 0, 15, [8, 15]),
         (Pacing(), 0, 0, [0]),
         (Pacing(4, 6, stop_after=9), 0, 15, [4, 6, 8, 9]),
         (Pacing(4, 6, stop_after=9), 9, 15, [12, 15]),

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.comparing import on, plan_of, rows_of
 from wordloom import StorageError
+from wordloom.operators.estimates import estimate_cost
+from wordloom.operators.matrix import matrix_stats, valid_cells
 from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, TiledMatrix, grid_side
 from wordloom.plans.lookup import BROADCAST_LIMIT, Lookup
 from wordloom.plans.ordering import number_rows, running_totals, top_k
-from wordloom.plans.scratch import shared_folder
+from wordloom.plans.pruning import covering_ranges
+from wordloom.plans.scratch import Scratch, shared_folder
+from wordloom.queries.inputs import Inputs
 
 SKEWED_KEYS = [0] * 300 + [None] * 300 + list(range(1, 300))
 
@@ -59,6 +64,51 @@ def test_a_large_lookup_broadcasts_no_more_than_the_limit(spark):
     assert 0 < len({row.key for row in hot.collect()}) <= 20
 
 
+def test_a_chain_of_large_lookups_scatters_hot_keys(cramped_spark):
+    keys = "if(id < 600, 0, id % 300) AS a", "nullif(id div 600, 0) AS b"
+    rows = cramped_spark.range(900).selectExpr("id", *keys)
+    lookup = squares(cramped_spark).for_columns(rows, "a", "b")
+    joined = lookup.inner_join(lookup.left_join(rows, "b", of_b="square"), "a", of_a="square")
+    expected = [(n, n % 300 * (n >= 600)) for n in range(900) if n < 600 or n % 2 == 0]
+    assert rows_of(joined, "id", "of_a", "of_b") == [(n, a * a, None) for n, a in expected]
+    assert max(Counter(joined.select("a", F.spark_partition_id()).collect()).values()) < 300
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda inputs: valid_cells(inputs.matrix),
+        lambda inputs: matrix_stats(inputs.matrix),
+        lambda inputs: estimate_cost(inputs.cells, inputs.model()),
+    ],
+)
+def test_the_cells_are_read_once_and_once_more_for_hot_keys(
+    spark, cramped_spark, odd_tables, plans, job
+):
+    results = []
+    for session, scans in ((spark, 1), (cramped_spark, 2)):
+        plans.clear()
+        result = job(Inputs(session, odd_tables))
+        assert "".join([*plans, plan_of(result)]).count("FileScan parquet [i#") == scans
+        results.append(rows_of(result))
+    assert results[0] == [pytest.approx(row) for row in results[1]]
+
+
+def test_one_late_key_does_not_draw_in_the_history(spark):
+    keys = spark.range(99_000, 100_000).union(spark.range(7, 8))
+    history = spark.range(100_000)
+    assert rows_of(history.where(covering_ranges(keys, "id"))) == rows_of(keys)
+    assert history.where(covering_ranges(keys.limit(0), "id")).isEmpty()
+
+
+def test_scratch_tables_last_as_long_as_their_block(spark):
+    with Scratch() as scratch:
+        stored = scratch.store(spark.range(5).distinct())
+        files = [Path(name.removeprefix("file://")) for name in stored.inputFiles()]
+        assert stored.count() == 5 and all(file.exists() for file in files)
+    assert not files[0].parent.exists()
+
+
 def test_row_numbers_and_running_totals_span_partitions(spark):
     rows = spark.range(5000).selectExpr("id", "id % 7 AS weight").repartition(4)
     numbered = number_rows(rows, [F.desc("id")], "number")

@@ -5,7 +5,7 @@ import pytest
 from pytest import approx
 
 from tests.comparing import assert_same_table, on, rows_of, run_sql
-from wordloom.operators import analogies, clusters, neighbors, search
+from wordloom.operators import analogies, clusters, neighbors, projection, search
 from wordloom.operators.components import word_components
 from wordloom.operators.search import directions
 from wordloom.queries import analogies as analogy_queries
@@ -157,7 +157,34 @@ def test_no_cluster_is_empty_and_no_direction_is_split(spark, n_directions):
     assert len({(row.word[0], row.cluster) for row in rows}) == n_directions
 
 
-@on("empty_tables", "approx_neighbor_graph", "approx_close_words", "word_clusters")
+def test_clusters_settle_however_early_the_first_iterations_end(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "FIRST_ITERATIONS", 1)
+    vectors = dict(enumerate(np.random.default_rng(0).normal(size=(400, 4))))
+    known = known_words(spark, {f"w{n}": vector for n, vector in vectors.items()})
+    rows = sorted(clusters.word_clusters(known, k=8, size=4, settled=0.98).collect())
+    units, labels = unit_rows(vectors), np.array([row.cluster for row in rows])
+    means = np.array([units[labels == label].mean(0) for label in range(8)])
+    assert np.mean(((units[:, None] - means) ** 2).sum(2).argmin(1) == labels) >= 0.98
+
+
+@on(["odd_tables", "larger_tables"], "word_map")
+def test_the_map_is_that_of_a_singular_value_decomposition(result):
+    vectors = stored_vectors(result.folder)
+    units = unit_rows(dict(sorted(vectors.items())))
+    _, spreads, axes = np.linalg.svd(units - units.mean(0), full_matrices=False)
+    axes = np.array([axis * np.sign(axis[np.abs(axis).argmax()]) for axis in axes[:2]])
+    placed = [(row.x, row.y) for row in result.rows]
+    np.testing.assert_allclose(placed, (units - units.mean(0)) @ axes.T, atol=1e-9, rtol=0)
+    [explained] = {row.explained for row in result.rows}
+    assert explained == approx((spreads[:2] ** 2).sum() / (spreads**2).sum(), abs=1e-9)
+
+
+def test_words_of_one_direction_lie_at_the_origin(spark):
+    known = known_words(spark, {f"w{k}": [0.1 * k, 0.7 * k, -0.3 * k] for k in (1, 3, 7)})
+    assert rows_of(projection.word_map(known, 3), "x", "y", "explained") == [(0, 0, None)] * 3
+
+
+@on("empty_tables", "approx_neighbor_graph", "approx_close_words", "word_clusters", "word_map")
 def test_an_empty_model_has_no_neighbors_or_clusters(result):
     assert result.rows == []
 

@@ -1,5 +1,7 @@
 """Text files, schemas, and saves that survive a stop or a retry."""
 
+from collections import defaultdict
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +13,7 @@ from wordloom.jobs.audits import REJECTED_CELLS, REJECTED_RECORDS, audit_matrix,
 from wordloom.jobs.refresh import merge_delivery, merge_vocabulary
 from wordloom.operators.windows import Windowing
 from wordloom.schemas import Matrix
-from wordloom.sources import text_files
+from wordloom.sources import snapshots, text_files
 from wordloom.sources.matrices import load_genres, load_matrix, save_genre_matrices, save_matrix
 from wordloom.sources.models import upsert_records
 from wordloom.sources.snapshots import latest_snapshot
@@ -39,17 +41,29 @@ def test_plain_files_are_read_in_order_however_they_are_split(spark, tmp_path):
     assert rows_of(read) == [(position, *line) for position, line in enumerate(expected)]
 
 
-def test_only_a_large_file_is_written_in_parts(spark, tmp_path):
+def test_files_of_one_name_stay_apart_and_in_order_of_path(spark, tmp_path):
+    names = ["a/1.txt", "b b/1.txt", "c/0.txt", "c/1.txt"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(f"{name}\n")
+    for pattern in (f"{tmp_path}/*/*.txt", tmp_path.as_uri()):
+        read = text_files.read_corpus(spark, pattern)
+        assert rows_of(read) == [(n, name, 0, name) for n, name in enumerate(names)]
+    assert text_files.read_corpus(spark, f"{tmp_path}/a/1.txt").first().file_name == "1.txt"
+
+
+def test_a_file_with_most_of_the_lines_is_written_by_several_tasks(spark, tmp_path):
     lines = spark.range(6000).selectExpr(
-        "id AS line_id", "if(id % 3 = 0, 'small', 'large') AS file_name", "string(id) AS text"
+        "id AS line_id", "if(id % 9 = 0, 'small', 'large') AS file_name", "string(id) AS text"
     )
-    pattern = text_files.write_text_files(lines, f"{tmp_path}/text", max_unsplit_bytes=10_000)
-    [small] = tmp_path.glob("text/file=@small/*.txt")
-    assert small.read_text() == "".join(f"{n}\n" for n in range(0, 6000, 3))
-    assert len(list(tmp_path.glob("text/file=@large/*.txt"))) > 1
-    large = text_files.read_corpus(spark, pattern).where("file_name = 'large'")
-    expected = [str(n) for n in range(6000) if n % 3]
-    assert rows_of(large, "line_no", "line") == list(enumerate(expected))
+    read = text_files.read_corpus(spark, text_files.write_text_files(lines, f"{tmp_path}/text"))
+    for name in ("small", "large"):
+        expected = [str(n) for n in range(6000) if (n % 9 == 0) == (name == "small")]
+        parts = sorted(tmp_path.glob(f"text/file=@{name}/*.txt"))
+        assert "".join(part.read_text() for part in parts) == "".join(f"{n}\n" for n in expected)
+        own = read.where(F.col("file_name") == name)
+        assert rows_of(own, "line_no", "line") == list(enumerate(expected))
+    assert len(parts) > 1
 
 
 def test_vectors_survive_the_text_format_exactly(spark, tmp_path):
@@ -82,8 +96,24 @@ def test_a_failed_save_leaves_the_last_one_and_a_new_save_replaces_it(spark, tmp
     with pytest.raises(SPARK_FAILURES):
         save_matrix(Matrix(first.dictionary.limit(1), failing), str(tmp_path))
     assert list(map(rows_of, load_matrix(spark, str(tmp_path)))) == list(map(rows_of, first))
+    assert spark.read.parquet(f"{tmp_path}/word_keys").count() == 2
     save_matrix(small_matrix(spark, x=9), str(tmp_path))
     assert rows_of(load_matrix(spark, str(tmp_path)).cells) == [(5, 0, 9)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/cooc_cells"), "i", "j", "x") == [(5, 0, 9)]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/word_keys"), "word") == [("aa",), ("bb",)]
+
+
+def test_a_save_removes_nothing_that_this_process_did_not_write(spark, tmp_path, monkeypatch):
+    with monkeypatch.context() as another_process:
+        another_process.setattr(snapshots, "_own_parts", defaultdict(list))
+        save_matrix(small_matrix(spark), str(tmp_path))
+    theirs = sorted(map(str, tmp_path.glob("*/save=*")))
+    (tmp_path / "cooc_cells/notes.txt").write_text("mine")
+    for x in (2, 3):
+        save_matrix(small_matrix(spark, x), str(tmp_path))
+    assert latest_snapshot(spark, str(tmp_path)).obsolete_folders() == theirs != []
+    assert (tmp_path / "cooc_cells/notes.txt").read_text() == "mine"
+    assert rows_of(load_matrix(spark, str(tmp_path)).cells) == [(5, 0, 3)]
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):

@@ -11,9 +11,11 @@ from pytest import approx
 from tests import by_hand
 from tests.comparing import on, rows_of
 from wordloom import VocabularyRule
+from wordloom.operators.model import init_model
+from wordloom.operators.search import directions
 from wordloom.streaming.cooccurrence import FileMatrixStream
 from wordloom.streaming.feeds import watch_folder
-from wordloom.streaming.model import PER_BATCH
+from wordloom.streaming.model import PER_BATCH, OnlineTraining, PairDistanceStream
 from wordloom.streaming.vocabulary import VocabularyStream
 
 LINE = "line_id bigint, file_name string, genre string, written_at timestamp, text string"
@@ -23,6 +25,10 @@ def lines_of(spark, *texts_by_id):
     return spark.createDataFrame([(n, "f", None, None, text) for n, text in texts_by_id], LINE)
 
 
+def random_model(spark, n_words):
+    return init_model(spark.range(n_words).selectExpr("id AS word_id", "'w' || id AS word"))
+
+
 class StopsBeforeItsCommit(VocabularyStream):
     def absorb(self, rows, tables):
         super().absorb(rows, tables)
@@ -86,6 +92,29 @@ def test_the_matrix_of_growing_files_is_right_after_every_batch(spark, tmp_path,
         assert {(words[j], words[i]): x for i, j, x in job.result().collect()} == expected
 
 
+def test_the_folder_of_answers_holds_each_once_after_many_batches(spark, tmp_path):
+    job, written = PairDistanceStream(directions(random_model(spark, 2)), str(tmp_path)), set()
+    for number in range(1, 10):
+        asked = "id AS pair_id", "now() AS asked_at", "'w0' AS word_a", "'w1' AS word_b"
+        job.process(spark.range(number).selectExpr(*asked))
+        assert written < (written := set(tmp_path.glob("answers/*")))
+    for table in ("answers", "seen"):
+        stored = spark.read.parquet(f"{tmp_path}/{table}")
+        assert rows_of(stored, "pair_id") == [(n,) for n in range(9)]
+
+
+def test_a_late_line_writes_only_the_words_and_cells_that_it_touches(spark, tmp_path):
+    cells = spark.range(1, 500).selectExpr("id AS i", "0L AS j", "3L AS x")
+    job = OnlineTraining(cells, random_model(spark, 500), str(tmp_path))
+    job.process(lines_of(spark, *((n, f"w{n} w{n + 1}") for n in range(1, 400))))
+    before = rows_of(job.result())
+    job.process(lines_of(spark, (0, "w0 w7 w9")))
+    for table, n_rows in (("word_changes", 3), ("cell_counts", 3), ("seen", 1)):
+        assert spark.read.parquet(f"{tmp_path}/{table}/save=000002-*").count() == n_rows
+    changes = zip(before, rows_of(job.result()), strict=True)
+    assert [new[0] for old, new in changes if old != new] == [0, 7, 9]
+
+
 @on("odd_tables", "stream_online_training")
 def test_online_training_fits_each_batch_to_the_counts_so_far(result, odd_rows):
     model, counts = by_hand.stored_model(odd_rows, "run3"), by_hand.stored_counts(odd_rows)

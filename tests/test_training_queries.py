@@ -4,14 +4,19 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from tests import by_hand, made_up
 from tests.comparing import on, run_sql
 from wordloom import TrainingSettings
+from wordloom.jobs.comparison import train_further_runs
+from wordloom.jobs.meaning_shift import meaning_shift
 from wordloom.operators.gradients import sample_minibatches
 from wordloom.operators.model import init_model
 from wordloom.queries.counting import GENRE_MATRICES_SQL
+from wordloom.sources.matrices import load_matrix
+from wordloom.sources.models import load_records
 
 DEFAULTS = TrainingSettings()
 
@@ -203,24 +208,63 @@ def test_compare_corpora(result, spark, odd_rows):
         assert row[1:] == approx((*sizes, before, after, after / len(ids)))
 
 
-@on("odd_tables", "analogy_places_by_corpus")
-def test_analogy_places_by_corpus(result, spark, odd_rows):
-    lines = odd_rows["corpus_lines"]
+@on("larger_tables", "analogy_places_by_corpus")
+def test_more_text_buys_better_places_and_both_beat_chance(result):
+    lines = list(zip(*run_sql("FROM corpus_lines", result.folder).to_pydict().values()))
     sections = {"magazine": [line for line in lines if line[2] == "magazine"], "full": lines}
+    questions = run_sql("FROM analogy_questions ORDER BY 1", result.folder).to_pylist()
+    shares = {}
     for name, section in sections.items():
-        sequence = by_hand.corpus(section)
-        ids = ids_by_frequency(by_hand.vocabulary(sequence))
-        _, model = train_from_random(spark, by_hand.pair_counts(sequence, ids), ids)
-        assert [row[f"place_{name}"] for row in result.rows] == [
-            ranking(model, ids, *given).index(answer) if {*given, answer} <= ids.keys() else None
+        words = by_hand.vocabulary(by_hand.corpus(section)).keys()
+        places = [row[f"place_{name}"] for row in result.rows]
+        assert [place is not None for place in places] == [
+            set(list(question.values())[2:]) <= words for question in questions
+        ]
+        shares[name] = np.mean([place for place in places if place is not None]) / len(words)
+    # Untrained vectors put the expected word half way down the list.
+    assert shares["full"] < shares["magazine"] < 0.3
+
+
+@on("odd_tables", "compare_own_runs")
+def test_compare_own_runs(result, odd_rows, counts, ids):
+    rows = {row.run_name: row for row in result.rows}
+    assert list(rows) == ["run0", "run1", "run2", "run3", "run4", "run5", "run9"]
+    assert rows["run0"][1:] == rows["run9"][1:] == (0, 0, 0, None, 0, None)
+    model = by_hand.stored_model(odd_rows, "run3")
+    for name in ("run4", "run5"):
+        before, model = model, by_hand.descend(model, [counts] * 15, 1)[-1]
+        shift = np.mean([np.linalg.norm((model[word] - before[word])[:-1]) for word in model])
+        places = [
+            ranking(model, ids, *given).index(answer)
             for _, _, *given, answer in odd_rows["analogy_questions"]
+            if {*given, answer} <= model.keys()
         ]
+        sizes = len(model), sum({*pair} <= model.keys() for pair in counts)
+        cost = by_hand.cost(model, counts)
+        assert rows[name][1:] == approx((*sizes, cost, shift, len(places), np.median(places)))
+
+
+def test_adding_runs_again_leaves_each_record_once(spark, odd_tables, tmp_path):
+    matrix = load_matrix(spark, odd_tables)
+    saved, settings = load_records(matrix.dictionary, odd_tables), TrainingSettings(iterations=1)
+    for _ in range(2):
+        train_further_runs(matrix, saved, "run2", ["run3"], str(tmp_path), settings)
+    for name, before in zip(("word_vectors", "word_biases"), saved):
+        stored = spark.read.parquet(f"{tmp_path}/store/{name}").select(before.columns)
+        assert stored.count() == stored.select("word_id", "run_name").distinct().count()
+        changed = stored.exceptAll(before).union(before.exceptAll(stored))
+        assert {row.run_name for row in changed.collect()} == {"run3"}
 
 
 @on("themed_tables", "train_genre_mix")
 def test_train_genre_mix(result, spark):
     cells = run_sql(GENRE_MATRICES_SQL, result.folder).to_pylist()
-    counts = {(c["word_a"], c["word_b"]): c["x"] for c in cells if c["genre"] == "fiction"}
+    fiction, speech = (
+        Counter({(c["word_a"], c["word_b"]): c["x"] for c in cells if c["genre"] == genre})
+        for genre in ("fiction", "speech")
+    )
+    counts = fiction + speech
+    assert fiction.keys() & speech.keys() and fiction.keys() ^ speech.keys()
     ids = ids_by_frequency(by_hand.vocabulary(by_hand.corpus(made_up.themed_lines())))
     assert_model(result.rows, train_from_random(spark, counts, ids)[1], counts)
 
@@ -251,13 +295,28 @@ def test_fold_in_new_words(result, odd_rows, ids, sequence):
     assert all(row.n_cells == sum(row.word in pair for pair in mixed) > 0 for row in rows)
 
 
+def assert_only_the_planted_word_shifts(rows):
+    magazines = [line for line in made_up.themed_lines() if line[2] == "magazine"]
+    assert {row.word for row in rows} == by_hand.vocabulary(by_hand.corpus(magazines)).keys()
+    assert [row.place for row in rows] == list(range(len(rows)))
+    first, *others, last = rows
+    assert first.word == "bank" and first.raw_shift > 0.8
+    assert {word[0] for word in first.section_neighbors} == {"a"}
+    assert (last.word, last.shift) == ("alone", None)
+    assert np.mean([row.shift for row in others]) < 0.05
+    assert np.mean([row.raw_shift for row in others]) > 0.05
+
+
 @on("themed_tables", "genre_meaning_shift")
 def test_the_word_that_changes_its_theme_shifts_most(result):
-    first, *others = result.rows
-    assert [row.place for row in result.rows] == list(range(len(result.rows)))
-    assert first.word == "bank" and first.shift > 0.8
-    assert {word[0] for word in first.section_neighbors} == {"a"}
-    assert np.mean([row.shift for row in others]) < 0.3
+    assert_only_the_planted_word_shifts(result.rows)
+
+
+def test_another_seed_finds_the_same_word(spark, themed_tables, tmp_path):
+    lines = spark.read.parquet(f"{themed_tables}/corpus_lines.parquet")
+    section = F.expr("genre = 'magazine'")
+    shifts = meaning_shift(lines, section, str(tmp_path), settings=TrainingSettings(seed=1))
+    assert_only_the_planted_word_shifts(sorted(shifts.collect()))
 
 
 ON_EMPTY_TABLES = {
@@ -267,6 +326,7 @@ ON_EMPTY_TABLES = {
     "fold_in_new_words": [],
     "train_until_converged": [],
     "genre_meaning_shift": [],
+    "compare_own_runs": [],
     "training_history": [(t, approx(t**-0.5) if t else None, 0, 0) for t in range(16)],
     "step_size_sweep": [(size, 0, None, 0) for size in (0.1, 1, 3, 10)],
     "vector_size_holdout": [(size, 0, 0, None, None) for size in (10, 25, 50)],
