@@ -59,7 +59,7 @@ def plan_of(frame):
 
 
 def shuffled_bytes(frame):
-    """Run a frame, and return the uncompressed bytes of each of its exchanges, by its description."""
+    """Run a frame, and return the uncompressed bytes of each exchange, by its description."""
     frame.collect()
     written, nodes = {}, [frame._jdf.queryExecution().executedPlan().executedPlan()]
     for node in nodes:
