@@ -82,7 +82,7 @@ def _repeated_spans(texts: DataFrame, window: int, waves: int) -> DataFrame:
     with Scratch() as scratch:
         found = [scratch.store(_sort_wave(texts, routing, wave)) for wave in range(waves)]
         ends = reduce(DataFrame.union, found).groupBy("doc_id")
-        ends = ends.agg(*(F.expr(f"sort_array(collect_list({c})) AS {c}") for c in ("start", "stop")))
+        ends = ends.agg(*(F.sort_array(F.collect_list(c)).alias(c) for c in ("start", "stop")))
         # With starts and stops each in order, a run ends wherever a stop is before the next start.
         merged = """zip_with(
             filter(start, (place, k) -> k = 0 OR place > stop[k - 1]),
@@ -109,7 +109,11 @@ class _Routing:
 
 
 def _plan_routing(texts: DataFrame, window: int, waves: int) -> _Routing:
-    """A slot is hot if it has more suffixes than a bucket should, so fewer are than buckets."""
+    """A slot is hot if it has more suffixes than a bucket should, so fewer are than buckets.
+
+    A portion of text reports only the slots that fill over half a bucket's share of it. What is
+    left out adds up to half a bucket per slot at most.
+    """
     n_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(n_bytes // (waves * BUCKET_SUFFIXES) + 1, task_count(texts.sparkSession))
     routing = _Routing(window, waves, n_buckets)
@@ -119,7 +123,8 @@ def _plan_routing(texts: DataFrame, window: int, waves: int) -> _Routing:
             _, counts, anchors = _strips(segments, routing)
             slots, which = np.unique(routing.slots(anchors), return_inverse=True)
             totals = np.bincount(which, counts).astype(np.int64)
-            yield pa.record_batch({"slot": slots, "n": totals})
+            heavy = totals > counts.sum() / (2 * waves * n_buckets)
+            yield pa.record_batch({"slot": slots[heavy], "n": totals[heavy]})
 
     loads = texts.mapInArrow(count_suffixes, "slot bigint, n bigint").groupBy("slot")
     hot = loads.agg(F.sum("n").alias("n")).where(F.col("n") > n_bytes // (waves * n_buckets))
@@ -177,7 +182,7 @@ def _segments(
 
 
 def _strips(segments: Ragged, routing: _Routing) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of neighbouring suffixes with one anchor: where each starts, how many, and the anchor."""
+    """Runs of suffixes with one anchor: where each starts, how many it has, and the anchor."""
     data, offsets, window = *segments, routing.window
     width = min(_ANCHOR_BYTES, window // 3 + 1)
     reach = window - width + 1
@@ -238,7 +243,8 @@ def _blocks(
     columns = [doc_ids[heads], anchors[heads] >> 24, text.lengths, np.diff(copies)]
     bounds = [*run_starts(buckets[heads]).tolist(), len(heads)]
     for a, b in zip(bounds, bounds[1:]):
-        ragged = [places[sent[copies[a] : copies[b]]], text.values[text.offsets[a] : text.offsets[b]]]
+        data = text.values[text.offsets[a] : text.offsets[b]]
+        ragged = [places[sent[copies[a] : copies[b]]], data]
         blocks[int(buckets[heads[a]])] = _pack([c[a:b] for c in columns] + ragged, _STRIP_TYPES)
     return pa.record_batch([list(blocks), list(blocks.values())], _BLOCKS)
 
