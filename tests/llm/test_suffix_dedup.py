@@ -28,6 +28,7 @@ def test_the_query_equals_brute_force(spark, sample_tables, sample_texts):
 @pytest.mark.parametrize("window, waves", [(1, 1), (12, 3), (50, 2)])
 def test_awkward_and_long_texts_equal_brute_force(spark, monkeypatch, window, waves):
     monkeypatch.setattr(suffix_dedup, "SEGMENT_BYTES", 997)
+    monkeypatch.setattr(suffix_dedup, "SORTED_BYTES", 500)
     draw, passage = random.Random(window), prose(0, 3000)
     texts = AWKWARD * 2 + ["".join(draw.choices("ab", k=300)) for _ in range(10)]
     texts += [passage, passage[500:549], passage[600:650], f"x{passage[3000:9000]}y" * 2]

@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ from wordloom.llm.ragged import Ragged, offsets_of, ranges, rolling_hashes, run_
 from wordloom.plans.parallel import task_count
 from wordloom.plans.scratch import Scratch, store
 
-BUCKET_SUFFIXES = 2**21
+BUCKET_SUFFIXES = 2**20
+SORTED_BYTES = 2**22
 SEGMENT_BYTES = 2**22
 
 _ANCHOR_BYTES = 16
@@ -36,7 +38,6 @@ _STRIPS_AT_ONCE = 2**18
 _BLOCKS = pa.schema({"bucket": pa.int64(), "block": pa.binary()})
 _SPANS = pa.schema({"doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()})
 _SPAN_TYPES = ("<i8", "<i4", "<i4")
-# Per strip: its document, anchor, length and number of places; then those places and its bytes.
 _STRIP_TYPES = ("<i8", "<u4", "<i4", "<i4", "<i4", "u1")
 
 
@@ -108,6 +109,26 @@ class _Routing:
         return (anchors % (self.waves * self.n_buckets * _SLOTS_PER_BUCKET)).astype(np.int64)
 
 
+class _Strips(NamedTuple):
+    """Strips with their bytes end to end. Each stands at ``n_places`` places in its document."""
+
+    doc_ids: np.ndarray
+    anchors: np.ndarray
+    lengths: np.ndarray
+    n_places: np.ndarray
+    places: np.ndarray
+    data: np.ndarray
+
+    @classmethod
+    def unpack(cls, blocks: list[bytes]) -> _Strips:
+        return cls(*_unpack(blocks, _STRIP_TYPES))
+
+    def where(self, kept: np.ndarray) -> _Strips:
+        places = self.places[np.repeat(kept, self.n_places)]
+        data = self.data[np.repeat(kept, self.lengths)]
+        return type(self)(*(column[kept] for column in self[:4]), places, data)
+
+
 def _plan_routing(texts: DataFrame, window: int, waves: int) -> _Routing:
     """A slot is hot if it has more suffixes than a bucket should, so fewer are than buckets.
 
@@ -145,11 +166,23 @@ def _sort_wave(texts: DataFrame, routing: _Routing, wave: int) -> DataFrame:
                 strips = _copy_strips(segments.values, starts[some], counts[some], routing.window)
                 yield _blocks(strips, doc_ids[segment], places, anchors[some], routing)
 
-    def sort(bucket: pa.Table) -> pa.Table:
-        if bucket["bucket"][0].as_py() < 0:
-            return pa.table(_unpack(bucket["block"], _SPAN_TYPES), _SPANS)
-        strips = _unpack(bucket["block"], _STRIP_TYPES)
-        return pa.table(_repeats_in_bucket(*strips, routing.window), _SPANS)
+    def sort(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held, limit = [], 0, SORTED_BYTES
+        for batch in bucket:
+            for block in batch["block"].to_pylist():
+                if batch["bucket"][0].as_py() < 0:
+                    yield pa.record_batch(_unpack([block], _SPAN_TYPES), _SPANS)
+                    continue
+                # A passage in every portion sends a strip from each. A strip that repeats others
+                # throughout has no more to say, so such a bucket is sorted in bounded instalments.
+                if n_held > limit:
+                    spans, rest = _sort_strips(_Strips.unpack(held), routing.window)
+                    yield spans
+                    held = [_pack(rest, _STRIP_TYPES)]
+                    n_held, limit = len(held[0]), max(limit, 2 * len(held[0]))
+                held.append(block)
+                n_held += len(block)
+        yield _sort_strips(_Strips.unpack(held), routing.window)[0]
 
     blocks = texts.mapInArrow(deal, "bucket bigint, block binary")
     return blocks.groupBy("bucket").applyInArrow(sort, "doc_id bigint, start int, stop int")
@@ -249,55 +282,56 @@ def _blocks(
     return pa.record_batch([list(blocks), list(blocks.values())], _BLOCKS)
 
 
-def _pack(columns: list[np.ndarray], types: tuple[str, ...]) -> bytes:
+def _pack(columns: Iterable[np.ndarray], types: tuple[str, ...]) -> bytes:
     parts = [column.astype(kind).tobytes() for column, kind in zip(columns, types)]
     sizes = np.array([len(part) for part in parts], "<u4")
     return zstandard.compress(b"".join([sizes.tobytes(), *parts]), 1)
 
 
-def _unpack(blocks: pa.ChunkedArray, types: tuple[str, ...]) -> list[np.ndarray]:
+def _unpack(blocks: list[bytes], types: tuple[str, ...]) -> list[np.ndarray]:
     columns = [bytearray() for _ in types]
     for block in blocks:
-        data, start = memoryview(zstandard.decompress(block.as_py())), 4 * len(types)
+        data, start = memoryview(zstandard.decompress(block)), 4 * len(types)
         for column, size in zip(columns, np.frombuffer(data[:start], "<u4").tolist()):
             column += data[start : start + size]
             start += size
     return [np.frombuffer(column, kind) for column, kind in zip(columns, types)]
 
 
-def _repeats_in_bucket(
-    doc_ids: np.ndarray,
-    anchors: np.ndarray,
-    lengths: np.ndarray,
-    n_places: np.ndarray,
-    places: np.ndarray,
-    data: np.ndarray,
-    window: int,
-) -> list[np.ndarray]:
-    """The radix sort. Each pass splits the groups by their next bytes, as many as fit in a word."""
-    offsets = offsets_of(lengths)
-    padded = np.pad(data, (0, 8))
-    digits = np.ndarray(len(data), ">u8", padded, strides=(1,))
-    strips, group, first = _shared_groups(anchors, doc_ids)
-    counts = lengths[strips] - window + 1
-    suffixes = ranges(offsets[strips], counts)
-    group, owners = np.repeat(group, counts), np.repeat(doc_ids[strips], counts)
+def _sort_strips(strips: _Strips, window: int) -> tuple[pa.RecordBatch, _Strips]:
+    """The spans of the repeated windows, and the strips that have any other window."""
+    offsets = offsets_of(strips.lengths)
+    repeats = _radix_sort(strips, offsets, window)
+    strip = np.searchsorted(offsets, repeats, "right") - 1
+    rest = strips.where(np.bincount(strip, minlength=len(offsets) - 1) <= strips.lengths - window)
+    heads = run_starts(repeats + strip - np.arange(len(repeats)))
+    sizes = np.diff(heads, append=len(repeats)) + window - 1
+    strip = strip[heads]
+    copies = strips.n_places[strip]
+    starts = strips.places[ranges(offsets_of(strips.n_places)[strip], copies)]
+    starts = starts + np.repeat(repeats[heads] - offsets[strip], copies)
+    spans = [np.repeat(strips.doc_ids[strip], copies), starts, starts + np.repeat(sizes, copies)]
+    return pa.record_batch(spans, _SPANS), rest
+
+
+def _radix_sort(strips: _Strips, offsets: np.ndarray, window: int) -> np.ndarray:
+    """Where in the strips' bytes a window starts that an earlier document has too.
+
+    The anchor is the first digit. Each pass then splits the groups by their next bytes, as many as
+    fit in a word beside the number of the group.
+    """
+    digits = np.ndarray(len(strips.data), ">u8", np.pad(strips.data, (0, 8)), strides=(1,))
+    shared, group, first = _shared_groups(strips.anchors, strips.doc_ids)
+    counts = strips.lengths[shared] - window + 1
+    suffixes = ranges(offsets[shared], counts)
+    group, owners = np.repeat(group, counts), np.repeat(strips.doc_ids[shared], counts)
     depth = 0
     while depth < window:
         width = min((64 - max(len(group), 1).bit_length()) // 8, window - depth)
         keys = (group << 8 * width) | (digits[suffixes + depth] >> 64 - 8 * width)
         order, group, first = _shared_groups(keys, owners)
         suffixes, owners, depth = suffixes[order], owners[order], depth + width
-
-    repeats = np.sort(suffixes[owners > first])
-    strip = np.searchsorted(offsets, repeats, "right") - 1
-    heads = run_starts(repeats + strip - np.arange(len(repeats)))
-    sizes = np.diff(heads, append=len(repeats)) + window - 1
-    strip = strip[heads]
-    copies = n_places[strip]
-    starts = places[ranges(offsets_of(n_places)[strip], copies)]
-    starts = starts + np.repeat(repeats[heads] - offsets[strip], copies)
-    return [np.repeat(doc_ids[strip], copies), starts, starts + np.repeat(sizes, copies)]
+    return np.sort(suffixes[owners > first])
 
 
 def _shared_groups(keys: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
