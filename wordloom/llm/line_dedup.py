@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.documents import edit_texts, identified, let, texts_of
-from wordloom.plans.scratch import Scratch, store
+from wordloom.plans.lookup import Lookup
+from wordloom.plans.scratch import Scratch, materialize, store
 
 MAX_COUNTERS = 2**20
 
 _COUNTERS_PER_DOCUMENT = 16
+_CROWDED = 8
 _BITMAPS = ("bitmap_0", "bitmap_1")
 _LINE = ("doc_id", "line_no", "size", *_BITMAPS)
 _PAIR = ("doc_id", "line_no", "earlier_doc_id", "earlier_line_no")
@@ -50,7 +52,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, waves: int = 2
         rarity = scratch.store(_rarity_table(texts))
         lines = scratch.store(_first_of_equal_lines(texts, rarity, least))
         followers = _verified([_leader_pairs(lines, least)], texts, least, scratch)
-        open_lines = scratch.store(lines.join(followers, ["doc_id", "line_no"], "left_anti"))
+        open_lines = lines.join(followers, ["doc_id", "line_no"], "left_anti")
         pairs = [_prefix_pairs(open_lines, lines, least, wave, waves) for wave in range(waves)]
         matched = _verified(pairs, texts, least, scratch)
         kept = open_lines.join(matched, ["doc_id", "line_no"], "left_anti")
@@ -114,24 +116,27 @@ def _first_of_equal_lines(texts: DataFrame, rarity: DataFrame, least: Fraction)
         *bitmaps,
         f"""struct(doc_id, line_no,
             transform(slice(keys, 1, {spare} + 1), key -> hash(key)) AS prefix,
-            hash(slice(keys, {spare} + 1, size(keys))) AS suffix) AS line""",
+            xxhash64(slice(keys, {spare} + 1, size(keys))) AS suffix) AS line""",
     )
     firsts = sets.groupBy("digest", "size", *_BITMAPS).agg(F.min("line").alias("line"))
     return firsts.select("line.*", "size", *_BITMAPS)
 
 
 def _leader_pairs(lines: DataFrame, least: Fraction) -> DataFrame:
-    """Each line with the first one that ends its prefix alike, or that has the same suffix.
+    """Each line with the first line of every crowded *family* that it belongs to.
 
-    One match is enough to remove a line. So a large family of near copies is settled here with
-    two pairs per member at most, and only what is left of it takes part in the full join.
+    A family has the same two neighbouring prefix tokens, or the same tokens after the prefix. One
+    match is enough to remove a line, so a large group of near copies is settled here with a few
+    pairs per member, and only what is left of it looks for partners in the full join.
     """
-    ends = "hash(try_element_at(prefix, -2), element_at(prefix, -1))"
-    members = lines.selectExpr(*_LINE, f"explode(array({ends}, suffix)) AS family")
-    families = members.groupBy("family").agg(
-        F.min(F.struct(*_LINE)).alias("leader"), F.count("*").alias("n")
-    )
-    leaders = _as_earlier(families.where("n > 1").select("family", "leader.*"))
+    neighbours = "zip_with(slice(prefix, 2, size(prefix)), prefix, (a, b) -> xxhash64(a, b))"
+    families = f"slice({neighbours}, 1, size(prefix) - 1) || array(suffix)"
+    members = lines.selectExpr(*_LINE, f"explode({families}) AS family")
+    sizes = members.groupBy("family").count()
+    crowded = Lookup(sizes.where(F.col("count") >= _CROWDED).select("family"), "family")
+    members = materialize(crowded.inner_join(members, "family"))
+    leaders = members.groupBy("family").agg(F.min(F.struct(*_LINE)).alias("leader"))
+    leaders = _as_earlier(leaders.select("family", "leader.*"))
     pairs = members.join(leaders, F.expr("family = earlier_family") & _may_match(least))
     return pairs.select(*_PAIR)
 
