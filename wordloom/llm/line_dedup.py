@@ -197,7 +197,8 @@ def _verified(
                 lambda n: F.struct(n.alias("line_no"), _token_set(lines[n]).alias("tokens")),
             ),
         )
-        tokens = brief.store(texts.join(wanted, "doc_id").select("doc_id", F.inline(picked)))
+        fetched = Lookup(wanted, "doc_id").inner_join(texts, "doc_id", wanted="wanted")
+        tokens = brief.store(fetched.select("doc_id", F.inline(picked)))
         both = pairs.join(_as_earlier(tokens), list(_PAIR[2:])).join(tokens, list(_PAIR[:2]))
         overlap = "size(array_intersect(tokens, earlier_tokens))"
         matches = both.where(_reaches(overlap, "size(tokens) + size(earlier_tokens)", least))
