@@ -173,7 +173,7 @@ def _encode_shared_chunks(
     with Scratch() as scratch:
         list_chunks = partial(_list_chunks, chunk_bytes=chunk_bytes)
         chunks = scratch.store(texts.mapInArrow(list_chunks, ddl))
-        repeated = chunks.groupBy("digest").count().where("count > 1")
+        repeated = scratch.store(chunks.groupBy("digest").count().where("count > 1"))
         places = scratch.store(chunks.join(repeated, "digest", "left_semi"))
         scratch.discard(chunks)
         firsts = places.groupBy("digest").agg(F.expr("min(struct(doc_id, start, length)) AS first"))

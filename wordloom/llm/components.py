@@ -19,8 +19,11 @@ def smallest_reachable(links: DataFrame, scratch: Scratch) -> DataFrame:
     """
     links = scratch.store(links.distinct())
     while not _are_stars(links):
-        before, links = links, scratch.store(_large_stars(_small_stars(links)).distinct())
-        scratch.discard(before)
+        stars = _small_stars(links)
+        # Spark can split a join only if neither side is an aggregate that is still under way.
+        onward = scratch.store(_least_parents(stars, "parent"))
+        before, links = links, scratch.store(_large_stars(stars, onward).distinct())
+        scratch.discard(before, onward)
     return links
 
 
@@ -35,9 +38,9 @@ def _small_stars(links: DataFrame) -> DataFrame:
     )
 
 
-def _large_stars(links: DataFrame) -> DataFrame:
+def _large_stars(links: DataFrame, least_parents: DataFrame) -> DataFrame:
     """Move every link on to the least parent of its parent."""
-    onward = links.join(_least_parents(links, "parent"), "parent", "left")
+    onward = links.join(least_parents, "parent", "left")
     return onward.selectExpr("node", "coalesce(least, parent) AS parent")
 
 

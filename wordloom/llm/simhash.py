@@ -72,7 +72,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int) -> DataFrame:
     """
     with Scratch() as scratch:
         nodes = scratch.store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-        tiles = _tiles(nodes, block_masks(max_distance, nodes.count()))
+        tiles = _tiles(nodes, block_masks(max_distance, nodes.count()), scratch)
         links = tiles.mapInArrow(
             lambda batches: _close_links(batches, max_distance), "node bigint, parent bigint"
         )
@@ -116,7 +116,7 @@ def _fingerprint(text: bytes, shingle: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view("<i8")[0])
 
 
-def _tiles(nodes: DataFrame, masks: list[int]) -> DataFrame:
+def _tiles(nodes: DataFrame, masks: list[int], scratch: Scratch) -> DataFrame:
     """The fingerprints that agree on some blocks, in rows of bounded size.
 
     A crowded bucket is hashed into stripes, and each pair of stripes is a tile of its own.
@@ -126,7 +126,7 @@ def _tiles(nodes: DataFrame, masks: list[int]) -> DataFrame:
     )
     sizes = keyed.groupBy("bucket").count().where("count > 1")
     stripes = sizes.selectExpr("bucket", f"int(ceil(count / {STRIPE_ROWS})) AS n_stripes")
-    members = keyed.join(stripes.hint("merge"), "bucket").selectExpr(
+    members = keyed.join(scratch.store(stripes).hint("merge"), "bucket").selectExpr(
         "*",
         "int(pmod(xxhash64(fingerprint), n_stripes)) AS stripe",
         "explode(sequence(0, n_stripes - 1)) AS other",
