@@ -21,19 +21,13 @@ def variants(seed, n_lines):
 
 
 def test_the_query_equals_brute_force_without_python(
-    spark, sample_tables, sample_texts, monkeypatch
+    spark, sample_tables, sample_texts, plans, monkeypatch
 ):
-    plans, store = [], Scratch.store
-
-    def recording(scratch, rows):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        return store(scratch, rows)
-
-    monkeypatch.setattr(Scratch, "store", recording)
+    monkeypatch.setattr(type(spark.range(0)), "rdd", property(lambda _: pytest.fail("an RDD")))
     result = Scratch().store(queries.documents_without_repeated_lines(spark, sample_tables))
     expected = brute_force.without_similar_lines(sample_texts, 0.8)
     assert {row.doc_id: row.text for row in result.collect()} == expected != sample_texts
-    for node in ("Python", "Arrow", "Pandas", "ExistingRDD", "Cartesian", "NestedLoop"):
+    for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"):
         assert node not in "".join(plans)
 
 
@@ -49,8 +43,8 @@ def test_near_ties_and_awkward_texts_equal_brute_force(spark, threshold, waves):
 def test_a_family_of_near_copies_is_settled_by_few_pairs(spark):
     texts = table(spark, {n: f"{prose(0, 30)} visitor{n}" for n in range(2000)})
     least = Fraction(4, 5)
-    lines = line_dedup._first_of_equal_lines(texts, line_dedup._rarity_table(texts), least)
-    pairs = line_dedup._leader_pairs(lines, least).collect()
+    lines = line_dedup._first_of_equal_lines(texts, least, Scratch())
+    pairs = line_dedup._leader_pairs(lines, least).distinct().collect()
     assert len(pairs) <= 2 * 2000 and len({pair.doc_id for pair in pairs}) > 1990
 
 

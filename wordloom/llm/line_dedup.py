@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordloom.functions.numbers import keyed_uniform
 from wordloom.llm.documents import edit_texts, identified, let, texts_of
 from wordloom.plans.lookup import Lookup
 from wordloom.plans.scratch import Scratch, materialize, store
@@ -23,7 +24,8 @@ from wordloom.plans.scratch import Scratch, materialize, store
 MAX_COUNTERS = 2**20
 
 _COUNTERS_PER_DOCUMENT = 16
-_CROWDED = 8
+_LEVEL_BITS = 6
+_SPOTTING_SHARE = 1 / 8
 _BITMAPS = ("bitmap_0", "bitmap_1")
 _LINE = ("doc_id", "line_no", "size", *_BITMAPS)
 _PAIR = ("doc_id", "line_no", "earlier_doc_id", "earlier_line_no")
@@ -49,8 +51,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, waves: int = 2
     docs = identified(docs)
     texts = texts_of(docs)
     with Scratch() as scratch:
-        rarity = scratch.store(_rarity_table(texts))
-        lines = scratch.store(_first_of_equal_lines(texts, rarity, least))
+        with Scratch() as brief:
+            lines = scratch.store(_first_of_equal_lines(texts, least, brief))
         followers = _verified([_leader_pairs(lines, least)], texts, least, scratch)
         open_lines = lines.join(followers, ["doc_id", "line_no"], "left_anti")
         pairs = [_prefix_pairs(open_lines, lines, least, wave, waves) for wave in range(waves)]
@@ -60,63 +62,73 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, waves: int = 2
     return edit_texts(docs, kept, _keep_lines)
 
 
-def _tokens(text: Column, blanks: str = "\t\r") -> Column:
-    """Splitting at one plain character avoids a regular expression, but leaves empty tokens."""
-    spaced = reduce(lambda so_far, c: F.replace(so_far, F.lit(c), F.lit(" ")), blanks, text)
-    return F.split(F.lower(spaced), " ")
-
-
 def _token_set(line: Column) -> Column:
-    return F.array_except(_tokens(line), F.array(F.lit("")))
+    """Splitting at one plain character avoids a regular expression, but leaves empty tokens."""
+    spaced = reduce(lambda so_far, c: F.replace(so_far, F.lit(c), F.lit(" ")), "\t\r", line)
+    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
 
 
 def _is_blank(line: Column) -> Column:
     return ~line.rlike(r"[^ \t\r]")
 
 
-def _rarity_table(texts: DataFrame) -> DataFrame:
-    """One row with one array: how often the tokens under each hash occur, on a log scale.
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Every line that is not blank, with its ``digest`` and a hash for each distinct token."""
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    hashes = F.transform(_token_set(F.col("line")), lambda token: F.hash(token))
+    return lines.where(~_is_blank(F.col("line"))).select(
+        "doc_id", "line_no", F.xxhash64("line").alias("digest"), hashes.alias("hashes")
+    )
+
+
+def _rarity_table(hashed: DataFrame, n_counters: int) -> DataFrame:
+    """One row with one array: how many of all lines have a token under each hash, on a log scale.
 
-    Every token of the corpus is counted, in at most ``MAX_COUNTERS`` counters of a byte each.
     Tokens that share a counter look commoner than they are, which costs time but never a match.
+    A level is kept in the top bits of an integer.
     """
-    n_counters = min(_COUNTERS_PER_DOCUMENT * (texts.count() + 1), MAX_COUNTERS)
-    tokens = texts.select(F.explode(_tokens(F.col("text"), "\t\r\n")).alias("token"))
-    hits = tokens.selectExpr(f"pmod(xxhash64(token), {n_counters}) AS id")
-    counts = hits.union(texts.sparkSession.range(n_counters)).groupBy("id").count()
-    in_order = "sort_array(collect_list(id * 128 + int(2 * log2(count))))"
-    return counts.selectExpr(f"transform({in_order}, entry -> tinyint(entry % 128)) AS levels")
+    hits = hashed.select(F.explode_outer("hashes").alias("token"))
+    hits = hits.selectExpr(f"token & {n_counters - 1} AS id")
+    counts = hits.union(hashed.sparkSession.range(n_counters)).groupBy("id").count()
+    in_order = "sort_array(collect_list(id * 64 + least(int(1.5 * log2(count)), 63)))"
+    level = f"shiftleft(int(entry % 64) - 32, {32 - _LEVEL_BITS})"
+    return counts.selectExpr(f"transform({in_order}, entry -> {level}) AS levels")
 
 
-def _first_of_equal_lines(texts: DataFrame, rarity: DataFrame, least: Fraction) -> DataFrame:
-    """The first line with each set of tokens, and what the filters need to know of that set."""
+def _first_of_equal_lines(texts: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
+    """The first of all copies of each line, and what the filters need to know of its tokens.
 
-    def rarest_first(levels: Column) -> Column:
-        def sort_key(token: Column) -> Column:
-            level = levels[F.pmod(token, F.size(levels)).cast("int")].cast("long")
-            return F.shiftleft(level, 56) + F.shiftrightunsigned(token, 8)
+    A token's key is its level and then its hash. Keys that collide only add candidates, because
+    the tokens of a line are made distinct before they are hashed.
+    """
+    n_counters = min(_COUNTERS_PER_DOCUMENT << texts.count().bit_length(), MAX_COUNTERS)
+    hashed = scratch.store(_hashed_lines(texts))
+    rarity = scratch.store(_rarity_table(hashed, n_counters))
 
-        hashes = F.transform(_tokens(F.col("line")), lambda token: F.xxhash64(token))
-        distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-        return F.sort_array(F.transform(distinct, sort_key))
+    def keys(levels: Column) -> Column:
+        def key(token: Column) -> Column:
+            # An array that cannot hold nulls is sorted as plain integers.
+            level = F.coalesce(F.get(levels, token.bitwiseAND(n_counters - 1)), F.lit(0))
+            return level.bitwiseOR(F.shiftrightunsigned(token, _LEVEL_BITS))
 
-    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(~_is_blank(F.col("line"))).withColumn("levels", rarity.scalar())
-    lines = lines.select("doc_id", "line_no", let(F.col("levels"), rarest_first).alias("keys"))
+        return F.transform("hashes", key)
+
+    lines = hashed.withColumns({"size": F.size("hashes"), "levels": rarity.scalar()})
+    lines = lines.withColumn("keys", F.sort_array(let(F.col("levels"), keys)))
     # A matching line lacks at most this many of the tokens, so it has one of any more than that.
-    spare = f"int(size(keys) * {least.denominator - least.numerator}L div {least.denominator})"
+    spare = f"int(size * {least.denominator - least.numerator}L div {least.denominator})"
     # Each token flips one of 128 bits: bit 6 of its key picks the word, the lower ones the bit.
     bitmaps = (
-        f"aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft({flip}, int(key & 63))) AS {name}"
-        for name, flip in zip(_BITMAPS, ("key >> 6 & 1", "~key >> 6 & 1"))
+        f"aggregate(keys, 0L, (bits, key) -> if({mine}, bits ^ shiftleft(1L, key), bits)) AS {name}"
+        for name, mine in zip(_BITMAPS, ("key & 64 = 0", "key & 64 = 64"))
     )
     sets = lines.selectExpr(
-        "xxhash64(keys) AS digest",
-        "size(keys) AS size",
+        "digest",
+        "size",
         *bitmaps,
         f"""struct(doc_id, line_no,
-            transform(slice(keys, 1, {spare} + 1), key -> hash(key)) AS prefix,
-            xxhash64(slice(keys, {spare} + 1, size(keys))) AS suffix) AS line""",
+            slice(keys, 1, {spare} + 1) AS prefix,
+            hash(slice(keys, {spare} + 2, size)) AS suffix) AS line""",
     )
     firsts = sets.groupBy("digest", "size", *_BITMAPS).agg(F.min("line").alias("line"))
     return firsts.select("line.*", "size", *_BITMAPS)
@@ -125,20 +137,24 @@ def _first_of_equal_lines(texts: DataFrame, rarity: DataFrame, least: Fraction)
 def _leader_pairs(lines: DataFrame, least: Fraction) -> DataFrame:
     """Each line with the first line of every crowded *family* that it belongs to.
 
-    A family has the same two neighbouring prefix tokens, or the same tokens after the prefix. One
-    match is enough to remove a line, so a large group of near copies is settled here with a few
-    pairs per member, and only what is left of it looks for partners in the full join.
+    A family has the same two neighbouring prefix tokens, or the same tokens from the last of them
+    on. One match is enough to remove a line, so a large group of near copies is settled here with
+    a few pairs per member, and only what is left of it looks for partners in the full join. Crowds
+    are spotted in a share of the lines; one that is overlooked is left to the full join.
     """
-    neighbours = "zip_with(slice(prefix, 2, size(prefix)), prefix, (a, b) -> xxhash64(a, b))"
-    families = f"slice({neighbours}, 1, size(prefix) - 1) || array(suffix)"
-    members = lines.selectExpr(*_LINE, f"explode({families}) AS family")
-    sizes = members.groupBy("family").count()
-    crowded = Lookup(sizes.where(F.col("count") >= _CROWDED).select("family"), "family")
-    members = materialize(crowded.inner_join(members, "family"))
+
+    def with_families(rows: DataFrame) -> DataFrame:
+        entries = rows.selectExpr("*", "posexplode(prefix) AS (position, token)")
+        family = "xxhash64(token, coalesce(get(prefix, position + 1), suffix)) AS family"
+        return entries.selectExpr(*_LINE, family)
+
+    spotted = with_families(lines.where(keyed_uniform("doc_id", "line_no") < _SPOTTING_SHARE))
+    crowded = Lookup(spotted.groupBy("family").count().where("count > 1").drop("count"), "family")
+    members = materialize(crowded.inner_join(with_families(lines), "family"))
     leaders = members.groupBy("family").agg(F.min(F.struct(*_LINE)).alias("leader"))
-    leaders = _as_earlier(leaders.select("family", "leader.*"))
-    pairs = members.join(leaders, F.expr("family = earlier_family") & _may_match(least))
-    return pairs.select(*_PAIR)
+    leaders = Lookup(leaders.select("family", "leader.*"), "family")
+    pairs = leaders.inner_join(members, "family", **{f"earlier_{name}": name for name in _LINE})
+    return pairs.where(_may_match(least)).select(*_PAIR)
 
 
 def _prefix_pairs(
