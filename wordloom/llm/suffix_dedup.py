@@ -12,7 +12,7 @@ per suffix instead of a whole window. Hashes only route: equality is decided on
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
@@ -141,7 +141,7 @@ def _plan_routing(texts: DataFrame, window: int, waves: int) -> _Routing:
 
     def count_suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, segments in _segments(batches, window):
-            _, counts, anchors = _strips(segments, routing)
+            _, counts, anchors = _strips(segments, routing, range(waves))
             slots, which = np.unique(routing.slots(anchors), return_inverse=True)
             totals = np.bincount(which, counts).astype(np.int64)
             heavy = totals > counts.sum() / (2 * waves * n_buckets)
@@ -157,10 +157,9 @@ def _sort_wave(texts: DataFrame, routing: _Routing, wave: int) -> DataFrame:
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc_ids, skipped, segments in _segments(batches, routing.window):
-            starts, counts, anchors = _strips(segments, routing)
-            ours = np.flatnonzero(routing.slots(anchors) % routing.waves == wave)
-            for first in range(0, len(ours), _STRIPS_AT_ONCE):
-                some = ours[first : first + _STRIPS_AT_ONCE]
+            starts, counts, anchors = _strips(segments, routing, [wave])
+            for first in range(0, len(starts), _STRIPS_AT_ONCE):
+                some = slice(first, first + _STRIPS_AT_ONCE)
                 segment = np.searchsorted(segments.offsets, starts[some], "right") - 1
                 places = starts[some] - segments.offsets[segment] + skipped[segment]
                 strips = _copy_strips(segments.values, starts[some], counts[some], routing.window)
@@ -214,8 +213,8 @@ def _segments(
         yield portion()
 
 
-def _strips(segments: Ragged, routing: _Routing) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of suffixes with one anchor: where each starts, how many it has, and the anchor."""
+def _strips(segments: Ragged, routing: _Routing, waves: Sequence[int]) -> tuple[np.ndarray, ...]:
+    """Some waves' runs of suffixes with one anchor: their starts, their sizes and the anchors."""
     data, offsets, window = *segments, routing.window
     width = min(_ANCHOR_BYTES, window // 3 + 1)
     reach = window - width + 1
@@ -227,9 +226,10 @@ def _strips(segments: Ragged, routing: _Routing) -> tuple[np.ndarray, np.ndarray
     anchors = anchors[starts]
 
     # Periodic text keeps one anchor for ever, so runs are cut to the reach of a single one.
-    hot = np.isin(routing.slots(anchors), routing.hot)
+    slots = routing.slots(anchors)
+    hot = np.isin(slots, routing.hot)
     step = np.where(hot, 1, reach)
-    parts = np.maximum(stops - starts + step - 1, 0) // step
+    parts = np.maximum(stops - starts + step - 1, 0) // step * np.isin(slots % routing.waves, waves)
     run = np.repeat(np.arange(len(starts)), parts)
     starts = starts[run] + ranges(0, parts) * step[run]
     anchors, hot = anchors[run], hot[run]
@@ -264,7 +264,7 @@ def _blocks(
     np.minimum.at(owners, which, doc_ids)
     late = doc_ids > owners[which]
     lengths = Ragged.from_binary(strips).lengths
-    settled = _pack([doc_ids[late], places[late], (places + lengths)[late]], _SPAN_TYPES)
+    settled = _pack(_joined_up(doc_ids[late], places[late], (places + lengths)[late]), _SPAN_TYPES)
     blocks = {-1 - hash((int(doc_ids[0]), int(places[0]))) % routing.n_buckets: settled}
 
     buckets = routing.slots(anchors) // routing.waves % routing.n_buckets
@@ -282,6 +282,13 @@ def _blocks(
     return pa.record_batch([list(blocks), list(blocks.values())], _BLOCKS)
 
 
+def _joined_up(doc_ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
+    """Spans that rise within each document, with those that touch made into one."""
+    opens = np.ones(len(starts), bool)
+    opens[1:] = (doc_ids[1:] != doc_ids[:-1]) | (starts[1:] > stops[:-1])
+    return [doc_ids[opens], starts[opens], stops[np.roll(opens, -1)]]
+
+
 def _pack(columns: Iterable[np.ndarray], types: tuple[str, ...]) -> bytes:
     parts = [column.astype(kind).tobytes() for column, kind in zip(columns, types)]
     sizes = np.array([len(part) for part in parts], "<u4")
