@@ -69,7 +69,7 @@ def _token_set(line: Column) -> Column:
 
 
 def _is_blank(line: Column) -> Column:
-    return ~line.rlike(r"[^ \t\r]")
+    return F.ltrim(line, F.lit(" \t\r")) == ""
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
@@ -105,33 +105,27 @@ def _first_of_equal_lines(texts: DataFrame, least: Fraction, scratch: Scratch) -
     hashed = scratch.store(_hashed_lines(texts))
     rarity = scratch.store(_rarity_table(hashed, n_counters))
 
-    def keys(levels: Column) -> Column:
-        def key(token: Column) -> Column:
-            # An array that cannot hold nulls is sorted as plain integers.
-            level = F.coalesce(F.get(levels, token.bitwiseAND(n_counters - 1)), F.lit(0))
-            return level.bitwiseOR(F.shiftrightunsigned(token, _LEVEL_BITS))
-
-        return F.transform("hashes", key)
-
+    # An array that cannot hold nulls is sorted as plain integers.
+    level = f"coalesce(get(levels, token & {n_counters - 1}), 0)"
+    key = f"{level} | shiftrightunsigned(token, {_LEVEL_BITS})"
+    keys = f"sort_array(transform(hashes, token -> {key}))"
     lines = hashed.withColumns({"size": F.size("hashes"), "levels": rarity.scalar()})
-    lines = lines.withColumn("keys", F.sort_array(let(F.col("levels"), keys)))
+    lines = lines.withColumn("keys", F.expr(keys))
     # A matching line lacks at most this many of the tokens, so it has one of any more than that.
     spare = f"int(size * {least.denominator - least.numerator}L div {least.denominator})"
     # Each token flips one of 128 bits: bit 6 of its key picks the word, the lower ones the bit.
-    bitmaps = (
-        f"aggregate(keys, 0L, (bits, key) -> if({mine}, bits ^ shiftleft(1L, key), bits)) AS {name}"
-        for name, mine in zip(_BITMAPS, ("key & 64 = 0", "key & 64 = 64"))
-    )
     sets = lines.selectExpr(
         "digest",
         "size",
-        *bitmaps,
+        "aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(1L, key)) AS both_words",
+        "aggregate(keys, 0L, (bits, k) -> if(k & 64 = 0, bits ^ shiftleft(1L, k), bits)) AS word",
         f"""struct(doc_id, line_no,
             slice(keys, 1, {spare} + 1) AS prefix,
             hash(slice(keys, {spare} + 2, size)) AS suffix) AS line""",
     )
-    firsts = sets.groupBy("digest", "size", *_BITMAPS).agg(F.min("line").alias("line"))
-    return firsts.select("line.*", "size", *_BITMAPS)
+    firsts = sets.groupBy("digest", "size", "both_words", "word").agg(F.min("line").alias("line"))
+    bitmaps = f"word AS {_BITMAPS[0]}", f"both_words ^ word AS {_BITMAPS[1]}"
+    return firsts.selectExpr("line.*", "size", *bitmaps)
 
 
 def _leader_pairs(lines: DataFrame, least: Fraction) -> DataFrame:
