@@ -43,7 +43,7 @@ def test_near_ties_and_awkward_texts_equal_brute_force(spark, threshold, waves):
 def test_a_family_of_near_copies_is_settled_by_few_pairs(spark):
     texts = table(spark, {n: f"{prose(0, 30)} visitor{n}" for n in range(2000)})
     least = Fraction(4, 5)
-    lines = line_dedup._first_of_equal_lines(texts, least, Scratch())
+    lines = line_dedup._distinct_lines(texts, least, Scratch())
     pairs = line_dedup._leader_pairs(lines, least).distinct().collect()
     assert len(pairs) <= 2 * 2000 and len({pair.doc_id for pair in pairs}) > 1990
 

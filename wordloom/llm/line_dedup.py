@@ -13,6 +13,7 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,8 +52,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, waves: int = 2
     docs = identified(docs)
     texts = texts_of(docs)
     with Scratch() as scratch:
-        with Scratch() as brief:
-            lines = scratch.store(_first_of_equal_lines(texts, least, brief))
+        lines = _distinct_lines(texts, least, scratch)
         followers = _verified([_leader_pairs(lines, least)], texts, least, scratch)
         open_lines = lines.join(followers, ["doc_id", "line_no"], "left_anti")
         pairs = [_prefix_pairs(open_lines, lines, least, wave, waves) for wave in range(waves)]
@@ -95,16 +95,29 @@ def _rarity_table(hashed: DataFrame, n_counters: int) -> DataFrame:
     return counts.selectExpr(f"transform({in_order}, entry -> {level}) AS levels")
 
 
-def _first_of_equal_lines(texts: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
+def _distinct_lines(texts: DataFrame, least: Fraction, scratch: Scratch) -> DataFrame:
+    """Count the tokens, order each line's by rarity, and store one row per distinct line.
+
+    Both steps read the hashed tokens. Spark's cache copies such arrays whole, where Parquet would
+    encode every element, and what a lost executor held is computed again from the texts.
+    """
+    n_counters = min(_COUNTERS_PER_DOCUMENT << texts.count().bit_length(), MAX_COUNTERS)
+    hashed = _hashed_lines(texts).persist(StorageLevel.DISK_ONLY)
+    try:
+        rarity = scratch.store(_rarity_table(hashed, n_counters))
+        return scratch.store(_first_of_equal_lines(hashed, rarity, n_counters, least))
+    finally:
+        hashed.unpersist()
+
+
+def _first_of_equal_lines(
+    hashed: DataFrame, rarity: DataFrame, n_counters: int, least: Fraction
+) -> DataFrame:
     """The first of all copies of each line, and what the filters need to know of its tokens.
 
     A token's key is its level and then its hash. Keys that collide only add candidates, because
     the tokens of a line are made distinct before they are hashed.
     """
-    n_counters = min(_COUNTERS_PER_DOCUMENT << texts.count().bit_length(), MAX_COUNTERS)
-    hashed = scratch.store(_hashed_lines(texts))
-    rarity = scratch.store(_rarity_table(hashed, n_counters))
-
     # An array that cannot hold nulls is sorted as plain integers.
     level = f"coalesce(get(levels, token & {n_counters - 1}), 0)"
     key = f"{level} | shiftrightunsigned(token, {_LEVEL_BITS})"
