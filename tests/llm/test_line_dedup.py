@@ -48,6 +48,14 @@ def test_a_family_of_near_copies_is_settled_by_few_pairs(spark):
     assert len(pairs) <= 2 * 2000 and len({pair.doc_id for pair in pairs}) > 1990
 
 
+def test_a_line_goes_even_if_its_only_match_was_settled_by_a_family(spark):
+    base = [f"w{n}" for n in range(40)]
+    texts = {n: " ".join([*base, f"visitor{n}"]) for n in range(300)}
+    texts[300] = " ".join([*base[8:], "visitor7"])
+    result = dict(remove_similar_lines(table(spark, texts)).collect())
+    assert result == brute_force.without_similar_lines(texts, 0.8) and result[300] == ""
+
+
 def test_untidy_rows_keep_their_columns(spark):
     docs = untidy_table(spark)
     result = remove_similar_lines(docs)

@@ -29,7 +29,8 @@ _LEVEL_BITS = 6
 _SPOTTING_SHARE = 1 / 8
 _BITMAPS = ("bitmap_0", "bitmap_1")
 _LINE = ("doc_id", "line_no", "size", *_BITMAPS)
-_PAIR = ("doc_id", "line_no", "earlier_doc_id", "earlier_line_no")
+_PAIR = ("doc_id", "line_no", "other_doc_id", "other_line_no")
+_OTHER_IS_EARLIER = "(other_doc_id < doc_id OR other_doc_id = doc_id AND other_line_no < line_no)"
 
 
 def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, waves: int = 2) -> DataFrame:
@@ -38,8 +39,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, waves: int = 2
     Lines end at line feeds and are ordered by ``doc_id``, then by their place in the document. A
     line's tokens are its distinct lower-cased runs of characters other than space, tab and
     carriage return. Two lines match if the Jaccard similarity of their tokens is at least
-    ``threshold``. A line goes if any earlier line of the input matches it, kept or not. The join
-    runs in ``waves`` parts, one after another, which divides its peak disk use by that number.
+    ``threshold``. A line goes if any earlier line of the input matches it, kept or not. The main
+    join runs in ``waves`` parts, one after another, which divides its peak disk use by that number.
 
     Blank lines always stay, as do null and empty texts; a document that loses every line stays
     with an empty text. Lines and texts may have any length. ``n_chars`` is brought up to date,
@@ -55,7 +56,9 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, waves: int = 2
         lines = _distinct_lines(texts, least, scratch)
         followers = _verified([_leader_pairs(lines, least)], texts, least, scratch)
         open_lines = lines.join(followers, ["doc_id", "line_no"], "left_anti")
-        pairs = [_prefix_pairs(open_lines, lines, least, wave, waves) for wave in range(waves)]
+        settled = scratch.store(lines.join(followers, ["doc_id", "line_no"], "left_semi"))
+        pairs = [_open_pairs(open_lines, least, wave, waves) for wave in range(waves)]
+        pairs.append(_settled_pairs(open_lines, settled, least))
         matched = _verified(pairs, texts, least, scratch)
         kept = open_lines.join(matched, ["doc_id", "line_no"], "left_anti")
         kept = store(kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
@@ -160,44 +163,60 @@ def _leader_pairs(lines: DataFrame, least: Fraction) -> DataFrame:
     members = materialize(crowded.inner_join(with_families(lines), "family"))
     leaders = members.groupBy("family").agg(F.min(F.struct(*_LINE)).alias("leader"))
     leaders = Lookup(leaders.select("family", "leader.*"), "family")
-    pairs = leaders.inner_join(members, "family", **{f"earlier_{name}": name for name in _LINE})
-    return pairs.where(_may_match(least)).select(*_PAIR)
+    pairs = leaders.inner_join(members, "family", **{f"other_{name}": name for name in _LINE})
+    return pairs.where(f"{_OTHER_IS_EARLIER} AND {_may_match(least)}").select(*_PAIR)
 
 
-def _prefix_pairs(
-    open_lines: DataFrame, lines: DataFrame, least: Fraction, wave: int, waves: int
-) -> DataFrame:
-    """Candidates for the open lines among all lines, through one wave's share of the tokens.
+def _open_pairs(open_lines: DataFrame, least: Fraction, wave: int, waves: int) -> DataFrame:
+    """Candidates among the open lines, the later one first, through one wave's share of the tokens.
 
-    This is a plain inner join, so Spark splits the partition of a very frequent token.
+    The shorter line of a pair must share more of its tokens than the longer one, so it is indexed
+    under only the first half or so of its prefix.
     """
+    probes = _prefix_entries(open_lines).where(f"pmod(token, {waves}) = {wave}")
+    index = probes.where(_reaches("size - position", "2L * size", least))
+    shorter = f"(other_size < size OR other_size = size AND {_OTHER_IS_EARLIER})"
+    both = "struct(doc_id, line_no), struct(other_doc_id AS doc_id, other_line_no AS line_no)"
+    pairs = _prefix_join(probes, index, shorter, least)
+    pairs = pairs.selectExpr(f"greatest({both}) AS later", f"least({both}) AS earlier")
+    return pairs.select("later.*", "earlier.*").toDF(*_PAIR)
+
+
+def _settled_pairs(open_lines: DataFrame, settled: DataFrame, least: Fraction) -> DataFrame:
+    """Candidates for the open lines among earlier ones that are already known to go."""
+    index = _prefix_entries(settled)
+    tokens = Lookup(index.select("token").distinct(), "token")
+    probes = tokens.inner_join(_prefix_entries(open_lines), "token")
+    return _prefix_join(probes, index, _OTHER_IS_EARLIER, least)
+
 
-    def entries(rows: DataFrame) -> DataFrame:
-        exploded = rows.selectExpr(*_LINE, "posexplode(prefix) AS (position, token)")
-        return exploded.where(f"pmod(token, {waves}) = {wave}")
+def _prefix_entries(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(*_LINE, "posexplode(prefix) AS (position, token)")
 
+
+def _prefix_join(probes: DataFrame, index: DataFrame, order: str, least: Fraction) -> DataFrame:
+    """The pairs in the given order that share a prefix token and pass every filter.
+
+    This is a plain inner join, so Spark splits the partition of a very frequent token.
+    """
     # If this is the first token that two lines share, they share no more than either has left.
-    overlap = "least(size - position, earlier_size - earlier_position)"
-    by_position = F.expr(_reaches(overlap, "bigint(size) + earlier_size", least))
-    condition = F.expr("token = earlier_token") & by_position & _may_match(least)
-    index = _as_earlier(entries(lines)).hint("merge")
-    return entries(open_lines).join(index, condition).select(*_PAIR)
+    overlap = "least(size - position, other_size - other_position)"
+    by_position = _reaches(overlap, "bigint(size) + other_size", least)
+    condition = f"token = other_token AND {_may_match(least)} AND {by_position} AND {order}"
+    return probes.join(_as_other(index).hint("merge"), F.expr(condition)).select(*_PAIR)
 
 
-def _as_earlier(rows: DataFrame) -> DataFrame:
-    return rows.toDF(*(f"earlier_{name}" for name in rows.columns))
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*(f"other_{name}" for name in rows.columns))
 
 
-def _may_match(least: Fraction) -> Column:
-    """The bitmap and length filters, and the order of the two lines."""
-    total = "bigint(size) + earlier_size"
+def _may_match(least: Fraction) -> str:
+    """SQL for the bitmap and length filters."""
+    total = "bigint(size) + other_size"
     # Each differing bit stands for at least one token that only one of the lines has.
-    apart = " + ".join(f"bit_count({name} ^ earlier_{name})" for name in _BITMAPS)
-    return F.expr(
-        f"""{_reaches(f"({total} - ({apart})) div 2", total, least)}
-        AND {_reaches("least(size, earlier_size)", total, least)}
-        AND (earlier_doc_id < doc_id OR earlier_doc_id = doc_id AND earlier_line_no < line_no)"""
-    )
+    apart = " + ".join(f"bit_count({name} ^ other_{name})" for name in _BITMAPS)
+    by_bitmap = _reaches(f"shiftright({total} - ({apart}), 1)", total, least)
+    return f"{by_bitmap} AND {_reaches('least(size, other_size)', total, least)}"
 
 
 def _reaches(overlap: str, total: str, least: Fraction) -> str:
@@ -222,9 +241,9 @@ def _verified(
         )
         fetched = Lookup(wanted, "doc_id").inner_join(texts, "doc_id", wanted="wanted")
         tokens = brief.store(fetched.select("doc_id", F.inline(picked)))
-        both = pairs.join(_as_earlier(tokens), list(_PAIR[2:])).join(tokens, list(_PAIR[:2]))
-        overlap = "size(array_intersect(tokens, earlier_tokens))"
-        matches = both.where(_reaches(overlap, "size(tokens) + size(earlier_tokens)", least))
+        both = pairs.join(_as_other(tokens), list(_PAIR[2:])).join(tokens, list(_PAIR[:2]))
+        overlap = "size(array_intersect(tokens, other_tokens))"
+        matches = both.where(_reaches(overlap, "size(tokens) + size(other_tokens)", least))
         return scratch.store(matches.select(*_PAIR[:2]).distinct())
 
 
