@@ -39,8 +39,8 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, waves: int = 2
     Lines end at line feeds and are ordered by ``doc_id``, then by their place in the document. A
     line's tokens are its distinct lower-cased runs of characters other than space, tab and
     carriage return. Two lines match if the Jaccard similarity of their tokens is at least
-    ``threshold``. A line goes if any earlier line of the input matches it, kept or not. The main
-    join runs in ``waves`` parts, one after another, which divides its peak disk use by that number.
+    ``threshold``. A line goes if any earlier line of the input matches it, kept or not. The join
+    runs in ``waves`` parts, one after another, which divides its peak disk use by that number.
 
     Blank lines always stay, as do null and empty texts; a document that loses every line stays
     with an empty text. Lines and texts may have any length. ``n_chars`` is brought up to date,
@@ -55,12 +55,11 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, waves: int = 2
     with Scratch() as scratch:
         lines = _distinct_lines(texts, least, scratch)
         followers = _verified([_leader_pairs(lines, least)], texts, least, scratch)
-        open_lines = lines.join(followers, ["doc_id", "line_no"], "left_anti")
-        settled = scratch.store(lines.join(followers, ["doc_id", "line_no"], "left_semi"))
-        pairs = [_open_pairs(open_lines, least, wave, waves) for wave in range(waves)]
-        pairs.append(_settled_pairs(open_lines, settled, least))
+        settled = followers.withColumn("settled", F.lit(True))
+        lines = lines.join(settled, ["doc_id", "line_no"], "left").fillna({"settled": False})
+        pairs = [_prefix_pairs(lines, least, wave, waves) for wave in range(waves)]
         matched = _verified(pairs, texts, least, scratch)
-        kept = open_lines.join(matched, ["doc_id", "line_no"], "left_anti")
+        kept = lines.where("NOT settled").join(matched, ["doc_id", "line_no"], "left_anti")
         kept = store(kept.groupBy("doc_id").agg(F.collect_list("line_no").alias("kept")))
     return edit_texts(docs, kept, _keep_lines)
 
@@ -167,43 +166,30 @@ def _leader_pairs(lines: DataFrame, least: Fraction) -> DataFrame:
     return pairs.where(f"{_OTHER_IS_EARLIER} AND {_may_match(least)}").select(*_PAIR)
 
 
-def _open_pairs(open_lines: DataFrame, least: Fraction, wave: int, waves: int) -> DataFrame:
-    """Candidates among the open lines, the later one first, through one wave's share of the tokens.
+def _prefix_pairs(lines: DataFrame, least: Fraction, wave: int, waves: int) -> DataFrame:
+    """Candidate pairs, the later line first, through one wave's share of the tokens.
 
     The shorter line of a pair must share more of its tokens than the longer one, so it is indexed
-    under only the first half or so of its prefix.
-    """
-    probes = _prefix_entries(open_lines).where(f"pmod(token, {waves}) = {wave}")
-    index = probes.where(_reaches("size - position", "2L * size", least))
-    shorter = f"(other_size < size OR other_size = size AND {_OTHER_IS_EARLIER})"
-    both = "struct(doc_id, line_no), struct(other_doc_id AS doc_id, other_line_no AS line_no)"
-    pairs = _prefix_join(probes, index, shorter, least)
-    pairs = pairs.selectExpr(f"greatest({both}) AS later", f"least({both}) AS earlier")
-    return pairs.select("later.*", "earlier.*").toDF(*_PAIR)
-
-
-def _settled_pairs(open_lines: DataFrame, settled: DataFrame, least: Fraction) -> DataFrame:
-    """Candidates for the open lines among earlier ones that are already known to go."""
-    index = _prefix_entries(settled)
-    tokens = Lookup(index.select("token").distinct(), "token")
-    probes = tokens.inner_join(_prefix_entries(open_lines), "token")
-    return _prefix_join(probes, index, _OTHER_IS_EARLIER, least)
-
-
-def _prefix_entries(lines: DataFrame) -> DataFrame:
-    return lines.selectExpr(*_LINE, "posexplode(prefix) AS (position, token)")
-
-
-def _prefix_join(probes: DataFrame, index: DataFrame, order: str, least: Fraction) -> DataFrame:
-    """The pairs in the given order that share a prefix token and pass every filter.
+    under only the first half or so of its prefix. A ``settled`` line is known to go and looks for
+    no partner; it is indexed under its whole prefix, where later lines of any length find it.
 
     This is a plain inner join, so Spark splits the partition of a very frequent token.
     """
+    entries = lines.selectExpr(*_LINE, "settled", "posexplode(prefix) AS (position, token)")
+    entries = entries.where(f"pmod(token, {waves}) = {wave}")
+    probes = entries.where("NOT settled").drop("settled")
+    index = entries.where(f"settled OR {_reaches('size - position', '2L * size', least)}")
+
     # If this is the first token that two lines share, they share no more than either has left.
     overlap = "least(size - position, other_size - other_position)"
     by_position = _reaches(overlap, "bigint(size) + other_size", least)
-    condition = f"token = other_token AND {_may_match(least)} AND {by_position} AND {order}"
-    return probes.join(_as_other(index).hint("merge"), F.expr(condition)).select(*_PAIR)
+    one_way = f"if(other_settled OR other_size = size, {_OTHER_IS_EARLIER}, other_size < size)"
+    condition = f"token = other_token AND {_may_match(least)} AND {by_position} AND {one_way}"
+    pairs = probes.join(_as_other(index).hint("merge"), F.expr(condition))
+
+    both = "struct(doc_id, line_no), struct(other_doc_id AS doc_id, other_line_no AS line_no)"
+    pairs = pairs.selectExpr(f"greatest({both}) AS later", f"least({both}) AS earlier")
+    return pairs.select("later.*", "earlier.*").toDF(*_PAIR)
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
