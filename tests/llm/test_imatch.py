@@ -56,6 +56,41 @@ def test_texts_without_terms_are_like_their_copies_only(spark, lexicon):
     assert all(likenesses(spark, lexicon, list(zip(AWKWARD[1:], AWKWARD[2:]))) == 0)
 
 
+def near_copies(text, count):
+    """Made up for the test: each copy has one word replaced by a word of another text."""
+    copies = [text.split() for _ in range(count)]
+    for n, copy in enumerate(copies):
+        copy[n % len(copy)] = CORPUS[n % len(CORPUS)].split()[n // len(CORPUS)]
+    return [" ".join(copy) for copy in copies]
+
+
+def test_a_group_with_a_third_of_the_rows_keeps_its_terms(spark):
+    text = prose(999, 300, 20_000)
+    docs = table(spark, dict(enumerate([*CORPUS.values(), *near_copies(text, 100)])))
+    own = set(text.split()).difference(*map(str.split, CORPUS.values()))
+    assert own and own <= {row.term for row in build_lexicon(docs).table.collect()}
+
+
+@pytest.mark.parametrize("n_copies", [100, 300, 1800], ids=["a third", "most", "nearly all"])
+def test_near_copies_are_alike_however_many_rows_they_hold(spark, n_copies):
+    text = prose(999, 300, 20_000)
+    copies = near_copies(text, n_copies)
+    lexicon = build_lexicon(table(spark, dict(enumerate([*CORPUS.values(), *copies]))))
+    others = [CORPUS[n] for n in range(100)]
+    edited = [" ".join(text.split()[:200] + other.split()[:100]) for other in others]
+    pairs = [(text, other) for other in (*copies[:100], *edited, *others)]
+    light, heavy, unrelated = likenesses(spark, lexicon, pairs).reshape(3, -1)
+    assert light.min() > 0.3 and np.mean(heavy > unrelated) > 0.9
+    assert unrelated.mean() < 0.02
+
+
+def test_a_text_without_lexicon_terms_is_signed_over_its_own(spark, lexicon):
+    terms = [f"unheard{n}" for n in range(100)]
+    others = (", ".join(terms[::-1] * 2).upper(), " ".join([*terms[1:], in_band()[0]]))
+    same_terms, one_changed = likenesses(spark, lexicon, [(" ".join(terms), x) for x in others])
+    assert same_terms == 1 and 0.3 < one_changed < 1
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same(spark, cramped_spark, lexicon):
     docs = table(cramped_spark, CORPUS)
     joined = fingerprint_documents(docs, build_lexicon(docs, **BAND)).collect()

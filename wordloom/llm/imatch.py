@@ -7,6 +7,10 @@ lexicon terms in sorted order, so it ignores word order, repeats and every term
 One changed lexicon term changes that signature. So a fingerprint has further ones, each over a
 random subset of the lexicon, and one of them survives any edit that misses its subset. The subsets
 shrink geometrically: large ones tell close copies apart, and small ones outlast heavy edits.
+
+The band can miss most of a text: one in a rare language, or one copied so often that all its words
+are common. Such a text fills the signatures that the lexicon leaves empty from its other terms,
+under random subsets of the same sizes, so its near copies are found however many there are.
 """
 
 from __future__ import annotations
@@ -28,16 +32,21 @@ from wordloom.plans.scratch import Scratch
 _DIGITS = 8
 _NO_TERMS = "0" * _DIGITS
 _TERMS_AT_ONCE = 2**16
+# The share of a text's distinct terms that the lexicon must hold to describe it alone.
+_ENOUGH_COVER = 1 / 3
 
 
 def build_lexicon(
-    docs: DataFrame, min_idf: float = math.log(10), max_idf: float = math.log(10_000)
+    docs: DataFrame, min_idf: float = math.log(2), max_idf: float = math.log(10_000)
 ) -> Lookup:
     """The ``term`` and ``term_id`` of each word with an IDF in the band, numbered in sorted order.
 
     The IDF is ``ln(rows / rows with the word)`` over all rows, where a null text is empty. So the
     lexicon has at most ``exp(max_idf)`` times as many terms as an average text, at any corpus
     size. It is broadcast only if it is measured to be small.
+
+    Copies count as rows. By default a word is too common only if over half of the rows have it,
+    so a group of copies with a third of the rows keeps its terms.
     """
     present = F.explode(F.array_distinct(words("text"))).alias("term")
     counts = docs.select(present).groupBy("term").count()
@@ -59,8 +68,10 @@ def fingerprint_documents(
 
     A fingerprint is ``n_signatures`` signatures of 8 hex digits. The first is over the whole
     lexicon and the last over ``smallest_share`` of it; a signature without terms is all zeros.
-    A text without any lexicon term, a null or empty one too, has the hash of the text itself as
-    its first signature. So equal texts always have equal fingerprints, and a likeness of 1.
+    If under a third of a text's distinct terms are in the lexicon, its signatures without a
+    lexicon term are over its other terms. A text without any word, a null or empty one too, has
+    the hash of the text itself as its first signature. So equal texts always have equal
+    fingerprints, and a likeness of 1.
 
     Rows that repeat one another in id, text and kept columns give one row, and a null id is like
     any other. Other columns are ignored, and an empty table gives an empty one.
@@ -70,12 +81,13 @@ def fingerprint_documents(
     shares = np.geomspace(1, smallest_share, n_signatures)
     text = F.coalesce("text", F.lit(""))
     identity = F.struct("doc_id", *keep).alias("row"), F.xxhash64(text).alias("whole")
-    present = F.posexplode_outer(F.array_distinct(words("text"))).alias("place", "term")
+    present = F.explode_outer(F.array_distinct(words("text"))).alias("term")
     terms = docs.select(*identity, "text").select("row", "whole", present)
     found = lexicon.left_join(terms, "term", term_id="term_id")
-    # A text's first row stays in any case, so that a text without lexicon terms is not lost.
-    found = found.where("term_id IS NOT NULL OR coalesce(place, 0) = 0").groupBy("row", "whole")
-    found = found.agg(F.sort_array(F.collect_set("term_id")).alias("terms"))
+    # A term outside the lexicon goes by its hash, made negative to tell it from an id.
+    outside = F.when(F.isnotnull("term"), F.hash("term").bitwiseOR(-(2**31)))
+    found = found.select("row", "whole", F.coalesce("term_id", outside).alias("term_id"))
+    found = found.groupBy("row", "whole").agg(F.sort_array(F.collect_set("term_id")).alias("terms"))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,17 +118,34 @@ def likeness(ours: Column | str, theirs: Column | str) -> Column:
 def _sign(sorted_terms: pa.Array, whole: np.ndarray, shares: np.ndarray) -> list[str]:
     sizes = np.asarray(sorted_terms.value_lengths())
     rows = np.repeat(np.arange(len(sizes)), sizes)
-    distinct, terms = np.unique(np.asarray(sorted_terms.flatten()), return_inverse=True)
+    terms = np.asarray(sorted_terms.flatten())
+    in_band = terms >= 0
+    uncovered = np.bincount(rows[in_band], minlength=len(sizes)) < _ENOUGH_COVER * sizes
+    outside = uncovered[rows] & ~in_band
     signatures = np.zeros((len(sizes), len(shares)), ">u4")
     signatures[sizes == 0, 0] = _shorten(whole[sizes == 0].view(np.uint64))
+    for number, signed, n_terms, hashes in _hash_subsets(rows[outside], terms[outside], shares):
+        # Unrelated texts share common words, so a single one counts only as a text's only word.
+        telling = (n_terms > 1) | (number == 0)
+        signatures[signed[telling], number] = hashes[telling]
+    for number, signed, _, hashes in _hash_subsets(rows[in_band], terms[in_band], shares):
+        signatures[signed, number] = hashes
+    return [row.tobytes().hex() for row in signatures]
+
+
+def _hash_subsets(
+    rows: np.ndarray, terms: np.ndarray, shares: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per random subset: its number, the rows with terms in it, their counts and their hashes."""
+    distinct, terms = np.unique(terms.astype(np.uint32), return_inverse=True)
     for number, share in enumerate(shares):
         draws = mix(distinct.astype(np.uint64) + np.uint64((number + 1) << 32))
         chosen = np.flatnonzero((draws <= share * 2.0**64)[terms])
         heads = run_starts(rows[chosen])
-        places = ranges(1, np.diff(heads, append=len(chosen))).astype(np.uint64)
+        n_terms = np.diff(heads, append=len(chosen))
+        places = ranges(1, n_terms).astype(np.uint64)
         hashes = np.add.reduceat(mix(draws[terms[chosen]] + mix(places)), heads)
-        signatures[rows[chosen[heads]], number] = _shorten(hashes)
-    return [row.tobytes().hex() for row in signatures]
+        yield number, rows[chosen[heads]], n_terms, _shorten(hashes)
 
 
 def _shorten(hashes: np.ndarray) -> np.ndarray:
