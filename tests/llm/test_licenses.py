@@ -1,4 +1,5 @@
 import textwrap
+from importlib.resources import files
 
 from tests.llm.corpora import AWKWARD, UNTIDY_TEXTS, prose, table, untidy_table
 from wordloom.llm import queries
@@ -56,6 +57,32 @@ def test_headers_and_notices_are_found_within_long_texts(spark):
     assert scanned(spark, [text]) == [(["Apache-2.0", "CC0-1.0"], None)]
 
 
+def long_text(license_id):
+    return (files("wordloom.llm") / "long_licenses" / f"{license_id}.txt").read_text("utf-8")
+
+
+def test_long_licences_are_known_as_whole_texts(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    apache = long_text("Apache-2.0")
+    # The holder and the changed wording are made up for the test.
+    filled_in = apache.replace("[yyyy] [name of copyright owner]", "2031 Ada Example")
+    changed = apache.replace("irrevocable", "revocable")
+    texts = [*map(long_text, names), filled_in, apache.partition("APPENDIX")[0], changed]
+    assert [whole for _, whole in scanned(spark, texts)] == [*names, *["Apache-2.0"] * 2, None]
+
+
+def test_wordings_of_several_paragraphs_are_found_within_other_text(spark):
+    cases = [(name, text) for name, text in common_licenses() if "\n\n" in text]
+    cases += [("Apache-2.0", long_text("Apache-2.0").partition("APPENDIX")[2])]
+    cases += [("Apache-2.0", APACHE_HEADER.replace("icense", "icence"))]
+    # The changed wordings are made up for the test.
+    others = [f"{MIT} Except on Sundays.", MIT.replace("above", "below")]
+    texts = [*(text for _, text in cases), *others]
+    found = scanned(spark, [f"{prose(0, 50)}\n\n{text}\n\n{prose(1, 50)}" for text in texts])
+    assert [name for (name, _), (ids, whole) in zip(cases, found) if name not in ids or whole] == []
+    assert found[len(cases) :] == [([], None)] * len(others)
+
+
 def test_own_wordings_need_not_fit_in_a_broadcast(cramped_spark):
     rows = [("B", "1. Be kind."), ("A", "(a) be kind"), ("A", None), (None, "x"), ("C", "...")]
     known = cramped_spark.createDataFrame(rows, "license_id string, text string")

@@ -1,7 +1,9 @@
-"""The licences that a scan knows by default: short public licence texts, and common notices."""
+"""The licences that a scan knows by default: public licence texts, headers and common notices."""
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 _NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
 PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE {liable} BE LIABLE FOR ANY CLAIM, DAMAGES OR
@@ -111,7 +113,7 @@ more details.
 You should have received a copy of the {name} along with this program. If not, see
 <https://www.gnu.org/licenses/>."""
 
-# Whole licences and standard file headers, by SPDX identifier.
+# Short licences and standard file headers, by SPDX identifier.
 _TEXTS = {
     "0BSD": _ISC.format(condition=""),
     "AGPL-3.0-or-later": _GNU_HEADER.format(name="GNU Affero General Public License"),
@@ -179,4 +181,16 @@ def common_licenses() -> list[tuple[str, str]]:
                 wordings += [(license_id, f"{opening} {called}") for opening in _OPENINGS]
                 if license_id in _TEXTS:
                     wordings.append((license_id, f"{called}\n\n{_TEXTS[license_id]}"))
-    return wordings
+    return wordings + long_licenses()
+
+
+def long_licenses() -> list[tuple[str, str]]:
+    """The long licences in full, and without the advice on applying them that copies often drop."""
+    wordings = []
+    for file in (files(__package__) / "long_licenses").iterdir():
+        license_id, text = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        wordings.append((license_id, text))
+        terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+        if end:
+            wordings += [(license_id, terms + end), (license_id, terms)]
+    return sorted(wordings)

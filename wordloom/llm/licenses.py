@@ -43,16 +43,18 @@ _LINE_START = r"\n[^\p{L}\p{N}\n(©]*+"
 _COPYRIGHT_LINE = r"(?:copyright[ \t:]*+(?:\(c\)|[©\[<{]|\d{4})|(?:\(c\)|©)[ \t]*+\d{4})"
 _LIST_NUMBER = r"(?:\d{1,2}\.|\(?(?:\d{1,2}|[a-z])\))[ \t]"
 _RESERVATION = "allrightsreserved"
+_OPENING_CHARS = 12
+_OPENING_SLOTS = 2**16
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per document: the sorted ``licenses`` found in it, and the ``whole_text_license`` if any.
 
-    The entire text is looked up, and so is each entire paragraph and line, which finds a header or
-    a notice within other text. A wording in the middle of a line is not found. ``known`` has a
-    ``license_id`` and a ``text`` per wording, by default those of ``common_licenses``; it is
-    broadcast only if it is measured to be small. If one wording is known under several ids, all
-    are listed, and the first is the ``whole_text_license``.
+    The entire text is looked up, and so is each entire line, paragraph and run of paragraphs, which
+    finds a licence, a header or a notice within other text. A wording in the middle of a line is
+    not found. ``known`` has a ``license_id`` and a ``text`` per wording, by default those of
+    ``common_licenses``; it is broadcast only if it is measured to be small. If one wording is known
+    under several ids, all are listed, and the first is the ``whole_text_license``.
 
     Null and empty texts match nothing, and long texts are read whole. Other columns are ignored,
     and an empty table gives an empty one. Rows with a null or repeated ``doc_id`` are settled by
@@ -74,7 +76,16 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
     # No spelling halves a text, so a longer part cannot have a known digest.
     longest = wordings.table.select(F.max("n_bytes")).first()[0] or 0
-    parts = let(_bare_lines(F.col("text")), lambda lines: _digests(lines, 2 * longest + 64))
+    # These sets are bounded by the slots and by the longest wording, however many are known.
+    spelled = _spelled(F.col("form"))
+    shapes = F.collect_set(_opening(spelled)), F.collect_set(F.length(spelled))
+    openings, lengths = forms.agg(*shapes).first()
+
+    def digests(lines: Column) -> Column:
+        runs = let(_paragraphs(lines), lambda each: _run_digests(each, openings, lengths))
+        return F.concat(_digests(lines, 2 * longest + 64), runs)
+
+    parts = let(_bare_lines(F.col("text")), digests)
     parts = texts_of(identified(docs)).select("doc_id", F.posexplode(parts).alias("part", "digest"))
     found = wordings.left_join(parts, "digest", ids="ids")
     ids = "from_json(ids, 'array<string>')"
@@ -109,11 +120,42 @@ def _digests(lines: Column, max_bytes: int) -> Column:
     return F.transform(forms, lambda form: F.when(F.octet_length(form) <= max_bytes, _digest(form)))
 
 
+def _paragraphs(lines: Column) -> Column:
+    forms = F.transform(F.split(lines, "\n\n"), lambda part: _spelled(_joined(part)))
+    return F.array_remove(forms, "")
+
+
+def _run_digests(paragraphs: Column, openings: list[int], lengths: list[int]) -> Column:
+    """The digests of the runs of paragraphs that have a known opening and a known length."""
+    empty = F.expr("named_struct('length', 0, 'known', cast(array() AS array<int>))")
+
+    def extended(run: Column, paragraph: Column) -> Column:
+        length, known = run["length"] + F.length(paragraph), run["known"]
+        known = F.when(length.isin(lengths), F.concat(known, F.array(length))).otherwise(known)
+        return F.struct(length.alias("length"), known.alias("known"))
+
+    def starting_at(paragraph: Column, place: Column) -> Column:
+        # No paragraph is empty, so a wording has no more of them than it has characters.
+        rest = F.slice(paragraphs, place + 1, max(lengths, default=0))
+        known = F.aggregate(rest, empty, extended)["known"]
+        digests = F.transform(known, lambda n: F.sha2(F.left(F.array_join(rest, ""), n), 256))
+        return F.when(_opening(paragraph).isin(openings), digests)
+
+    return F.flatten(F.array_compact(F.transform(paragraphs, starting_at)))
+
+
+def _opening(spelled: Column) -> Column:
+    return F.pmod(F.hash(F.substring(spelled, 1, _OPENING_CHARS)), F.lit(_OPENING_SLOTS))
+
+
 def _digest(form: Column) -> Column:
     """A reservation of rights counts as part of a copyright line, unless it stands alone."""
-    spelled = reduce(
+    return F.sha2(F.when(form == _RESERVATION, form).otherwise(_spelled(form)), 256)
+
+
+def _spelled(form: Column) -> Column:
+    return reduce(
         lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)),
         [(_RESERVATION, ""), *EQUIVALENT_SPELLINGS.items()],
         form,
     )
-    return F.sha2(F.when(form == _RESERVATION, form).otherwise(spelled), 256)
