@@ -4,6 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from tests.comparing import plan_of
 from tests.llm.corpora import AWKWARD, prose, table, untidy_table
 from wordloom.llm.imatch import build_lexicon, fingerprint_documents, likeness
 
@@ -103,3 +104,8 @@ def test_untidy_rows_and_no_rows(spark, lexicon):
     assert prints.columns == ["doc_id", "size", "fingerprint"]
     assert prints.count() == docs.distinct().count()
     assert fingerprint_documents(empty, build_lexicon(empty)).collect() == []
+
+
+def test_a_broadcast_lexicon_signs_the_terms_where_they_lie(spark, lexicon):
+    plan = plan_of(fingerprint_documents(table(spark, CORPUS), lexicon))
+    assert "collect_set" not in plan and "BroadcastHashJoin" in plan

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.llm.documents import let, words
-from wordloom.llm.ragged import mix, ranges, run_starts, slices_by_weight
+from wordloom.llm.ragged import Ragged, mix, ranges, run_starts, slices_by_weight
 from wordloom.plans.lookup import Lookup
 from wordloom.plans.ordering import number_rows
 from wordloom.plans.scratch import Scratch
@@ -81,12 +81,68 @@ def fingerprint_documents(
     shares = np.geomspace(1, smallest_share, n_signatures)
     text = F.coalesce("text", F.lit(""))
     identity = F.struct("doc_id", *keep).alias("row"), F.xxhash64(text).alias("whole")
+    rows = docs.select(*identity, "text")
+    sign = _sign_in_place if lexicon.is_small else _sign_after_join
+    return sign(rows, lexicon, shares).select("row.*", "fingerprint")
+
+
+def _sign_in_place(rows: DataFrame, lexicon: Lookup, shares: np.ndarray) -> DataFrame:
+    """A broadcast join leaves a text's terms together, so only fingerprints are shuffled.
+
+    Each text starts with one extra row without a term, which alone carries its identity.
+    """
+    listed = F.concat(F.array(F.lit(None)), F.coalesce(words("text"), F.array()))
+    terms = rows.select("row", "whole", F.explode_outer(listed).alias("term"))
+    found = lexicon.left_join(terms, "term", term_id="term_id")
+    head = F.when(F.isnull("term"), F.struct("row", "whole")).alias("head")
+    found = found.select(head, _term_number().alias("term_id"))
+
+    def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in _whole_texts(batches):
+            heads = texts["head"].drop_null().combine_chunks()
+            wholes = np.asarray(heads.field("whole"))
+            prints = _sign(_distinct_terms(texts["term_id"]), wholes, shares)
+            yield pa.record_batch({"head": heads, "fingerprint": prints})
+
+    schema = found.select("head", F.lit("").alias("fingerprint")).schema
+    return found.mapInArrow(sign, schema).select("head.*", "fingerprint").distinct()
+
+
+def _whole_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows, cut only where a text starts."""
+    held, n_rows = [], 0
+    for batch in batches:
+        if n_rows >= _TERMS_AT_ONCE and batch["term_id"].null_count:
+            cut = batch["term_id"].is_null().index(True).as_py()
+            yield pa.Table.from_batches([*held, batch[:cut]])
+            held, n_rows, batch = [], 0, batch[cut:]
+        held.append(batch)
+        n_rows += len(batch)
+    if n_rows:
+        yield pa.Table.from_batches(held)
+
+
+def _distinct_terms(terms: pa.ChunkedArray) -> pa.Array:
+    """For each null, the sorted distinct terms between it and the next."""
+    is_head = np.asarray(terms.is_null())
+    texts = np.cumsum(is_head)[~is_head] - 1
+    keys = np.sort((texts << 32) + 2**31 + np.asarray(terms.drop_null()))
+    keys = keys[run_starts(keys)]
+    offsets = np.searchsorted(keys, np.arange(is_head.sum() + 1) << 32)
+    return Ragged((keys - 2**31).astype(np.int32), offsets).to_lists()
+
+
+def _term_number() -> Column:
+    """A term outside the lexicon goes by its hash, made negative to tell it from an id."""
+    return F.coalesce("term_id", F.when(F.isnotnull("term"), F.hash("term").bitwiseOR(-(2**31))))
+
+
+def _sign_after_join(rows: DataFrame, lexicon: Lookup, shares: np.ndarray) -> DataFrame:
+    """A shuffle join scatters a text's terms, so they are gathered again."""
     present = F.explode_outer(F.array_distinct(words("text"))).alias("term")
-    terms = docs.select(*identity, "text").select("row", "whole", present)
+    terms = rows.select("row", "whole", present)
     found = lexicon.left_join(terms, "term", term_id="term_id")
-    # A term outside the lexicon goes by its hash, made negative to tell it from an id.
-    outside = F.when(F.isnotnull("term"), F.hash("term").bitwiseOR(-(2**31)))
-    found = found.select("row", "whole", F.coalesce("term_id", outside).alias("term_id"))
+    found = found.select("row", "whole", _term_number().alias("term_id"))
     found = found.groupBy("row", "whole").agg(F.sort_array(F.collect_set("term_id")).alias("terms"))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +153,7 @@ def fingerprint_documents(
                 yield pa.record_batch({"row": batch["row"][part], "fingerprint": prints})
 
     schema = found.select("row", F.lit("").alias("fingerprint")).schema
-    return found.mapInArrow(sign, schema).select("row.*", "fingerprint")
+    return found.mapInArrow(sign, schema)
 
 
 def likeness(ours: Column | str, theirs: Column | str) -> Column:
