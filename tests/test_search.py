@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
-from tests.comparing import assert_same_table, on, rows_of, run_sql
+from tests.comparing import assert_same_table, on, rows_of, run_sql, shuffled_bytes
 from wordloom.operators import analogies, clusters, neighbors, projection, search
 from wordloom.operators.components import word_components
 from wordloom.operators.search import directions
@@ -194,3 +194,18 @@ def test_long_chains_are_one_component_each(spark):
     links = spark.range(2, 1000).selectExpr("id AS i", "id - 2 AS j", "1L AS x")
     found = rows_of(word_components(Matrix(dictionary, links)).drop("word"))
     assert found == [*((n, n % 2, 500) for n in range(1000)), (1000, 1000, 1)]
+
+
+def test_a_vector_is_shuffled_per_block_and_not_per_region(spark):
+    vectors = np.random.default_rng(0).normal(size=(1600, 50))
+    known = known_words(spark, {f"w{n}": vector for n, vector in enumerate(vectors)})
+    assert sum(shuffled_bytes(neighbors.neighbor_graph(known)).values()) < 10 * vectors.nbytes
+
+
+def test_neighbors_do_not_depend_on_blocks_or_instalments(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(200, 4))
+    vectors[::2] = vectors[1] + 1e-9 * vectors[::2]
+    known = known_words(spark, {f"w{n}": vector for n, vector in enumerate(vectors)})
+    expected = rows_of(neighbors.neighbor_graph(known))
+    monkeypatch.setattr(neighbors, "MAX_BLOCK_COMPONENTS", 200)
+    assert rows_of(neighbors.neighbor_graph(known)) == expected
