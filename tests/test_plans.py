@@ -8,16 +8,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import on, plan_of, rows_of
+from tests.comparing import on, plan_of, rows_of, shuffled_bytes
 from wordloom import StorageError
 from wordloom.operators.estimates import estimate_cost
-from wordloom.operators.matrix import matrix_stats, valid_cells
+from wordloom.operators.matrix import matrix_stats, valid_cells, with_words
 from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, TiledMatrix, grid_side
 from wordloom.plans.lookup import BROADCAST_LIMIT, Lookup
 from wordloom.plans.ordering import number_rows, running_totals, top_k
 from wordloom.plans.pruning import covering_ranges
 from wordloom.plans.scratch import Scratch, shared_folder
 from wordloom.queries.inputs import Inputs
+from wordloom.schemas import Matrix
 
 SKEWED_KEYS = [0] * 300 + [None] * 300 + list(range(1, 300))
 
@@ -156,3 +157,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StorageError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_only_cells_with_a_rare_word_are_shuffled_for_their_words(cramped_spark):
+    dictionary = cramped_spark.range(100).selectExpr("id AS word_id", "string(id) AS word")
+    cells = cramped_spark.range(20_000).selectExpr("if(id < 110, id, 1) AS i", "0L AS j", "id AS x")
+    named = with_words(Matrix(dictionary, cells))
+    assert sum(shuffled_bytes(named).values()) < 50_000
+    expected = [(n, str(n if n < 110 else 1), "0") for n in range(20_000) if not 100 <= n < 110]
+    assert rows_of(named, "x", "word_i", "word_j") == expected

@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 
 from wordloom.operators.matrix import as_word_pairs
 from wordloom.operators.tokens import Corpus, tokenize
-from wordloom.operators.vocabulary import build_dictionary, filter_vocabulary, word_counts
-from wordloom.operators.windows import Windowing, context_pairs, sliding_windows
+from wordloom.operators.vocabulary import (
+    assign_word_ids,
+    build_dictionary,
+    filter_vocabulary,
+    word_counts,
+)
+from wordloom.operators.windows import Windowing, context_pairs, restore_order, sliding_windows
 from wordloom.plans.lookup import Lookup
 from wordloom.plans.ordering import number_rows
 from wordloom.plans.scratch import materialize
+from wordloom.plans.tally import tally
 from wordloom.schemas import Matrix
 from wordloom.settings import WINDOW_SIZE, VocabularyRule, Weighting
 
@@ -32,6 +38,8 @@ def encode_pairs(
 ) -> DataFrame:
     """Every pair of different dictionary words in a window, as ids ``anchor`` and ``context``."""
     encoded = ids.left_join(tokens, "token", token_id="word_id")
+    if not ids.is_small:
+        encoded = restore_order(encoded, tokens.count(), windowing)
     return context_pairs(sliding_windows(encoded, windowing, "token_id", keep))
 
 
@@ -42,12 +50,12 @@ def unordered(pairs: DataFrame) -> DataFrame:
 
 def count_pairs(pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The cells ``i``, ``j``, ``x``. A pair adds 1 whatever its distance and direction."""
-    return unordered(pairs).groupBy(*by, "i", "j").agg(F.expr("count(*) AS x"))
+    return tally(unordered(pairs), ("i", "j"), {"x": [1]}, by=by)
 
 
 def count_ordered_pairs(pairs: DataFrame) -> DataFrame:
     """How often, as ``n``, each ``anchor`` is followed by each ``context``."""
-    return pairs.groupBy("anchor", "context").agg(F.expr("count(*) AS n"))
+    return tally(pairs, ("anchor", "context"), {"n": [1]})
 
 
 def build_matrix(

@@ -43,9 +43,7 @@ def audit_cells(matrix: Matrix) -> DataFrame:
 def with_words(matrix: Matrix) -> DataFrame:
     """The cells of known ids, with ``word_i`` and ``word_j``."""
     words = words_by_id(matrix.dictionary)
-    cells = words.hold(matrix.cells)
-    words = words.for_columns(cells, "i", "j")
-    return words.inner_join(words.inner_join(cells, "i", word_i="word"), "j", word_j="word")
+    return words.inner_join_each(matrix.cells, "word", word_i="i", word_j="j")
 
 
 def as_word_pairs(matrix: Matrix) -> DataFrame:

@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.kernels.runs import pack_runs
+from wordloom.plans.parallel import core_count
 from wordloom.plans.scratch import materialize
 from wordloom.plans.tiles import apply_to_batches, column_types
 from wordloom.settings import WINDOW_SIZE, require
 
 BLOCK_TOKENS = 4096
+TOKENS_PER_SORT = 2**22
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,13 @@ def sliding_windows(
     return inner.unionByName(_across_borders(ends.selectExpr(*within, entry), windowing))
 
 
+def restore_order(tokens: DataFrame, n_tokens: int, windowing: Windowing) -> DataFrame:
+    """Bring tokens that a join has scattered back into runs; else each would lie on a border."""
+    n_tasks = max(core_count(tokens.sparkSession), n_tokens // TOKENS_PER_SORT)
+    blocks = tokens.repartition(n_tasks, *windowing.within, F.expr(f"position div {BLOCK_TOKENS}"))
+    return blocks.sortWithinPartitions(*windowing.within, "position")
+
+
 def _places(start: str, stop: str) -> str:
     return f"if({start} < {stop}, sequence({start}, {stop} - 1), array())"
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, StringType
 
 from wordloom.plans.ordering import number_rows
 from wordloom.plans.parallel import task_count
-from wordloom.plans.scratch import materialize, materialize_measured
+from wordloom.plans.scratch import materialize, materialize_measured, store
 
 BROADCAST_LIMIT = "spark.wordloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
@@ -67,6 +67,30 @@ class Lookup:
         """Keep the rows whose key is in the table, and add the given columns, if any."""
         return self._join(rows, on, columns, "inner")
 
+    def inner_join_each(self, rows: DataFrame, column: str, **keys: str) -> DataFrame:
+        """Add the table's ``column`` once for each ``new_name="key column"`` of costly rows.
+
+        A row is kept if all its keys are in the table, and shuffled only if one of them is rare.
+        """
+
+        def chain(lookup: Lookup, joined: DataFrame) -> DataFrame:
+            for name, key in keys.items():
+                joined = lookup.inner_join(joined, key, **{name: column})
+            return joined
+
+        if self.is_small:
+            return chain(self, rows)
+        rows = store(rows)
+        whole, frequent = self.for_columns(rows, *keys.values()), copy(self)
+        hashes, frequent.table = whole._hot
+        frequent._bytes = 0
+        marked = rows
+        for name, key in keys.items():
+            is_hot = self._hash_of([key]) == F.col(name)
+            marked = marked.join(F.broadcast(hashes.toDF(name)), is_hot, "left")
+        rare = marked.where(" OR ".join(f"{name} IS NULL" for name in keys)).drop(*keys)
+        return chain(frequent, rows).unionByName(chain(whole, rare))
+
     def _join(
         self, rows: DataFrame, on: Sequence[str], columns: dict[str, str], how: str
     ) -> DataFrame:

@@ -97,7 +97,7 @@ class Scratch:
         """Compute ``rows`` once, and free the shuffle files that led to them."""
         spark = rows.sparkSession
         folder = OwnFolder(spark, shared_folder(spark), "rows")
-        with _shuffle_cleanup(spark):
+        with shuffle_cleanup(spark):
             rows.write.parquet(folder.path, compression="zstd")
         stored = spark.read.schema(rows.schema).parquet(folder.path)
         self._folders[stored] = folder
@@ -115,7 +115,7 @@ def store(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+def shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
     """Have Spark remove a query's shuffle files when it ends, not at some garbage collection."""
     with _setup_lock:
         if not _writes_under_way[spark]:

@@ -30,6 +30,7 @@ from wordloom.filesystem import (
     qualified,
     read_record,
 )
+from wordloom.plans.scratch import shuffle_cleanup
 
 PARTS_PER_MERGE = 8
 
@@ -132,7 +133,8 @@ class Draft(Snapshot):
     ) -> None:
         part = OwnFolder(self.spark, f"{self.root}/{name}", f"{_PART}{self.version:06d}")
         _own_parts[qualified(self.spark, self.root)].append(part)
-        rows.write.parquet(part.path, partitionBy=partition_by)
+        with shuffle_cleanup(rows.sparkSession):
+            rows.write.parquet(part.path, partitionBy=partition_by, compression="zstd")
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
         self.tables[name] = {"schema": schema, "parts": [*kept, part.name]}
 
