@@ -35,3 +35,8 @@ def test_packed_sums_are_those_of_a_plain_grouping(spark, packing, first):
     expected = spark.sql(f"SELECT genre, i, j, {sums} FROM {{pairs}} GROUP BY ALL", pairs=pairs)
     assert ("MapInArrow" in plan_of(found)) == (first == "id % 50 - 7")
     assert_same_table(found.toArrow(), expected.toArrow())
+
+
+@on("odd_tables", "context_pairs")
+def test_pairs_of_tokens_are_not_shuffled_by_their_spelling(result):
+    assert not re.search(r"hashpartitioning\(anchor#\d+,", result.plan)

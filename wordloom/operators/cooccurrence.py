@@ -58,6 +58,17 @@ def count_ordered_pairs(pairs: DataFrame) -> DataFrame:
     return tally(pairs, ("anchor", "context"), {"n": [1]})
 
 
+def count_token_pairs(tokens: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
+    """How often, as ``n``, each token is followed by each other one, with no vocabulary applied.
+
+    Every distinct token gets a number, so that pairs are counted without their spelling.
+    """
+    ids = word_ids(assign_word_ids(word_counts(tokens)))
+    counts = count_ordered_pairs(encode_pairs(tokens, ids, windowing)).toDF("i", "j", "n")
+    named = with_words(Matrix(ids.table, counts))
+    return named.selectExpr("word_i AS anchor", "word_j AS context", "n")
+
+
 def build_matrix(
     tokens: DataFrame,
     rule: VocabularyRule = VocabularyRule(),

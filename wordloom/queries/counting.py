@@ -54,8 +54,7 @@ FROM tokens QUALIFY len(words) = 15"""
 
 def context_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which tokens follow which within a window, before any vocabulary is applied."""
-    runs = windows.sliding_windows(corpus_of_lines(Inputs(spark, sf_dir).lines).tokens)
-    return cooccurrence.count_ordered_pairs(windows.context_pairs(runs))
+    return cooccurrence.count_token_pairs(corpus_of_lines(Inputs(spark, sf_dir).lines).tokens)
 
 
 CONTEXT_PAIRS_SQL = f"""
