@@ -13,8 +13,8 @@ from wordloom.operators.matrix import both_sides, sum_cells, well_formed
 from wordloom.operators.search import Directions
 from wordloom.operators.similarity import cosine_distances, units_by_word
 from wordloom.operators.tiled_matrix import TiledMatrix
-from wordloom.plans.lookup import Lookup
-from wordloom.plans.scratch import materialize
+from wordloom.plans.lookup import Lookup, broadcast_limit
+from wordloom.plans.scratch import Scratch
 from wordloom.settings import WINDOW_SIZE, TrainingSettings
 from wordloom.sources.snapshots import Draft
 from wordloom.streaming.cooccurrence import CELL_COUNTS
@@ -24,6 +24,7 @@ PER_BATCH = TrainingSettings(iterations=2, step_size=0.5, batch_fraction=1)
 WORD_CHANGES = "word_changes"
 
 _FIT = ("n_cells", "loss_before", "loss")
+_CELL_BYTES = 48
 
 
 class PairDistanceStream(StreamJob):
@@ -79,17 +80,26 @@ class OnlineTraining(StreamJob):
 
     def absorb(self, rows: DataFrame, tables: Draft) -> None:
         tokens, windowing = separate_texts(rows, "line_id", self._window_size)
-        added = materialize(count_pairs(encode_pairs(tokens, self._ids, windowing)))
-        is_first = WORD_CHANGES not in tables.tables
-        records = self._first_model if is_first else tables.read(WORD_CHANGES)
-        moving = Lookup(both_sides(added).select("word_id").distinct(), "word_id")
-        model = materialize(_latest(moving.inner_join(records, "word_id")))
-        touched = self._counts_so_far(added, tables)
-
         settings = replace(self._settings, seed=self._settings.seed + tables.version)
-        with training_cells(TiledMatrix(touched, settings)) as cells:
-            descent = Descent(cells, model.drop(*_FIT), settings)
-            history = descent.finish()
+        records = tables.read(WORD_CHANGES) if WORD_CHANGES in tables.tables else self._first_model
+        with Scratch() as scratch:
+            added = scratch.store(count_pairs(encode_pairs(tokens, self._ids, windowing)))
+            moving = Lookup(both_sides(added).select("word_id").distinct(), "word_id")
+            model = scratch.materialize(_latest(moving.inner_join(records, "word_id")))
+            layout = TiledMatrix(scratch.store(self._counts_so_far(added, tables)), settings)
+            with (
+                training_cells(layout) as cells,
+                Descent(cells, model.drop(*_FIT), settings) as descent,
+            ):
+                self._train_and_save(descent, model, tables)
+            tables.add(CELL_COUNTS, added, sum_cells)
+
+    def result(self) -> DataFrame:
+        """The model, with each word's cells and their loss before and after, over all batches."""
+        return _latest(self.read(WORD_CHANGES)).drop("batch")
+
+    def _train_and_save(self, descent: Descent, model: DataFrame, tables: Draft) -> None:
+        history = descent.finish()
         first, last = history[0], history[-1]
         earlier = model.selectExpr("word_id", *(f"{name} AS earlier_{name}" for name in _FIT))
         totals = {name: F.expr(f"earlier_{name} + {name}") for name in _FIT}
@@ -99,20 +109,20 @@ class OnlineTraining(StreamJob):
             {"batch": tables.version, "n": last.n_cells, "old": first.cost, "new": last.cost},
         )
         trained = trained.withColumn("batch", F.lit(tables.version))
-        tables.add(WORD_CHANGES, records.union(trained) if is_first else trained, _latest)
-        tables.add(CELL_COUNTS, added, sum_cells)
+        if WORD_CHANGES not in tables.tables:
+            trained = self._first_model.union(trained)
+        tables.add(WORD_CHANGES, trained, _latest)
         tables.add("batches", record)
 
-    def result(self) -> DataFrame:
-        """The model, with each word's cells and their loss before and after, over all batches."""
-        return _latest(self.read(WORD_CHANGES)).drop("batch")
-
     def _counts_so_far(self, added: DataFrame, tables: Draft) -> DataFrame:
         stored = self._cells
         if CELL_COUNTS in tables.tables:
             stored = stored.union(tables.read(CELL_COUNTS))
-        touched = Lookup(added.select("i", "j"), "i", "j").inner_join(stored, "i", "j")
-        return materialize(sum_cells(touched.union(added)))
+        # A cell has only a few rows, so there are no frequent keys to look out for.
+        is_small = added.count() * _CELL_BYTES <= broadcast_limit(self.spark)
+        wanted = added.select("i", "j").hint("broadcast" if is_small else "merge")
+        touched = stored.join(wanted, ["i", "j"], "left_semi")
+        return sum_cells(touched.union(added))
 
 
 def _latest(records: DataFrame) -> DataFrame:
