@@ -40,3 +40,13 @@ def test_packed_sums_are_those_of_a_plain_grouping(spark, packing, first):
 @on("odd_tables", "context_pairs")
 def test_pairs_of_tokens_are_not_shuffled_by_their_spelling(result):
     assert not re.search(r"hashpartitioning\(anchor#\d+,", result.plan)
+
+
+def test_a_late_line_takes_packed_counts_back(spark, packing, plans, tmp_path):
+    dictionary = spark.range(3).selectExpr("id AS word_id", "string(id) AS word")
+    lines = spark.range(3).selectExpr("id AS line_id", "'a' AS file_name", "string(id) AS text")
+    job = FileMatrixStream(dictionary, str(tmp_path), window_size=2)
+    job.process(lines.where("line_id != 1"))
+    job.process(lines)
+    assert rows_of(job.result()) == [(1, 0, 1), (2, 1, 1)]
+    assert any("bucket#" in plan for plan in plans)
