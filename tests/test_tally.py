@@ -37,6 +37,12 @@ def test_packed_sums_are_those_of_a_plain_grouping(spark, packing, first):
     assert_same_table(found.toArrow(), expected.toArrow())
 
 
+def test_the_sweep_of_window_sizes_from_packed_counts(spark, packing, odd_tables):
+    found = counting.window_size_sweep(spark, odd_tables)
+    assert "MapInArrow" in plan_of(found)
+    assert_same_table(found.toArrow(), run_sql(counting.WINDOW_SIZE_SWEEP_SQL, odd_tables))
+
+
 @on("odd_tables", "context_pairs")
 def test_pairs_of_tokens_are_not_shuffled_by_their_spelling(result):
     assert not re.search(r"hashpartitioning\(anchor#\d+,", result.plan)

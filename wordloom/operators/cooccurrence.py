@@ -7,6 +7,7 @@ per token, not once per pair. Tokens outside it get a null id and keep their pla
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -133,10 +134,16 @@ def window_size_sweep(
 ) -> DataFrame:
     """Size and mass of the matrix at each window size, from one count at the largest."""
     pairs = unordered(encode_pairs(corpus.tokens, ids, Windowing(max(sizes), keep_tail=True)))
-    counts = [
-        F.expr(f"count_if(gap < {size - 1} AND position <= {corpus.n_tokens - size}) AS x{size}")
-        for size in sizes
-    ]
+    # A pair counts at the sizes that are not too narrow for it, and whose window fits the corpus.
+    rising = sorted(sizes)
+    too_narrow = " + ".join(f"int(gap >= {size - 1})" for size in rising)
+    fitting = " + ".join(f"int(position <= {corpus.n_tokens - size})" for size in rising)
+    kind = f"({too_narrow}) * {len(sizes) + 1} + {fitting}"
+    kinds = list(product(range(len(sizes)), range(len(sizes) + 1)))
+    weights = {
+        f"x{size}": [int(start <= place < stop) for start, stop in kinds]
+        for place, size in enumerate(rising)
+    }
     summaries = ", ".join(
         f"""struct(
             {size} AS window_size,
@@ -145,5 +152,5 @@ def window_size_sweep(
             count_if(x{size} >= {weighting.x_max}D) AS n_capped)"""
         for size in sizes
     )
-    cells = pairs.groupBy("i", "j").agg(*counts)
+    cells = tally(pairs, ("i", "j"), weights, kind)
     return cells.selectExpr(f"array({summaries}) AS sizes").selectExpr("inline(sizes)")
