@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordloom.functions.numbers import is_finite, nine_decimals
+from wordloom.functions.text import spaced_tokens
 from wordloom.functions.vectors import cosine_distance, dot, has_direction, unit_vector, vector_sum
+from wordloom.kernels.texts import sum_texts
 from wordloom.operators.model import for_each_run, sound_records
 from wordloom.operators.search import Directions, Search
 from wordloom.operators.tokens import tokenize
 from wordloom.plans.lookup import Lookup
 from wordloom.plans.ordering import running_totals
-from wordloom.plans.scratch import materialize
+from wordloom.plans.parallel import core_count
+from wordloom.plans.scratch import materialize, store
+from wordloom.plans.tiles import apply_to_tiles, column_types
 from wordloom.settings import TOP_K, VECTOR_SIZE
 
+BLOCK_BYTES = 24 * 2**20
+
 
 def lookup_vectors(pairs: DataFrame, dictionary: DataFrame, model: DataFrame) -> DataFrame:
     """Each distinct word of some pairs with its id and vector, null where there is none."""
@@ -48,13 +54,8 @@ def text_vectors(
     """Per text: its tokens, those that the model knows, and the direction of their vectors' sum."""
     known = sound_records(model.select("word", "vector"), size).where(has_direction("vector"))
     words = Lookup(known, "word")
-    tokens = tokenize(words.hold(texts.select(key, "text")), keep_empty=True)
-    vectors = words.left_join(tokens, "token", vector="vector")
-    sums = vectors.groupBy(key).agg(
-        F.expr("count(token) AS n_tokens"),
-        F.expr("count(vector) AS n_known"),
-        vector_sum("vector", size).alias("total"),
-    )
+    add_up = _sums_in_place if words.is_small else _sums_by_block
+    sums = add_up(texts.select(key, "text"), key, words, size)
     return sums.withColumn("vector", F.transform(unit_vector("total"), nine_decimals)).drop("total")
 
 
@@ -82,6 +83,32 @@ def rating_agreement(pairs: DataFrame, known: Directions, runs: DataFrame) -> Da
     return runs.join(per_run, "run_name", "left").fillna(0, ["n_rated", "n_used"])
 
 
+def _sums_in_place(texts: DataFrame, key: str, words: Lookup, size: int) -> DataFrame:
+    vectors = words.left_join(tokenize(texts, keep_empty=True), "token", vector="vector")
+    return vectors.groupBy(key).agg(
+        F.expr("count(token) AS n_tokens"),
+        F.expr("count(vector) AS n_known"),
+        vector_sum("vector", size).alias("total"),
+    )
+
+
+def _sums_by_block(texts: DataFrame, key: str, words: Lookup, size: int) -> DataFrame:
+    """A vector travels once to each block of texts that has its word, and no sum is shuffled."""
+    texts = store(texts.select(F.col(key).alias("key"), spaced_tokens("text").alias("text")))
+    # A text takes room for its tokens, and for its sum.
+    weight = f"coalesce(octet_length(text), 0) + {size}L"
+    n_bytes = texts.selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
+    n_blocks = max(core_count(texts.sparkSession), n_bytes // BLOCK_BYTES + 1)
+    texts = texts.selectExpr("*", f"pmod(hash(key), {n_blocks}) AS block")
+    needs = texts.selectExpr("block", "explode(split(text, ' '))").distinct()
+    # Renaming gives the columns an identity apart from those of the texts that they stem from.
+    vectors = needs.toDF("block", "word").join(words.table.hint("merge"), "word")
+    sides = [side.repartitionById(n_blocks, "block") for side in (texts, vectors)]
+    ddl = f"{column_types(texts, ['key'])}, n_tokens bigint, n_known bigint, total array<double>"
+    sums = apply_to_tiles(*sides, ["block"], sum_texts, ddl, size=size)
+    return sums.withColumnRenamed("key", key)
+
+
 def _with_units(pairs: DataFrame, units: Lookup, by: Sequence[str] = ()) -> DataFrame:
     with_first = units.left_join(units.hold(pairs), *by, "word_a", unit_a="unit")
     return units.left_join(with_first, *by, "word_b", unit_b="unit")
