@@ -20,3 +20,11 @@ def test_a_large_dictionary_does_not_break_up_the_runs(spark, cramped_spark):
     cells = count(cramped_spark)
     assert 0 < border_bytes(cells) < 30_000
     assert rows_of(cells) == rows_of(count(spark))
+
+
+def test_short_texts_have_no_borders(spark):
+    texts = spark.range(2000).selectExpr("id", "'0 1 ? 0' AS text")
+    tokens, windowing = separate_texts(texts, "id")
+    cells = count_pairs(encode_pairs(tokens, numbered_words(spark), windowing))
+    assert border_bytes(cells) < 1000
+    assert rows_of(cells) == [(1, 0, 4000)]

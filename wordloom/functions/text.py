@@ -36,6 +36,11 @@ def spaced_tokens(text: str) -> Column:
     return F.expr(rf"lower(replace({tidy}, '\n', ' '))")
 
 
+def token_count(text: str) -> Column:
+    """How many tokens a text has, or null if it has none."""
+    return F.array_size(F.split(spaced_tokens(text), " "))
+
+
 def is_long_enough(token: str, rule: VocabularyRule) -> Column:
     """Whether a token has the rule's minimum number of code points."""
     return F.expr(f"length({token}) >= {rule.min_length}")

@@ -12,7 +12,8 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.operators.matrix import as_word_pairs
+from wordloom.functions.text import token_count
+from wordloom.operators.matrix import as_word_pairs, with_words
 from wordloom.operators.tokens import Corpus, tokenize
 from wordloom.operators.vocabulary import (
     assign_word_ids,
@@ -86,8 +87,9 @@ def separate_texts(
     texts: DataFrame, key: str, window_size: int = WINDOW_SIZE
 ) -> tuple[DataFrame, Windowing]:
     """Tokens and windowing for unrelated texts: pairs stay in their text and run to its end."""
-    tokens = tokenize(texts.select(key, "text")).withColumnRenamed("pos", "position")
-    return tokens, Windowing(window_size, within=(key,), keep_tail=True)
+    sized = texts.select(key, "text", token_count("text").alias("n_tokens"))
+    tokens = tokenize(sized).withColumnRenamed("pos", "position")
+    return tokens, Windowing(window_size, within=(key,), keep_tail=True, length="n_tokens")
 
 
 def build_document_matrix(

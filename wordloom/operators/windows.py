@@ -24,12 +24,14 @@ class Windowing:
 
     ``within`` names the columns that tell unrelated sequences apart, such as a document's id; no
     window crosses from one into another. The last tokens of a sequence start shorter windows with
-    ``keep_tail``, and none without it.
+    ``keep_tail``, and none without it. ``length`` may name a column with the number of tokens in
+    the sequence, which spares most short sequences the shuffle.
     """
 
     size: int = WINDOW_SIZE
     within: tuple[str, ...] = ()
     keep_tail: bool = False
+    length: str | None = None
 
     def __post_init__(self) -> None:
         require(self.size >= 2, "a window holds at least 2 tokens")
@@ -51,19 +53,23 @@ def sliding_windows(
     shuffled, for the windows that cross a border. Tokens in any other order give the same windows.
     """
     reach, within, carried = windowing.size - 1, windowing.within, ("anchor", *keep)
-    tokens = tokens.selectExpr(*within, "position", f"{value} AS anchor", *keep)
+    keys = (*within, windowing.length) if windowing.length else within
+    tokens = tokens.selectExpr(*keys, "position", f"{value} AS anchor", *keep)
     shape = tokens.withColumns({name: F.array(name) for name in carried})
     ddl = column_types(shape, shape.columns)
     # Where runs end depends on the partitions, so both readers must see the same stored ones.
-    runs = materialize(apply_to_batches(tokens, pack_runs, ddl, keys=within, longest=BLOCK_TOKENS))
+    runs = materialize(apply_to_batches(tokens, pack_runs, ddl, keys=keys, longest=BLOCK_TOKENS))
 
     token_at = ["position + at AS position", *(f"{name}[at] AS {name}" for name in carried)]
-    inner = runs.selectExpr("*", f"explode({_places('0', f'size(anchor) - {reach}')}) AS at")
+    is_whole = f"size(anchor) = {windowing.length}" if windowing.length else "false"
+    n_inner = f"size(anchor) - if({is_whole} AND {windowing.keep_tail}, 0, {reach})"
+    inner = runs.selectExpr("*", f"explode({_places('0', n_inner)}) AS at")
     inner = inner.selectExpr(*within, *token_at, f"slice(anchor, at + 2, {reach}) AS following")
 
     tail_start = f"greatest(size(anchor) - {reach}, 0)"
     head = _places("0", f"if(position = 0, 0, least({tail_start}, {reach}))")
-    ends = runs.selectExpr("*", f"explode({head} || {_places(tail_start, 'size(anchor)')}) AS at")
+    cut = runs.where(f"NOT ({is_whole})")
+    ends = cut.selectExpr("*", f"explode({head} || {_places(tail_start, 'size(anchor)')}) AS at")
     entry = f"struct({', '.join(token_at)}, at >= {tail_start} AS leaves_run) AS entry"
     return inner.unionByName(_across_borders(ends.selectExpr(*within, entry), windowing))
 
