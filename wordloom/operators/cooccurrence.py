@@ -7,6 +7,7 @@ per token, not once per pair. Tokens outside it get a null id and keep their pla
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -86,7 +87,10 @@ def build_matrix(
 def separate_texts(
     texts: DataFrame, key: str, window_size: int = WINDOW_SIZE
 ) -> tuple[DataFrame, Windowing]:
-    """Tokens and windowing for unrelated texts: pairs stay in their text and run to its end."""
+    """Tokens and windowing for unrelated texts: pairs stay in their text and run to its end.
+
+    The windowing's ``length`` holds only if no two rows share a ``key``.
+    """
     sized = texts.select(key, "text", token_count("text").alias("n_tokens"))
     tokens = tokenize(sized).withColumnRenamed("pos", "position")
     return tokens, Windowing(window_size, within=(key,), keep_tail=True, length="n_tokens")
@@ -97,7 +101,8 @@ def build_document_matrix(
 ) -> Matrix:
     """The matrix of a table of unrelated documents, ``doc_id`` and ``text``."""
     tokens, windowing = separate_texts(documents, "doc_id", window_size)
-    return build_matrix(tokens, rule, windowing)
+    # Rows may share an id, so the length of one is not that of its sequence.
+    return build_matrix(tokens, rule, replace(windowing, length=None))
 
 
 def top_word_pairs(
