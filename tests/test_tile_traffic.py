@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from wordloom.operators.descent import training_cells
 from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, TiledMatrix
 
 
@@ -13,3 +14,10 @@ def test_a_task_sorts_one_tile_however_many_there_are(spark):
     layout = TiledMatrix(chain(spark, 2000), size=(8 * MAX_TILE_CELLS, 0))
     placed = layout.cells.select(F.spark_partition_id(), "tile").distinct().collect()
     assert len(dict(placed)) == len(placed) == 8
+
+
+def test_a_packed_cell_takes_under_eight_bytes(spark):
+    cells = spark.range(600**2).selectExpr("id div 600 AS i", "id % 600 AS j", "1 + id % 9 AS x")
+    with training_cells(TiledMatrix(cells)) as packed:
+        size = packed.tiles.selectExpr("sum(length(payload))").first()[0]
+    assert size < 8 * 600 * 599 / 2
