@@ -2,7 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from wordloom.operators.descent import training_cells
+from tests.comparing import rows_of, shuffled_bytes
+from wordloom import TrainingSettings
+from wordloom.operators.descent import Descent, training_cells
+from wordloom.operators.model import init_model
 from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, TiledMatrix
 
 
@@ -21,3 +24,28 @@ def test_a_packed_cell_takes_under_eight_bytes(spark):
     with training_cells(TiledMatrix(cells)) as packed:
         size = packed.tiles.selectExpr("sum(length(payload))").first()[0]
     assert size < 8 * 600 * 599 / 2
+
+
+def test_a_mini_batch_moves_only_the_vectors_of_its_words(spark, monkeypatch):
+    settings = TrainingSettings(iterations=3, batch_fraction=0.05)
+    start = init_model(spark.range(1000).selectExpr("id AS word_id", "string(id) AS word"))
+
+    def run(stops):
+        descent, moved = Descent(cells, start, settings), []
+        materialize = descent._scratch.materialize
+
+        def measuring(rows):
+            if "payload" in rows.columns:
+                moved.append(sum(shuffled_bytes(rows).values()))
+            return materialize(rows)
+
+        monkeypatch.setattr(descent._scratch, "materialize", measuring)
+        with descent:
+            for stop in stops:
+                descent.advance(stop)
+            return rows_of(descent.model), sum(moved)
+
+    with training_cells(TiledMatrix(chain(spark, 1000))) as cells:
+        # Every stop measures the cost, for which all vectors are sent.
+        (model, moved), (expected, moved_with_all) = run([3]), run([1, 2, 3])
+    assert model == expected and moved < 0.85 * moved_with_all
