@@ -6,6 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_table, on, plan_of, rows_of, run_sql, shuffled_bytes
 from wordloom.operators.cooccurrence import count_pairs
+from wordloom.operators.matrix import sum_cells
 from wordloom.plans import tally
 from wordloom.queries import counting
 from wordloom.streaming.cooccurrence import FileMatrixStream
@@ -56,3 +57,11 @@ def test_a_late_line_takes_packed_counts_back(spark, packing, plans, tmp_path):
     job.process(lines)
     assert rows_of(job.result()) == [(1, 0, 1), (2, 1, 1)]
     assert any("bucket#" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("count", ["id % 7 - 3", "nullif(id % 7, 0)", "shiftleft(1L, 50)"])
+def test_cells_summed_in_parcels_are_those_of_a_plain_sum(spark, packing, count):
+    cells = spark.range(3000).selectExpr("id % 41 AS i", "id % 31 - 5 AS j", f"{count} AS x")
+    found = sum_cells(cells, packed=True)
+    assert ("MapInArrow" in plan_of(found)) == (count == "id % 7 - 3")
+    assert rows_of(found) == rows_of(sum_cells(cells))
