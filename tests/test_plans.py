@@ -166,3 +166,14 @@ def test_only_cells_with_a_rare_word_are_shuffled_for_their_words(cramped_spark)
     assert sum(shuffled_bytes(named).values()) < 50_000
     expected = [(n, str(n if n < 110 else 1), "0") for n in range(20_000) if not 100 <= n < 110]
     assert rows_of(named, "x", "word_i", "word_j") == expected
+
+
+def test_a_cell_with_one_rare_word_is_shuffled_once_and_without_words(cramped_spark):
+    dictionary = cramped_spark.range(200).selectExpr("id AS word_id", "repeat(id, 20) AS word")
+    cells = cramped_spark.range(20_000).selectExpr("id % 201 AS i", "id % 2 AS j", "id AS x")
+    swapped = cramped_spark.sql("VALUES (0L, 150L, -1L), (150L, 151L, -2L), (150L, NULL, -3L)")
+    named = with_words(Matrix(dictionary, cells.union(swapped)))
+    assert sum(shuffled_bytes(named).values()) < 40 * 20_000
+    pairs = [(-2, 150, 151), (-1, 0, 150), *((n, n % 201, n % 2) for n in range(20_000))]
+    expected = [(x, str(i) * 20, str(j) * 20) for x, i, j in pairs if i < 200]
+    assert rows_of(named, "x", "word_i", "word_j") == expected

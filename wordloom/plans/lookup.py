@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from copy import copy
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,26 +72,34 @@ class Lookup:
     def inner_join_each(self, rows: DataFrame, column: str, **keys: str) -> DataFrame:
         """Add the table's ``column`` once for each ``new_name="key column"`` of costly rows.
 
-        A row is kept if all its keys are in the table, and shuffled only if one of them is rare.
+        A row is kept if all its keys are in the table. It is shuffled once for each of them that
+        is rare, and before the values of the frequent ones have widened it.
         """
 
-        def chain(lookup: Lookup, joined: DataFrame) -> DataFrame:
-            for name, key in keys.items():
-                joined = lookup.inner_join(joined, key, **{name: column})
+        def chain(lookup: Lookup, joined: DataFrame, names: Iterable[str]) -> DataFrame:
+            for name in names:
+                joined = lookup.inner_join(joined, keys[name], **{name: column})
             return joined
 
         if self.is_small:
-            return chain(self, rows)
-        rows = store(rows)
-        whole, frequent = self.for_columns(rows, *keys.values()), copy(self)
-        hashes, frequent.table = whole._hot
+            return chain(self, rows, keys)
+        rows, frequent = store(rows), copy(self)
+        hashes, frequent.table = self.for_columns(rows, *keys.values())._hot
         frequent._bytes = 0
-        marked = rows
-        for name, key in keys.items():
-            is_hot = self._hash_of([key]) == F.col(name)
-            marked = marked.join(F.broadcast(hashes.toDF(name)), is_hot, "left")
-        rare = marked.where(" OR ".join(f"{name} IS NULL" for name in keys)).drop(*keys)
-        return chain(frequent, rows).unionByName(chain(whole, rare))
+
+        def with_rare(rare: Sequence[str]) -> DataFrame:
+            joined = rows
+            for name, key in keys.items() if rare else ():
+                is_hot = self._hash_of([key]) == F.col("_hash")
+                side = "left_anti" if name in rare else "left_semi"
+                joined = joined.join(F.broadcast(hashes), is_hot, side)
+            for name in rare:
+                table = self.table.select(*self._keys, column).toDF("_key", name).hint("merge")
+                joined = joined.join(table, F.expr(f"{keys[name]} = _key")).drop("_key")
+            return chain(frequent, joined, [name for name in keys if name not in rare])
+
+        choices = [rare for size in range(len(keys) + 1) for rare in combinations(keys, size)]
+        return reduce(DataFrame.unionByName, map(with_rare, choices))
 
     def _join(
         self, rows: DataFrame, on: Sequence[str], columns: dict[str, str], how: str
