@@ -2,6 +2,7 @@
 
 from tests.comparing import rows_of, shuffled_bytes
 from wordloom.operators.cooccurrence import count_pairs, encode_pairs, separate_texts, word_ids
+from wordloom.operators.windows import sliding_windows
 
 
 def numbered_words(spark):
@@ -28,3 +29,12 @@ def test_short_texts_have_no_borders(spark):
     cells = count_pairs(encode_pairs(tokens, numbered_words(spark), windowing))
     assert border_bytes(cells) < 1000
     assert rows_of(cells) == [(1, 0, 4000)]
+
+
+def test_scattered_tokens_are_packed_before_they_are_shuffled_back(spark, plans):
+    tokens = spark.range(9000).selectExpr("id AS position", "id % 9 AS token", "id % 4 AS genre")
+    torn = tokens.where("position % 50 > 0").union(tokens.where("position % 50 = 0"))
+    found = sliding_windows(torn, keep=["genre"], scattered=9000)
+    assert "MapInArrow" in plans[0].partition("Exchange hashpartitioning")[2]
+    assert border_bytes(found) < 20_000
+    assert rows_of(found) == rows_of(sliding_windows(tokens, keep=["genre"]))

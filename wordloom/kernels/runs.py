@@ -22,3 +22,20 @@ def pack_runs(tokens: pa.RecordBatch, keys: Sequence[str], longest: int) -> dict
     bounds = np.flatnonzero(np.concatenate([[True], ~goes_on, [True]])).astype(np.int32)
     lists = {name: pa.ListArray.from_arrays(bounds, tokens[name]) for name in tokens.column_names}
     return lists | {name: tokens[name].take(bounds[:-1]) for name in (*keys, "position")}
+
+
+def join_runs(pieces: pa.RecordBatch, keys: Sequence[str], longest: int) -> dict:
+    """Pack runs that lie in order again, so that those that touch become one."""
+    lists = [name for name in pieces.column_names if name not in (*keys, "position")]
+    rows, places = list_places(pieces[lists[0]])
+    tokens = {name: pieces[name].flatten() for name in lists}
+    tokens |= {key: pieces[key].take(rows) for key in keys}
+    tokens["position"] = np.asarray(pieces["position"])[rows] + places
+    return pack_runs(pa.record_batch(tokens), keys, longest)
+
+
+def list_places(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value of a list column, its row and its place in that row."""
+    sizes = np.asarray(lists.value_lengths())
+    rows = np.repeat(np.arange(len(sizes)), sizes)
+    return rows, np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]

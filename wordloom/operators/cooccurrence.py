@@ -22,7 +22,7 @@ from wordloom.operators.vocabulary import (
     filter_vocabulary,
     word_counts,
 )
-from wordloom.operators.windows import Windowing, context_pairs, restore_order, sliding_windows
+from wordloom.operators.windows import Windowing, context_pairs, sliding_windows
 from wordloom.plans.lookup import Lookup
 from wordloom.plans.ordering import number_rows
 from wordloom.plans.scratch import materialize
@@ -41,9 +41,8 @@ def encode_pairs(
 ) -> DataFrame:
     """Every pair of different dictionary words in a window, as ids ``anchor`` and ``context``."""
     encoded = ids.left_join(tokens, "token", token_id="word_id")
-    if not ids.is_small:
-        encoded = restore_order(encoded, tokens.count(), windowing)
-    return context_pairs(sliding_windows(encoded, windowing, "token_id", keep))
+    scattered = 0 if ids.is_small else tokens.count()
+    return context_pairs(sliding_windows(encoded, windowing, "token_id", keep, scattered))
 
 
 def unordered(pairs: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordloom.kernels.runs import pack_runs
+from wordloom.kernels.runs import join_runs, pack_runs
 from wordloom.plans.parallel import core_count
-from wordloom.plans.scratch import materialize
+from wordloom.plans.scratch import Scratch, materialize
 from wordloom.plans.tiles import apply_to_batches, column_types
 from wordloom.settings import WINDOW_SIZE, require
 
@@ -42,6 +42,7 @@ def sliding_windows(
     windowing: Windowing = Windowing(),
     value: str = "token",
     keep: Sequence[str] = (),
+    scattered: int = 0,
 ) -> DataFrame:
     """One row per window: its ``position``, first value (``anchor``) and the ``following`` ones.
 
@@ -51,15 +52,10 @@ def sliding_windows(
     Tokens that lie in order in their partition are packed there into runs of bounded length, and
     a window within a run is a slice of it. Only the few tokens at the ends of the runs are
     shuffled, for the windows that cross a border. Tokens in any other order give the same windows.
+    If a join has torn them apart, give their number as ``scattered`` to have the runs mended first.
     """
     reach, within, carried = windowing.size - 1, windowing.within, ("anchor", *keep)
-    keys = (*within, windowing.length) if windowing.length else within
-    tokens = tokens.selectExpr(*keys, "position", f"{value} AS anchor", *keep)
-    shape = tokens.withColumns({name: F.array(name) for name in carried})
-    ddl = column_types(shape, shape.columns)
-    # Where runs end depends on the partitions, so both readers must see the same stored ones.
-    runs = materialize(apply_to_batches(tokens, pack_runs, ddl, keys=keys, longest=BLOCK_TOKENS))
-
+    runs = _runs(tokens, windowing, value, keep, scattered)
     token_at = ["position + at AS position", *(f"{name}[at] AS {name}" for name in carried)]
     is_whole = f"size(anchor) = {windowing.length}" if windowing.length else "false"
     n_inner = f"size(anchor) - if({is_whole} AND {windowing.keep_tail}, 0, {reach})"
@@ -74,11 +70,23 @@ def sliding_windows(
     return inner.unionByName(_across_borders(ends.selectExpr(*within, entry), windowing))
 
 
-def restore_order(tokens: DataFrame, n_tokens: int, windowing: Windowing) -> DataFrame:
-    """Bring tokens that a join has scattered back into runs; else each would lie on a border."""
-    n_tasks = max(core_count(tokens.sparkSession), n_tokens // TOKENS_PER_SORT)
-    blocks = tokens.repartition(n_tasks, *windowing.within, F.expr(f"position div {BLOCK_TOKENS}"))
-    return blocks.sortWithinPartitions(*windowing.within, "position")
+def _runs(
+    tokens: DataFrame, windowing: Windowing, value: str, keep: Sequence[str], scattered: int
+) -> DataFrame:
+    """The runs, stored: where they end depends on the partitions, and all readers must agree."""
+    within = windowing.within
+    keys = (*within, windowing.length) if windowing.length else within
+    tokens = tokens.selectExpr(*keys, "position", f"{value} AS anchor", *keep)
+    shape = tokens.withColumns({name: F.array(name) for name in ("anchor", *keep)})
+    options = {"ddl": column_types(shape, shape.columns), "keys": keys, "longest": BLOCK_TOKENS}
+    runs = apply_to_batches(tokens, pack_runs, **options)
+    if not scattered:
+        return materialize(runs)
+    # Frequent words stay in place in a lookup, so most tokens cross this shuffle in long pieces.
+    n_tasks = max(core_count(tokens.sparkSession), scattered // TOKENS_PER_SORT)
+    pieces = runs.repartition(n_tasks, *within, F.expr(f"position div {BLOCK_TOKENS}"))
+    pieces = pieces.sortWithinPartitions(*within, "position")
+    return Scratch().materialize(apply_to_batches(pieces, join_runs, **options))
 
 
 def _places(start: str, stop: str) -> str:
