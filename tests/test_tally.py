@@ -5,8 +5,9 @@ import re
 import pytest
 
 from tests.comparing import assert_same_table, on, plan_of, rows_of, run_sql, shuffled_bytes
-from wordloom.operators.cooccurrence import count_pairs
+from wordloom.operators.cooccurrence import count_ordered_pairs, count_pairs, encode_pairs, word_ids
 from wordloom.operators.matrix import sum_cells
+from wordloom.operators.windows import Windowing
 from wordloom.plans import tally
 from wordloom.queries import counting
 from wordloom.streaming.cooccurrence import FileMatrixStream
@@ -65,3 +66,31 @@ def test_cells_summed_in_parcels_are_those_of_a_plain_sum(spark, packing, count)
     found = sum_cells(cells, packed=True)
     assert ("MapInArrow" in plan_of(found)) == (count == "id % 7 - 3")
     assert rows_of(found) == rows_of(sum_cells(cells))
+
+
+@pytest.mark.parametrize("keep_tail", [False, True])
+def test_pairs_formed_from_stretches_are_those_of_the_windows(spark, packing, keep_tail):
+    ids = word_ids(spark.range(30).selectExpr("int(3 * id - 10) AS word_id", "string(id) AS word"))
+    tokens = spark.range(40_000).selectExpr(
+        "id div 9999 AS text",
+        "id % 9999 AS position",
+        "string(pmod(hash(id), 35)) AS token",
+        "nullif(string(id div 7 % 3), '0') AS genre",
+    )
+    windowing = Windowing(6, ("text",), keep_tail)
+    listed, packed = (encode_pairs(tokens, ids, windowing, ["genre"], p) for p in (False, True))
+    expected = listed.selectExpr("genre", "greatest(anchor, context) i", "least(anchor, context) j")
+    expected = expected.groupBy("genre", "i", "j").count().withColumnRenamed("count", "x")
+    assert_same_table(count_pairs(packed, ["genre"]).toArrow(), expected.toArrow())
+    in_order = listed.groupBy("anchor", "context").count()
+    assert rows_of(count_ordered_pairs(packed)) == rows_of(in_order)
+
+
+def assert_counted_from_stretches(found, plans, sql, tables):
+    assert "posexplode(following" not in "".join([*plans, plan_of(found)])
+    assert_same_table(found.toArrow(), run_sql(sql, tables))
+
+
+def test_the_pairs_of_documents_never_become_rows(spark, packing, plans, odd_tables):
+    found = counting.document_cooccurrence(spark, odd_tables)
+    assert_counted_from_stretches(found, plans, counting.DOCUMENT_COOCCURRENCE_SQL, odd_tables)
