@@ -94,3 +94,8 @@ def assert_counted_from_stretches(found, plans, sql, tables):
 def test_the_pairs_of_documents_never_become_rows(spark, packing, plans, odd_tables):
     found = counting.document_cooccurrence(spark, odd_tables)
     assert_counted_from_stretches(found, plans, counting.DOCUMENT_COOCCURRENCE_SQL, odd_tables)
+
+
+def test_the_top_pairs_come_from_packed_counts(spark, packing, plans, odd_tables):
+    found = counting.top_word_pairs(spark, odd_tables)
+    assert_counted_from_stretches(found, plans, counting.TOP_WORD_PAIRS_SQL, odd_tables)

@@ -136,7 +136,8 @@ def top_word_pairs(
     # With ids in alphabetical order, only the winning cells need their words.
     ids = word_ids(number_rows(filter_vocabulary(word_counts(tokens), rule), ["word"], "word_id"))
     order = [F.desc("x"), "j", "i"]
-    best = materialize(count_pairs(encode_pairs(tokens, ids, windowing)).orderBy(*order).limit(k))
+    cells = count_pairs(encode_pairs(tokens, ids, windowing, packed=True))
+    best = materialize(cells.orderBy(*order).limit(k))
     placed = number_rows(best, order, "place").withColumn("place", F.expr("int(place)"))
     return as_word_pairs(Matrix(ids.table, placed))
 
