@@ -1,12 +1,17 @@
 """What the tiles of a matrix hold, and what is sent to them."""
 
+import math
+import re
+
 from pyspark.sql import functions as F
+from pytest import approx
 
-from tests.comparing import rows_of, shuffled_bytes
+from tests.comparing import plan_of, rows_of, shuffled_bytes
 from wordloom import TrainingSettings
 from wordloom.operators.descent import Descent, training_cells
 from wordloom.operators.model import init_model
-from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, TiledMatrix
+from wordloom.operators.objective import total_cost
+from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, MAX_TILE_COMPONENTS, TiledMatrix
 
 
 def chain(spark, n_words):
@@ -49,3 +54,21 @@ def test_a_mini_batch_moves_only_the_vectors_of_its_words(spark, monkeypatch):
         # Every stop measures the cost, for which all vectors are sent.
         (model, moved), (expected, moved_with_all) = run([3]), run([1, 2, 3])
     assert model == expected and moved < 0.85 * moved_with_all
+
+
+def tile_counts(rows):
+    return {int(n) for n in re.findall(r"Exchange \w+\(\w+\(tile#\d+\), (\d+)\)", plan_of(rows))}
+
+
+def test_more_runs_do_not_send_a_vector_to_more_tiles(spark):
+    records = spark.range(800).selectExpr(
+        "string(id div 200) AS run_name", "id % 200 AS word_id", "array(1D) AS vector"
+    )
+    records = records.withColumn("bias", F.col("run_name").cast("double"))
+    runs = spark.range(5).selectExpr("string(id) AS run_name")
+    room_for_one_run = TrainingSettings(vector_size=MAX_TILE_COMPONENTS // 200)
+    costs = total_cost(chain(spark, 200), records, runs, room_for_one_run)
+    assert tile_counts(costs) == {2}
+    losses = [0.02**0.75 * (1 + 2 * bias - math.log(2)) ** 2 for bias in range(4)]
+    expected = [(str(n), 200, 199, approx(199 * loss)) for n, loss in enumerate(losses)]
+    assert rows_of(costs.drop("cost_per_word")) == [*expected, ("4", 0, 0, 0)]
