@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_table, on, plan_of, rows_of, run_sql, shuffled_bytes
 from wordloom.operators.cooccurrence import count_ordered_pairs, count_pairs, encode_pairs, word_ids
-from wordloom.operators.matrix import sum_cells
+from wordloom.operators.matrix import merge_counts, sum_cells
 from wordloom.operators.windows import Windowing
 from wordloom.plans import tally
 from wordloom.queries import counting
@@ -99,3 +99,11 @@ def test_the_pairs_of_documents_never_become_rows(spark, packing, plans, odd_tab
 def test_the_top_pairs_come_from_packed_counts(spark, packing, plans, odd_tables):
     found = counting.top_word_pairs(spark, odd_tables)
     assert_counted_from_stretches(found, plans, counting.TOP_WORD_PAIRS_SQL, odd_tables)
+
+
+def test_a_merged_cell_costs_the_shuffle_a_few_bytes(spark):
+    cells = spark.range(600_000).selectExpr("1000 + id div 1000 AS i", "id % 1000 AS j", "2L AS x")
+    merged = merge_counts(cells.where("j < 700"), cells.where("j >= 400").replace(2, 3, "x"))
+    kinds = merged.groupBy("x_stored", "x_added", "x").count()
+    assert sum(shuffled_bytes(kinds).values()) < 3 * 600_000
+    assert rows_of(kinds) == [(0, 3, 3, 180_000), (2, 0, 2, 240_000), (2, 3, 5, 180_000)]
