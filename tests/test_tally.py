@@ -107,3 +107,8 @@ def test_a_merged_cell_costs_the_shuffle_a_few_bytes(spark):
     kinds = merged.groupBy("x_stored", "x_added", "x").count()
     assert sum(shuffled_bytes(kinds).values()) < 3 * 600_000
     assert rows_of(kinds) == [(0, 3, 3, 180_000), (2, 0, 2, 240_000), (2, 3, 5, 180_000)]
+
+
+def test_ordered_pairs_of_stored_words_never_become_rows(spark, packing, plans, paper_tables):
+    found = counting.encode_pairs(spark, paper_tables)
+    assert_counted_from_stretches(found, plans, counting.ENCODE_PAIRS_SQL, paper_tables)

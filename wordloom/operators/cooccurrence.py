@@ -88,7 +88,8 @@ def count_token_pairs(tokens: DataFrame, windowing: Windowing = Windowing()) ->
     Every distinct token gets a number, so that pairs are counted without their spelling.
     """
     ids = word_ids(assign_word_ids(word_counts(tokens)))
-    counts = count_ordered_pairs(encode_pairs(tokens, ids, windowing)).toDF("i", "j", "n")
+    pairs = encode_pairs(tokens, ids, windowing, packed=True)
+    counts = count_ordered_pairs(pairs).toDF("i", "j", "n")
     named = with_words(Matrix(ids.table, counts))
     return named.selectExpr("word_i AS anchor", "word_j AS context", "n")
 

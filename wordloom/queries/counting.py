@@ -180,4 +180,4 @@ def approx_frequent_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _pairs_of_stored_words(inputs: Inputs) -> DataFrame:
     tokens = corpus_of_lines(inputs.lines).tokens
-    return cooccurrence.encode_pairs(tokens, word_ids(inputs.dictionary))
+    return cooccurrence.encode_pairs(tokens, word_ids(inputs.dictionary), packed=True)
