@@ -2,12 +2,17 @@
 
 import math
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.comparing import plan_of, rows_of, shuffled_bytes
 from wordloom import TrainingSettings
+from wordloom.kernels.arrays import as_vectors
+from wordloom.kernels.gradients import sum_tile
 from wordloom.operators.descent import Descent, training_cells
 from wordloom.operators.model import init_model
 from wordloom.operators.objective import total_cost
@@ -72,3 +77,17 @@ def test_more_runs_do_not_send_a_vector_to_more_tiles(spark):
     losses = [0.02**0.75 * (1 + 2 * bias - math.log(2)) ** 2 for bias in range(4)]
     expected = [(str(n), 200, 199, approx(199 * loss)) for n, loss in enumerate(losses)]
     assert rows_of(costs.drop("cost_per_word")) == [*expected, ("4", 0, 0, 0)]
+
+
+def test_a_tile_holds_its_gradient_sums_once():
+    ids, vectors = np.arange(4000), np.ones((4000, 4000))
+    ones = np.ones(len(ids))
+    words = pa.table({"word_id": ids, "vector": as_vectors(vectors), "bias": ones})
+    cells = pa.table({"i": ids, "j": ids - 1, "weight": ones, "log_x": ones})
+    tracemalloc.start()
+    try:
+        sums = sum_tile(cells, words)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert sums["n"].sum() == 2 * 3999 and peak < 1.6 * vectors.nbytes

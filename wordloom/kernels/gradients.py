@@ -77,18 +77,17 @@ def cost_of_tile(rows: pa.Table, records: pa.Table) -> dict:
 
 
 def sum_tile(rows: pa.Table, words: pa.Table) -> dict | None:
-    """Per word with cells in the tile: their number ``n``, ``grad`` and ``grad_bias``."""
+    """Per word of the tile: its ``n`` usable cells, which may be 0, ``grad`` and ``grad_bias``."""
     rows, cells = _locate(rows, words)
     if not len(rows):
         return None
     vectors = as_matrix(words["vector"])
     slopes = cells.weight * residuals(cells, vectors, words["bias"].to_numpy())
-    n = sums_per_word(cells, None, len(words))
     return {
-        "word_id": words["word_id"].filter(n > 0),
-        "n": n[n > 0],
-        "grad": as_vectors(vector_gradients(cells, slopes, vectors)[n > 0]),
-        "grad_bias": sums_per_word(cells, slopes, len(words))[n > 0],
+        "word_id": words["word_id"],
+        "n": sums_per_word(cells, None, len(words)),
+        "grad": as_vectors(vector_gradients(cells, slopes, vectors)),
+        "grad_bias": sums_per_word(cells, slopes, len(words)),
     }
 
 

@@ -54,7 +54,8 @@ def cell_gradients(scored: DataFrame, model: DataFrame) -> DataFrame:
 def aggregate_gradients(batch: TiledMatrix, model: DataFrame, size: int = VECTOR_SIZE) -> DataFrame:
     """Per word that the batch touches: its ``n`` cells and the sums ``grad`` and ``grad_bias``."""
     ddl = "word_id bigint, n bigint, grad array<double>, grad_bias double"
-    sums = batch.apply(model, sum_tile, ddl)
+    # Dropping idle words within the tile would take another copy of all its sums.
+    sums = batch.apply(model, sum_tile, ddl).where("n > 0")
     return sums.groupBy("word_id").agg(
         F.expr("sum(n) AS n"),
         vector_sum("grad", size).alias("grad"),
