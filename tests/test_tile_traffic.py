@@ -1,4 +1,4 @@
-"""What the tiles of a matrix hold, and what is sent to them."""
+"""What tiles hold, and what is sent to them."""
 
 import math
 import re
@@ -16,6 +16,7 @@ from wordloom.kernels.gradients import sum_tile
 from wordloom.operators.descent import Descent, training_cells
 from wordloom.operators.model import init_model
 from wordloom.operators.objective import total_cost
+from wordloom.operators.search import Directions, Search
 from wordloom.operators.tiled_matrix import MAX_TILE_CELLS, MAX_TILE_COMPONENTS, TiledMatrix
 
 
@@ -91,3 +92,11 @@ def test_a_tile_holds_its_gradient_sums_once():
     finally:
         tracemalloc.stop()
     assert sums["n"].sum() == 2 * 3999 and peak < 1.6 * vectors.nbytes
+
+
+def test_a_tile_lists_few_scores_however_large_the_vocabulary(spark):
+    words = spark.range(10**6).selectExpr("id AS word_id", "'w' AS word", "array(1D) AS unit")
+    probes = spark.range(240).selectExpr("id", "array(1D) AS unit")
+    search = Search.exhaustive(probes, ["id"], Directions(words, 10**6), listing=True)
+    n_tiles = int(search.probe_shards) * int(search.candidate_shards)
+    assert 240 * 10**6 / n_tiles < 300_000

@@ -29,6 +29,7 @@ WORDS_PER_TILE = 8192
 PROBES_PER_TILE = 8192
 # A tile that lists all its scores has to hold them too.
 PROBES_PER_LISTING = 512
+SCORES_PER_LISTING = 2**18
 
 _PROBE_DEFAULTS = {
     "target": "0D",
@@ -90,7 +91,8 @@ class Search:
         per_tile = PROBES_PER_LISTING if listing else PROBES_PER_TILE
         probe_shards = max(math.ceil(n_probes / per_tile), 1)
         for_cores = core_count(probes.sparkSession) / probe_shards
-        word_shards = math.ceil(max(known.count / WORDS_PER_TILE, for_cores))
+        for_scores = known.count * n_probes / probe_shards / SCORES_PER_LISTING if listing else 0
+        word_shards = math.ceil(max(known.count / WORDS_PER_TILE, for_cores, for_scores))
         words = known.words.selectExpr(*known.by, "word_id", "unit", f"{label} AS label")
         return cls(probes, [*known.by, *keys], words, known.by, str(probe_shards), str(word_shards))
 
