@@ -109,3 +109,12 @@ def test_untidy_rows_and_no_rows(spark, lexicon):
 def test_a_broadcast_lexicon_signs_the_terms_where_they_lie(spark, lexicon):
     plan = plan_of(fingerprint_documents(table(spark, CORPUS), lexicon))
     assert "collect_set" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_terms_reach_python_several_to_a_row(spark, cramped_spark, lexicon):
+    texts = {n: " ".join(in_band()[:n]) for n in (0, 1, 7, 8, 9, 16, 17)}
+    prints = fingerprint_documents(table(spark, texts), lexicon)
+    assert "explode(sequence(" in plan_of(prints)
+    large = build_lexicon(table(cramped_spark, CORPUS), **BAND)
+    one_by_one = fingerprint_documents(table(cramped_spark, texts), large)
+    assert sorted(prints.collect()) == sorted(one_by_one.collect())

@@ -59,7 +59,9 @@ def edit_texts(
 
 def words(text: Column | str) -> Column:
     """The runs of letters and digits in a text, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    letter = r"[\p{L}\p{M}\p{N}]"
+    # The plain range changes no match, but spares most letters the look-up of their category.
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{letter}[a-z]*{letter}*"), 0)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -32,6 +32,7 @@ from wordloom.plans.scratch import Scratch
 _DIGITS = 8
 _NO_TERMS = "0" * _DIGITS
 _TERMS_AT_ONCE = 2**16
+_TERMS_PER_ROW = 8
 # The share of a text's distinct terms that the lexicon must hold to describe it alone.
 _ENOUGH_COVER = 1 / 3
 
@@ -89,19 +90,24 @@ def fingerprint_documents(
 def _sign_in_place(rows: DataFrame, lexicon: Lookup, shares: np.ndarray) -> DataFrame:
     """A broadcast join leaves a text's terms together, so only fingerprints are shuffled.
 
-    Each text starts with one extra row without a term, which alone carries its identity.
+    Handing a row to Python costs several times as much as looking a term up. So a row holds a few
+    terms side by side, null past the text's end, and only a text's first row has its identity.
     """
-    listed = F.concat(F.array(F.lit(None)), F.coalesce(words("text"), F.array()))
-    terms = rows.select("row", "whole", F.explode_outer(listed).alias("term"))
-    found = lexicon.left_join(terms, "term", term_id="term_id")
-    head = F.when(F.isnull("term"), F.struct("row", "whole")).alias("head")
-    found = found.select(head, _term_number().alias("term_id"))
+    listed = rows.select("row", "whole", words("text").alias("terms"))
+    starts = f"sequence(0, greatest(array_size(terms) - 1, 0), {_TERMS_PER_ROW})"
+    found = listed.selectExpr("*", f"explode_outer({starts}) AS start").selectExpr(
+        "if(start = 0, struct(row, whole), NULL) AS head",
+        *(f"get(terms, start + {n}) AS term_{n}" for n in range(_TERMS_PER_ROW)),
+    )
+    for n in range(_TERMS_PER_ROW):
+        found = lexicon.left_join(found, f"term_{n}", **{f"id_{n}": "term_id"})
+    numbers = F.array(*(_term_number(f"term_{n}", f"id_{n}") for n in range(_TERMS_PER_ROW)))
+    found = found.select("head", numbers.alias("terms"))
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in _whole_texts(batches):
             heads = texts["head"].drop_null().combine_chunks()
-            wholes = np.asarray(heads.field("whole"))
-            prints = _sign(_distinct_terms(texts["term_id"]), wholes, shares)
+            prints = _sign(_distinct_terms(texts), np.asarray(heads.field("whole")), shares)
             yield pa.record_batch({"head": heads, "fingerprint": prints})
 
     schema = found.select("head", F.lit("").alias("fingerprint")).schema
@@ -112,8 +118,8 @@ def _whole_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The same rows, cut only where a text starts."""
     held, n_rows = [], 0
     for batch in batches:
-        if n_rows >= _TERMS_AT_ONCE and batch["term_id"].null_count:
-            cut = batch["term_id"].is_null().index(True).as_py()
+        if n_rows * _TERMS_PER_ROW >= _TERMS_AT_ONCE and batch["head"].null_count < len(batch):
+            cut = batch["head"].is_valid().index(True).as_py()
             yield pa.Table.from_batches([*held, batch[:cut]])
             held, n_rows, batch = [], 0, batch[cut:]
         held.append(batch)
@@ -122,19 +128,20 @@ def _whole_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _distinct_terms(terms: pa.ChunkedArray) -> pa.Array:
-    """For each null, the sorted distinct terms between it and the next."""
-    is_head = np.asarray(terms.is_null())
-    texts = np.cumsum(is_head)[~is_head] - 1
-    keys = np.sort((texts << 32) + 2**31 + np.asarray(terms.drop_null()))
+def _distinct_terms(texts: pa.Table) -> pa.Array:
+    """For each row with a head, the sorted distinct terms from there up to the next such row."""
+    is_head = np.asarray(texts["head"].is_valid())
+    terms = texts["terms"].combine_chunks().flatten()
+    owners = np.repeat(np.cumsum(is_head) - 1, _TERMS_PER_ROW)[np.asarray(terms.is_valid())]
+    keys = np.sort((owners << 32) + 2**31 + np.asarray(terms.drop_null()))
     keys = keys[run_starts(keys)]
     offsets = np.searchsorted(keys, np.arange(is_head.sum() + 1) << 32)
     return Ragged((keys - 2**31).astype(np.int32), offsets).to_lists()
 
 
-def _term_number() -> Column:
+def _term_number(term: str = "term", term_id: str = "term_id") -> Column:
     """A term outside the lexicon goes by its hash, made negative to tell it from an id."""
-    return F.coalesce("term_id", F.when(F.isnotnull("term"), F.hash("term").bitwiseOR(-(2**31))))
+    return F.coalesce(term_id, F.when(F.isnotnull(term), F.hash(term).bitwiseOR(-(2**31))))
 
 
 def _sign_after_join(rows: DataFrame, lexicon: Lookup, shares: np.ndarray) -> DataFrame:
