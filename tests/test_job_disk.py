@@ -4,10 +4,14 @@ from pathlib import Path
 from threading import current_thread, main_thread
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparing import plan_of, rows_of
+from wordloom import TrainingSettings
 from wordloom.jobs.comparison import compare_runs
+from wordloom.jobs.meaning_shift import context_start
+from wordloom.jobs.sections import train_sections
 from wordloom.plans.scratch import materialize, store, tidy_step
 from wordloom.queries.inputs import Inputs
 from wordloom.sources.models import Records
@@ -44,3 +48,12 @@ def test_a_comparison_does_not_shuffle_all_vectors_at_once(spark, paper_tables,
     compared = compare_runs(inputs.matrix, Records(inputs.vectors, inputs.biases), inputs.questions)
     assert "vector#" not in plan_of(compared) and checkpoints() == [["run_name"]]
     assert rows_of(compared, "run_name") == rows_of(inputs.vectors.select("run_name").distinct())
+
+
+def test_a_section_leaves_only_its_matrix_and_model(spark, odd_tables, checkpoints, tmp_path):
+    lines, settings = Inputs(spark, odd_tables).lines, TrainingSettings(2, iterations=1)
+    trained = train_sections(
+        lines, {"all": F.lit(True)}, str(tmp_path), settings=settings, start=context_start
+    )["all"]
+    assert checkpoints() == []
+    assert trained.matrix.cells.count() == trained.run.n_cells and trained.run.model.count() > 0
