@@ -58,3 +58,29 @@ def test_waves_give_the_same_model_with_less_on_disk_at_once(cells, start):
     *found, in_waves = descend(layout, start)
     assert found == expected and max(in_waves) < 0.5 * at_once
     assert_same_table(aggregate_gradients(layout, start).toArrow(), sums)
+
+
+def as_grid(cells, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(tiled_matrix, "STRIP_ATTEMPTS", 0)
+        return TiledMatrix(cells)
+
+
+def test_strips_of_a_sparse_matrix_give_the_same_model_for_less(cells, start, monkeypatch):
+    whole_batch = TrainingSettings(iterations=1, batch_fraction=1)
+    expected, _, in_grid = descend(as_grid(cells, monkeypatch), start, whole_batch)
+    found, _, in_strips = descend(TiledMatrix(cells), start, whole_batch)
+    assert_same_table(found, expected)
+    assert sum(in_strips) < 0.75 * sum(in_grid)
+
+
+def test_strips_are_multiplied_until_each_fits(cells):
+    layout = TiledMatrix(cells, TrainingSettings(tiled_matrix.MAX_TILE_COMPONENTS // 2500))
+    ends = layout.cells.selectExpr("tile", "explode(array(i, j))").distinct()
+    assert layout.has_strips and max(dict(ends.groupBy("tile").count().collect()).values()) < 2750
+
+
+def test_a_hub_with_the_largest_id_keeps_the_grid(spark):
+    star = spark.range(N_WORDS).selectExpr(f"{N_WORDS}L AS i", "id AS j", "1L AS x")
+    cramped = TrainingSettings(tiled_matrix.MAX_TILE_COMPONENTS // 2500)
+    assert not TiledMatrix(star, cramped, (N_WORDS, N_WORDS)).has_strips
