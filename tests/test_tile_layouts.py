@@ -84,3 +84,11 @@ def test_a_hub_with_the_largest_id_keeps_the_grid(spark):
     star = spark.range(N_WORDS).selectExpr(f"{N_WORDS}L AS i", "id AS j", "1L AS x")
     cramped = TrainingSettings(tiled_matrix.MAX_TILE_COMPONENTS // 2500)
     assert not TiledMatrix(star, cramped, (N_WORDS, N_WORDS)).has_strips
+
+
+def test_a_shard_does_not_send_its_own_strip_a_second_copy_of_its_vectors(spark, start):
+    star = spark.range(1, N_WORDS).selectExpr("id AS i", "0L AS j", "2L AS x")
+    layout = TiledMatrix(star, size=(N_WORDS, N_WORDS))
+    _, [measured], [moved] = descend(layout, start, TrainingSettings(iterations=0))
+    # The model moves to its shards, out and back. A parcel of its own would be a fourth copy.
+    assert measured.n_cells == N_WORDS - 1 and moved < 4 * N_WORDS * 400

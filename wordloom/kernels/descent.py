@@ -5,7 +5,8 @@ Cells, vectors and sums move in bulk, as rows of ``tile``, ``shard`` and a ``pay
     shard --(places, vectors, biases)--> work_tile --(sums per word)--> gather_shard
 
 A shard's own state travels as such a row too, under a negative tile number, so a pass depends on
-nothing but the pass before it and the cells.
+nothing but the pass before it and the cells. On the way out it takes the place of the shard's
+largest parcel: that tile reads its vectors from the state, and passes the state on.
 
 With its sums, a tile says which words it needs for the batch of the next pass. Only their vectors
 are sent then, unless that pass measures the cost of all cells.
@@ -14,7 +15,9 @@ are sent then, unless that pass measures the cost of all cells.
 from __future__ import annotations
 
 import pickle
+from bisect import bisect_left
 from dataclasses import dataclass, field
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -104,6 +107,12 @@ class Shard:
         """The routes to the tiles of one wave."""
         return [route for route in self.routes if route[0] in current.tiles]
 
+    def parcel_for(self, tile: int) -> tuple:
+        """A route's places, the part of it that is wanted, and that part's vectors and biases."""
+        _, rows, places = self.routes[bisect_left(self.routes, tile, key=itemgetter(0))]
+        chosen = self.wanted.get(tile, slice(None))
+        return places, chosen, self.vectors[rows[chosen]], self.biases[rows[chosen]]
+
 
 def pack_tile(rows: pa.Table) -> dict:
     """A tile's cells as one row, with the ``word_ids`` that they refer to by place."""
@@ -156,11 +165,18 @@ def work_tile(packed: pa.Table, received: pa.Table, current: Pass) -> dict:
     """Answer each shard's vectors with the sums for the same words. Pass a shard's state on."""
     if not len(received) or received["tile"][0].as_py() < 0:
         return columns_of(received)
+    number = received["tile"][0].as_py()
     if not len(packed):
-        number = received["tile"][0]
         raise RuntimeError(f"tile {number} was sent vectors, but its cells are missing")
     tile = Tile.unpack(packed["payload"][0])
-    routes, chosen, sent_vectors, sent_biases = zip(*map(_unpack, received["payload"]))
+    parcels, states = [], {}
+    for payload in received["payload"]:
+        parcel = _unpack(payload)
+        if isinstance(parcel, dict):
+            states[parcel["number"]] = payload.as_py()
+            parcel = Shard(**parcel).parcel_for(number)
+        parcels.append(parcel)
+    routes, chosen, sent_vectors, sent_biases = zip(*parcels)
     places = [route[part] for route, part in zip(routes, chosen)]
     vectors = np.zeros((tile.n_words, sent_vectors[0].shape[1]))
     biases, present = np.zeros(tile.n_words), np.zeros(tile.n_words, bool)
@@ -175,7 +191,11 @@ def work_tile(packed: pa.Table, received: pa.Table, current: Pass) -> dict:
         _pack(({name: total[at] for name, total in sums.items()}, wanted[route]))
         for route, at in zip(routes, places)
     ]
-    return columns_of(received) | {"payload": answers}
+    return {
+        "tile": [number] * len(answers) + [-1 - shard for shard in states],
+        "shard": [*received["shard"].to_pylist(), *states],
+        "payload": [*answers, *states.values()],
+    }
 
 
 def gather_shard(received: pa.Table, current: Pass, following: Pass | None) -> dict:
@@ -244,11 +264,10 @@ def _start_pass(shard: Shard, current: Pass) -> dict:
     """Send the updated words to their tiles."""
     if current.tiles.start == 0:
         _update(shard, current)
-    payloads = {-1 - shard.number: _pack(vars(shard))}
-    for tile, rows, places in shard.routes_of(current):
-        chosen = shard.wanted.get(tile, slice(None))
-        sent = rows[chosen]
-        payloads[tile] = _pack((places, chosen, shard.vectors[sent], shard.biases[sent]))
+    sizes = {tile: len(rows) for tile, rows, _ in shard.routes_of(current)}
+    host = max(sizes, key=sizes.get, default=-1 - shard.number)
+    payloads = {tile: _pack(shard.parcel_for(tile)) for tile in sizes if tile != host}
+    payloads[host] = _pack(vars(shard))
     return {
         "tile": list(payloads),
         "shard": [shard.number] * len(payloads),
