@@ -1,10 +1,12 @@
 """Other arrangements of the tiles give the same model for less traffic."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.comparing import assert_same_table, shuffled_bytes
 from wordloom import TrainingSettings
+from wordloom.kernels.descent import _pack, _unpack
 from wordloom.operators import tiled_matrix
 from wordloom.operators.descent import Descent, training_cells
 from wordloom.operators.gradients import aggregate_gradients
@@ -92,3 +94,12 @@ def test_a_shard_does_not_send_its_own_strip_a_second_copy_of_its_vectors(spark,
     _, [measured], [moved] = descend(layout, start, TrainingSettings(iterations=0))
     # The model moves to its shards, out and back. A parcel of its own would be a fourth copy.
     assert measured.n_cells == N_WORDS - 1 and moved < 4 * N_WORDS * 400
+
+
+def test_vectors_travel_in_fewer_bytes_and_arrive_the_same_to_the_bit():
+    vectors = np.random.default_rng(0).random((1000, 50))
+    vectors[0, :6] = np.nan, np.inf, -np.inf, -0.0, 5e-324, -1e308
+    assert len(_pack(vectors)) < 0.9 * vectors.nbytes
+    for sent in (vectors, vectors[:0], vectors.T, vectors[::3, :1]):
+        arrived = _unpack(pa.scalar(_pack(sent)))
+        assert arrived.shape == sent.shape and arrived.tobytes() == sent.tobytes()

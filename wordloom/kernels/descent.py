@@ -14,6 +14,7 @@ are sent then, unless that pass measures the cost of all cells.
 
 from __future__ import annotations
 
+import io
 import pickle
 from bisect import bisect_left
 from dataclasses import dataclass, field
@@ -28,6 +29,8 @@ from wordloom.kernels.arrays import as_matrix, as_vectors, columns_of, places_by
 from wordloom.kernels.draws import Draw, is_drawn
 from wordloom.kernels.gradients import Cells, residuals, sums_per_word, vector_gradients
 
+_NUMBER = np.dtype([("low", "<u4"), ("middle", "<u2"), ("high", "u1"), ("top", "u1")])
+
 
 class Pass(NamedTuple):
     """Make the update of ``iteration``, if it has a step, then sum the next batch's gradients.
@@ -278,7 +281,7 @@ def _start_pass(shard: Shard, current: Pass) -> dict:
 def _tile_sums(
     tile: Tile, usable: np.ndarray, vectors: np.ndarray, biases: np.ndarray, current: Pass
 ) -> dict[str, np.ndarray]:
-    """Per word: number and loss of its scored cells, and number and gradient of its drawn ones."""
+    """Per word: number and gradient of its drawn cells, and if asked number and loss of all."""
     drawn = np.zeros_like(usable)
     if current.next_batch:
         drawn = usable & tile.drawn(current.next_batch)
@@ -286,10 +289,10 @@ def _tile_sums(
     cells = tile.cells(scored)
     residual = residuals(cells, vectors, biases)
     slopes = cells.weight * residual
-    sums = {
-        "n_cells": sums_per_word(cells, None, tile.n_words),
-        "loss": sums_per_word(cells, slopes * residual, tile.n_words),
-    }
+    sums = {}
+    if current.measure_cost:
+        sums["n_cells"] = sums_per_word(cells, None, tile.n_words)
+        sums["loss"] = sums_per_word(cells, slopes * residual, tile.n_words)
     if current.next_batch:
         batch, slopes = tile.cells(np.flatnonzero(drawn)), slopes[drawn[scored]]
         sums["n"] = sums_per_word(batch, None, tile.n_words)
@@ -307,9 +310,35 @@ def _words_of_batch(tile: Tile, usable: np.ndarray, batch: Draw | None) -> np.nd
     return wanted
 
 
+class _Packer(pickle.Pickler):
+    """Stores vectors in fewer bytes without loss. A shuffle's own codec gains nothing on them.
+
+    The top byte of a number, its sign and most of its exponent, takes only a few values.
+    """
+
+    def persistent_id(self, value: Any) -> tuple | None:
+        if not (isinstance(value, np.ndarray) and value.ndim == 2 and value.dtype == "<f8"):
+            return None
+        numbers = np.ascontiguousarray(value).view(_NUMBER)
+        top = pa.compress(numbers["top"].copy().ravel().data, "zstd", asbytes=True)
+        return *(numbers[name].copy() for name in _NUMBER.names[:-1]), top
+
+
+class _Unpacker(pickle.Unpickler):
+    def persistent_load(self, parts: tuple) -> np.ndarray:
+        *lower, top = parts
+        numbers = np.empty(lower[0].shape, _NUMBER)
+        top = np.frombuffer(pa.decompress(top, numbers.size, "zstd"), np.uint8)
+        for name, part in zip(_NUMBER.names, (*lower, top.reshape(numbers.shape))):
+            numbers[name] = part
+        return numbers.view("<f8")
+
+
 def _pack(arrays: Any) -> bytes:
-    return pickle.dumps(arrays, pickle.HIGHEST_PROTOCOL)
+    packed = io.BytesIO()
+    _Packer(packed, pickle.HIGHEST_PROTOCOL).dump(arrays)
+    return packed.getvalue()
 
 
 def _unpack(payload: pa.BinaryScalar) -> Any:
-    return pickle.loads(payload.as_buffer())
+    return _Unpacker(pa.BufferReader(payload.as_buffer())).load()
