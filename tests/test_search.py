@@ -1,10 +1,15 @@
 """Exact search, approximate neighbors, clusters and components."""
 
+from threading import current_thread, main_thread
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pytest import approx
 
 from tests.comparing import assert_same_table, on, rows_of, run_sql, shuffled_bytes
+from wordloom.kernels.arrays import as_vectors
+from wordloom.kernels.search import suspects_in_regions, with_codes
 from wordloom.operators import analogies, clusters, neighbors, projection, search
 from wordloom.operators.components import word_components
 from wordloom.operators.search import directions
@@ -209,3 +214,38 @@ def test_neighbors_do_not_depend_on_blocks_or_instalments(spark, monkeypatch):
     expected = rows_of(neighbors.neighbor_graph(known))
     monkeypatch.setattr(neighbors, "MAX_BLOCK_COMPONENTS", 200)
     assert rows_of(neighbors.neighbor_graph(known)) == expected
+
+
+def test_the_search_for_close_pairs_does_not_copy_vectors_to_every_block(spark, monkeypatch):
+    vectors = np.random.default_rng(0).normal(size=(1500, 50))
+    vectors[:100] = vectors[100:200] + 0.3 * vectors[200:300]
+    known = known_words(spark, {f"w{n}": vector for n, vector in enumerate(vectors)})
+    moved, in_turn = [], neighbors._in_turn
+
+    def measuring(parts):
+        if current_thread() is main_thread():
+            moved.extend(sum(shuffled_bytes(part).values()) for part in parts)
+        return in_turn(parts)
+
+    monkeypatch.setattr(neighbors, "MAX_BLOCK_COMPONENTS", 250 * 50)
+    monkeypatch.setattr(neighbors, "_in_turn", measuring)
+    assert_good_pairs(neighbors.close_words(known).collect(), dict(enumerate(vectors)))
+    assert 0 < sum(moved) < 2 * vectors.nbytes
+
+
+@pytest.mark.parametrize("size", [2, 50, 300])
+def test_codes_rule_out_no_pair_at_the_limit(size):
+    first, other = np.random.default_rng(0).normal(size=(2, 2000, size))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    other -= first * (first * other).sum(1, keepdims=True)
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    ids = np.arange(2000)
+    cosines = np.where(ids < 1000, 0.85, 0.8)[:, None]
+
+    def coded(units, **columns):
+        return pa.table(with_codes(pa.record_batch({"unit": as_vectors(units), **columns})))
+
+    probes = coded(first, probe_id=ids, regions=as_vectors(ids[:, None]))
+    members = coded(cosines * first + (1 - cosines**2) ** 0.5 * other, word_id=ids, region=ids)
+    found = suspects_in_regions(probes[1:], members, size, 0.15)
+    assert found["word_id"].to_pylist() == list(range(1, 1000))
