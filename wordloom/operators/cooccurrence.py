@@ -16,12 +16,7 @@ from pyspark.sql import functions as F
 from wordloom.functions.text import token_count
 from wordloom.operators.matrix import as_word_pairs, with_words
 from wordloom.operators.tokens import Corpus, tokenize
-from wordloom.operators.vocabulary import (
-    assign_word_ids,
-    build_dictionary,
-    filter_vocabulary,
-    word_counts,
-)
+from wordloom.operators.vocabulary import assign_word_ids, filter_vocabulary, word_counts
 from wordloom.operators.windows import (
     Windowing,
     context_pairs,
@@ -31,7 +26,7 @@ from wordloom.operators.windows import (
 )
 from wordloom.plans.lookup import Lookup
 from wordloom.plans.ordering import number_rows
-from wordloom.plans.scratch import materialize
+from wordloom.plans.scratch import Scratch, materialize
 from wordloom.plans.tally import tally, tally_stretches
 from wordloom.schemas import Matrix
 from wordloom.settings import WINDOW_SIZE, VocabularyRule, Weighting
@@ -55,7 +50,7 @@ def encode_pairs(
     per token. ``count_pairs`` and ``count_ordered_pairs`` take either form, and this one is faster.
     """
     encoded = ids.left_join(tokens, "token", token_id="word_id")
-    scattered = 0 if ids.is_small else tokens.count()
+    scattered = 0 if ids.is_small else ids.count_of(tokens)
     if packed:
         return window_stretches(encoded, windowing, "token_id", keep, scattered)
     return context_pairs(sliding_windows(encoded, windowing, "token_id", keep, scattered))
@@ -101,8 +96,12 @@ def build_matrix(
     by: Sequence[str] = (),
 ) -> Matrix:
     """The dictionary of a token sequence and its cells, split by the earlier token's ``by``."""
-    dictionary = build_dictionary(tokens, rule)
-    pairs = encode_pairs(tokens, word_ids(dictionary), windowing, by, packed=True)
+    with Scratch() as scratch:
+        # A large dictionary needs these counts again, to know which tokens are the frequent ones.
+        counts = scratch.store(word_counts(tokens))
+        dictionary = assign_word_ids(filter_vocabulary(counts, rule))
+        ids = word_ids(dictionary).expecting(counts)
+        pairs = encode_pairs(tokens, ids, windowing, by, packed=True)
     return Matrix(dictionary, count_pairs(pairs, by))
 
 

@@ -40,6 +40,7 @@ class Lookup:
         self._keys = keys
         self._limit = broadcast_limit(table.sparkSession)
         self._hot: tuple[DataFrame, DataFrame] | None = None
+        self._demand: DataFrame | None = None
 
     @property
     def is_small(self) -> bool:
@@ -57,6 +58,19 @@ class Lookup:
         prepared._hot = self._most_wanted(asked, ["key"])
         return prepared
 
+    def expecting(self, demand: DataFrame) -> Lookup:
+        """This lookup for rows already counted: ``demand`` has each key, and then its count."""
+        prepared = copy(self)
+        named = demand.toDF(*self._keys, "count")
+        prepared._demand = named.select(self._hash_of(self._keys).alias("_hash"), "count")
+        return prepared
+
+    def count_of(self, rows: DataFrame) -> int:
+        """The number of rows to be joined. Those that are expected are not read for it."""
+        if self._demand is None:
+            return rows.count()
+        return self._demand.selectExpr("coalesce(sum(count), 0)").first()[0]
+
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute costly rows once if joining them is going to read them several times."""
         return rows if self.is_small else materialize(rows)
@@ -136,7 +150,9 @@ class Lookup:
     def _most_wanted(self, rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The hashes of the most frequent keys, null and unmatched ones too, and their rows."""
         table, key_hash = self.table, F.xxhash64(*self._keys)
-        demand = rows.groupBy(self._hash_of(on).alias("_hash")).count()
+        demand = self._demand
+        if demand is None:
+            demand = rows.groupBy(self._hash_of(on).alias("_hash")).count()
         ranked = number_rows(demand, [F.desc("count"), "_hash"], "rank")
         fewest = task_count(rows.sparkSession)
         wanted = self._limit * self.count // self._bytes // 2
