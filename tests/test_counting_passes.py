@@ -2,7 +2,10 @@
 
 import re
 
-from tests.comparing import assert_same_table, run_sql
+import pytest
+
+from tests.comparing import assert_same_table, rows_of, run_sql
+from wordloom.operators.tokens import corpus_of_lines
 from wordloom.queries import counting
 
 
@@ -10,3 +13,13 @@ def test_a_large_dictionary_does_not_count_the_tokens_again(cramped_spark, odd_t
     found = counting.document_cooccurrence(cramped_spark, odd_tables)
     assert sum(bool(re.search(r"FileScan parquet \[[^]]*text#", plan)) for plan in plans) == 2
     assert_same_table(found.toArrow(), run_sql(counting.DOCUMENT_COOCCURRENCE_SQL, odd_tables))
+
+
+@pytest.mark.parametrize(("repeats", "shuffles"), [(3, 1), (5000, 2)])
+def test_text_is_shuffled_once_unless_a_line_comes_very_often(spark, plans, repeats, shuffles):
+    ids = spark.range(-repeats, 50).selectExpr("greatest(id, 0) AS line_id")
+    lines = ids.selectExpr("*", "string(line_id % 2) AS file_name", "'w' || line_id AS text")
+    tokens = corpus_of_lines(lines).tokens
+    assert "".join(plans).count("Exchange") == shuffles
+    expected = [f"w{n}" for n in (*range(0, 50, 2), *range(1, 50, 2))]
+    assert rows_of(tokens, "position", "token") == list(enumerate(expected))

@@ -9,8 +9,12 @@ from pyspark.sql import DataFrame
 
 from wordloom.functions.text import spaced_tokens
 from wordloom.plans.ordering import ROW_IN_RANGE, range_offsets, sort_into_ranges
+from wordloom.plans.parallel import task_count
 from wordloom.plans.scratch import Scratch
 
+LINES_PER_RANGE = 2**18
+MAX_SORTED_REPEATS = 1000
+
 _TOKENS = "split(text, ' ')"
 
 
@@ -48,16 +52,37 @@ def as_corpus(texts: DataFrame, order: Sequence[str], keep: Sequence[str] = ())
     Whole texts are sorted, not tokens: a token's position follows from where it is read. The
     shuffles on the way are each a copy of all text, and are freed once the sorted one is stored.
     """
-    columns = [*keep, spaced_tokens("text").alias("text")]
-    ranges = sort_into_ranges(texts, order, columns, Scratch().materialize)
-    [(offset, n_tokens)] = range_offsets(ranges, [f"array_size({_TOKENS})"])
-    tokens = ranges.selectExpr("*", f"posexplode({_TOKENS}) AS (pos, token)")
-    position = f"{offset} + {ROW_IN_RANGE} AS position"
-    return Corpus(tokens.selectExpr(*keep, "pos", position, "token"), n_tokens)
+    return _in_order(texts, order, keep)
 
 
 def corpus_of_lines(lines: DataFrame, keep: Sequence[str] = ()) -> Corpus:
-    """The token sequence of a table of lines, each once: by ``file_name``, then ``line_id``."""
+    """The token sequence of a table of lines, each once: by ``file_name``, then ``line_id``.
+
+    Repeats are dropped as the lines are sorted, so the text is shuffled once. Only if a line comes
+    so often that it would burden one task are they dropped beforehand.
+    """
     order = ["file_name", "line_id"]
     extra = [column for column in keep if column not in order]
-    return as_corpus(distinct_lines(lines, "file_name", *extra), order, keep)
+    deliveries = lines.groupBy("line_id").count()
+    n_rows, most = deliveries.selectExpr("coalesce(sum(count), 0)", "max(count)").first()
+    # Small ranges are sorted in memory. Few lines are left to Spark, which may make fewer ranges.
+    wanted = n_rows // LINES_PER_RANGE
+    n_ranges = wanted if wanted > task_count(lines.sparkSession) else None
+    if n_rows and most > MAX_SORTED_REPEATS:
+        return _in_order(distinct_lines(lines, "file_name", *extra), order, keep, n_ranges)
+    return _in_order(lines.select(*order, *extra, "text"), order, keep, n_ranges, distinct=True)
+
+
+def _in_order(
+    texts: DataFrame,
+    order: Sequence[str],
+    keep: Sequence[str],
+    n_ranges: int | None = None,
+    distinct: bool = False,
+) -> Corpus:
+    columns = [*keep, spaced_tokens("text").alias("text")]
+    ranges = sort_into_ranges(texts, order, columns, Scratch().materialize, n_ranges, distinct)
+    [(offset, n_tokens)] = range_offsets(ranges, [f"array_size({_TOKENS})"])
+    tokens = ranges.selectExpr("*", f"posexplode({_TOKENS}) AS (pos, token)")
+    position = f"{offset} + {ROW_IN_RANGE} AS position"
+    return Corpus(tokens.selectExpr(*keep, "pos", position, "token"), n_tokens)

@@ -26,13 +26,17 @@ def sort_into_ranges(
     order: Sequence[Column | str],
     columns: Sequence[Column | str] = ("*",),
     checkpoint: Callable[[DataFrame], DataFrame] = materialize,
+    n_ranges: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """``columns`` of the sorted rows, with the number of their partition in ``RANGE``.
 
     Range bounds come from a sample, so the result is stored: every later pass, and every retry
-    of a task, then finds the same rows in the same places.
+    of a task, then finds the same rows in the same places. Equal rows meet in one range, so
+    ``distinct`` drops repeats without a shuffle of its own.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranges = rows.repartitionByRange(*([n_ranges] if n_ranges else []), *order)
+    ranges = (ranges.distinct() if distinct else ranges).sortWithinPartitions(*order)
     return checkpoint(ranges.select(*columns, F.spark_partition_id().alias(RANGE)))
 
 
