@@ -64,3 +64,12 @@ def test_untidy_rows_keep_their_columns(spark):
     assert sorted(map(tuple, result.collect())) == [
         (n, text, None if text is None else len(text), *CLASHING) for n, text in expected.items()
     ]
+
+
+def test_tokens_are_neither_stored_as_words_nor_passed_on_uncounted(spark, plans):
+    texts = {0: "a  b c d a", 1: " A b\tc  d e e", 2: "a  b c  x"}
+    result = dict(remove_similar_lines(table(spark, texts)).collect())
+    assert result == texts | {1: ""}
+    assert "array<string>" not in "".join(plans)
+    [counting] = [plan for plan in plans if "Union" in plan and "Range (" in plan]
+    assert "partial_count" in counting.partition("Union")[2]

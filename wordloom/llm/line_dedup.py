@@ -30,6 +30,7 @@ _SPOTTING_SHARE = 1 / 8
 _BITMAPS = ("bitmap_0", "bitmap_1")
 _LINE = ("doc_id", "line_no", "size", *_BITMAPS)
 _PAIR = ("doc_id", "line_no", "other_doc_id", "other_line_no")
+_TOTAL = "bigint(size) + other_size AS total"
 _OTHER_IS_EARLIER = "(other_doc_id < doc_id OR other_doc_id = doc_id AND other_line_no < line_no)"
 
 
@@ -64,10 +65,15 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8, waves: int = 2
     return edit_texts(docs, kept, _keep_lines)
 
 
+def _spaced(line: Column) -> Column:
+    """A lower-case line with only spaces between tokens. Looking is faster than replacing."""
+    replaced = reduce(lambda so_far, c: F.replace(so_far, F.lit(c), F.lit(" ")), "\t\r", line)
+    return F.lower(F.when(line.contains("\t") | line.contains("\r"), replaced).otherwise(line))
+
+
 def _token_set(line: Column) -> Column:
     """Splitting at one plain character avoids a regular expression, but leaves empty tokens."""
-    spaced = reduce(lambda so_far, c: F.replace(so_far, F.lit(c), F.lit(" ")), "\t\r", line)
-    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
+    return F.array_except(F.split(_spaced(line), " "), F.array(F.lit("")))
 
 
 def _is_blank(line: Column) -> Column:
@@ -90,8 +96,10 @@ def _rarity_table(hashed: DataFrame, n_counters: int) -> DataFrame:
     A level is kept in the top bits of an integer.
     """
     hits = hashed.select(F.explode_outer("hashes").alias("token"))
-    hits = hits.selectExpr(f"token & {n_counters - 1} AS id")
-    counts = hits.union(hashed.sparkSession.range(n_counters)).groupBy("id").count()
+    # Counted before the union, the tokens stay within one compiled loop and never become rows.
+    hits = hits.groupBy(F.expr(f"coalesce(token, 0) & {n_counters - 1} AS id")).count()
+    every = hashed.sparkSession.range(n_counters).selectExpr("id", "1L AS count")
+    counts = hits.union(every).groupBy("id").agg(F.sum("count").alias("count"))
     in_order = "sort_array(collect_list(id * 64 + least(int(1.5 * log2(count)), 63)))"
     level = f"shiftleft(int(entry % 64) - 32, {32 - _LEVEL_BITS})"
     return counts.selectExpr(f"transform({in_order}, entry -> {level}) AS levels")
@@ -163,7 +171,7 @@ def _leader_pairs(lines: DataFrame, least: Fraction) -> DataFrame:
     leaders = members.groupBy("family").agg(F.min(F.struct(*_LINE)).alias("leader"))
     leaders = Lookup(leaders.select("family", "leader.*"), "family")
     pairs = leaders.inner_join(members, "family", **{f"other_{name}": name for name in _LINE})
-    return pairs.where(f"{_OTHER_IS_EARLIER} AND {_may_match(least)}").select(*_PAIR)
+    return pairs.where(f"{_OTHER_IS_EARLIER} AND {_may_match(least)}").selectExpr(*_PAIR, _TOTAL)
 
 
 def _prefix_pairs(lines: DataFrame, least: Fraction, wave: int, waves: int) -> DataFrame:
@@ -188,8 +196,8 @@ def _prefix_pairs(lines: DataFrame, least: Fraction, wave: int, waves: int) -> D
     pairs = probes.join(_as_other(index).hint("merge"), F.expr(condition))
 
     both = "struct(doc_id, line_no), struct(other_doc_id AS doc_id, other_line_no AS line_no)"
-    pairs = pairs.selectExpr(f"greatest({both}) AS later", f"least({both}) AS earlier")
-    return pairs.select("later.*", "earlier.*").toDF(*_PAIR)
+    pairs = pairs.selectExpr(f"greatest({both}) AS later", f"least({both}) AS earlier", _TOTAL)
+    return pairs.select("later.*", "earlier.*", "total").toDF(*_PAIR, "total")
 
 
 def _as_other(rows: DataFrame) -> DataFrame:
@@ -213,7 +221,11 @@ def _reaches(overlap: str, total: str, least: Fraction) -> str:
 def _verified(
     candidates: list[DataFrame], texts: DataFrame, least: Fraction, scratch: Scratch
 ) -> DataFrame:
-    """The later lines of the pairs whose words do match. Only the lines in a pair are fetched."""
+    """The later lines of the pairs whose words do match. Only the lines in a pair are fetched.
+
+    A pair brings the ``total`` of its two sizes, so only the overlap is left to count. Lines are
+    stored and shuffled as strings, which costs far less than arrays of their tokens.
+    """
     with Scratch() as brief:
         pairs = reduce(DataFrame.union, (brief.store(part.distinct()) for part in candidates))
         wanted = pairs.select(*_PAIR[:2]).union(pairs.select(*_PAIR[2:]))
@@ -222,14 +234,15 @@ def _verified(
             F.split("text", "\n"),
             lambda lines: F.transform(
                 "wanted",
-                lambda n: F.struct(n.alias("line_no"), _token_set(lines[n]).alias("tokens")),
+                lambda n: F.struct(n.alias("line_no"), _spaced(lines[n]).alias("line")),
             ),
         )
         fetched = Lookup(wanted, "doc_id").inner_join(texts, "doc_id", wanted="wanted")
-        tokens = brief.store(fetched.select("doc_id", F.inline(picked)))
-        both = pairs.join(_as_other(tokens), list(_PAIR[2:])).join(tokens, list(_PAIR[:2]))
-        overlap = "size(array_intersect(tokens, other_tokens))"
-        matches = both.where(_reaches(overlap, "size(tokens) + size(other_tokens)", least))
+        lines = brief.store(fetched.select("doc_id", F.inline(picked)))
+        # Most pairs are found in every wave.
+        both = pairs.distinct().join(_as_other(lines), list(_PAIR[2:])).join(lines, list(_PAIR[:2]))
+        shared = "array_remove(array_intersect(split(line, ' '), split(other_line, ' ')), '')"
+        matches = both.where(_reaches(f"size({shared})", "total", least))
         return scratch.store(matches.select(*_PAIR[:2]).distinct())
 
 
