@@ -73,3 +73,23 @@ def test_tokens_are_neither_stored_as_words_nor_passed_on_uncounted(spark, plans
     assert "array<string>" not in "".join(plans)
     [counting] = [plan for plan in plans if "Union" in plan and "Range (" in plan]
     assert "partial_count" in counting.partition("Union")[2]
+
+
+def test_copies_are_dropped_before_tokens_are_ordered_or_flip_bits(spark, plans):
+    texts = table(spark, {n: f"{prose(0, 30)}\n{prose(n % 3, 30)}" for n in range(30)})
+    lines = line_dedup._distinct_lines(texts, Fraction(4, 5), Scratch())
+    assert sorted(lines.select("doc_id", "line_no").collect()) == [(0, 0), (1, 1), (2, 1)]
+    after_shuffle, before_shuffle = plans[-1].split("Exchange")
+    for step in ("sort_array", "bit_xor"):
+        assert step in after_shuffle and step not in before_shuffle
+
+
+def test_every_token_flips_one_bit_whatever_the_length_of_its_line(spark):
+    sizes = (1, 15, 16, 17, 511, 512, 513, 3000)
+    texts = table(spark, {size: " ".join(map(word, range(size))) for size in sizes})
+    expected = {size: [0, 0] for size in sizes}
+    for line in line_dedup._hashed_lines(texts).collect():
+        for token in line.hashes:
+            expected[line.doc_id][token >= 0] ^= 1 << token % 64
+    lines = line_dedup._distinct_lines(texts, Fraction(4, 5), Scratch()).collect()
+    assert {line.size: [line.bitmap_0 % 2**64, line.bitmap_1 % 2**64] for line in lines} == expected

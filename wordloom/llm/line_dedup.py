@@ -14,7 +14,7 @@ from fractions import Fraction
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordloom.functions.numbers import keyed_uniform
@@ -25,6 +25,8 @@ from wordloom.plans.scratch import Scratch, materialize, store
 MAX_COUNTERS = 2**20
 
 _COUNTERS_PER_DOCUMENT = 16
+_CHUNK_TOKENS = 16
+_CHUNKED_TOKENS = 512
 _LEVEL_BITS = 6
 _SPOTTING_SHARE = 1 / 8
 _BITMAPS = ("bitmap_0", "bitmap_1")
@@ -115,15 +117,23 @@ def _distinct_lines(texts: DataFrame, least: Fraction, scratch: Scratch) -> Data
     hashed = _hashed_lines(texts).persist(StorageLevel.DISK_ONLY)
     try:
         rarity = scratch.store(_rarity_table(hashed, n_counters))
-        return scratch.store(_first_of_equal_lines(hashed, rarity, n_counters, least))
+        lines = _with_prefixes(_first_of_equal_lines(hashed), rarity, n_counters, least)
+        return scratch.store(_with_bitmaps(lines).select(*_LINE, "prefix", "suffix"))
     finally:
         hashed.unpersist()
 
 
-def _first_of_equal_lines(
-    hashed: DataFrame, rarity: DataFrame, n_counters: int, least: Fraction
+def _first_of_equal_lines(hashed: DataFrame) -> DataFrame:
+    """The first of all copies of each line. A task sends on no more than one of its copies."""
+    lines = hashed.withColumns({"size": F.size("hashes"), "checksum": F.xxhash64("hashes")})
+    copies = Window.partitionBy("digest", "size", "checksum").orderBy("doc_id", "line_no")
+    return lines.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
+
+
+def _with_prefixes(
+    lines: DataFrame, rarity: DataFrame, n_counters: int, least: Fraction
 ) -> DataFrame:
-    """The first of all copies of each line, and what the filters need to know of its tokens.
+    """Add the keys of a line's rarest tokens as ``prefix``, and a hash of the rest as ``suffix``.
 
     A token's key is its level and then its hash. Keys that collide only add candidates, because
     the tokens of a line are made distinct before they are hashed.
@@ -132,23 +142,43 @@ def _first_of_equal_lines(
     level = f"coalesce(get(levels, token & {n_counters - 1}), 0)"
     key = f"{level} | shiftrightunsigned(token, {_LEVEL_BITS})"
     keys = f"sort_array(transform(hashes, token -> {key}))"
-    lines = hashed.withColumns({"size": F.size("hashes"), "levels": rarity.scalar()})
-    lines = lines.withColumn("keys", F.expr(keys))
+    ordered = lines.withColumn("levels", rarity.scalar()).withColumn("keys", F.expr(keys))
     # A matching line lacks at most this many of the tokens, so it has one of any more than that.
     spare = f"int(size * {least.denominator - least.numerator}L div {least.denominator})"
-    # Each token flips one of 128 bits: bit 6 of its key picks the word, the lower ones the bit.
-    sets = lines.selectExpr(
-        "digest",
-        "size",
-        "aggregate(keys, 0L, (bits, key) -> bits ^ shiftleft(1L, key)) AS both_words",
-        "aggregate(keys, 0L, (bits, k) -> if(k & 64 = 0, bits ^ shiftleft(1L, k), bits)) AS word",
-        f"""struct(doc_id, line_no,
-            slice(keys, 1, {spare} + 1) AS prefix,
-            hash(slice(keys, {spare} + 2, size)) AS suffix) AS line""",
+    return ordered.selectExpr(
+        *lines.columns,
+        f"slice(keys, 1, {spare} + 1) AS prefix",
+        f"hash(slice(keys, {spare} + 2, size)) AS suffix",
+    )
+
+
+def _with_bitmaps(lines: DataFrame) -> DataFrame:
+    """Replace a line's ``hashes`` by 128 bits, of which each of its tokens flips one.
+
+    Spark interprets a lambda but compiles plain expressions, which is several times faster, so
+    tokens are taken in chunks of plain expressions. Every chunk carries the line's prefix along;
+    the far end of a very long line is therefore cheaper in a lambda.
+    """
+
+    def flips(tokens: list[str], word: int) -> str:
+        """The top bit of a hash picks the word, and its lowest ones pick the bit."""
+        bits = (f"shiftleft(bigint(shiftrightunsigned({t}, 31) ^ {word}), {t})" for t in tokens)
+        return " ^ ".join(f"coalesce({bit}, 0L)" for bit in bits)
+
+    line = [name for name in lines.columns if name != "hashes"]
+    far_end = f"if(size > {_CHUNKED_TOKENS}, slice(hashes, {_CHUNKED_TOKENS + 1}, size), array())"
+    far_bits = {
+        f"far_{name}": F.expr(f"aggregate({far_end}, 0L, (bits, t) -> bits ^ {flips(['t'], word)})")
+        for word, name in enumerate(_BITMAPS)
+    }
+    starts = f"explode_outer(sequence(0, least(size, {_CHUNKED_TOKENS - 1}), {_CHUNK_TOKENS}))"
+    chunks = lines.withColumns(far_bits).withColumn("start", F.expr(starts))
+    chunk = [f"get(hashes, start + {n})" for n in range(_CHUNK_TOKENS)]
+    bitmaps = (
+        F.expr(f"bit_xor({flips(chunk, word)}) ^ far_{name} AS {name}")
+        for word, name in enumerate(_BITMAPS)
     )
-    firsts = sets.groupBy("digest", "size", "both_words", "word").agg(F.min("line").alias("line"))
-    bitmaps = f"word AS {_BITMAPS[0]}", f"both_words ^ word AS {_BITMAPS[1]}"
-    return firsts.selectExpr("line.*", "size", *bitmaps)
+    return chunks.groupBy(*line, *far_bits).agg(*bitmaps)
 
 
 def _leader_pairs(lines: DataFrame, least: Fraction) -> DataFrame:
@@ -250,6 +280,7 @@ def _keep_lines(text: Column, edit: Column) -> Column:
     def joined(lines: Column) -> Column:
         blank = F.array_compact(F.transform(lines, lambda line, n: F.when(_is_blank(line), n)))
         kept = F.sort_array(F.concat(blank, F.coalesce(edit["kept"], F.array())))
-        return F.array_join(F.transform(kept, lambda n: lines[n]), "\n")
+        rest = F.array_join(F.transform(kept, lambda n: lines[n]), "\n")
+        return F.when(F.size(edit["kept"]) == F.size(lines), text).otherwise(rest)
 
     return let(F.split(text, "\n"), joined)
